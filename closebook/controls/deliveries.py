@@ -1,0 +1,88 @@
+"""The totals that a receiver checks, computed from the delivered files and payloads alone."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from closebook.extracts.journal import INCREMENTAL_JOURNAL
+from closebook.functions.dates import DATE_PATTERNS, FILE_DATE_MASK
+from closebook.functions.money import CENT_TOTAL, total
+from closebook.functions.text import parse_amount
+from closebook.plans.publishing import publish_text
+from closebook.plans.run import start_run
+from closebook.sinks.payloads import PayloadSettings, open_payloads, payload_rows
+from closebook.sinks.tables import replace_partitions
+from closebook.sinks.text_files import MONEY_LABELS, asks_for
+from closebook.sources.books import Source
+from closebook.workspace import stage
+
+# The labels that every journal layout has side by side. They are found as a run, since a configured key or extra
+# column may carry any one of these names too.
+_FIXED_LABELS = ("postingdate", "documentdate", "documentnumber", *MONEY_LABELS.split("\t"))
+_TOTALS = {"global_total": "ccy1amt", "local_total": "ccy2amt", "entered_total": "ccy3amt"}
+_FILE = ["config_id", "file_name"]
+
+
+def journal_file_control_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write the journal files, and compute their ``file_control_totals`` from what was written."""
+    run = start_run(spark, source, output, INCREMENTAL_JOURNAL, where=asks_for("file"))
+    files = publish_text(run, INCREMENTAL_JOURNAL).where(F.col("channel") == "file")
+    return file_control_totals(files, run.path(INCREMENTAL_JOURNAL.name, "unreadable_lines"))
+
+
+def file_control_totals(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Counts, posting dates and totals per journal file and currency, from the lines of ``read_text_files``.
+
+    Each file is read by its own header. A line is unreadable when it lacks the header's number of fields or when an
+    amount is no number, as after an overflow. It is counted, left out of the totals, and stored in ``quarantine``.
+    """
+    kind, line = F.col("line_kind"), F.col("line")
+    header = F.max(F.when(kind == "header", line))
+    heads = lines.where(kind != "data").groupBy(*_FILE).agg(
+        _fixed_offset(header).alias("offset"),
+        F.size(F.split(header, "\t")).alias("field_count"),
+        F.max(F.when(kind == "batch", line)).alias("batch_id"),
+    )
+    heads = stage(heads, "file-headers")
+    fields = F.split(line, "\t")
+    missing_amount = F.col("global_total").isNull() | F.col("local_total").isNull() | F.col("entered_total").isNull()
+    records = (
+        lines.where(kind == "data")
+        .join(heads, _FILE, "left")
+        .withColumn("fields", F.when(F.size(fields) == F.col("field_count"), fields))
+        .withColumns({name: parse_amount(_fixed_field(label)) for name, label in _TOTALS.items()})
+        .withColumn("problem", F.when(F.col("fields").isNull(), "field_count").when(missing_amount, "amount"))
+    )
+    readable = F.col("problem").isNull()
+    replace_partitions(records.where(~readable).select(*_FILE, "problem", line), quarantine, _FILE, heads.select(*_FILE))
+    posted = F.try_to_date(_fixed_field("postingdate"), DATE_PATTERNS[FILE_DATE_MASK])
+    return records.groupBy("file_name", _fixed_field("ccy3").alias("ccy3"), "batch_id").agg(
+        F.count("*").alias("record_count"),
+        F.count_distinct(_fixed_field("documentnumber")).alias("document_count"),
+        F.min(posted).alias("first_posting"),
+        F.max(posted).alias("last_posting"),
+        F.count("problem").alias("unreadable_count"),
+        *(total(F.when(readable, F.col(name)), CENT_TOTAL).alias(name) for name in _TOTALS),
+    )
+
+
+def received_document_totals(payloads: DataFrame, settings: PayloadSettings) -> DataFrame:
+    """Lines and totals per config and journal in payloads (``config_id``, ``body``). Overflowed amounts are skipped."""
+    rows = payload_rows(open_payloads(payloads, settings))
+    return (
+        rows.withColumn("offset", _fixed_offset(F.array_join("labels", "\t")))
+        .groupBy("config_id", _fixed_field("documentnumber").cast("bigint").alias("documentnumber"))
+        .agg(
+            F.count("*").alias("line_count"),
+            total(parse_amount(_fixed_field("ccy1amt")), CENT_TOTAL).alias("global_total"),
+            total(parse_amount(_fixed_field("ccy2amt")), CENT_TOTAL).alias("local_total"),
+        )
+    )
+
+
+def _fixed_offset(header: Column) -> Column:
+    """How many fields come before the ``_FIXED_LABELS`` in a tab-separated header."""
+    return F.size(F.split(F.substring_index(header, "\t".join(_FIXED_LABELS), 1), "\t")) - 1
+
+
+def _fixed_field(label: str) -> Column:
+    return F.get("fields", F.col("offset") + _FIXED_LABELS.index(label))

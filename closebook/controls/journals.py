@@ -1,0 +1,153 @@
+"""Checks on the journals themselves: balance, duplicates, lateness, reversals and open invoice references."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from closebook.functions.dates import day_of, seconds_between
+from closebook.functions.filters import is_actual, is_posted
+from closebook.functions.money import accounted_amount, entered_amount, or_zero, total
+from closebook.operators.graphs import chain_roots
+from closebook.operators.journals import posted_actual_lines
+from closebook.operators.multisets import equal_multisets
+from closebook.sources.books import Books, Source, open_books
+
+_JOURNAL = ("je_header_id", "ledger_id", "period_name")
+
+
+def unbalanced_journals(spark: SparkSession, source: Source) -> DataFrame:
+    """Journals without lines, or whose debits and credits differ in the ledger's or in the journal's currency."""
+    books = open_books(spark, source)
+    sums = {
+        "line_count": F.count("*"),
+        "accounted_difference": total(accounted_amount()),
+        "entered_difference": total(entered_amount()),
+    }
+    lines = books.journal_lines.groupBy("je_header_id").agg(*(value.alias(name) for name, value in sums.items()))
+    problem = (
+        F.when(F.col("line_count").isNull(), "no_lines")
+        .when(F.col("accounted_difference") != 0, "accounted")
+        .when(F.col("entered_difference") != 0, "entered")
+    )
+    return (
+        books.journal_headers.join(lines, "je_header_id", "left")
+        .select(*_JOURNAL, "batch_name", *(or_zero(name).alias(name) for name in sums), problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
+
+
+def duplicate_journals(spark: SparkSession, source: Source) -> DataFrame:
+    """Actual journals entered more than once in a ledger, period and currency with the same accounts and amounts.
+
+    Line order, wording and zero lines do not matter; how often a line occurs does. Reversals are left out.
+    """
+    books = open_books(spark, source)
+    originals = books.journal_headers.where(is_actual() & F.col("reversed_je_header_id").isNull())
+    amount = F.col("amount")
+    lines = books.journal_lines.withColumn("amount", accounted_amount()).where(amount != 0)
+    twins = equal_multisets(
+        originals.select(*_JOURNAL, "currency_code"),
+        lines,
+        "je_header_id",
+        ["code_combination_id", "amount"],
+        debit=total(F.when(amount > 0, amount)),
+    )
+    return twins.select(
+        *_JOURNAL,
+        F.col("first_owner").alias("first_header_id"),
+        "group_size",
+        F.col("row_count").alias("line_count"),
+        "debit",
+    )
+
+
+def late_postings(spark: SparkSession, source: Source) -> DataFrame:
+    """Journals that arrived when their ledger and period's high-water mark had already passed their posting time.
+
+    An incremental run can miss these for good. The mark at each arrival is a running maximum in two levels, within the
+    day and across days, so no window is longer than the seconds of a day or the days of the calendar.
+    """
+    books = open_books(spark, source)
+    journals = books.journal_headers.where(F.col("posted_date").isNotNull()).join(_posted_totals(books), "je_header_id")
+    period, arrival = ["ledger_id", "period_name"], "last_update_date"
+    instants = journals.groupBy(*period, arrival).agg(F.max("posted_date").alias("latest"))
+    instants = instants.withColumn("day", day_of(arrival))
+    days = instants.groupBy(*period, "day").agg(F.max("latest").alias("latest"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = F.max("latest").over(before.partitionBy(*period).orderBy("day"))
+    earlier_today = F.max("latest").over(before.partitionBy(*period, "day").orderBy(arrival))
+    marks = instants.join(days.select(*period, "day", earlier_days.alias("carried")), [*period, "day"]).select(
+        *period, arrival, F.greatest("carried", earlier_today).alias("mark_at_arrival")
+    )
+    return (
+        journals.join(marks, [*period, arrival])
+        .where(F.col("posted_date") <= F.col("mark_at_arrival"))
+        .select(
+            *(*_JOURNAL, "posted_date", "mark_at_arrival"),
+            seconds_between("posted_date", "mark_at_arrival").alias("seconds_behind"),
+            *("line_count", "debit"),
+        )
+    )
+
+
+def missing_accrual_reversals(spark: SparkSession, source: Source) -> DataFrame:
+    """Posted accruals that were not reversed, were reversed more than once, or not in the period that they name."""
+    books = open_books(spark, source)
+    posted = books.journal_headers.where(F.col("posted_date").isNotNull())
+    reversals = (
+        posted.where(F.col("reversed_je_header_id").isNotNull())
+        .groupBy(F.col("reversed_je_header_id").alias("je_header_id"))
+        .agg(F.count("*").alias("reversal_count"), F.min("period_name").alias("reversed_in"))
+    )
+    problem = (
+        F.when(F.col("reversal_count").isNull(), "not_reversed")
+        .when(F.col("reversal_count") > 1, "reversed_twice")
+        .when(F.col("reversed_in") != F.col("due_period"), "wrong_period")
+    )
+    return (
+        posted.withColumnRenamed("accrual_rev_period_name", "due_period")
+        .where(is_actual() & F.col("due_period").isNotNull())
+        .join(reversals, "je_header_id", "left")
+        .where(problem.isNotNull())
+        .join(_posted_totals(books), "je_header_id", "left")
+        .select(
+            *(*_JOURNAL, "due_period", or_zero("reversal_count").alias("reversal_count")),
+            *(problem.alias("problem"), or_zero("debit").alias("debit")),
+        )
+    )
+
+
+def reversal_chains(spark: SparkSession, source: Source) -> DataFrame:
+    """Every reversal traced back to its original journal. An even number of reversals reinstates the original."""
+    headers = open_books(spark, source).journal_headers
+    roots = chain_roots(headers.select("je_header_id", "reversed_je_header_id", "period_name").toDF("node", "link", "label"))
+    return roots.select(
+        F.col("node").alias("je_header_id"),
+        F.col("root").alias("root_header_id"),
+        F.col("root_label").alias("root_period_name"),
+        "depth",
+        F.col("status").alias("chain_status"),
+        F.when(F.col("status") == "complete", F.col("depth") % 2 == 0).alias("reinstates"),
+    )
+
+
+def match_invoice_references(spark: SparkSession, source: Source) -> DataFrame:
+    """Posted debits and credits netted per account and invoice reference, whatever its case and surrounding spaces."""
+    lines = posted_actual_lines(open_books(spark, source)).withColumn("reference", F.upper(F.trim("invoice_identifier")))
+    amount = F.col("amount")
+    both_sides = F.bool_or(amount > 0) & F.bool_or(amount < 0)
+    return (
+        lines.where(F.col("reference") != "")
+        .groupBy("ledger_id", "code_combination_id", "reference")
+        .agg(
+            F.count("*").alias("line_count"),
+            total(amount).alias("open_amount"),
+            F.min("default_effective_date").alias("first_day"),
+            F.max("default_effective_date").alias("last_day"),
+            F.when(total(amount) == 0, "cleared").when(both_sides, "partial").otherwise("open").alias("match_status"),
+        )
+    )
+
+
+def _posted_totals(books: Books) -> DataFrame:
+    lines = books.journal_lines.where(is_posted()).groupBy("je_header_id")
+    return lines.agg(F.count("*").alias("line_count"), total("accounted_dr").alias("debit"))
