@@ -86,7 +86,7 @@ def _with_exact_sizes(summary: DataFrame, sizes: DataFrame, group: list[str]) ->
     return summary.select("*", key).join(exact, "group", "left")
 
 
-def approx_busiest_accounts(spark: SparkSession, source: Source, min_percent: float = 1) -> DataFrame:
+def approx_busiest_accounts(spark: SparkSession, source: Source, min_percent: float = 1.0) -> DataFrame:
     """The accounts with at least ``min_percent`` of their ledger's posted lines: candidates for their own extracts.
 
     Tasks count their own lines before the shuffle, which flattens any skew. A sketch would save little, so the

@@ -11,7 +11,7 @@ from closebook.plans.publishing import publish_text
 from closebook.plans.run import start_run
 from closebook.sinks.payloads import PayloadSettings, open_payloads, payload_rows
 from closebook.sinks.tables import replace_partitions
-from closebook.sinks.text_files import MONEY_LABELS, asks_for
+from closebook.sinks.text_files import MONEY_LABELS, uses_channel
 from closebook.sources.books import Source
 from closebook.workspace import stage
 
@@ -24,7 +24,7 @@ _FILE = ["config_id", "file_name"]
 
 def journal_file_control_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the journal files, and compute their ``file_control_totals`` from what was written."""
-    run = start_run(spark, source, output, INCREMENTAL_JOURNAL, where=asks_for("file"))
+    run = start_run(spark, source, output, INCREMENTAL_JOURNAL, where=uses_channel("file"))
     files = publish_text(run, INCREMENTAL_JOURNAL).where(F.col("channel") == "file")
     return file_control_totals(files, run.path(INCREMENTAL_JOURNAL.name, "unreadable_lines"))
 
@@ -37,31 +37,45 @@ def file_control_totals(lines: DataFrame, quarantine: str) -> DataFrame:
     """
     kind, line = F.col("line_kind"), F.col("line")
     header = F.max(F.when(kind == "header", line))
-    heads = lines.where(kind != "data").groupBy(*_FILE).agg(
-        _fixed_offset(header).alias("offset"),
-        F.size(F.split(header, "\t")).alias("field_count"),
-        F.max(F.when(kind == "batch", line)).alias("batch_id"),
-    )
-    heads = stage(heads, "file-headers")
-    fields = F.split(line, "\t")
-    missing_amount = F.col("global_total").isNull() | F.col("local_total").isNull() | F.col("entered_total").isNull()
-    records = (
-        lines.where(kind == "data")
-        .join(heads, _FILE, "left")
-        .withColumn("fields", F.when(F.size(fields) == F.col("field_count"), fields))
-        .withColumns({name: parse_amount(_fixed_field(label)) for name, label in _TOTALS.items()})
-        .withColumn("problem", F.when(F.col("fields").isNull(), "field_count").when(missing_amount, "amount"))
+    heads = stage(
+        lines.where(kind != "data")
+        .groupBy(*_FILE)
+        .agg(
+            _fixed_offset(header).alias("offset"),
+            F.size(F.split(header, "\t")).alias("field_count"),
+            F.max(F.when(kind == "batch", line)).alias("batch_id"),
+        ),
+        "file-headers",
     )
+    records = stage(_parsed(lines.where(kind == "data").join(heads, _FILE, "left")), "file-records")
     readable = F.col("problem").isNull()
-    replace_partitions(records.where(~readable).select(*_FILE, "problem", line), quarantine, _FILE, heads.select(*_FILE))
-    posted = F.try_to_date(_fixed_field("postingdate"), DATE_PATTERNS[FILE_DATE_MASK])
-    return records.groupBy("file_name", _fixed_field("ccy3").alias("ccy3"), "batch_id").agg(
+    unreadable = records.where(~readable).select(*_FILE, "problem", line)
+    replace_partitions(unreadable, quarantine, _FILE, heads.select(*_FILE))
+    return records.groupBy("file_name", "ccy3", "batch_id").agg(
         F.count("*").alias("record_count"),
-        F.count_distinct(_fixed_field("documentnumber")).alias("document_count"),
-        F.min(posted).alias("first_posting"),
-        F.max(posted).alias("last_posting"),
+        F.count_distinct("documentnumber").alias("document_count"),
+        F.min("posted").alias("first_posting"),
+        F.max("posted").alias("last_posting"),
         F.count("problem").alias("unreadable_count"),
-        *(total(F.when(readable, F.col(name)), CENT_TOTAL).alias(name) for name in _TOTALS),
+        *(total(F.when(readable, F.col(label)), CENT_TOTAL).alias(name) for name, label in _TOTALS.items()),
+    )
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """The typed fields that the totals need. Only a line with a ``problem`` keeps its text."""
+    fields = F.split("line", "\t")
+    lacks_amount = F.col("ccy1amt").isNull() | F.col("ccy2amt").isNull() | F.col("ccy3amt").isNull()
+    problem = F.when(F.col("fields").isNull(), "field_count").when(lacks_amount, "amount")
+    return (
+        lines.withColumn("fields", F.when(F.size(fields) == F.col("field_count"), fields))
+        .withColumns({label: parse_amount(_fixed_field(label)) for label in _TOTALS.values()})
+        .select(
+            *(*_FILE, "batch_id", *_TOTALS.values()),
+            *(_fixed_field(label).alias(label) for label in ("ccy3", "documentnumber")),
+            F.try_to_date(_fixed_field("postingdate"), DATE_PATTERNS[FILE_DATE_MASK]).alias("posted"),
+            problem.alias("problem"),
+            F.when(problem.isNotNull(), F.col("line")).alias("line"),
+        )
     )
 
 

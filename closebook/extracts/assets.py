@@ -88,7 +88,7 @@ def _categories(inputs: ExtractInputs) -> DataFrame:
 def _layout() -> layouts.TextLayout:
     fields = [
         layouts.key_fields(),
-        layouts.field("assetclass", shown=flag("show_asset_class")),
+        layouts.text_field("assetclass", shown=flag("show_asset_class")),
         layouts.field("assetnumber", shown=flag("show_asset_number")),
         layouts.ledger_field(),
         layouts.description_field(always_clean=True),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.extracts.common import Extract, ExtractInputs
-from closebook.extracts.layouts import TextLayout, field
+from closebook.extracts.layouts import TextLayout, field, text_field
 from closebook.functions.dates import effective_date, render_date_by_mask
 from closebook.functions.filters import has_currency_codes
 from closebook.functions.text import render_amount
@@ -66,11 +66,11 @@ def _by_series(rates: DataFrame) -> DataFrame:
 def _layout() -> TextLayout:
     fields = [
         field("date", render_date_by_mask("date", "date_mask")),
-        field("fromcurrency"),
-        field("tocurrency"),
+        text_field("fromcurrency"),
+        text_field("tocurrency"),
         field("exchangerate", render_amount("exchangerate", 10, 5)),
-        field("typeid"),
-        field("customtext", shown=F.col("custom_text").isNotNull()),
+        text_field("typeid"),
+        text_field("customtext", shown=F.col("custom_text").isNotNull()),
     ]
     order = ["inverse", "fromcurrency", "tocurrency", "exchangerate"]
     return TextLayout("FXRATE", fields, order, header_when_empty=True)

@@ -82,7 +82,7 @@ def _quantities(inputs: ExtractInputs) -> DataFrame:
 def _layout() -> layouts.TextLayout:
     fields = [
         layouts.key_fields(),
-        *map(layouts.field, _OUTPUT_NAMES.values()),
+        *map(layouts.text_field, _OUTPUT_NAMES.values()),
         layouts.ledger_field(),
         layouts.description_field(always_clean=True),
         *layouts.period_fields(zero_padded=False),

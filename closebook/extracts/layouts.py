@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import render_date, run_stamp
 from closebook.functions.filters import flag
 from closebook.functions.segments import segment_order
-from closebook.functions.text import cleaned_description, padded_description, render_amount, single_line
+from closebook.functions.text import cleaned_description, or_empty, padded_description, render_amount, single_line
 
+# The session setting that names the source system in file names, and its default.
+INSTANCE_SETTING = "spark.closebook.instance"
 DEFAULT_INSTANCE = "MAIN"
 # The request settings that decide which fields a row has and how they look.
 _DISPLAY_SETTINGS = (
@@ -46,16 +48,19 @@ class TextLayout:
     header_when_empty: bool = False
     trailing_tab: Column | None = None
 
-    def headings(self, requests: DataFrame, instance: str = DEFAULT_INSTANCE) -> DataFrame:
+    def file_name(self, spark: SparkSession) -> Column:
+        """A request's ``<prefix>_<INSTANCE>_<CODE>_<run time>.txt``."""
+        start = f"{self.file_prefix}_{spark.conf.get(INSTANCE_SETTING, DEFAULT_INSTANCE).upper()}_"
+        return F.concat(F.lit(start), F.upper("config_code"), F.lit("_"), run_stamp("run_ts"), F.lit(".txt"))
+
+    def headings(self, requests: DataFrame) -> DataFrame:
         """One row per request with everything that a sink needs besides the rows."""
-        stamp = run_stamp("run_ts")
-        name = F.concat_ws("_", F.lit(self.file_prefix), F.lit(instance), F.upper("config_code"), stamp)
         return requests.select(
             *("config_id", "config_code", "output_type", "run_ts", "encrypt_flag", "batch_id_flag"),
-            F.concat(name, F.lit(".txt")).alias("file_name"),
+            self.file_name(requests.sparkSession).alias("file_name"),
             F.lit(self.payload_type or self.file_prefix).alias("type"),
             F.concat(*(part.labels for part in self.fields)).alias("labels"),
-            F.when(F.lit(self.batch_file), stamp).alias("batch_id"),
+            F.when(F.lit(self.batch_file), run_stamp("run_ts")).alias("batch_id"),
             F.lit(self.header_when_empty).alias("header_when_empty"),
             (F.lit(False) if self.trailing_tab is None else self.trailing_tab).alias("trailing_tab"),
         )
@@ -70,9 +75,17 @@ class TextLayout:
 
 
 def field(label: str, value: Column | None = None, *, shown: Column | None = None) -> Fields:
-    """One field. Its value defaults to the column of the same name."""
-    text = single_line((F.col(label) if value is None else value).cast("string"))
-    labels, values = F.array(F.lit(label)), F.array(text)
+    """A field that holds a number or a date. Its value defaults to the column of the same name."""
+    return _single(label, or_empty(F.col(label).cast("string") if value is None else value), shown)
+
+
+def text_field(label: str, value: Column | None = None, *, shown: Column | None = None) -> Fields:
+    """A field that holds text from the data, which may contain tabs and line breaks."""
+    return _single(label, single_line(F.col(label).cast("string") if value is None else value), shown)
+
+
+def _single(label: str, value: Column, shown: Column | None) -> Fields:
+    labels, values = F.array(F.lit(label)), F.array(value)
     if shown is None:
         return Fields(labels, values)
     return Fields(F.when(shown, labels).otherwise(F.array()), F.when(shown, values).otherwise(F.array()))
@@ -90,14 +103,14 @@ def key_fields() -> Fields:
 
 def ledger_field(label: str = "ledger") -> Fields:
     """A field that appears only when the request explicitly does not exclude the ledger."""
-    return field(label, shown=F.col("exclude_ledger") == "N")
+    return text_field(label, shown=F.col("exclude_ledger") == "N")
 
 
 def description_field(*, always_clean: bool = False) -> Fields:
     """The fixed-width account description, without special characters when the request asks for that."""
     clean = F.lit(True) if always_clean else flag("clean_description")
     name = "accountdescription"
-    return field(name, F.when(clean, cleaned_description(name)).otherwise(padded_description(name)))
+    return text_field(name, F.when(clean, cleaned_description(name)).otherwise(padded_description(name)))
 
 
 def period_fields(*, zero_padded: bool = True) -> list[Fields]:
@@ -113,7 +126,7 @@ def money_fields(digits: int) -> list[Fields]:
     """Code and amount in reporting, ledger and transaction currency."""
     fields = []
     for currency in ("ccy1", "ccy2", "ccy3"):
-        fields += [field(currency), field(f"{currency}amt", render_amount(f"{currency}amt", digits))]
+        fields += [text_field(currency), field(f"{currency}amt", render_amount(f"{currency}amt", digits))]
     return fields
 
 
@@ -133,4 +146,4 @@ def transaction_layout(file_prefix: str, *details: str) -> TextLayout:
     dates = [field(name, render_date(name)) for name in ("periodenddate", "postingdate")]
     fields = [key_fields(), ledger_field(), description_field(), *dates, field("documentnumber")]
     order = [segment_order(5), "documentnumber", F.xxhash64("postingdate", "ccy2amt", *details)]
-    return TextLayout(file_prefix, [*fields, *map(field, details), *money_fields(14)], order)
+    return TextLayout(file_prefix, [*fields, *map(text_field, details), *money_fields(14)], order)

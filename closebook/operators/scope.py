@@ -1,37 +1,48 @@
 """Which accounts a request covers, according to its range and exclusion rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.filters import BALANCE_SHEET_TYPES, flag
 from closebook.operators.accounts import with_segment_list
-from closebook.operators.skew import lookup_table
+from closebook.operators.skew import lookup_table, spread
 from closebook.sources.schemas import SEGMENT_COLUMNS
 
-# A rule without an exclusion list excludes the literal value '*'.
-_EXCLUDED_VALUES = "array_remove(split(coalesce({segment}_exclude, '*'), ','), '') AS {segment}_excluded"
-# Segments compare as text. A missing segment counts as '0', and a missing bound is open.
-_SEGMENT_MATCHES = """
-    ({segment}_from IS NULL OR coalesce({segment}, '0') >= {segment}_from)
-    AND ({segment}_to IS NULL OR coalesce({segment}, '0') <= {segment}_to)
-    AND NOT array_contains({segment}_excluded, coalesce({segment}, '0'))
-"""
+# Segments compare as text, and a missing one counts as '0'. A missing bound is open. The tokens of a comma list are
+# exact and untrimmed, and a missing list excludes the literal value '*'.
+_ACCOUNT_VALUE = ("coalesce({0}, '0') AS {0}",)
+_RULE_LIMITS = ("coalesce({0}_from, '') AS {0}_from", "{0}_to", "coalesce({0}_exclude, '*') AS {0}_exclude")
+_CONDITIONS = ("{0} >= {0}_from", "{0} <= coalesce({0}_to, {0})", "find_in_set({0}, {0}_exclude) = 0")
+
+
+def _per_segment(templates: Sequence[str]) -> list[str]:
+    return [template.format(segment) for segment in SEGMENT_COLUMNS for template in templates]
 
 
 def account_rules(configs: DataFrame) -> DataFrame:
-    """One row per config and rule, numbered from 1, with its comma lists split once."""
-    rules = configs.select("config_id", "chart_of_accounts_id", "balance_sheet_only", F.posexplode("rules"))
-    rules = rules.selectExpr("config_id", "chart_of_accounts_id", "balance_sheet_only", "pos + 1 AS rule_no", "col.*")
-    return rules.selectExpr("*", *(_EXCLUDED_VALUES.format(segment=segment) for segment in SEGMENT_COLUMNS))
+    """One row per config and rule, numbered from 1."""
+    config = ("config_id", "chart_of_accounts_id")
+    rules = configs.select(*config, flag("balance_sheet_only").alias("balance_sheet_only"), F.posexplode("rules"))
+    return rules.select("*", "col.*").selectExpr(
+        *config, "balance_sheet_only", "pos + 1 AS rule_no", *_per_segment(_RULE_LIMITS)
+    )
 
 
 def match_rules(accounts: DataFrame, configs: DataFrame) -> DataFrame:
-    """One row per config, rule and account of the config's chart that the rule selects. No rules select nothing."""
-    segments_match = F.expr(" AND ".join(_SEGMENT_MATCHES.format(segment=segment) for segment in SEGMENT_COLUMNS))
-    type_matches = ~flag("balance_sheet_only") | F.col("account_type").isin(*BALANCE_SHEET_TYPES)
+    """One row per config, rule and account of the config's chart that the rule selects. No rules select nothing.
+
+    Defaults are filled in on both sides beforehand, which keeps the join's condition small enough to be compiled.
+    """
+    values = accounts.withColumn("on_balance_sheet", F.col("account_type").isin(*BALANCE_SHEET_TYPES)).selectExpr(
+        *("code_combination_id", "chart_of_accounts_id", "concatenated_segments", "on_balance_sheet"),
+        *_per_segment(_ACCOUNT_VALUE),
+    )
     return (
-        accounts.join(account_rules(configs), "chart_of_accounts_id")
-        .where(type_matches & segments_match)
+        spread(values, "code_combination_id")
+        .join(account_rules(configs), "chart_of_accounts_id")
+        .where(" AND ".join(["(on_balance_sheet OR NOT balance_sheet_only)", *_per_segment(_CONDITIONS)]))
         .select("config_id", "rule_no", "code_combination_id", "concatenated_segments")
     )
 

@@ -1,4 +1,4 @@
-"""Help for joins in which one key holds a large share of the rows."""
+"""Keeping work even when one key holds a large share of the rows, or when few rows turn into many."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,13 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], **aggregates: Column) ->
     """One row of aggregates per ``lookup_key``."""
     grouped = rows.groupBy(lookup_key(*keys).alias("lookup_key"))
     return grouped.agg(*(value.alias(name) for name, value in aggregates.items())).select("lookup_key.*", *aggregates)
+
+
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal rows out over the cluster before a step that multiplies them.
+
+    The number of partitions is explicit, since adaptive execution would size them by the input and not by the work.
+    """
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, unique_key)

@@ -1,4 +1,4 @@
-"""The close as a whole: run every config by its type, or pick up a run that stopped."""
+"""The close as a whole: store or publish every config by its type, or pick up a run that stopped."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -17,11 +17,14 @@ from closebook.extracts.receivables import AR_BALANCES
 from closebook.functions.money import CENT_TOTAL, CENTS, or_zero, total
 from closebook.plans.extract_jobs import rows_path, store_extracts
 from closebook.plans.marks import read_marks
-from closebook.plans.run import read_run_log, start_run
+from closebook.plans.publishing import API_OUTPUT, JSON_OUTPUT, TEXT_OUTPUTS, publish
+from closebook.plans.run import CloseRun, read_run_log, start_run
+from closebook.sinks.outbox import Sender
+from closebook.sinks.payloads import PayloadSettings
 from closebook.sinks.tables import read_table
 from closebook.sources.books import Source, open_books
 from closebook.sources.schemas import ddl
-from closebook.workspace import side_by_side, stage_and_measure
+from closebook.workspace import side_by_side
 
 # The extract that each config type stands for.
 STANDARD_EXTRACTS = (
@@ -41,8 +44,7 @@ def run_all_extracts(
 ) -> DataFrame:
     """Run one config, or all of them, each by its type. Returns every config's status, error code and row count."""
     run = start_run(spark, source, output, where=None if config_id is None else F.col("config_id") == config_id)
-    side_by_side(spark, partial(store_extracts, run, STANDARD_EXTRACTS), run.log_unknown_types)
-    return read_run_log(spark, run.folder).where(F.col("run_no") == run.number).select(*SUMMARY_COLUMNS)
+    return _store_asked(run, STANDARD_EXTRACTS)
 
 
 def resume_extracts(
@@ -56,9 +58,31 @@ def resume_extracts(
     books = open_books(spark, source)
     unfinished = books.extract_configs.join(_completed(spark, output, extracts), ["config_id", "run_ts"], "left_anti")
     run = start_run(spark, books.with_tables(extract_configs=unfinished), output, *extracts)
-    _, found = stage_and_measure(run.valid_requests.select("config_type"), "types", types=F.collect_set("config_type"))
-    store_extracts(run, [extract for extract in extracts if extract.config_type in found["types"]])
-    return read_run_log(spark, run.folder).where(F.col("run_no") == run.number).select(*SUMMARY_COLUMNS)
+    return _store_asked(run, extracts)
+
+
+def _store_asked(run: CloseRun, extracts: Sequence[Extract]) -> DataFrame:
+    store_extracts(run, [extract for extract in extracts if run.asks_for(extract)])
+    return run.summary().select(*SUMMARY_COLUMNS)
+
+
+def publish_close(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    settings: PayloadSettings = PayloadSettings(),
+    sender: Sender | None = None,
+    extracts: Sequence[Extract] = STANDARD_EXTRACTS,
+) -> DataFrame:
+    """Send every config's extract where its output type says: to a file, a report, both, a JSON file, or the sender.
+
+    Returns the run's log. A config whose payloads were not all accepted has the error code ``DELIVERY_FAILED``.
+    """
+    run = start_run(spark, source, output, where=F.col("output_type").isin(*TEXT_OUTPUTS, JSON_OUTPUT, API_OUTPUT))
+    if sender is None and any(run.asks_for(extract, API_OUTPUT) for extract in extracts):
+        raise ValueError("Some configs ask for delivery, but no sender was given.")
+    side_by_side(spark, run.log_rejected, *(partial(publish, run, extract, settings, sender) for extract in extracts))
+    return run.summary().select(*SUMMARY_COLUMNS, "output_name")
 
 
 def completed_totals(spark: SparkSession, output: str, extracts: Sequence[Extract]) -> DataFrame:

@@ -9,16 +9,16 @@ from closebook.functions.dates import run_stamp
 from closebook.functions.filters import flag
 from closebook.functions.money import or_zero, total
 from closebook.plans.marks import MARK_KEY, latest_marks, read_marks
-from closebook.plans.publishing import deliver
+from closebook.plans.publishing import API_OUTPUT, DEFAULT_ATTEMPTS, deliver
 from closebook.plans.run import start_run
 from closebook.sinks.outbox import Sender, is_accepted
-from closebook.sinks.payloads import CLIENT_ID_SUFFIX, PayloadSettings
+from closebook.sinks.payloads import PayloadSettings, client_id
 from closebook.sources.books import Source
 
 
 def asks_for_delivery() -> Column:
     """A config's output goes to a sender."""
-    return F.col("output_type") == "API"
+    return F.col("output_type") == API_OUTPUT
 
 
 def delivery_summary(status: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def deliver_journals(
         .join(latest_marks(read_marks(spark, run.folder)), MARK_KEY, "left")
         .select(
             "config_id",
-            F.concat("config_code", F.lit(CLIENT_ID_SUFFIX)).alias("cid"),
+            client_id().alias("cid"),
             F.when(flag("batch_id_flag"), run_stamp("run_ts").cast("bigint")).alias("bid"),
             or_zero("rows_audited").alias("rows_sent"),
             or_zero("payload_count").alias("payload_count"),
@@ -61,7 +61,12 @@ def deliver_journals(
 
 
 def deliver_balances(
-    spark: SparkSession, source: Source, output: str, sender: Sender, settings: PayloadSettings, attempts: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    sender: Sender,
+    settings: PayloadSettings,
+    attempts: int = DEFAULT_ATTEMPTS,
 ) -> DataFrame:
     """Send each API config's general-ledger balances, resending failed payloads. Returns the latest answer to each."""
     run = start_run(spark, source, output, GL_BALANCES, where=asks_for_delivery())

@@ -17,17 +17,16 @@ from closebook.extracts.payables import AP_BALANCES, AP_OPEN_BALANCES
 from closebook.extracts.receivables import AR_BALANCES
 from closebook.functions.filters import flag
 from closebook.plans.close import STANDARD_EXTRACTS
-from closebook.plans.publishing import publish_payloads, publish_text
+from closebook.plans.publishing import JSON_OUTPUT, TEXT_OUTPUTS, publish_payloads, publish_text
 from closebook.plans.run import CloseRun, start_run
 from closebook.sinks.payloads import KEY_BYTES, PayloadSettings, payload_rows
-from closebook.sinks.text_files import CHANNELS, asks_for
 from closebook.sources.books import Source
 from closebook.workspace import side_by_side
 
 
 def export_text(spark: SparkSession, source: Source, output: str | None, *extracts: Extract) -> DataFrame:
     """Write the extracts for every config that asks for a file or a report. Returns the written lines."""
-    run = start_run(spark, source, output, *extracts, where=asks_for(*CHANNELS))
+    run = start_run(spark, source, output, *extracts, where=F.col("output_type").isin(*TEXT_OUTPUTS))
     return _publish_each(run, extracts, publish_text)
 
 
@@ -40,7 +39,7 @@ def export_payloads(
     where: Column,
 ) -> DataFrame:
     """Write the extracts for the JSON configs that meet ``where``. Returns one row per payload and position."""
-    run = start_run(spark, source, output, *extracts, where=(F.col("output_type") == "JSON") & where)
+    run = start_run(spark, source, output, *extracts, where=(F.col("output_type") == JSON_OUTPUT) & where)
     return payload_rows(_publish_each(run, extracts, partial(publish_payloads, settings=settings))).select(
         *("config_id", "file_name", "payload_id", "type", "cid", "mode"),
         F.array_join("labels", "\t").alias("labels"),

@@ -28,7 +28,7 @@ from closebook.workspace import side_by_side
 
 def store_extracts(run: CloseRun, extracts: Sequence[Extract]) -> list[DataFrame]:
     """Store and log several extracts of a run side by side. Each is logged as soon as its own output is complete."""
-    tasks = [partial(_store_and_log, run, extract) for extract in extracts]
+    tasks = [*(partial(_store_and_log, run, extract) for extract in extracts), run.log_rejected]
     if any(extract.config_type != RATE_TYPE for extract in extracts):
         tasks.append(run.store_scope)
     return side_by_side(run.spark, *tasks)[: len(extracts)]
@@ -54,6 +54,11 @@ def write_increment(run: CloseRun, extract: Extract, window: JournalWindow) -> D
     return replace_partitions(extract.rows(window.inputs), _increment_path(run, extract, window), ["config_id"])
 
 
+def log_rows(run: CloseRun, extract: Extract, stored: DataFrame, path: str) -> None:
+    """Record the run's valid configs as complete, each with its number of the rows ``stored`` under ``path``."""
+    run.log_outcome(extract, stored.groupBy("config_id").count(), F.concat(F.lit(f"{path}/config_id="), "config_id"))
+
+
 def _increment_path(run: CloseRun, extract: Extract, window: JournalWindow) -> str:
     return f"{rows_path(run.folder, extract)}/run_no={window.run_no}"
 
@@ -69,7 +74,7 @@ def _store_and_log(run: CloseRun, extract: Extract) -> DataFrame:
         window.commit()
     else:
         stored = write_rows(run, extract)
-    run.log_extract(extract, stored, path)
+    log_rows(run, extract, stored, path)
     return stored
 
 

@@ -16,7 +16,7 @@ from closebook.functions.dates import first_mark
 from closebook.functions.filters import flag
 from closebook.functions.money import or_zero
 from closebook.plans.run import CloseRun
-from closebook.sinks.tables import append_new, exists, read_table
+from closebook.sinks.tables import append_new, has_data, read_table
 from closebook.workspace import stage
 
 MARK_KEY = ["config_id", "fiscalyear", "period_name"]
@@ -62,7 +62,7 @@ def open_window(run: CloseRun, extract: Extract, *, replaces_same_run: bool = Fa
     """
     spark, inputs, path = run.spark, run.inputs(extract), run.path("marks")
     run_no = 1
-    if exists(spark, path):
+    if has_data(spark, path):
         run_no += read_marks(spark, run.folder).agg(or_zero(F.max("run_no"))).first()[0]
     requests = high_water_marks(inputs).withColumn("low_mark", first_mark())
     if extract.incremental:

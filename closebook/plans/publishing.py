@@ -7,25 +7,54 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.extracts.common import Extract, ExtractInputs
-from closebook.extracts.layouts import DEFAULT_INSTANCE
 from closebook.plans.marks import open_window
 from closebook.plans.run import CloseRun
 from closebook.sinks.outbox import Outbox, Sender, is_accepted
-from closebook.sinks.payloads import PayloadSettings, build_payloads, write_payload_files
+from closebook.sinks.payloads import (
+    PayloadSettings,
+    build_payloads,
+    client_id,
+    payload_file_name,
+    payload_rows,
+    write_payload_files,
+)
 from closebook.sinks.text_files import write_text_files
 from closebook.workspace import cached, stage
 
+# Output types: S is a file, R a report and X both; JSON is a file of payloads, and API goes to the sender.
+TEXT_OUTPUTS = ("S", "R", "X")
+JSON_OUTPUT = "JSON"
+API_OUTPUT = "API"
+DEFAULT_ATTEMPTS = 3
+
+
+def publish(run: CloseRun, extract: Extract, settings: PayloadSettings, sender: Sender | None) -> None:
+    """Publish an extract in every way that a valid request of the run asks for, and log the outcomes."""
+    output_type, file_name = F.col("output_type"), extract.layout().file_name(run.spark)
+    if run.asks_for(extract, *TEXT_OUTPUTS):
+        part = run.only(output_type.isin(*TEXT_OUTPUTS))
+        lines = publish_text(part, extract).where(F.col("line_kind") == "data")
+        part.log_outcome(extract, lines.groupBy("config_id", "channel").count().drop("channel").distinct(), file_name)
+    if run.asks_for(extract, JSON_OUTPUT):
+        part = run.only(output_type == JSON_OUTPUT)
+        rows = payload_rows(publish_payloads(part, extract, settings))
+        part.log_outcome(extract, rows.groupBy("config_id").count(), payload_file_name(file_name))
+    if run.asks_for(extract, API_OUTPUT):
+        part = run.only(output_type == API_OUTPUT)
+        status = deliver(part, extract, sender, settings, DEFAULT_ATTEMPTS).groupBy("config_id")
+        counts = status.agg(F.sum("row_count").alias("count"), F.bool_and(is_accepted()).alias("accepted"))
+        part.log_outcome(extract, counts, client_id(), F.when(~F.col("accepted"), "DELIVERY_FAILED"))
+
 
 @contextmanager
-def rendered(
-    extract: Extract, inputs: ExtractInputs, instance: str = DEFAULT_INSTANCE
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+def rendered(extract: Extract, inputs: ExtractInputs) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The extract's records, cached for the block, and its headings."""
     layout = extract.layout()
     with cached(layout.records(extract.compute(inputs), inputs.requests)) as records:
-        yield records, layout.headings(inputs.requests, instance)
+        yield records, layout.headings(inputs.requests)
 
 
 def outbox_of(run: CloseRun, extract: Extract) -> Outbox:
@@ -33,25 +62,35 @@ def outbox_of(run: CloseRun, extract: Extract) -> Outbox:
     return Outbox(run.spark, run.path(extract.name, "outbox"))
 
 
-def publish_text(run: CloseRun, extract: Extract, instance: str = DEFAULT_INSTANCE) -> DataFrame:
+def publish_text(run: CloseRun, extract: Extract) -> DataFrame:
     """Write tab-separated files and reports. Returns their lines, read back."""
-    with _named_by_run(run, extract) as inputs, rendered(extract, inputs, instance) as (records, headings):
+    with _named_by_run(run, extract) as inputs, rendered(extract, inputs) as (records, headings):
         return write_text_files(records, headings, run.path(extract.name, "text"))
 
 
-def publish_payloads(
-    run: CloseRun, extract: Extract, settings: PayloadSettings, instance: str = DEFAULT_INSTANCE
-) -> DataFrame:
+def publish_payloads(run: CloseRun, extract: Extract, settings: PayloadSettings) -> DataFrame:
     """Write files of JSON payloads, with an audit row for each. Returns the payloads, read back and opened."""
     with (
         _named_by_run(run, extract) as inputs,
-        rendered(extract, inputs, instance) as (records, headings),
+        rendered(extract, inputs) as (records, headings),
         cached(build_payloads(records, headings, settings)) as payloads,
     ):
         Outbox(run.spark, run.path(extract.name, "json")).record(payloads)
         return write_payload_files(payloads, headings, run.path(extract.name, "json", "files"), settings)
 
 
+def fill_outbox(
+    outbox: Outbox, extract: Extract, inputs: ExtractInputs, settings: PayloadSettings, series: str = ""
+) -> DataFrame:
+    """Build the extract's payloads for a sender and store those that are new. Returns the ``payload_id`` of all."""
+    with (
+        rendered(extract, inputs) as (records, headings),
+        cached(build_payloads(records, headings, settings, series=series, with_batch_id=True)) as payloads,
+    ):
+        outbox.record(payloads)
+        return stage(payloads.select("payload_id"), "payload-ids")
+
+
 def deliver(run: CloseRun, extract: Extract, sender: Sender, settings: PayloadSettings, attempts: int = 1) -> DataFrame:
     """Audit and send payloads, trying each up to ``attempts`` times. Returns their ``delivery_status``.
 
@@ -60,10 +99,7 @@ def deliver(run: CloseRun, extract: Extract, sender: Sender, settings: PayloadSe
     """
     window = open_window(run, extract) if extract.incremental else None
     outbox = outbox_of(run, extract)
-    with rendered(extract, window.inputs if window else run.inputs(extract)) as (records, headings):
-        payloads = stage(build_payloads(records, headings, settings, with_batch_id=True), "payloads")
-    outbox.record(payloads)
-    built = payloads.select("payload_id")
+    built = fill_outbox(outbox, extract, window.inputs if window else run.inputs(extract), settings)
     outbox.send_until_accepted(sender, attempts, built)
     status = outbox.status(built)
     if window:

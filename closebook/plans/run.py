@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from closebook.functions.dates import day_of
 from closebook.functions.money import or_zero
 from closebook.operators.requests import RATE_TYPE, resolve_requests
 from closebook.operators.scope import match_rules, scoped_accounts
-from closebook.sinks.tables import exists, read_table, replace_partitions
+from closebook.sinks.tables import has_data, read_table, replace_partitions
 from closebook.sources.books import Books, Source, open_books
 from closebook.workspace import output_folder, side_by_side, stage, stage_and_measure
 
@@ -27,13 +27,17 @@ RUN_LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class CloseRun:
-    """A validated set of requests with everything that their extracts share. ``start_run`` makes one."""
+    """A validated set of requests with everything that their extracts share. ``start_run`` makes one.
+
+    ``kinds`` are the pairs of config type and output type among the valid requests, so that unasked work is skipped.
+    """
 
     books: Books
     folder: str
     number: int
     requests: DataFrame
     accounts: DataFrame
+    kinds: frozenset[tuple[str, str | None]]
 
     @property
     def spark(self) -> SparkSession:
@@ -49,6 +53,15 @@ class CloseRun:
         """A place in the run's output folder."""
         return "/".join((self.folder, *names))
 
+    def only(self, condition: Column) -> CloseRun:
+        """The same run, for the requests that meet a condition."""
+        return replace(self, requests=self.requests.where(condition))
+
+    def asks_for(self, extract: Extract, *output_types: str) -> bool:
+        """Whether any valid request is of the extract's type, and of one of the output types if those are given."""
+        asked = {output_type for config_type, output_type in self.kinds if config_type == extract.config_type}
+        return bool(asked.intersection(output_types) if output_types else asked)
+
     def inputs(self, extract: Extract) -> ExtractInputs:
         """What the extract needs to compute the rows of this run's valid requests of its type."""
         requests = self.valid_requests.where(F.col("config_type") == extract.config_type)
@@ -59,28 +72,36 @@ class CloseRun:
         configs = self.books.extract_configs.join(self.valid_requests, "config_id", "left_semi")
         store_scope(self.books.accounts, configs, self.folder)
 
-    def log_extract(self, extract: Extract, stored: DataFrame, path: str) -> None:
-        """Record the outcome of every request of the extract's type, counting the rows ``stored`` under ``path``."""
-        counts = stored.groupBy("config_id").agg(F.count("*").alias("record_count"))
-        requests = self.requests.where(F.col("config_type") == extract.config_type).join(counts, "config_id", "left")
-        no_data = F.when((F.col("config_type") == RATE_TYPE) & F.col("record_count").isNull(), "NO_DATA")
-        self._log(requests.withColumn("error_code", F.coalesce("error_code", no_data)), extract.name, path)
+    def log_outcome(self, extract: Extract, counts: DataFrame, output_name: Column, error: Column | None = None) -> None:
+        """Record how the valid requests of the extract's type ended.
 
-    def log_unknown_types(self) -> None:
-        """Record the requests that no extract can take."""
-        requests = self.requests.where(F.col("error_code") == "UNKNOWN_TYPE")
-        self._log(requests.withColumn("record_count", F.lit(None).cast("bigint")), "UNKNOWN", self.folder)
+        ``counts`` has the ``count`` of rows per ``config_id``, and whatever the ``error`` code is computed from. Having
+        no rows is a success, except for exchange rates.
+        """
+        requests = self.inputs(extract).requests.join(counts, "config_id", "left")
+        no_data = F.when((F.col("config_type") == RATE_TYPE) & F.col("count").isNull(), "NO_DATA")
+        error_code = no_data if error is None else F.coalesce(error, no_data)
+        self._log(requests.withColumn("error_code", error_code), extract.name, or_zero("count"), output_name)
 
-    def _log(self, requests: DataFrame, name: str, path: str) -> None:
-        succeeded = F.col("error_code").isNull()
+    def log_rejected(self) -> None:
+        """Record the requests that cannot run, with their error codes."""
+        self._log(self.requests.where(F.col("error_code").isNotNull()), "rejected", F.lit(0), F.lit(None))
+
+    def summary(self) -> DataFrame:
+        """What has been logged for this run."""
+        return read_run_log(self.spark, self.folder).where(F.col("run_no") == self.number)
+
+    def _log(self, requests: DataFrame, name: str, record_count: Column, output_name: Column) -> None:
         entries = requests.select(
-            *("config_id", "config_code", "config_type"),
-            F.when(succeeded, "ok").otherwise("error").alias("status"),
+            "config_id",
+            "config_code",
+            "config_type",
+            F.when(F.col("error_code").isNull(), "ok").otherwise("error").alias("status"),
             "error_code",
-            or_zero("record_count").alias("record_count"),
+            record_count.cast("bigint").alias("record_count"),
             day_of("run_ts").alias("run_date"),
             "run_ts",
-            F.when(succeeded, F.concat(F.lit(f"{path}/config_id="), "config_id")).alias("output_name"),
+            output_name.cast("string").alias("output_name"),
             F.current_user().alias("user_name"),
         )
         entries.write.mode("append").parquet(self.path("run_log", f"run_no={self.number}", f"extract={name}"))
@@ -96,15 +117,18 @@ def start_run(
     if where is not None:
         configs = configs.where(where)
 
+    def among_valid(value: Column) -> Column:
+        return F.collect_set(F.when(F.col("error_code").isNull(), value))
+
     def validate() -> tuple[DataFrame, dict]:
-        valid = F.col("error_code").isNull()
         return stage_and_measure(
             resolve_requests(configs, books.ledgers, books.daily_rates),
             "requests",
             invalid=F.count("error_code"),
             error_codes=F.collect_set("error_code"),
-            ledger_ids=F.collect_set(F.when(valid, F.col("ledger_id"))),
-            period_names=F.collect_set(F.when(valid, F.col("period_name"))),
+            kinds=among_valid(F.array("config_type", "output_type")),
+            ledger_ids=among_valid(F.col("ledger_id")),
+            period_names=among_valid(F.col("period_name")),
         )
 
     def find_accounts() -> DataFrame:
@@ -115,7 +139,14 @@ def start_run(
     if found["invalid"]:
         logger.warning("%d configs cannot run: %s", found["invalid"], ", ".join(sorted(found["error_codes"])))
     narrowed = _narrowed(books, sorted(found["ledger_ids"]), sorted(found["period_names"]))
-    return CloseRun(narrowed.with_tables(extract_configs=configs), folder, _next_number(spark, folder), requests, accounts)
+    return CloseRun(
+        books=narrowed.with_tables(extract_configs=configs),
+        folder=folder,
+        number=_next_number(spark, folder),
+        requests=requests,
+        accounts=accounts,
+        kinds=frozenset(map(tuple, found["kinds"])),
+    )
 
 
 def store_scope(accounts: DataFrame, configs: DataFrame, folder: str) -> DataFrame:
@@ -130,7 +161,7 @@ def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _next_number(spark: SparkSession, folder: str) -> int:
-    if not exists(spark, f"{folder}/run_log"):
+    if not has_data(spark, f"{folder}/run_log"):
         return 1
     return read_run_log(spark, folder).agg(or_zero(F.max("run_no")) + 1).first()[0]
 

@@ -13,6 +13,7 @@ from closebook.operators.accounts import (
     with_segment_list,
 )
 from closebook.operators.scope import scoped_accounts
+from closebook.operators.skew import spread
 from closebook.plans.run import store_scope
 from closebook.sinks.tables import replace_partitions
 from closebook.sources.books import Books, Source, open_books
@@ -32,8 +33,9 @@ def account_scope(spark: SparkSession, source: Source, output: str | None = None
 def accounts_with_layouts(books: Books) -> DataFrame:
     """One row per config, valid or not, and account in its scope, with the config's ``key_layout``."""
     configs = books.extract_configs
-    accounts = scoped_accounts(books.accounts, configs).withColumn("config_id", F.explode("scope")).drop("scope")
-    return accounts.join(configs.select("config_id", shown_layout("layout").alias("key_layout")), "config_id")
+    layouts = configs.select("config_id", shown_layout("layout").alias("key_layout"))
+    accounts = spread(scoped_accounts(books.accounts, configs), "code_combination_id")
+    return accounts.withColumn("config_id", F.explode("scope")).drop("scope").join(layouts, "config_id")
 
 
 def account_layout_keys(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,6 +12,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are narrow but costly to render, and every config is a file of its own, so small shuffles still gain from
+    # several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # An output has one folder per config. Listing a few hundred directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Extracts and micro-batches share most of their generated code. These two let them share it compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression dominates the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -93,9 +93,9 @@ class Outbox:
         """Store the payloads that are not stored yet."""
         append_new(payloads, self._audit, ["payload_id"])
 
-    def send(self, sender: Sender, only: DataFrame | None = None, where: Column | None = None) -> int:
-        """Try each payload that is not accepted yet, or else each that meets ``where``. Returns how many failed."""
-        due = self.status(only).where(~is_accepted() if where is None else where)
+    def send(self, sender: Sender, only: DataFrame | None = None, *, resend_accepted: bool = False) -> int:
+        """Try each payload once, by default only those not accepted yet. Returns how many failed."""
+        due = self.status(only).where(F.lit(resend_accepted) | ~is_accepted())
         outcome = Observation()
         answers = deliver_payloads(due.withColumn("attempt", F.col("attempts") + 1), sender)
         answers.observe(outcome, F.count_if(~is_accepted()).alias("failed")).write.mode("append").parquet(self._answers)

@@ -59,10 +59,10 @@ def build_payloads(
     tables = columnar_payloads(records, outputs, settings.max_rows)
     envelopes = outputs.select(
         *("config_id", "type", "encrypted", F.col("run_ts").alias("created")),
-        payload_file_name().alias("file_name"),
+        payload_file_name(F.col("file_name")).alias("file_name"),
         F.lit(settings.aid).alias("aid"),
         F.lit(settings.sid).alias("sid"),
-        F.concat("config_code", F.lit(CLIENT_ID_SUFFIX)).alias("cid"),
+        client_id().alias("cid"),
         F.lit(TRANSFER_MODE).alias("mode"),
         F.when(F.lit(with_batch_id) & flag("batch_id_flag"), F.col("batch_id").cast("bigint")).alias("bid"),
     )
@@ -95,16 +95,21 @@ def columnar_payloads(records: DataFrame, outputs: DataFrame, max_rows: int) ->
     )
 
 
-def payload_file_name() -> Column:
+def client_id() -> Column:
+    """The name under which the receiver knows a config."""
+    return F.concat("config_code", F.lit(CLIENT_ID_SUFFIX))
+
+
+def payload_file_name(text_file_name: Column) -> Column:
     """The name of a request's payload file: that of its text file, with a prefix."""
     prefix = F.when(flag("encrypt_flag"), ENCRYPTED_FILE_PREFIX).otherwise(PLAIN_FILE_PREFIX)
-    return F.concat(prefix, "file_name")
+    return F.concat(prefix, text_file_name)
 
 
 def write_payload_files(payloads: DataFrame, headings: DataFrame, path: str, settings: PayloadSettings) -> DataFrame:
     """Write one payload per line under each request's file name. Returns them read back, opened and with their ids."""
     keys = ("config_id", "file_name")
-    owned = headings.select("config_id", payload_file_name().alias("file_name"))
+    owned = headings.select("config_id", payload_file_name(F.col("file_name")).alias("file_name"))
     written = overwrite_partitions(payloads.select("body", *keys), path, keys, owned, "text")
     opened = _number_copies(open_payloads(written, settings))
     return _with_key(opened, settings).withColumn("payload_id", _payload_id("")).drop("key", "copy")

@@ -12,17 +12,17 @@ from pyspark.sql.types import StructType
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder, on whichever file system it names, holds anything but markers and unfinished writes."""
+    entries = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/[^_.]*")
+    return bool(entries.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(entries))
 
 
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str, data_format: str = "parquet", **options: str
 ) -> DataFrame:
     """A stored table as it is now, or an empty one when nothing has been written yet."""
-    if not exists(spark, path):
+    if not has_data(spark, path):
         return spark.read.schema(schema).parquet()
     return spark.read.load(path, format=data_format, schema=schema, **options)
 

@@ -20,9 +20,9 @@ _OUTPUT_KEYS = ("channel", "config_id", "file_name")
 _HEADER, _BATCH, _DATA = range(3)
 
 
-def asks_for(*channels: str) -> Column:
-    """A config's output type asks for one of these channels."""
-    return F.col("output_type").isin(*(code for channel in channels for code in CHANNELS[channel]))
+def uses_channel(channel: str) -> Column:
+    """A config's output type asks for this channel."""
+    return F.col("output_type").isin(*CHANNELS[channel])
 
 
 def write_text_files(records: DataFrame, headings: DataFrame, path: str) -> DataFrame:
@@ -30,13 +30,14 @@ def write_text_files(records: DataFrame, headings: DataFrame, path: str) -> Data
 
     ``records`` and ``headings`` come from a ``TextLayout``. ``records`` is read several times, so cache it.
     """
-    channels = F.array_compact(F.array(*(F.when(asks_for(channel), channel) for channel in CHANNELS)))
+    channels = F.array_compact(F.array(*(F.when(uses_channel(channel), channel) for channel in CHANNELS)))
     outputs = headings.select(F.explode(channels).alias("channel"), "config_id", "file_name", "trailing_tab")
     data = records.withColumns({"section": F.lit(_DATA), "line": F.array_join("fields", "\t")}).drop("fields")
     ending = F.when(F.col("trailing_tab") & (F.col("section") != _BATCH), "\t").otherwise("")
     lines = (
         data.unionByName(_leading_lines(records, headings), allowMissingColumns=True)
         .join(outputs, "config_id")
+        .where((F.col("section") != _BATCH) | (F.col("channel") == "file"))
         .withColumn("line", F.concat("line", ending))
         .orderBy(*_OUTPUT_KEYS, "section", "order")
         .select("line", *_OUTPUT_KEYS)

@@ -4,18 +4,16 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.extracts.common import ExtractInputs
 from closebook.extracts.journal import JOURNAL
-from closebook.plans.publishing import rendered
+from closebook.plans.publishing import fill_outbox
 from closebook.plans.run import CloseRun
 from closebook.sinks.outbox import Outbox, Sender
-from closebook.sinks.payloads import PayloadSettings, build_payloads
+from closebook.sinks.payloads import PayloadSettings
 from closebook.sinks.tables import read_table
 from closebook.streaming.feeds import stream_writer
-from closebook.workspace import stage
 
 _ROWS_FOLDER = "GLTRAN_stream"
 _DELIVERY_FOLDER = "GLTRAN_stream_delivery"
@@ -54,11 +52,8 @@ def start_journal_delivery(
     outbox = stream_outbox(run)
 
     def deliver_batch(batch: DataFrame, batch_no: int) -> None:
-        with rendered(JOURNAL, _inputs(run, batch)) as (records, headings):
-            built = build_payloads(records, headings, settings, series=f"batch {batch_no}", with_batch_id=True)
-            payloads = stage(built, "payloads")
-        outbox.record(payloads)
-        if failed := outbox.send(sender, payloads.select("payload_id"), where=F.lit(True)):
+        built = fill_outbox(outbox, JOURNAL, _inputs(run, batch), settings, series=f"batch {batch_no}")
+        if failed := outbox.send(sender, built, resend_accepted=True):
             raise DeliveryError(f"{failed} payloads of batch {batch_no} were not accepted.")
         if on_delivered:
             on_delivered(batch_no)
