@@ -57,7 +57,7 @@ def journal_daily_rate_translation(spark: SparkSession, source: Source) -> DataF
 
 
 def foreign_balance_revaluation(spark: SparkSession, source: Source) -> DataFrame:
-    """The unrealised gain on each foreign-currency asset and liability: its value at the closing rate less its books'."""
+    """The unrealised gain on foreign-currency assets and liabilities: value at the closing rate less booked value."""
     books = open_books(spark, source)
     holding = [*_PERIOD, "currency_code"]
     foreign = (
@@ -98,7 +98,8 @@ def cross_rates(spark: SparkSession, source: Source) -> DataFrame:
     reached = frontier = steps.where(F.col("next_currency") == GROUP_CURRENCY).select(
         "as_of", "currency", F.lit(1).alias("hops"), "next_currency", F.col("rate").alias("usd_rate")
     )
-    route = F.struct((F.col("hops") + 1).alias("hops"), "next_currency", (F.col("rate") * F.col("usd_rate")).alias("usd_rate"))
+    chained_rate = F.col("rate") * F.col("usd_rate")
+    route = F.struct((F.col("hops") + 1).alias("hops"), "next_currency", chained_rate.alias("usd_rate"))
     while True:
         onward = frontier.select("as_of", F.col("currency").alias("next_currency"), "hops", "usd_rate")
         best = (

@@ -6,7 +6,8 @@ WITH rated AS (
         daily_rate IS NOT NULL AND closing_rate IS NOT NULL AS has_rates
     FROM signed_lines
     JOIN ledger_periods USING (ledger_id, period_name)
-    LEFT JOIN exact_period_end_rates c ON c.from_currency = ledger_currency AND c.to_currency = 'USD' AND as_of = end_date
+    LEFT JOIN exact_period_end_rates c
+        ON c.from_currency = ledger_currency AND c.to_currency = 'USD' AND as_of = end_date
     ASOF LEFT JOIN (SELECT * FROM daily_top_rates WHERE to_currency = 'USD') d
         ON d.from_currency = ledger_currency AND d.conversion_date <= default_effective_date
     ASOF LEFT JOIN (SELECT * FROM daily_top_rates WHERE from_currency = 'USD') r

@@ -1,6 +1,8 @@
 -- uses: actual_balances, describe_accounts
 WITH RECURSIVE links AS (
-    SELECT DISTINCT value_set_name, flex_value, parent_flex_value FROM segment_values WHERE parent_flex_value <> flex_value
+    SELECT DISTINCT value_set_name, flex_value, parent_flex_value
+    FROM segment_values
+    WHERE parent_flex_value <> flex_value
 ),
 paths AS (
     SELECT value_set_name, [flex_value, parent_flex_value] AS path FROM links

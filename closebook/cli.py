@@ -54,7 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         source = Books.from_raw_files(spark, options.source, options.format)
     if options.config_id:
         books = open_books(spark, source)
-        source = books.with_tables(extract_configs=books.extract_configs.where(F.col("config_id").isin(options.config_id)))
+        chosen = books.extract_configs.where(F.col("config_id").isin(options.config_id))
+        source = books.with_tables(extract_configs=chosen)
     values = {name: getattr(options, name) for name in options.passed_on}
     if "key_file" in options:
         key = options.key_file.read_bytes() if options.key_file else None
@@ -87,7 +88,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     """Offer the job's own parameters as options. Returns the names of those that are passed on as they are."""
     passed_on = []
     for name, parameter in inspect.signature(job).parameters.items():
-        option, default, required = f"--{name.replace('_', '-')}", parameter.default, parameter.default is parameter.empty
+        option, default = f"--{name.replace('_', '-')}", parameter.default
+        required = default is parameter.empty
         if name == "settings":
             command.add_argument("--aid", default="", help="the receiver's application id")
             command.add_argument("--sid", default="", help="the receiver's id for this system")

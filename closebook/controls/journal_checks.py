@@ -119,8 +119,8 @@ def missing_accrual_reversals(spark: SparkSession, source: Source) -> DataFrame:
 def reversal_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Every reversal traced back to its original journal. An even number of reversals reinstates the original."""
     headers = open_books(spark, source).journal_headers
-    roots = chain_roots(headers.select("je_header_id", "reversed_je_header_id", "period_name").toDF("node", "link", "label"))
-    return roots.select(
+    nodes = headers.select("je_header_id", "reversed_je_header_id", "period_name").toDF("node", "link", "label")
+    return chain_roots(nodes).select(
         F.col("node").alias("je_header_id"),
         F.col("root").alias("root_header_id"),
         F.col("root_label").alias("root_period_name"),
@@ -132,11 +132,12 @@ def reversal_chains(spark: SparkSession, source: Source) -> DataFrame:
 
 def match_invoice_references(spark: SparkSession, source: Source) -> DataFrame:
     """Posted debits and credits netted per account and invoice reference, whatever its case and surrounding spaces."""
-    lines = posted_actual_lines(open_books(spark, source)).withColumn("reference", F.upper(F.trim("invoice_identifier")))
     amount = F.col("amount")
     both_sides = F.bool_or(amount > 0) & F.bool_or(amount < 0)
     return (
-        lines.where(F.col("reference") != "")
+        posted_actual_lines(open_books(spark, source))
+        .withColumn("reference", F.upper(F.trim("invoice_identifier")))
+        .where(F.trim("invoice_identifier") != "")
         .groupBy("ledger_id", "code_combination_id", "reference")
         .agg(
             F.count("*").alias("line_count"),

@@ -9,7 +9,8 @@ WITH RECURSIVE walk AS (
     WHERE NOT list_contains(path, w.link)
 ),
 ends AS (
-    SELECT je_header_id, reached, period_name, (len(path) - 1)::INT AS depth, if(link IS NULL, 'complete', 'broken') AS status
+    SELECT je_header_id, reached, period_name, (len(path) - 1)::INT AS depth,
+        if(link IS NULL, 'complete', 'broken') AS status
     FROM walk
     WHERE link IS NULL OR link NOT IN (SELECT je_header_id FROM journal_headers)
 )

@@ -7,7 +7,8 @@ WITH assigned AS (
     JOIN asset_records d ON d.asset_id = b.asset_id AND d.book_type_code = b.book_type_code
     JOIN asset_records c ON c.asset_id = b.asset_id AND c.book_type_code = b.book_type_code
     JOIN accounts_in_scope a ON a.config_id = r.config_id AND a.code_combination_id = d.code_combination_id
-    WHERE config_type = 'FA' AND b.record_type = 'BOOK' AND d.record_type = 'DISTRIBUTION' AND c.record_type = 'CATEGORY'
+    WHERE config_type = 'FA'
+        AND b.record_type = 'BOOK' AND d.record_type = 'DISTRIBUTION' AND c.record_type = 'CATEGORY'
         AND b.date_ineffective IS NULL AND d.date_ineffective IS NULL
         AND b.date_placed_in_service <= periodenddate::TIMESTAMP
         AND c.asset_cost_account_ccid IN (SELECT code_combination_id FROM accounts)

@@ -72,7 +72,8 @@ def _book_costs(inputs: ExtractInputs) -> DataFrame:
 
 def _distributions(inputs: ExtractInputs) -> DataFrame:
     current = inputs.books.asset_records.where(is_current("DISTRIBUTION"))
-    return current.select(*_ASSET_IN_BOOK, "code_combination_id").distinct().join(inputs.accounts, "code_combination_id")
+    assignments = current.select(*_ASSET_IN_BOOK, "code_combination_id").distinct()
+    return assignments.join(inputs.accounts, "code_combination_id")
 
 
 def _categories(inputs: ExtractInputs) -> DataFrame:

@@ -46,6 +46,11 @@ class Extract:
         """The typed rows, as they are stored."""
         return self.compute(inputs).select(*self.columns)
 
+    def rendered(self, inputs: ExtractInputs) -> tuple[DataFrame, DataFrame]:
+        """The records and the headings of the extract's ``TextLayout``."""
+        layout = self.layout()
+        return layout.records(self.compute(inputs), inputs.requests), layout.headings(inputs.requests)
+
 
 def complete_rows(rows: DataFrame, requests: DataFrame, *, as_balance: bool = False) -> DataFrame:
     """Add each row's output key, period and rounded amounts in reporting, ledger and transaction currency.

@@ -13,8 +13,8 @@ kept AS (
     SELECT *
     FROM dated
     WHERE wanted OR NOT within_type
-    QUALIFY wanted
-        AND conversion_date = max(conversion_date) OVER (PARTITION BY config_id, within_type, from_currency, to_currency)
+    WINDOW pair AS (PARTITION BY config_id, within_type, from_currency, to_currency)
+    QUALIFY wanted AND conversion_date = max(conversion_date) OVER pair
 ),
 completed AS (
     SELECT *, round(rate, 5) AS published, false AS inverse FROM kept

@@ -10,7 +10,8 @@ WITH totals AS (
     JOIN stock_records k ON k.inventory_item_id = o.inventory_item_id AND k.organization_id = o.organization_id
     WHERE config_type = 'INV' AND o.record_type = 'ONHAND' AND c.record_type = 'COST' AND k.record_type = 'CATEGORY'
         AND o.date_received <= periodenddate::TIMESTAMP AND o.organization_id BETWEEN org_from AND org_to
-        AND o.inventory_item_id BETWEEN coalesce(item_from, o.inventory_item_id) AND coalesce(item_to, o.inventory_item_id)
+        AND o.inventory_item_id
+            BETWEEN coalesce(item_from, o.inventory_item_id) AND coalesce(item_to, o.inventory_item_id)
         AND c.cost_type = coalesce(r.cost_type, c.cost_type)
         AND k.category_set_id = coalesce(r.category_set_id, k.category_set_id)
     GROUP BY ALL

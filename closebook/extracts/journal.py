@@ -27,16 +27,30 @@ EXTRA_COLUMNS = {
 SORTED_SEGMENTS = 5
 
 
-def requested_lines(inputs: ExtractInputs, *request_columns: str) -> DataFrame:
-    """Every journal line with its header, once for each request of its ledger and period."""
-    requests = inputs.requests.select("config_id", "ledger_id", "period_name", *request_columns)
-    headers = inputs.books.journal_headers.join(requests, ["ledger_id", "period_name"])
-    return inputs.books.journal_lines.join(headers, "je_header_id")
+def requested_lines(inputs: ExtractInputs, posted_when: Column | None = None) -> DataFrame:
+    """Every journal line with its header, once for each request of its ledger and period.
 
-
-def journal_detail(inputs: ExtractInputs, *request_columns: str) -> DataFrame:
+    ``posted_when`` is a further condition on the header and the request's marks. Lines carry neither a period nor a
+    posting time, but they are stored roughly in the order of their header's id. So the range of the wanted ids is
+    pushed into their scan, and a run skips the files that hold only older or newer journals.
+    """
+    marks = [name for name in ("low_mark", "high_mark") if name in inputs.requests.columns]
+    requests = inputs.requests.select("config_id", "ledger_id", "period_name", *marks)
+    requests = requests.withColumnsRenamed({"ledger_id": "wanted_ledger", "period_name": "wanted_period"})
+    wanted = (F.col("ledger_id") == F.col("wanted_ledger")) & (F.col("period_name") == F.col("wanted_period"))
+    if posted_when is not None:
+        wanted &= posted_when
+    headers = inputs.books.journal_headers.join(requests, wanted, "left_semi")
+    lines = inputs.books.journal_lines
+    if not lines.isStreaming:
+        first, last = (headers.agg(bound("je_header_id")).scalar() for bound in (F.min, F.max))
+        lines = lines.where(F.col("je_header_id").between(first, last))
+    return lines.join(headers, "je_header_id").join(requests, wanted).drop("wanted_ledger", "wanted_period")
+
+
+def journal_detail(inputs: ExtractInputs, posted_when: Column | None = None) -> DataFrame:
     """The ``requested_lines`` that are posted and in their request's scope, with their account."""
-    return restrict_to_scope(requested_lines(inputs, *request_columns).where(is_posted()), inputs.accounts)
+    return restrict_to_scope(requested_lines(inputs, posted_when).where(is_posted()), inputs.accounts)
 
 
 def gl_transactions(inputs: ExtractInputs, *, between_marks: bool = False, all_nonzero: bool = False) -> DataFrame:
@@ -49,11 +63,9 @@ def gl_transactions(inputs: ExtractInputs, *, between_marks: bool = False, all_n
     There is no aggregation, so ``journal_lines`` may be a stream.
     """
     posted = F.col("posted_date")
-    marks = ("low_mark", "high_mark") if between_marks else ()
-    lines = journal_detail(inputs, *marks).where(posted > first_mark())
+    in_window = (posted > F.col("low_mark")) & (posted <= F.col("high_mark")) if between_marks else None
+    lines = journal_detail(inputs, in_window).where(posted > first_mark())
     lines = lines.withColumns({"local": accounted_amount(), "entered": entered_amount()})
-    if between_marks:
-        lines = lines.where((posted > F.col("low_mark")) & (posted <= F.col("high_mark")))
     if all_nonzero:
         lines = lines.where(none_is_zero("local", "entered"))
     else:
@@ -72,12 +84,12 @@ def gl_transactions(inputs: ExtractInputs, *, between_marks: bool = False, all_n
     return complete_rows(detailed, inputs.requests)
 
 
-def high_water_marks(inputs: ExtractInputs) -> DataFrame:
+def high_water_marks(inputs: ExtractInputs, posted_when: Column | None = None) -> DataFrame:
     """The requests with ``high_mark``: the latest posting time among their posted lines in scope, or null.
 
     The batch, actual and enabled conditions do not apply, so the mark is never before an extracted line.
     """
-    latest = journal_detail(inputs).groupBy("config_id").agg(F.max("posted_date").alias("high_mark"))
+    latest = journal_detail(inputs, posted_when).groupBy("config_id").agg(F.max("posted_date").alias("high_mark"))
     return inputs.requests.join(latest, "config_id", "left")
 
 

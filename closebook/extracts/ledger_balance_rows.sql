@@ -10,7 +10,8 @@ selected AS (
     SELECT r.config_id, raw_key, key_values, segments, accountdescription, b.currency_code AS ccy3, strict_closing,
         strict_entered_closing, unnest(if(f.flex_value IS NULL, [false], [false, true])) AS leaf_only
     FROM valid_requests r
-    JOIN actual_balances b ON b.ledger_id = r.ledger_id AND b.period_year = r.fiscalyear AND b.period_name = r.period_name
+    JOIN actual_balances b
+        ON b.ledger_id = r.ledger_id AND b.period_year = r.fiscalyear AND b.period_name = r.period_name
     JOIN accounts_in_scope a ON a.config_id = r.config_id AND a.code_combination_id = b.code_combination_id
     LEFT JOIN leaves f ON f.ledger_id = r.ledger_id AND f.flex_value = a.segment1
     WHERE config_type = 'GLBAL' AND a.chart_of_accounts_id = ledger_chart_id AND enabled_flag = 'Y'

@@ -43,7 +43,8 @@ labelled AS (
             if(config_type = 'GLTRANS' OR show_period_end = 'Y',
                 [['periodenddate', strftime(periodenddate, '%m/%d/%Y')]], []),
             if(config_type = 'GLTRANS', [
-                ['postingdate', strftime(postingdate, '%m/%d/%Y')], ['documentdate', strftime(documentdate, '%m/%d/%Y')],
+                ['postingdate', strftime(postingdate, '%m/%d/%Y')],
+                ['documentdate', strftime(documentdate, '%m/%d/%Y')],
                 ['documentnumber', documentnumber::VARCHAR]
             ], []),
             [['ccy1', ccy1], ['ccy1amt', amounts[1]], ['ccy2', ccy2], ['ccy2amt', amounts[2]]],

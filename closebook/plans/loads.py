@@ -23,7 +23,7 @@ _PAYABLES_SCHEMA = (
 
 
 def classify_journal_lines(books: Books) -> DataFrame:
-    """Every line with its header's columns, its account's segments, and an ``outcome``: ``loaded``, or what it lacks."""
+    """Every line with its header, its account's segments, and an ``outcome``: ``loaded``, or what it lacks."""
     calendars = books.ledgers.select("ledger_id", F.col("periods.period_name").alias("period_names"))
     header_outcome = (
         F.when(F.col("period_names").isNull(), "no_ledger")
@@ -33,11 +33,15 @@ def classify_journal_lines(books: Books) -> DataFrame:
     headers = books.journal_headers.join(calendars, "ledger_id", "left").withColumn("outcome", header_outcome)
     accounts = books.accounts.select("code_combination_id", *SEGMENT_COLUMNS, F.lit(True).alias("has_account"))
     outcome = F.col("outcome")
-    lacks_account = (outcome == "loaded") & F.col("has_account").isNull()
+    line_outcome = (
+        F.when(outcome.isNull(), "no_header")
+        .when((outcome == "loaded") & F.col("has_account").isNull(), "no_account")
+        .otherwise(outcome)
+    )
     return (
         books.journal_lines.join(accounts, "code_combination_id", "left")
         .join(headers.drop("period_names"), "je_header_id", "left")
-        .withColumn("outcome", F.when(outcome.isNull(), "no_header").when(lacks_account, "no_account").otherwise(outcome))
+        .withColumn("outcome", line_outcome)
         .drop("has_account")
     )
 
@@ -68,15 +72,16 @@ def gl_balance_backfill(
     Ledgers and periods that have balances but no rate to USD are listed in ``missing_rates``.
     """
     books, folder = open_books(spark, source), f"{output_folder(spark, output)}/company_balances"
-    periods = stage(closing_rates(ledger_periods(books.ledgers).where(_is_selected(only)), books.daily_rates), "periods")
+    calendar = ledger_periods(books.ledgers).where(_is_selected(only))
+    periods = stage(closing_rates(calendar, books.daily_rates), "closing-rates")
     balances = company_balances(books, periods).where(_is_selected(only)).drop("period_num")
-    unrated = periods.where(F.col("rate").isNull()).select(*LEDGER_PERIOD, "ledger_currency", "end_date")
     in_use = books.gl_balances.select(*LEDGER_PERIOD).where(_is_selected(only)).distinct()
+    unrated = periods.where(F.col("rate").isNull()).join(in_use, LEDGER_PERIOD).drop("tier", "rate", "rate_date")
     owned = _selection(spark, only)
     stored, _ = side_by_side(
         spark,
         lambda: replace_partitions(balances, f"{folder}/rows", LEDGER_PERIOD, owned),
-        lambda: replace_partitions(unrated.join(in_use, LEDGER_PERIOD), f"{folder}/missing_rates", LEDGER_PERIOD, owned),
+        lambda: replace_partitions(unrated, f"{folder}/missing_rates", LEDGER_PERIOD, owned),
     )
     return stored
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from closebook.extracts.common import Extract, ExtractInputs
 from closebook.extracts.journal import high_water_marks
 from closebook.functions.dates import first_mark
-from closebook.functions.filters import flag
+from closebook.functions.filters import flag, within_bounds
 from closebook.functions.money import or_zero
 from closebook.plans.run import CloseRun
-from closebook.sinks.tables import append_new, has_data, read_table
-from closebook.workspace import stage
+from closebook.sinks.tables import append_new, read_table
+from closebook.workspace import has_data, stage
 
 MARK_KEY = ["config_id", "fiscalyear", "period_name"]
 MARKS_SCHEMA = (
@@ -64,15 +64,20 @@ def open_window(run: CloseRun, extract: Extract, *, replaces_same_run: bool = Fa
     run_no = 1
     if has_data(spark, path):
         run_no += read_marks(spark, run.folder).agg(or_zero(F.max("run_no"))).first()[0]
-    requests = high_water_marks(inputs).withColumn("low_mark", first_mark())
+    requests = inputs.requests.withColumn("low_mark", F.lit(None).cast("timestamp_ntz"))
     if extract.incremental:
-        append_new(_configured_marks(run.books.extract_configs, inputs.requests), path, [*MARK_KEY, "high_mark"])
+        append_new(_configured_marks(run.books.extract_configs, requests), path, [*MARK_KEY, "high_mark"])
         marks = read_marks(spark, run.folder)
         if replaces_same_run:
-            marks = marks.join(inputs.requests, ["config_id", "run_ts"], "left_anti")
-        low_mark = F.coalesce(F.when(flag("incremental_flag"), F.col("mark")), "low_mark")
+            marks = marks.join(requests, ["config_id", "run_ts"], "left_anti")
+        low_mark = F.when(flag("incremental_flag"), F.col("mark"))
         requests = requests.join(latest_marks(marks), MARK_KEY, "left").withColumn("low_mark", low_mark).drop("mark")
-    return JournalWindow(replace(inputs, requests=stage(requests, "journal-windows")), run.folder, run_no)
+        requests = stage(requests, "low-marks")
+    # A posting before the stored mark cannot move it, so the search for the next one starts there.
+    since_mark = within_bounds("posted_date", "low_mark", F.lit(None))
+    requests = high_water_marks(replace(inputs, requests=requests), since_mark)
+    windows = stage(requests.withColumn("low_mark", F.coalesce("low_mark", first_mark())), "journal-windows")
+    return JournalWindow(replace(inputs, requests=windows), run.folder, run_no)
 
 
 def _configured_marks(configs: DataFrame, requests: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from closebook.sinks.payloads import (
     write_payload_files,
 )
 from closebook.sinks.text_files import write_text_files
-from closebook.workspace import cached, stage
+from closebook.workspace import stage, staged_for_now
 
 # Output types: S is a file, R a report and X both; JSON is a file of payloads, and API goes to the sender.
 TEXT_OUTPUTS = ("S", "R", "X")
@@ -49,14 +49,6 @@ def publish(run: CloseRun, extract: Extract, settings: PayloadSettings, sender:
         part.log_outcome(extract, counts, client_id(), F.when(~F.col("accepted"), "DELIVERY_FAILED"))
 
 
-@contextmanager
-def rendered(extract: Extract, inputs: ExtractInputs) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The extract's records, cached for the block, and its headings."""
-    layout = extract.layout()
-    with cached(layout.records(extract.compute(inputs), inputs.requests)) as records:
-        yield records, layout.headings(inputs.requests)
-
-
 def outbox_of(run: CloseRun, extract: Extract) -> Outbox:
     """The payloads that were built from an extract for a sender, and the answers to them."""
     return Outbox(run.spark, run.path(extract.name, "outbox"))
@@ -64,29 +56,26 @@ def outbox_of(run: CloseRun, extract: Extract) -> Outbox:
 
 def publish_text(run: CloseRun, extract: Extract) -> DataFrame:
     """Write tab-separated files and reports. Returns their lines, read back."""
-    with _named_by_run(run, extract) as inputs, rendered(extract, inputs) as (records, headings):
-        return write_text_files(records, headings, run.path(extract.name, "text"))
+    with _named_by_run(run, extract) as inputs:
+        return write_text_files(*extract.rendered(inputs), run.path(extract.name, "text"))
 
 
 def publish_payloads(run: CloseRun, extract: Extract, settings: PayloadSettings) -> DataFrame:
     """Write files of JSON payloads, with an audit row for each. Returns the payloads, read back and opened."""
-    with (
-        _named_by_run(run, extract) as inputs,
-        rendered(extract, inputs) as (records, headings),
-        cached(build_payloads(records, headings, settings)) as payloads,
-    ):
-        Outbox(run.spark, run.path(extract.name, "json")).record(payloads)
-        return write_payload_files(payloads, headings, run.path(extract.name, "json", "files"), settings)
+    folder = run.path(extract.name, "json")
+    with _named_by_run(run, extract) as inputs:
+        records, headings = extract.rendered(inputs)
+        with staged_for_now(build_payloads(records, headings, settings), "payloads") as payloads:
+            Outbox(run.spark, folder).record(payloads)
+            return write_payload_files(payloads, headings, f"{folder}/files", settings)
 
 
 def fill_outbox(
     outbox: Outbox, extract: Extract, inputs: ExtractInputs, settings: PayloadSettings, series: str = ""
 ) -> DataFrame:
     """Build the extract's payloads for a sender and store those that are new. Returns the ``payload_id`` of all."""
-    with (
-        rendered(extract, inputs) as (records, headings),
-        cached(build_payloads(records, headings, settings, series=series, with_batch_id=True)) as payloads,
-    ):
+    built = build_payloads(*extract.rendered(inputs), settings, series=series, with_batch_id=True)
+    with staged_for_now(built, "payloads") as payloads:
         outbox.record(payloads)
         return stage(payloads.select("payload_id"), "payload-ids")
 

@@ -13,9 +13,9 @@ from closebook.functions.dates import day_of
 from closebook.functions.money import or_zero
 from closebook.operators.requests import RATE_TYPE, resolve_requests
 from closebook.operators.scope import match_rules, scoped_accounts
-from closebook.sinks.tables import has_data, read_table, replace_partitions
+from closebook.sinks.tables import read_table, replace_partitions
 from closebook.sources.books import Books, Source, open_books
-from closebook.workspace import output_folder, side_by_side, stage, stage_and_measure
+from closebook.workspace import has_data, output_folder, side_by_side, stage, stage_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +72,9 @@ class CloseRun:
         configs = self.books.extract_configs.join(self.valid_requests, "config_id", "left_semi")
         store_scope(self.books.accounts, configs, self.folder)
 
-    def log_outcome(self, extract: Extract, counts: DataFrame, output_name: Column, error: Column | None = None) -> None:
+    def log_outcome(
+        self, extract: Extract, counts: DataFrame, output_name: Column, error: Column | None = None
+    ) -> None:
         """Record how the valid requests of the extract's type ended.
 
         ``counts`` has the ``count`` of rows per ``config_id``, and whatever the ``error`` code is computed from. Having
@@ -167,10 +169,7 @@ def _next_number(spark: SparkSession, folder: str) -> int:
 
 
 def _narrowed(books: Books, ledger_ids: list[int], period_names: list[str]) -> Books:
-    """Put the requested ledgers and periods on the fact tables as plain filters, which skip folders and row groups.
-
-    Journal lines carry neither, but they arrive in the order of their header's id, so its range serves instead.
-    """
+    """Put the requested ledgers and periods on the fact tables as plain filters, which skip folders and row groups."""
 
     def open_table(name: str) -> DataFrame:
         table = books.table(name)
@@ -178,10 +177,6 @@ def _narrowed(books: Books, ledger_ids: list[int], period_names: list[str]) -> B
             table = table.where(F.col("ledger_id").isin(ledger_ids))
         if name in ("gl_balances", "journal_headers"):
             table = table.where(F.col("period_name").isin(period_names))
-        if name == "journal_lines":
-            headers = open_table("journal_headers")
-            first, last = (headers.agg(bound("je_header_id")).scalar() for bound in (F.min, F.max))
-            table = table.where(F.col("je_header_id").between(first, last))
         return table
 
     return Books(books.spark, open_table)

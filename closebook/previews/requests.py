@@ -45,7 +45,8 @@ def summarize_rules(spark: SparkSession, source: Source) -> DataFrame:
         def part(suffix: str) -> Column:
             return F.array(*(rule[f"{segment}_{suffix}"] for segment in SEGMENT_COLUMNS))[F.col("segment_no") - 1]
 
-        return F.format_string("%s(%s-%s-%s)", *map(or_empty, (rule.rule_name, part("from"), part("to"), part("exclude"))))
+        parts = rule.rule_name, part("from"), part("to"), part("exclude")
+        return F.format_string("%s(%s-%s-%s)", *map(or_empty, parts))
 
     return (
         open_books(spark, source)

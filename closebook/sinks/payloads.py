@@ -49,7 +49,8 @@ def build_payloads(
     """Turn the records of a ``TextLayout`` into payloads, one row each, ready for the outbox.
 
     ``series`` goes into the ids, to tell apart deliveries of one request that may hold equal rows. ``with_batch_id``
-    adds ``bid`` for journal requests that ask for it. ``records`` is read twice, so cache it.
+    adds ``bid`` for journal requests that ask for it. The records are counted in a pass of their own, which
+    renders no fields, so that their plain text is never stored.
     """
     counts = records.groupBy("config_id").agg(F.count("*").alias("record_count"))
     outputs = headings.join(counts, "config_id").withColumn("encrypted", flag("encrypt_flag"))

@@ -9,13 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
+from closebook.workspace import has_data
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a folder, on whichever file system it names, holds anything but markers and unfinished writes."""
-    entries = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/[^_.]*")
-    return bool(entries.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(entries))
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.sinks.tables import overwrite_partitions, read_table
+from closebook.workspace import staged_for_now
 
 LINE_END = "\r\n"
 # The output types that ask for each channel: S is a file, R a report, X both.
@@ -28,22 +29,25 @@ def uses_channel(channel: str) -> Column:
 def write_text_files(records: DataFrame, headings: DataFrame, path: str) -> DataFrame:
     """Write each request's records to its channels, replacing outputs of the same name, and read the lines back.
 
-    ``records`` and ``headings`` come from a ``TextLayout``. ``records`` is read several times, so cache it.
+    ``records`` and ``headings`` come from a ``TextLayout``.
     """
     channels = F.array_compact(F.array(*(F.when(uses_channel(channel), channel) for channel in CHANNELS)))
     outputs = headings.select(F.explode(channels).alias("channel"), "config_id", "file_name", "trailing_tab")
-    data = records.withColumns({"section": F.lit(_DATA), "line": F.array_join("fields", "\t")}).drop("fields")
-    ending = F.when(F.col("trailing_tab") & (F.col("section") != _BATCH), "\t").otherwise("")
-    lines = (
-        data.unionByName(_leading_lines(records, headings), allowMissingColumns=True)
-        .join(outputs, "config_id")
-        .where((F.col("section") != _BATCH) | (F.col("channel") == "file"))
-        .withColumn("line", F.concat("line", ending))
-        .orderBy(*_OUTPUT_KEYS, "section", "order")
-        .select("line", *_OUTPUT_KEYS)
-    )
-    owned = outputs.select(*_OUTPUT_KEYS)
-    return _classified(overwrite_partitions(lines, path, _OUTPUT_KEYS, owned, "text", lineSep=LINE_END))
+    is_batch = F.col("section") == _BATCH
+    ending = F.when(F.col("trailing_tab") & ~is_batch, "\t").otherwise("")
+    # A global sort reads its input twice, so the lines are rendered once and kept until they are written.
+    rendered = records.select("config_id", "order", F.array_join("fields", "\t").alias("line"))
+    with staged_for_now(rendered, "lines") as data:
+        lines = (
+            data.withColumn("section", F.lit(_DATA))
+            .unionByName(_leading_lines(data, headings), allowMissingColumns=True)
+            .join(outputs, "config_id")
+            .where(~is_batch | (F.col("channel") == "file"))
+            .orderBy(*_OUTPUT_KEYS, "section", "order")
+            .select(F.concat("line", ending).alias("line"), *_OUTPUT_KEYS)
+        )
+        owned = outputs.select(*_OUTPUT_KEYS)
+        return _classified(overwrite_partitions(lines, path, _OUTPUT_KEYS, owned, "text", lineSep=LINE_END))
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

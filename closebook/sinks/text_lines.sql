@@ -9,7 +9,9 @@ WITH lines AS (
     FROM text_fields
     WHERE config_type <> 'FX'
     UNION ALL
-    SELECT DISTINCT config_id, false, file_name, 'batch', file_name[-18:-5] FROM text_fields WHERE config_type = 'GLTRANS'
+    SELECT DISTINCT config_id, false, file_name, 'batch', file_name[-18:-5]
+    FROM text_fields
+    WHERE config_type = 'GLTRANS'
     UNION ALL
     SELECT config_id, false, 'FXRATE_MAIN_' || upper(config_code) || '_' || strftime(run_ts, '%Y%m%d%H%M%S') || '.txt',
         'header',

@@ -1,5 +1,7 @@
 """Running views of the close: totals of the journals posted so far, and how many arrive each day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,19 +11,20 @@ from closebook.functions.filters import is_actual, is_posted
 from closebook.functions.money import total
 from closebook.sinks.tables import MergedTable, read_table
 from closebook.streaming.feeds import stream_writer
-from closebook.workspace import cached
+from closebook.workspace import staged_for_now
 
 # A header counts as late when readers first saw it more than this many seconds after it was posted.
 LATE_AFTER_SECONDS = 3600
 
 _SOURCE_KEY = ["ledger_id", "period_name", "je_source"]
-_LINE_SUMS = "line_count bigint, debit decimal(38,8), credit decimal(38,8)"
+_SUMS = ("line_count", "debit", "credit")
+_SUMS_SCHEMA = "line_count bigint, debit decimal(38,8), credit decimal(38,8)"
 _DAY_KEY = ["ledger_id", "posting_day"]
 
 
 def journal_totals_table(spark: SparkSession, output: str) -> MergedTable:
     """Lines, debits and credits per ledger, period and journal source, as ``start_journal_totals`` keeps them."""
-    schema = f"ledger_id bigint, period_name string, je_source string, {_LINE_SUMS}, last_posted timestamp_ntz"
+    schema = f"ledger_id bigint, period_name string, je_source string, {_SUMS_SCHEMA}, last_posted timestamp_ntz"
     return MergedTable(spark, f"{output}/journal_totals/totals", schema)
 
 
@@ -33,35 +36,37 @@ def start_journal_totals(
     A stream-stream join would have to keep every line for ever, and all lines of a bulk journal in one task. Here a
     batch's lines are summed per journal first, and only the sums that still lack their header are kept.
     """
-    spark, folder = lines.sparkSession, f"{output}/journal_totals"
-    totals = journal_totals_table(spark, output)
-    waiting = MergedTable(spark, f"{folder}/waiting", f"je_header_id bigint, {_LINE_SUMS}")
-    sums = F.sum("line_count").alias("line_count"), total("debit").alias("debit"), total("credit").alias("credit")
     # A header that does not count is kept without a posting time, so that its lines stop waiting for it.
-    header_rows = headers.select("je_header_id", *_SOURCE_KEY, F.when(is_actual(), F.col("posted_date")).alias("last_posted"))
-    line_rows = lines.where(is_posted()).select(
-        "je_header_id", F.lit(1).alias("line_count"), F.col("accounted_dr").alias("debit"), F.col("accounted_cr").alias("credit")
-    )
+    last_posted = F.when(is_actual(), F.col("posted_date")).alias("last_posted")
+    header_rows = headers.select("je_header_id", *_SOURCE_KEY, last_posted)
+    line_rows = lines.where(is_posted()).select("je_header_id", F.lit(1), "accounted_dr", "accounted_cr")
+    both = header_rows.unionByName(line_rows.toDF("je_header_id", *_SUMS), allowMissingColumns=True)
+    writer = stream_writer(both, f"{output}/journal_totals", interval)
+    return writer.foreachBatch(partial(_merge_journal_batch, output)).start()
+
+
+def _merge_journal_batch(output: str, batch: DataFrame, batch_no: int) -> None:
+    spark, folder = batch.sparkSession, f"{output}/journal_totals"
+    is_line = F.col("line_count").isNotNull()
+    sums = [F.sum("line_count").alias("line_count"), total("debit").alias("debit"), total("credit").alias("credit")]
+
+    new_headers = batch.where(~is_line).drop(*_SUMS)
+    new_headers.write.mode("overwrite").parquet(f"{folder}/headers/batch={batch_no}")
+    headers = read_table(spark, f"{folder}/headers", new_headers.schema).drop("batch")
+
+    waiting = MergedTable(spark, f"{folder}/waiting", f"je_header_id bigint, {_SUMS_SCHEMA}")
+    unmatched = waiting.read().unionByName(batch.where(is_line).select("je_header_id", *_SUMS))
+    matched = unmatched.groupBy("je_header_id").agg(*sums).join(headers, "je_header_id", "left")
+    with staged_for_now(matched, "journal-sums") as journals:
 
-    def merge_batch(batch: DataFrame, batch_no: int) -> None:
-        is_line = F.col("line_count").isNotNull()
-        new_headers = batch.where(~is_line).select(*header_rows.columns)
-        new_headers.write.mode("overwrite").parquet(f"{folder}/headers/batch={batch_no}")
-        known = read_table(spark, f"{folder}/headers", header_rows.schema).drop("batch")
-        unmatched = waiting.read().unionByName(batch.where(is_line).select(*line_rows.columns))
-        with cached(unmatched.groupBy("je_header_id").agg(*sums).join(known, "je_header_id", "left")) as journals:
+        def add_journals(stored: DataFrame) -> DataFrame:
             counted = journals.where(F.col("last_posted").isNotNull()).drop("je_header_id")
-            # The totals go first: until the waiting sums are replaced, a replay still finds what it needs.
-            totals.merge(
-                batch_no,
-                lambda stored: stored.unionByName(counted)
-                .groupBy(*_SOURCE_KEY)
-                .agg(*sums, F.max("last_posted").alias("last_posted")),
-            )
-            waiting.merge(batch_no, lambda _: journals.where(F.col("ledger_id").isNull()))
+            grouped = stored.unionByName(counted).groupBy(*_SOURCE_KEY)
+            return grouped.agg(*sums, F.max("last_posted").alias("last_posted"))
 
-    both = header_rows.unionByName(line_rows, allowMissingColumns=True)
-    return stream_writer(both, folder, interval).foreachBatch(merge_batch).start()
+        # The totals go first: until the waiting sums are replaced, a replay still finds what it needs.
+        journal_totals_table(spark, output).merge(batch_no, add_journals)
+        waiting.merge(batch_no, lambda _: journals.where(F.col("ledger_id").isNull()))
 
 
 def daily_postings_table(spark: SparkSession, output: str) -> MergedTable:
@@ -92,9 +97,8 @@ def start_daily_postings(headers: DataFrame, output: str, interval: str | None =
     )
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as changed:
-            # The state moves on only if the batch is computed in full, also when a replay has nothing left to merge.
-            changed.count()
+        # The state moves on only if the batch is computed in full, also when a replay has nothing left to merge.
+        with staged_for_now(batch, "changed-days") as changed:
             table.merge(batch_no, lambda stored: stored.join(changed, _DAY_KEY, "left_anti").unionByName(changed))
 
     writer = stream_writer(days, f"{output}/daily_postings", interval)

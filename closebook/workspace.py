@@ -35,16 +35,19 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/") if output else new_folder(spark, "output")
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder, on whichever file system it names, holds anything but markers and unfinished writes."""
+    file_system, entries = _locate(spark, f"{folder}/[^_.]*")
+    return bool(file_system.globStatus(entries))
+
+
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
     This cuts the lineage, and it tells the planner the true size: a staged table is broadcast when it is under the
     session's threshold, and joined by shuffle when it is not.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, new_folder(frame.sparkSession, purpose))
 
 
 def stage_and_measure(frame: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -55,13 +58,14 @@ def stage_and_measure(frame: DataFrame, purpose: str, **measures: Column) -> tup
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the block. Its lineage stays, so a lost part is computed again."""
-    frame.persist()
+def staged_for_now(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``stage``, for a table that nothing needs after the block. The new folder made for it is then removed."""
+    own_folder = new_folder(frame.sparkSession, purpose)
     try:
-        yield frame
+        yield _write_and_read(frame, own_folder)
     finally:
-        frame.unpersist()
+        file_system, location = _locate(frame.sparkSession, own_folder)
+        file_system.delete(location, True)
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
@@ -69,3 +73,14 @@ def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path objects for a path; PySpark has no wrapper for them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -82,7 +82,8 @@ def line(header_id, number=1, amount=10, account_id=1, **changes):
 
 def payable(amount, day="2024-01-10", **changes):
     entry = dict(source_entity_id=1, record_type="ENTRY", ledger_id=1, code_combination_id=1, source_application_id=200)
-    return entry | dict(gl_date=day, trx_currency_code="EUR", acctd_rounded_cr=amount, entered_rounded_cr=amount) | changes
+    booked = dict(gl_date=day, trx_currency_code="EUR", acctd_rounded_cr=amount, entered_rounded_cr=amount)
+    return entry | booked | changes
 
 
 def write_table(path, table, rows):
@@ -108,7 +109,8 @@ def write_books(folder, **rows):
 
 def values(frame, *columns):
     """The chosen columns as sorted tuples, or plain values for one column, with decimals as text."""
-    rows = [tuple(str(cell) if isinstance(cell, Decimal) else cell for cell in row) for row in frame.select(*columns).collect()]
+    found = frame.select(*columns).collect()
+    rows = [tuple(str(cell) if isinstance(cell, Decimal) else cell for cell in row) for row in found]
     ordered = sorted(rows, key=lambda row: [(cell is None, cell) for cell in row])
     return ordered if len(columns) > 1 else [row[0] for row in ordered]
 

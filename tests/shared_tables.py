@@ -29,8 +29,8 @@ def roughen(source, target):
     """Copy the tables, blanking one optional value in thirty and repeating one row in twenty where rows may repeat."""
     for table, schema in TABLES.items():
         optional = [name for name in schema if name not in REQUIRED[table].split()]
-        blanked = ", ".join(f"if(hash(md5(t::VARCHAR || '{name}')) % 30 = 0, NULL, {name}) AS {name}" for name in optional)
-        rows = f"SELECT * REPLACE ({blanked}) FROM '{source}/{table}.parquet' t"
+        blanked = (f"if(hash(md5(t::VARCHAR || '{name}')) % 30 = 0, NULL, {name}) AS {name}" for name in optional)
+        rows = f"SELECT * REPLACE ({', '.join(blanked)}) FROM '{source}/{table}.parquet' t"
         if table not in WITH_UNIQUE_KEYS:
             rows = f"{rows} UNION ALL {rows} WHERE hash(t) % 20 = 0"
         duckdb.execute(f"COPY ({rows}) TO '{target}/{table}.parquet'")

@@ -107,4 +107,8 @@ def test_an_older_asset_version_counts_again_when_a_newer_one_ends(spark, books)
 
     source = books(asset_records=[version(100, "2020-01-01"), version(7, "2024-02-01", "2024-03-01")])
     costs = asset_cost_as_of(spark, source).withColumn("cost", F.col("total_cost").cast("int"))
-    assert values(costs, "period_name", "cost", "overlap_count") == [("Feb-24", 7, 1), ("Jan-24", 100, 0), ("Mar-24", 100, 0)]
+    assert values(costs, "period_name", "cost", "overlap_count") == [
+        ("Feb-24", 7, 1),
+        ("Jan-24", 100, 0),
+        ("Mar-24", 100, 0),
+    ]

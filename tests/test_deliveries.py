@@ -38,7 +38,8 @@ def test_retries_stop_at_the_limit_and_exceptions_count_as_failures(spark, books
             raise ConnectionError("x" * 3000)
         return (200, "OK") if payload["attempt"] == 2 else (500, "try again")
 
-    source = books(extract_configs=[config("GLBAL", number, output_type="API") for number in (1, 2)], gl_balances=[balance(5)])
+    configs = [config("GLBAL", number, output_type="API") for number in (1, 2)]
+    source = books(extract_configs=configs, gl_balances=[balance(5)])
     outcome = deliver_balances(spark, source, output, sender, PayloadSettings())
     assert values(outcome, "config_id", "attempts", "response_code", "response_description", "rows_delivered") == [
         (1, 3, NO_ANSWER, "ConnectionError: ".ljust(1900, "x"), 0),

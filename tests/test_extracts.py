@@ -115,7 +115,8 @@ def test_open_payables_need_a_single_definition(spark, books, output):
         extract_configs=[config("AP", 1), config("AP", 2, ledger_id=2)],
         ap_records=[payable(None, "2030-01-01", ledger_id=number, **remainder) for number in (1, 2)],
     )
-    assert values(ap_open_balance_extract(spark, source, output), "config_id", *AMOUNTS) == [(1, "8.80", "8.00", "9.00")]
+    balances = ap_open_balance_extract(spark, source, output)
+    assert values(balances, "config_id", *AMOUNTS) == [(1, "8.80", "8.00", "9.00")]
     assert values(spark.read.parquet(f"{output}/APBALS_open/not_ready"), "config_id", "definition_count") == [(2, 2)]
 
 

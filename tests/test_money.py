@@ -27,8 +27,8 @@ def test_products_round_like_exact_arithmetic(spark):
         for amount in ("0.015", "0.0015", "0.005", "0.0005", "0.75", "2.25", "30000000000.015", "0"):
             pairs += [(sign * Decimal(amount), other * Decimal(rate)) for sign in (1, -1) for other in (1, -1)]
     frame = spark.createDataFrame(pairs, "amount decimal(29,13), rate decimal(28,18)")
-    results = frame.select("*", money.translate("amount", "rate"), money.translate_balance("amount", "rate", F.lit(False)))
-    for amount, rate, once, twice in results.collect():
+    results = money.translate("amount", "rate"), money.translate_balance("amount", "rate", F.lit(False))
+    for amount, rate, once, twice in frame.select("*", *results).collect():
         product = EXACT.multiply(amount, rate)
         assert (once, twice) == (rounded(product, 2), rounded(rounded(product, 3), 2)), (amount, rate)
 

@@ -68,7 +68,8 @@ def test_chains_end_break_or_loop(spark):
             path.append(links[path[-1]])
         return node, path[-1], str(path[-1]), len(path) - 1, "complete" if links[path[-1]] is None else "broken"
 
-    nodes = spark.createDataFrame([(node, link, str(node)) for node, link in links.items()], "node int, link int, label string")
+    labelled = [(node, link, str(node)) for node, link in links.items()]
+    nodes = spark.createDataFrame(labelled, "node int, link int, label string")
     found = values(chain_roots(nodes), "node", "root", "root_label", "depth", "status")
     assert found == [follow(node) for node, link in links.items() if link is not None]
 
@@ -76,7 +77,8 @@ def test_chains_end_break_or_loop(spark):
 def test_equal_multisets_are_exact_even_when_hashes_collide(spark):
     contents = {1: "aab", 2: "aba", 3: "abb", 4: "baa", 5: "c", 6: "c", 7: "d", 8: "", 9: "", 10: "c"}
     owners = spark.createDataFrame([(owner, owner == 10) for owner in contents], "owner int, foreign boolean")
-    rows = spark.createDataFrame([(owner, item) for owner, items in contents.items() for item in items], "owner int, item string")
+    held = [(owner, item) for owner, items in contents.items() for item in items]
+    rows = spark.createDataFrame(held, "owner int, item string")
     seeds = Counter()
 
     def colliding_at_first(seed, columns):
@@ -84,5 +86,6 @@ def test_equal_multisets_are_exact_even_when_hashes_collide(spark):
         return F.xxhash64(*columns) if seed else F.lit(0)
 
     twins = equal_multisets(owners, rows, "owner", ["item"], colliding_at_first)
-    assert values(twins, "owner", "first_owner", "group_size") == [(1, 1, 3), (2, 1, 3), (4, 1, 3), (5, 5, 2), (6, 5, 2)]
+    expected = [(1, 1, 3), (2, 1, 3), (4, 1, 3), (5, 5, 2), (6, 5, 2)]
+    assert values(twins, "owner", "first_owner", "group_size") == expected
     assert list(seeds) == [0, 1]

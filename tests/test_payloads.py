@@ -8,7 +8,6 @@ import pytest
 
 from closebook.extracts.journal import JOURNAL
 from closebook.plans.exports import encrypted_payload_export, json_payload_export
-from closebook.plans.publishing import rendered
 from closebook.plans.run import start_run
 from closebook.sinks.payloads import PayloadSettings, build_payloads
 from tests.ledger_data import balance, config, header, line, shown, value, values
@@ -63,11 +62,10 @@ def test_ids_do_not_depend_on_partitioning_and_plans_do_not_show_the_key(spark,
     inputs = start_run(spark, source, None, JOURNAL).inputs(JOURNAL)
     builds = []
     for partitions in ("2", "7"):
-        configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-        with rendered(JOURNAL, inputs) as (records, headings):
-            payloads = build_payloads(records, headings, PayloadSettings(key=KEY, max_rows=2))
-            builds.append(dict(values(payloads, "payload_id", "body")))
-            payloads.explain("extended")
+        configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"})
+        payloads = build_payloads(*JOURNAL.rendered(inputs), PayloadSettings(key=KEY, max_rows=2))
+        builds.append(dict(values(payloads, "payload_id", "body")))
+        payloads.explain("extended")
     assert builds[0].keys() == builds[1].keys()
     assert not set(builds[0].values()) & set(builds[1].values())
     plans = capsys.readouterr().out.lower()

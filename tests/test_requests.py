@@ -65,8 +65,8 @@ def test_rules_compare_text_and_exclude_exact_tokens(spark, books):
         accounts=[account(number, company) for number, company in enumerate(companies)],
         extract_configs=[config("GLBAL", rules=rules), config("GLBAL", 2, rules=[]), config("GLBAL", 3, rules=None)],
     )
-    selected = {}
-    for config_id, rule_no, number in values(account_scope(spark, source), "config_id", "rule_no", "code_combination_id"):
+    scope, selected = account_scope(spark, source), {}
+    for config_id, rule_no, number in values(scope, "config_id", "rule_no", "code_combination_id"):
         selected.setdefault((config_id, rule_no), []).append(companies[number])
     assert selected == {
         (1, 1): ["10", "100", "2", "20", "10,20"],
@@ -88,7 +88,11 @@ def test_scope_follows_the_combination_and_layouts_keep_their_order(spark, books
         shown(1, segment_disp="N"),
         shown(9),
     ]
-    accounts = [account(1, "01", "007"), account(2, "01", "007", account_type="E"), account(3, "02", "1", account_type="E")]
+    accounts = [
+        account(1, "01", "007"),
+        account(2, "01", "007", account_type="E"),
+        account(3, "02", "1", account_type="E"),
+    ]
     source = books(accounts=accounts, extract_configs=[config("GLBAL", layout=layout, balance_sheet_only="Y")])
     assert values(account_layout_keys(spark, source), "code_combination_id", "labels", "segments") == [
         (1, "key2||key9", "7|0-x|"),

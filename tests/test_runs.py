@@ -61,9 +61,11 @@ def test_a_resumed_run_redoes_only_what_is_unfinished(spark, books, output):
 
 
 def test_incremental_runs_neither_repeat_nor_lose_lines_across_a_failure(spark, books, output):
+    by_cutoff = config("GLTRANS", incremental_flag="Y", fiscal_year=None, period_name=None, cutoff_days=5)
+
     def source(*times):
         return books(
-            extract_configs=[config("GLTRANS", incremental_flag="Y", fiscal_year=None, period_name=None, cutoff_days=5)],
+            extract_configs=[by_cutoff],
             journal_headers=[header(number, at(time)) for number, time in enumerate(times)],
             journal_lines=[line(number) for number in range(len(times))],
         )

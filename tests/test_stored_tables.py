@@ -5,7 +5,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from closebook import open_books
-from closebook.plans.loads import gl_balance_backfill, load_journal_tables, merge_payables_entries, payables_balance_table
+from closebook.plans.loads import (
+    gl_balance_backfill,
+    load_journal_tables,
+    merge_payables_entries,
+    payables_balance_table,
+)
 from closebook.sinks.tables import MergedTable, replace_partitions
 from tests.ledger_data import balance, header, line, payable, rate, values
 
@@ -35,7 +40,8 @@ def test_payables_merge_matches_null_keys_and_ignores_a_repeated_batch(spark, bo
     later = [payable(4, trx_currency_code=None), payable(8, trx_currency_code="CHF"), payable(16, None)]
     for batch_id, entries in (("opening", opening), ("later", later), ("later", later)):
         merge_payables_entries(open_books(spark, books(ap_records=entries)).ap_records, output, batch_id)
-    assert values(payables_balance_table(spark, output).read(), "trx_currency_code", "local_balance", "merge_action") == [
+    stored = payables_balance_table(spark, output).read()
+    assert values(stored, "trx_currency_code", "local_balance", "merge_action") == [
         ("CHF", "8.00000000", "inserted"),
         ("EUR", "1.00000000", "unchanged"),
         (None, "6.00000000", "updated"),

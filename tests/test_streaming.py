@@ -48,11 +48,13 @@ def with_replay(monkeypatch):
 
 
 def test_late_lines_are_extracted_once(spark, books, output, arrive):
-    source = books(extract_configs=[config("GLTRANS")], journal_headers=[header(1, "2024-01-02"), header(2, "2024-01-30")])
+    headers = [header(1, "2024-01-02"), header(2, "2024-01-30")]
+    source = books(extract_configs=[config("GLTRANS")], journal_headers=headers)
     run = start_run(spark, source, output, JOURNAL)
     for lines in ([line(2), line(9)], [line(1), line(1, 2, account_id=99)]):
         journal_extract.start_journal_extract(run, arrive("journal_lines", *lines)).awaitTermination()
-    assert values(journal_extract.streamed_journal_rows(run), "documentnumber", "ccy1amt") == [(1, "11.00"), (2, "11.00")]
+    rows = journal_extract.streamed_journal_rows(run)
+    assert values(rows, "documentnumber", "ccy1amt") == [(1, "11.00"), (2, "11.00")]
 
 
 def test_a_refused_batch_is_replayed_under_the_same_ids(spark, books, output, arrive):
@@ -60,7 +62,8 @@ def test_a_refused_batch_is_replayed_under_the_same_ids(spark, books, output, ar
     run, settings = start_run(spark, source, output, JOURNAL), PayloadSettings()
 
     def deliver(lines, code):
-        journal_extract.start_journal_delivery(run, lines, lambda payload: (code, "made up"), settings).awaitTermination()
+        query = journal_extract.start_journal_delivery(run, lines, lambda payload: (code, "made up"), settings)
+        query.awaitTermination()
 
     feed = arrive("journal_lines", line(1, 1))
     with pytest.raises(StreamingQueryException, match="not accepted"):

@@ -59,7 +59,8 @@ def test_effective_dates_and_masks(spark, books):
         config("FX", 2, base_date="2024-03-31", date_mode="FIRST", date_mask="YYYY"),
         config("FX", 3, date_mode="last", date_mask="MM/DD/YYYY"),
     ]
-    assert values(fx_effective_dates(spark, books(extract_configs=configs)), "config_id", "effective_date", "date_text") == [
+    asked = fx_effective_dates(spark, books(extract_configs=configs))
+    assert values(asked, "config_id", "effective_date", "date_text") == [
         (1, date(2024, 2, 29), "02292024"),
         (2, date(2024, 3, 1), "01/03/2024"),
         (3, date(2024, 2, 3), "02/03/2024"),

@@ -25,10 +25,11 @@ def test_a_balance_file_and_its_report(spark, books, output):
         gl_balances=[balance("-0.5", currency_code="CHF", period_net_cr=None)],
     )
     gl_balance_file_export(spark, source, output)
-    labels = "key1 key2 ledger accountdescription fiscalyear period periodenddate ccy1 ccy1amt ccy2 ccy2amt ccy3 ccy3amt"
+    labels = ["key1", "key2", "ledger", "accountdescription", "fiscalyear", "period", "periodenddate"]
+    labels += ["ccy1", "ccy1amt", "ccy2", "ccy2amt", "ccy3", "ccy3amt"]
     fields = ["01", "1000", "1", 'Cash "é"'.ljust(50), "2024", "01", "01/31/2024"]
     fields += ["USD", "-.55".rjust(18), "EUR", "-.50".rjust(18), "CHF", ""]
-    assert content(output) == content(output, "report") == labels.replace(" ", "\t") + "\r\n" + "\t".join(fields) + "\r\n"
+    assert content(output) == content(output, "report") == "\t".join(labels) + "\r\n" + "\t".join(fields) + "\r\n"
     assert parts(output)[0].parent.name == "file_name=GLBALS_MAIN_CLOSE_1_20240203140506.txt"
 
     assert gl_balance_file_export(spark, books(extract_configs=[config("GLBAL", output_type="X")]), output).count() == 0
