@@ -22,12 +22,15 @@ def _per_segment(templates: Sequence[str]) -> list[str]:
 
 
 def account_rules(configs: DataFrame) -> DataFrame:
-    """One row per config and rule, numbered from 1."""
-    config = ("config_id", "chart_of_accounts_id")
-    rules = configs.select(*config, flag("balance_sheet_only").alias("balance_sheet_only"), F.posexplode("rules"))
-    return rules.select("*", "col.*").selectExpr(
-        *config, "balance_sheet_only", "pos + 1 AS rule_no", *_per_segment(_RULE_LIMITS)
-    )
+    """The distinct rules, each with the list of its ``uses``: a config, and the rule's number in it counted from 1.
+
+    The configs of a chart tend to repeat the same few rules, and an account need not be tested against one twice.
+    """
+    applies_to = ("chart_of_accounts_id", flag("balance_sheet_only").alias("balance_sheet_only"))
+    rules = configs.select("config_id", *applies_to, F.posexplode("rules")).select("*", "col.*")
+    limits = map(F.expr, _per_segment(_RULE_LIMITS))
+    use = F.struct("config_id", (F.col("pos") + 1).alias("rule_no"))
+    return rules.groupBy("chart_of_accounts_id", "balance_sheet_only", *limits).agg(F.collect_list(use).alias("uses"))
 
 
 def match_rules(accounts: DataFrame, configs: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def match_rules(accounts: DataFrame, configs: DataFrame) -> DataFrame:
         spread(values, "code_combination_id")
         .join(account_rules(configs), "chart_of_accounts_id")
         .where(" AND ".join(["(on_balance_sheet OR NOT balance_sheet_only)", *_per_segment(_CONDITIONS)]))
-        .select("config_id", "rule_no", "code_combination_id", "concatenated_segments")
+        .select(F.inline("uses"), "code_combination_id", "concatenated_segments")
     )
 
 

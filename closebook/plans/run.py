@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,36 +120,20 @@ def start_run(
     if where is not None:
         configs = configs.where(where)
 
-    def among_valid(value: Column) -> Column:
-        return F.collect_set(F.when(F.col("error_code").isNull(), value))
-
-    def validate() -> tuple[DataFrame, dict]:
-        return stage_and_measure(
-            resolve_requests(configs, books.ledgers, books.daily_rates),
-            "requests",
-            invalid=F.count("error_code"),
-            error_codes=F.collect_set("error_code"),
-            kinds=among_valid(F.array("config_type", "output_type")),
-            ledger_ids=among_valid(F.col("ledger_id")),
-            period_names=among_valid(F.col("period_name")),
-        )
-
-    def find_accounts() -> DataFrame:
-        accounts = scoped_accounts(books.accounts, configs)
-        return accounts if types == [RATE_TYPE] else stage(accounts, "scoped-accounts")
-
-    (requests, found), accounts = side_by_side(spark, validate, find_accounts)
-    if found["invalid"]:
-        logger.warning("%d configs cannot run: %s", found["invalid"], ", ".join(sorted(found["error_codes"])))
-    narrowed = _narrowed(books, sorted(found["ledger_ids"]), sorted(found["period_names"]))
-    return CloseRun(
-        books=narrowed.with_tables(extract_configs=configs),
-        folder=folder,
-        number=_next_number(spark, folder),
-        requests=requests,
-        accounts=accounts,
-        kinds=frozenset(map(tuple, found["kinds"])),
+    number = _next_number(spark, folder)
+    if types == [RATE_TYPE]:
+        # Exchange rates need no ledger, period or account, so there is nothing that could be invalid.
+        requests = configs.withColumn("error_code", F.lit(None).cast("string"))
+        kinds = requests.agg(_among_valid(_kind())).first()[0]
+        return CloseRun(books, folder, number, requests, books.accounts.limit(0), frozenset(map(tuple, kinds)))
+
+    (requests, found), accounts = side_by_side(
+        spark,
+        lambda: _validate(books, configs),
+        lambda: stage(scoped_accounts(books.accounts, configs), "scoped-accounts"),
     )
+    narrowed = _narrowed(books, found["ledger_ids"], found["period_names"]).with_tables(extract_configs=configs)
+    return CloseRun(narrowed, folder, number, requests, accounts, frozenset(map(tuple, found["kinds"])))
 
 
 def store_scope(accounts: DataFrame, configs: DataFrame, folder: str) -> DataFrame:
@@ -162,6 +147,30 @@ def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, f"{folder}/run_log", RUN_LOG_SCHEMA)
 
 
+def _validate(books: Books, configs: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """The resolved requests, staged, and what the valid ones ask for. The ledgers' setup bounds those sets."""
+    requests, found = stage_and_measure(
+        resolve_requests(configs, books.ledgers, books.daily_rates),
+        "requests",
+        invalid=F.count("error_code"),
+        error_codes=F.sort_array(F.collect_set("error_code")),
+        kinds=_among_valid(_kind()),
+        ledger_ids=_among_valid(F.col("ledger_id")),
+        period_names=_among_valid(F.col("period_name")),
+    )
+    if found["invalid"]:
+        logger.warning("%d configs cannot run: %s", found["invalid"], ", ".join(found["error_codes"]))
+    return requests, found
+
+
+def _kind() -> Column:
+    return F.array("config_type", "output_type")
+
+
+def _among_valid(value: Column) -> Column:
+    return F.sort_array(F.collect_set(F.when(F.col("error_code").isNull(), value)))
+
+
 def _next_number(spark: SparkSession, folder: str) -> int:
     if not has_data(spark, f"{folder}/run_log"):
         return 1
