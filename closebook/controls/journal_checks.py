@@ -10,6 +10,7 @@ from closebook.operators.graphs import chain_roots
 from closebook.operators.journals import posted_actual_lines
 from closebook.operators.multisets import equal_multisets
 from closebook.sources.books import Books, Source, open_books
+from closebook.workspace import stage
 
 _JOURNAL = ("je_header_id", "ledger_id", "period_name")
 
@@ -67,8 +68,9 @@ def late_postings(spark: SparkSession, source: Source) -> DataFrame:
     day and across days, so no window is longer than the seconds of a day or the days of the calendar.
     """
     books = open_books(spark, source)
-    journals = books.journal_headers.where(F.col("posted_date").isNotNull()).join(_posted_totals(books), "je_header_id")
     period, arrival = ["ledger_id", "period_name"], "last_update_date"
+    posted = books.journal_headers.where(F.col("posted_date").isNotNull()).select(*_JOURNAL, "posted_date", arrival)
+    journals = stage(posted.join(_posted_totals(books), "je_header_id"), "posted-journals")
     instants = journals.groupBy(*period, arrival).agg(F.max("posted_date").alias("latest"))
     instants = instants.withColumn("day", day_of(arrival))
     days = instants.groupBy(*period, "day").agg(F.max("latest").alias("latest"))

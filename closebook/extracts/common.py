@@ -10,6 +10,7 @@ from closebook.extracts.layouts import TextLayout
 from closebook.functions.money import to_cents, translate, translate_balance
 from closebook.functions.segments import key_values
 from closebook.functions.text import join_values
+from closebook.operators.accounts import with_description, with_natural_account
 from closebook.sources.books import Books
 
 PERIOD_COLUMNS = ("accountdescription", "fiscalyear", "period", "periodenddate")
@@ -20,11 +21,14 @@ NATURAL_ACCOUNT_SETUP = ("natural_position", "natural_value_set")
 
 @dataclass(frozen=True)
 class ExtractInputs:
-    """The source tables, valid requests of one type (``resolve_requests``) and their ``scoped_accounts``."""
+    """The source tables, valid requests of one type (``resolve_requests``) and their ``scoped_accounts``.
+
+    Exchange-rate requests have no accounts.
+    """
 
     books: Books
     requests: DataFrame
-    accounts: DataFrame
+    accounts: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,12 @@ class Extract:
         return layout.records(self.compute(inputs), inputs.requests), layout.headings(inputs.requests)
 
 
+def describe_rows(rows: DataFrame, inputs: ExtractInputs) -> DataFrame:
+    """Add ``natural_account`` and ``accountdescription`` to rows with ``account_segments``, by their ledger's setup."""
+    setup = inputs.requests.select("config_id", *NATURAL_ACCOUNT_SETUP)
+    return with_description(with_natural_account(rows.join(setup, "config_id")), inputs.books.segment_values)
+
+
 def complete_rows(rows: DataFrame, requests: DataFrame, *, as_balance: bool = False) -> DataFrame:
     """Add each row's output key, period and rounded amounts in reporting, ledger and transaction currency.
 

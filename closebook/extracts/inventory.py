@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from closebook.extracts import layouts
 from closebook.extracts.common import (
     MONEY_COLUMNS,
-    NATURAL_ACCOUNT_SETUP,
     PERIOD_COLUMNS,
     Extract,
     ExtractInputs,
     complete_rows,
+    describe_rows,
 )
 from closebook.functions.filters import is_record, matches_if_set, through_midnight, within_bounds
 from closebook.functions.money import extended_cost, or_zero, times_count
-from closebook.operators.accounts import with_description, with_natural_account
 from closebook.operators.scope import restrict_to_scope
 
 STOCKED_ITEM = ["inventory_item_id", "organization_id"]
@@ -39,7 +38,7 @@ def inventory_balances(inputs: ExtractInputs) -> DataFrame:
     costs = stock.where(is_record("COST")).groupBy(*STOCKED_ITEM, "cost_type", "item_cost")
     categories = stock.where(is_record("CATEGORY")).groupBy(*STOCKED_ITEM, "category_set_id")
     setup = requests.select(
-        *("config_id", *NATURAL_ACCOUNT_SETUP),
+        "config_id",
         F.col("cost_type").alias("wanted_cost_type"),
         F.col("category_set_id").alias("wanted_category_set"),
     )
@@ -54,8 +53,7 @@ def inventory_balances(inputs: ExtractInputs) -> DataFrame:
         .withColumn("local", extended_cost(quantity, or_zero("item_cost")))
         .withColumn("entered", F.col("local"))
     )
-    described = with_description(with_natural_account(valued), inputs.books.segment_values)
-    rows = complete_rows(described, requests, as_balance=True)
+    rows = complete_rows(describe_rows(valued, inputs), requests, as_balance=True)
     return rows.withColumn("ccy3", F.col("ccy2")).withColumnsRenamed(_OUTPUT_NAMES)
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.extracts import layouts
-from closebook.extracts.common import MONEY_COLUMNS, NATURAL_ACCOUNT_SETUP, Extract, ExtractInputs, complete_rows
+from closebook.extracts.common import MONEY_COLUMNS, Extract, ExtractInputs, complete_rows, describe_rows
 from closebook.functions.dates import day_of, first_mark, render_date
-from closebook.functions.filters import flag, is_actual, is_posted, none_is_zero
+from closebook.functions.filters import flag, is_actual, is_posted, none_is_zero, within_bounds
 from closebook.functions.money import accounted_amount, entered_amount
 from closebook.functions.segments import segment_order
-from closebook.operators.accounts import with_description, with_natural_account
 from closebook.operators.scope import restrict_to_scope
 from closebook.sources.schemas import JOURNAL_HEADERS, JOURNAL_LINES, text_columns
 
@@ -24,22 +23,28 @@ EXTRA_COLUMNS = {
     **{f"h.{name}": name for name in text_columns(JOURNAL_HEADERS)},
     **{f"l.{name}": name for name in text_columns(JOURNAL_LINES)},
 }
+_EXTRA_CASES = " ".join(f"WHEN '{name}' THEN {column}" for name, column in EXTRA_COLUMNS.items())
+_EXTRA_VALUES = f"transform(extras, extra -> CASE extra.column_name {_EXTRA_CASES} END)"
 SORTED_SEGMENTS = 5
 
 
-def requested_lines(inputs: ExtractInputs, posted_when: Column | None = None) -> DataFrame:
+def requested_lines(inputs: ExtractInputs, *, between_marks: bool = False) -> DataFrame:
     """Every journal line with its header, once for each request of its ledger and period.
 
-    ``posted_when`` is a further condition on the header and the request's marks. Lines carry neither a period nor a
-    posting time, but they are stored roughly in the order of their header's id. So the range of the wanted ids is
-    pushed into their scan, and a run skips the files that hold only older or newer journals.
+    ``between_marks`` keeps what was posted from the request's ``low_mark`` to its ``high_mark``, where it has them.
+
+    Lines carry neither a period nor a posting time, but they are stored roughly in the order of their header's id. So
+    the range of the wanted ids is pushed into their scan, and files with only older or newer journals are skipped.
     """
-    marks = [name for name in ("low_mark", "high_mark") if name in inputs.requests.columns]
-    requests = inputs.requests.select("config_id", "ledger_id", "period_name", *marks)
-    requests = requests.withColumnsRenamed({"ledger_id": "wanted_ledger", "period_name": "wanted_period"})
+    requests = inputs.requests.select(
+        "config_id",
+        F.col("ledger_id").alias("wanted_ledger"),
+        F.col("period_name").alias("wanted_period"),
+        *(("low_mark", "high_mark") if between_marks else ()),
+    )
     wanted = (F.col("ledger_id") == F.col("wanted_ledger")) & (F.col("period_name") == F.col("wanted_period"))
-    if posted_when is not None:
-        wanted &= posted_when
+    if between_marks:
+        wanted &= within_bounds("posted_date", "low_mark", "high_mark")
     headers = inputs.books.journal_headers.join(requests, wanted, "left_semi")
     lines = inputs.books.journal_lines
     if not lines.isStreaming:
@@ -48,49 +53,54 @@ def requested_lines(inputs: ExtractInputs, posted_when: Column | None = None) ->
     return lines.join(headers, "je_header_id").join(requests, wanted).drop("wanted_ledger", "wanted_period")
 
 
-def journal_detail(inputs: ExtractInputs, posted_when: Column | None = None) -> DataFrame:
+def journal_detail(inputs: ExtractInputs, *, between_marks: bool = False) -> DataFrame:
     """The ``requested_lines`` that are posted and in their request's scope, with their account."""
-    return restrict_to_scope(requested_lines(inputs, posted_when).where(is_posted()), inputs.accounts)
+    return restrict_to_scope(requested_lines(inputs, between_marks=between_marks).where(is_posted()), inputs.accounts)
 
 
-def gl_transactions(inputs: ExtractInputs, *, between_marks: bool = False, all_nonzero: bool = False) -> DataFrame:
-    """One row per request and posted line, signed debit minus credit.
+def extracted_lines(inputs: ExtractInputs, *, between_marks: bool = False, all_nonzero: bool = False) -> DataFrame:
+    """The lines that a journal extract keeps, with their ``local`` and ``entered`` amounts as debit minus credit.
 
     By default a line must be an actual, in a batch and on an enabled account, and zero lines stay. ``all_nonzero``
     lifts those three conditions and drops lines with a zero amount instead. ``between_marks`` keeps only what was
     posted after the request's ``low_mark`` and up to its ``high_mark``.
-
-    There is no aggregation, so ``journal_lines`` may be a stream.
     """
-    posted = F.col("posted_date")
-    in_window = (posted > F.col("low_mark")) & (posted <= F.col("high_mark")) if between_marks else None
-    lines = journal_detail(inputs, in_window).where(posted > first_mark())
-    lines = lines.withColumns({"local": accounted_amount(), "entered": entered_amount()})
+    start = F.greatest("low_mark", first_mark()) if between_marks else first_mark()
     if all_nonzero:
-        lines = lines.where(none_is_zero("local", "entered"))
+        kept = none_is_zero("local", "entered")
     else:
-        lines = lines.where(is_actual() & F.col("batch_name").isNotNull() & flag("enabled_flag"))
-    setup = inputs.requests.select("config_id", shown_extras().alias("extras"), *NATURAL_ACCOUNT_SETUP)
-    described = with_description(with_natural_account(lines.join(setup, "config_id")), inputs.books.segment_values)
-    detailed = described.withColumns(
-        {
-            "postingdate": day_of(posted),
-            "documentdate": day_of("creation_date"),
-            "documentnumber": F.col("je_header_id"),
-            "ccy3": F.col("currency_code"),
-            "extra_values": F.transform("extras.column_name", _extra_value),
-        }
+        kept = is_actual() & F.col("batch_name").isNotNull() & flag("enabled_flag")
+    return (
+        journal_detail(inputs, between_marks=between_marks)
+        .withColumns({"local": accounted_amount(), "entered": entered_amount()})
+        .where((F.col("posted_date") > start) & kept)
+        .withColumnRenamed("je_header_id", "documentnumber")
+    )
+
+
+def with_extras(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add the request's shown ``extras``, and the list ``extra_values`` with what they name in this line."""
+    configured = lines.join(requests.select("config_id", shown_extras().alias("extras")), "config_id")
+    return configured.withColumn("extra_values", F.expr(_EXTRA_VALUES))
+
+
+def gl_transactions(inputs: ExtractInputs, *, between_marks: bool = False, all_nonzero: bool = False) -> DataFrame:
+    """One row per request and line of ``extracted_lines``. Nothing is aggregated, so the lines may be a stream."""
+    lines = extracted_lines(inputs, between_marks=between_marks, all_nonzero=all_nonzero).withColumns(
+        {"postingdate": day_of("posted_date"), "documentdate": day_of("creation_date"), "ccy3": F.col("currency_code")}
     )
-    return complete_rows(detailed, inputs.requests)
+    return with_extras(complete_rows(describe_rows(lines, inputs), inputs.requests), inputs.requests)
 
 
-def high_water_marks(inputs: ExtractInputs, posted_when: Column | None = None) -> DataFrame:
+def high_water_marks(inputs: ExtractInputs, *, between_marks: bool = False) -> DataFrame:
     """The requests with ``high_mark``: the latest posting time among their posted lines in scope, or null.
 
-    The batch, actual and enabled conditions do not apply, so the mark is never before an extracted line.
+    The batch, actual and enabled conditions do not apply, so the mark is never before an extracted line. A posting
+    before the stored mark cannot move it, so ``between_marks`` spares an incremental run the rest of the period.
     """
-    latest = journal_detail(inputs, posted_when).groupBy("config_id").agg(F.max("posted_date").alias("high_mark"))
-    return inputs.requests.join(latest, "config_id", "left")
+    lines = journal_detail(inputs, between_marks=between_marks)
+    latest = lines.groupBy("config_id").agg(F.max("posted_date").alias("high_mark"))
+    return inputs.requests.drop("high_mark").join(latest, "config_id", "left")
 
 
 def shown_extras() -> Column:
@@ -105,10 +115,6 @@ def unknown_extras(requests: DataFrame) -> DataFrame:
     return extras.where(name.isNull() | ~name.isin(*EXTRA_COLUMNS)).drop("display_yn")
 
 
-def _extra_value(name: Column) -> Column:
-    return F.coalesce(*(F.when(name == known, F.col(column)) for known, column in EXTRA_COLUMNS.items()))
-
-
 def _layout() -> layouts.TextLayout:
     extras = shown_extras()
     fields = [

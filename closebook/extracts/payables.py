@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from closebook.extracts.common import (
     MONEY_COLUMNS,
-    NATURAL_ACCOUNT_SETUP,
     PERIOD_COLUMNS,
     Extract,
     ExtractInputs,
     complete_rows,
+    describe_rows,
 )
 from closebook.extracts.layouts import balance_layout, transaction_layout
 from closebook.functions.dates import day_of
 from closebook.functions.filters import is_payables, none_is_zero, through_day
 from closebook.functions.money import signed_amount, total
-from closebook.operators.accounts import with_description, with_natural_account
 from closebook.operators.requests import payables_readiness
 from closebook.operators.scope import restrict_to_scope
 
@@ -49,7 +48,8 @@ def entry_totals(inputs: ExtractInputs) -> DataFrame:
 
 def ap_balances(inputs: ExtractInputs) -> DataFrame:
     """What is owed at period end, per liability account and currency. Hiding a segment merges no accounts."""
-    return _described(entry_totals(inputs).where(none_is_zero("local", "entered")), inputs)
+    totals = entry_totals(inputs).where(none_is_zero("local", "entered"))
+    return complete_rows(describe_rows(totals, inputs), inputs.requests)
 
 
 def ap_open_balances(inputs: ExtractInputs) -> DataFrame:
@@ -57,7 +57,7 @@ def ap_open_balances(inputs: ExtractInputs) -> DataFrame:
     ready = payables_readiness(inputs.books.ledgers).where("ready")
     requests = inputs.requests.select("config_id", "ledger_id").join(ready, "ledger_id", "left_semi")
     totals = _account_totals(open_items(inputs.books.ap_records).join(requests, "ledger_id"), inputs.accounts)
-    rows = _described(totals.where(none_is_zero("local", "entered")), inputs)
+    rows = complete_rows(describe_rows(totals.where(none_is_zero("local", "entered")), inputs), inputs.requests)
     return rows.withColumnsRenamed({"ledger": "ledgerid", "ledger_name": "ledgername"})
 
 
@@ -77,7 +77,7 @@ def ap_transactions(inputs: ExtractInputs) -> DataFrame:
             F.col("trx_currency_code").alias("ccy3"),
         )
     )
-    return _described(restrict_to_scope(entries, inputs.accounts), inputs)
+    return complete_rows(describe_rows(restrict_to_scope(entries, inputs.accounts), inputs), inputs.requests)
 
 
 def _account_totals(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -90,11 +90,6 @@ def _account_totals(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return restrict_to_scope(totals, accounts)
 
 
-def _described(rows: DataFrame, inputs: ExtractInputs) -> DataFrame:
-    located = with_natural_account(rows.join(inputs.requests.select("config_id", *NATURAL_ACCOUNT_SETUP), "config_id"))
-    return complete_rows(with_description(located, inputs.books.segment_values), inputs.requests)
-
-
 _ACCOUNT_COLUMNS = ("config_id", "code_combination_id", "segments")
 
 AP_BALANCES = Extract(

@@ -12,6 +12,7 @@ from closebook.extracts.common import (
     Extract,
     ExtractInputs,
     complete_rows,
+    describe_rows,
 )
 from closebook.extracts.layouts import balance_layout, transaction_layout
 from closebook.functions.dates import day_of
@@ -92,9 +93,7 @@ def ar_transactions(inputs: ExtractInputs) -> DataFrame:
             or_zero("amount").alias("entered"),
         )
     )
-    setup = requests.select("config_id", *NATURAL_ACCOUNT_SETUP)
-    located = with_natural_account(restrict_to_scope(lines, inputs.accounts).join(setup, "config_id"))
-    return complete_rows(with_description(located, books.segment_values), requests)
+    return complete_rows(describe_rows(restrict_to_scope(lines, inputs.accounts), inputs), requests)
 
 
 def _instalments(ar_records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.skew import lookup_table
-from closebook.workspace import stage
+from closebook.workspace import stage, staged_for_now
 
 RowHash = Callable[[int, Sequence[str]], Column]
 
@@ -34,9 +34,10 @@ def equal_multisets(
     for seed in count():
         fingerprint = F.sum(row_hash(seed, content).cast("decimal(20,0)"))
         summary = {"row_count": F.count("*"), "fingerprint": fingerprint, **measures}
-        summed = rows.groupBy(owner).agg(*(value.alias(name) for name, value in summary.items())).join(owners, owner)
-        groups = lookup_table(summed, traits, first_owner=F.min(owner), group_size=F.count("*"))
-        candidates = stage(summed.join(groups.where(F.col("group_size") > 1), traits).drop("fingerprint"), "twins")
+        per_owner = rows.groupBy(owner).agg(*(value.alias(name) for name, value in summary.items()))
+        with staged_for_now(per_owner.join(owners, owner), "fingerprints") as summed:
+            groups = lookup_table(summed, traits, first_owner=F.min(owner), group_size=F.count("*"))
+            candidates = stage(summed.join(groups.where(F.col("group_size") > 1), traits).drop("fingerprint"), "twins")
         if _differences(candidates, rows, owner, content).isEmpty():
             return candidates
 

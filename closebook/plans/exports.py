@@ -13,8 +13,8 @@ from closebook.extracts.exchange_rates import FX_RATES
 from closebook.extracts.inventory import INVENTORY_BALANCES
 from closebook.extracts.journal import INCREMENTAL_JOURNAL
 from closebook.extracts.ledger import GL_BALANCES
-from closebook.extracts.payables import AP_BALANCES, AP_OPEN_BALANCES
-from closebook.extracts.receivables import AR_BALANCES
+from closebook.extracts.payables import AP_BALANCES, AP_OPEN_BALANCES, AP_TRANSACTIONS
+from closebook.extracts.receivables import AR_BALANCES, AR_TRANSACTIONS
 from closebook.functions.filters import flag
 from closebook.plans.close import STANDARD_EXTRACTS
 from closebook.plans.publishing import JSON_OUTPUT, TEXT_OUTPUTS, publish_payloads, publish_text
@@ -74,6 +74,11 @@ def ap_open_file_export(spark: SparkSession, source: Source, output: str | None
     return export_text(spark, source, output, AP_OPEN_BALANCES)
 
 
+def subledger_transaction_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Payables and receivables transactions as files and reports, ordered like journal lines."""
+    return export_text(spark, source, output, AP_TRANSACTIONS, AR_TRANSACTIONS)
+
+
 def asset_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Asset costs as files and reports, with asset class and number where the config shows them."""
     return export_text(spark, source, output, ASSET_BALANCES)

@@ -5,6 +5,7 @@ Marks are only appended, and only after the output that they stand for is comple
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from closebook.extracts.common import Extract, ExtractInputs
 from closebook.extracts.journal import high_water_marks
 from closebook.functions.dates import first_mark
-from closebook.functions.filters import flag, within_bounds
+from closebook.functions.filters import flag
 from closebook.functions.money import or_zero
 from closebook.plans.run import CloseRun
 from closebook.sinks.tables import append_new, read_table
@@ -36,12 +37,38 @@ class JournalWindow:
 
     def commit(self, except_for: DataFrame | None = None) -> None:
         """Move the marks on, apart from those of the ``config_id``s in ``except_for``."""
-        requests = self.inputs.requests
+        marks = self._marks(self.inputs.requests)
         if except_for is not None:
-            requests = requests.join(except_for, "config_id", "left_anti")
-        marks = requests.select(*MARK_KEY, "high_mark", "low_mark", "run_ts", F.lit(self.run_no).alias("run_no"))
-        # One file, so that the marks of a run appear together or not at all.
-        marks.repartition(1).write.mode("append").parquet(f"{self.folder}/marks")
+            marks = marks.join(except_for, "config_id", "left_anti")
+        _append_at_once(marks, f"{self.folder}/marks")
+
+    def queue(self, payloads: DataFrame) -> DataFrame:
+        """Note that ``payloads`` (``config_id``, ``payload_id``) hold this window's lines, before any is sent.
+
+        Returns them together with those of earlier windows whose mark still waits for them to be accepted.
+        """
+        window_id, due = F.lit(uuid.uuid4().hex), payloads
+        marks = self._marks(self.inputs.requests.where(flag("incremental_flag")))
+        if has_data(payloads.sparkSession, f"{self.folder}/queued/marks"):
+            due = payloads.unionByName(stage(self._waiting_payloads(marks), "waiting-payloads"))
+        payloads.withColumn("window_id", window_id).write.mode("append").parquet(f"{self.folder}/queued/payloads")
+        _append_at_once(marks.withColumn("window_id", window_id), f"{self.folder}/queued/marks")
+        return due
+
+    def _waiting_payloads(self, requests: DataFrame) -> DataFrame:
+        spark = requests.sparkSession
+        windows = (
+            _queued_marks(spark, self.folder)
+            .join(requests, MARK_KEY, "left_semi")
+            .join(latest_marks(read_marks(spark, self.folder)), MARK_KEY, "left")
+            .where(F.col("high_mark") > F.coalesce("mark", first_mark()))
+        )
+        schema = "window_id string, config_id bigint, payload_id string"
+        payloads = read_table(spark, f"{self.folder}/queued/payloads", schema)
+        return payloads.join(windows, ["window_id", "config_id"], "left_semi").drop("window_id")
+
+    def _marks(self, requests: DataFrame) -> DataFrame:
+        return requests.select(*MARK_KEY, "high_mark", "low_mark", "run_ts", F.lit(self.run_no).alias("run_no"))
 
 
 def read_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,32 +81,57 @@ def latest_marks(marks: DataFrame) -> DataFrame:
     return marks.groupBy(*MARK_KEY).agg(F.max("high_mark").alias("mark"))
 
 
-def open_window(run: CloseRun, extract: Extract, *, replaces_same_run: bool = False) -> JournalWindow:
+def open_window(
+    run: CloseRun, extract: Extract, *, replaces_same_run: bool = False, after_queued: bool = False
+) -> JournalWindow:
     """Fix what each journal request extracts now: from its stored mark, if it is incremental, to its latest posting.
 
-    Outputs that are named after ``run_ts`` need ``replaces_same_run``. A rerun overwrites such an output, so it has to
-    ignore the mark that this output left, or the lines in it would be lost.
+    Outputs that are named after ``run_ts`` need ``replaces_same_run``. A rerun overwrites such an output, so it must
+    cover everything between the runs before and after that time again. Deliveries need ``after_queued``, which also
+    skips the lines that are waiting in payloads already.
     """
-    spark, inputs, path = run.spark, run.inputs(extract), run.path("marks")
-    run_no = 1
-    if has_data(spark, path):
-        run_no += read_marks(spark, run.folder).agg(or_zero(F.max("run_no"))).first()[0]
-    requests = inputs.requests.withColumn("low_mark", F.lit(None).cast("timestamp_ntz"))
+    inputs, run_no = run.inputs(extract), 1
+    if has_data(run.spark, run.path("marks")):
+        run_no += read_marks(run.spark, run.folder).agg(or_zero(F.max("run_no"))).first()[0]
     if extract.incremental:
-        append_new(_configured_marks(run.books.extract_configs, requests), path, [*MARK_KEY, "high_mark"])
-        marks = read_marks(spark, run.folder)
-        if replaces_same_run:
-            marks = marks.join(requests, ["config_id", "run_ts"], "left_anti")
-        low_mark = F.when(flag("incremental_flag"), F.col("mark"))
-        requests = requests.join(latest_marks(marks), MARK_KEY, "left").withColumn("low_mark", low_mark).drop("mark")
-        requests = stage(requests, "low-marks")
-    # A posting before the stored mark cannot move it, so the search for the next one starts there.
-    since_mark = within_bounds("posted_date", "low_mark", F.lit(None))
-    requests = high_water_marks(replace(inputs, requests=requests), since_mark)
-    windows = stage(requests.withColumn("low_mark", F.coalesce("low_mark", first_mark())), "journal-windows")
-    return JournalWindow(replace(inputs, requests=windows), run.folder, run_no)
-
-
-def _configured_marks(configs: DataFrame, requests: DataFrame) -> DataFrame:
-    marks = configs.join(requests, "config_id", "left_semi").select("config_id", F.inline("marks"))
+        append_new(_configured_marks(run, inputs.requests), run.path("marks"), [*MARK_KEY, "high_mark"])
+        marks = read_marks(run.spark, run.folder)
+        if after_queued:
+            marks = marks.unionByName(_queued_marks(run.spark, run.folder).drop("window_id"))
+        requests = stage(_with_bounds(inputs.requests, marks, replaces_same_run), "journal-bounds")
+        requests = high_water_marks(replace(inputs, requests=requests), between_marks=True)
+        windows = requests.withColumn("low_mark", F.coalesce("low_mark", first_mark()))
+    else:
+        windows = high_water_marks(inputs).withColumn("low_mark", first_mark())
+    return JournalWindow(replace(inputs, requests=stage(windows, "journal-windows")), run.folder, run_no)
+
+
+def _with_bounds(requests: DataFrame, marks: DataFrame, replaces_same_run: bool) -> DataFrame:
+    """Add the ``low_mark`` and ``high_mark`` between which an incremental request may read; null is open."""
+    by_run_time, now = F.lit(replaces_same_run), F.col("now")
+    counts = ~by_run_time | F.col("run_ts").isNull() | (F.col("run_ts") < now)
+    follows = by_run_time & (F.col("run_ts") > now)
+    incremental = requests.where(flag("incremental_flag")).select(*MARK_KEY, F.col("run_ts").alias("now"))
+    bounds = (
+        marks.join(incremental, MARK_KEY)
+        .groupBy("config_id")
+        .agg(
+            F.max(F.when(counts, F.col("high_mark"))).alias("low_mark"),
+            F.min(F.when(follows, F.col("low_mark"))).alias("high_mark"),
+        )
+    )
+    return requests.join(bounds, "config_id", "left")
+
+
+def _configured_marks(run: CloseRun, requests: DataFrame) -> DataFrame:
+    marks = run.books.extract_configs.join(requests, "config_id", "left_semi").select("config_id", F.inline("marks"))
     return marks.withColumnsRenamed({"fiscal_year": "fiscalyear", "last_extract_date": "high_mark"}).dropna()
+
+
+def _queued_marks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, f"{folder}/queued/marks", f"{MARKS_SCHEMA}, window_id string")
+
+
+def _append_at_once(marks: DataFrame, path: str) -> None:
+    """Append a row per request as one file, so that they appear together or not at all."""
+    marks.repartition(1).write.mode("append").parquet(path)

@@ -73,26 +73,30 @@ def publish_payloads(run: CloseRun, extract: Extract, settings: PayloadSettings)
 def fill_outbox(
     outbox: Outbox, extract: Extract, inputs: ExtractInputs, settings: PayloadSettings, series: str = ""
 ) -> DataFrame:
-    """Build the extract's payloads for a sender and store those that are new. Returns the ``payload_id`` of all."""
+    """Build the extract's payloads for a sender and store those that are new. Returns config and id of all."""
     built = build_payloads(*extract.rendered(inputs), settings, series=series, with_batch_id=True)
     with staged_for_now(built, "payloads") as payloads:
         outbox.record(payloads)
-        return stage(payloads.select("payload_id"), "payload-ids")
+        return stage(payloads.select("config_id", "payload_id"), "payload-ids")
 
 
 def deliver(run: CloseRun, extract: Extract, sender: Sender, settings: PayloadSettings, attempts: int = 1) -> DataFrame:
     """Audit and send payloads, trying each up to ``attempts`` times. Returns their ``delivery_status``.
 
-    A journal request's mark stays where it is unless all of its payloads were accepted. Running again over the same
-    data then builds the same payloads, and sends only those that are still outstanding.
+    A journal request's mark stays where it is until all of its payloads are accepted. Its lines are not packed again
+    in the meantime: the next run sends the outstanding payloads as they are, together with new ones for what has been
+    posted since. So the receiver never sees one line under two ids.
     """
-    window = open_window(run, extract) if extract.incremental else None
     outbox = outbox_of(run, extract)
-    built = fill_outbox(outbox, extract, window.inputs if window else run.inputs(extract), settings)
-    outbox.send_until_accepted(sender, attempts, built)
-    status = outbox.status(built)
-    if window:
-        window.commit(except_for=status.where(~is_accepted()).select("config_id").distinct())
+    if not extract.incremental:
+        due = fill_outbox(outbox, extract, run.inputs(extract), settings)
+        outbox.send_until_accepted(sender, attempts, due)
+        return outbox.status(due)
+    window = open_window(run, extract, after_queued=True)
+    due = window.queue(fill_outbox(outbox, extract, window.inputs, settings))
+    outbox.send_until_accepted(sender, attempts, due)
+    status = outbox.status(due)
+    window.commit(except_for=status.where(~is_accepted()).select("config_id").distinct())
     return status
 
 

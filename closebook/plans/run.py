@@ -37,7 +37,7 @@ class CloseRun:
     folder: str
     number: int
     requests: DataFrame
-    accounts: DataFrame
+    accounts: DataFrame | None
     kinds: frozenset[tuple[str, str | None]]
 
     @property
@@ -125,7 +125,7 @@ def start_run(
         # Exchange rates need no ledger, period or account, so there is nothing that could be invalid.
         requests = configs.withColumn("error_code", F.lit(None).cast("string"))
         kinds = requests.agg(_among_valid(_kind())).first()[0]
-        return CloseRun(books, folder, number, requests, books.accounts.limit(0), frozenset(map(tuple, kinds)))
+        return CloseRun(books, folder, number, requests, None, frozenset(map(tuple, kinds)))
 
     (requests, found), accounts = side_by_side(
         spark,

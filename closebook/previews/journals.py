@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.extracts.journal import JOURNAL, SORTED_SEGMENTS, gl_transactions, high_water_marks, unknown_extras
+from closebook.extracts.journal import (
+    JOURNAL,
+    SORTED_SEGMENTS,
+    extracted_lines,
+    high_water_marks,
+    unknown_extras,
+    with_extras,
+)
 from closebook.functions.dates import render_date
 from closebook.functions.money import accounted_amount, entered_amount
 from closebook.functions.segments import segment_order
@@ -33,7 +40,7 @@ def journal_extra_columns(spark: SparkSession, source: Source, output: str | Non
     inputs = run.inputs(JOURNAL)
     path = run.path(JOURNAL.name, "unknown_extras")
     replace_partitions(unknown_extras(inputs.requests), path, ["config_id"], inputs.requests.select("config_id"))
-    return gl_transactions(inputs).select(
+    return with_extras(extracted_lines(inputs), inputs.requests).select(
         *_LINE_KEY,
         F.size("extras").alias("extra_count"),
         join_values("extras.column_label").alias("extra_labels"),
@@ -43,7 +50,8 @@ def journal_extra_columns(spark: SparkSession, source: Source, output: str | Non
 
 def order_journal_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Every extracted line's place in its config's delivery order, by the shown ones of the first five segments."""
-    lines = gl_transactions(start_run(spark, source, None, JOURNAL).inputs(JOURNAL))
+    inputs = start_run(spark, source, None, JOURNAL).inputs(JOURNAL)
+    lines = extracted_lines(inputs).join(inputs.requests.select("config_id", "key_layout"), "config_id")
     keyed = lines.select(*_LINE_KEY, segment_order(SORTED_SEGMENTS).alias("sort_key"))
     ranked = rank_rows(keyed, ["config_id"], "sort_key", ["documentnumber", "je_line_num"])
     return ranked.select(*_LINE_KEY, F.col("rank").alias("sort_rank"), F.col("row_no").alias("line_no"))

@@ -32,6 +32,22 @@ def test_the_mark_waits_for_the_last_payload_and_accepted_ones_are_not_resent(sp
     assert values(outbox.status(), "attempts") == [1, 1, 2]
 
 
+def test_lines_posted_after_a_refusal_do_not_repack_the_earlier_ones(spark, books, output):
+    def run(code, *headers):
+        source = books(
+            extract_configs=[config("GLTRANS", output_type="API", incremental_flag="Y")],
+            journal_headers=list(headers),
+            journal_lines=[line(1), line(2), line(2, 2)],
+        )
+        outcome = deliver_journals(spark, source, output, lambda payload: (code, ""), PayloadSettings())
+        return values(outcome, "rows_sent", "mark_after")
+
+    assert run(503, header(1)) == [(1, None)]
+    assert run(200, header(1), header(2, "2024-01-16")) == [(3, datetime(2024, 1, 16))]
+    status = Outbox(spark, f"{output}/GLTRAN_incremental/outbox").status()
+    assert values(status, "row_count", "attempts", "response_code") == [(1, 2, 200), (2, 1, 200)]
+
+
 def test_retries_stop_at_the_limit_and_exceptions_count_as_failures(spark, books, output):
     def sender(payload):
         if payload["config_id"] == 1:

@@ -64,6 +64,7 @@ def test_a_rerun_rewrites_its_journal_file_and_a_later_run_adds_only_new_lines(s
 
     first, both = [header(1)], [header(1), header(2, "2024-01-16")]
     assert [export("2024-02-01", first), export("2024-02-01", first), export("2024-02-02", both)] == [1, 1, 2]
+    assert export("2024-02-01", both) == 1
     assert read_text_files(spark, f"{output}/GLTRAN_incremental/text").where("line_kind = 'data'").count() == 3
 
 
