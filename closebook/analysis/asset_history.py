@@ -51,7 +51,7 @@ def _spans(asset_records: DataFrame, ledgers: DataFrame) -> DataFrame:
         asset_records.where(is_record("BOOK") & F.col("date_placed_in_service").isNotNull())
         .join(ledgers.select("ledger_id", F.col("periods.end_date").alias("period_ends")), "ledger_id")
         .groupBy(
-            *(*_BOOK, "asset_id"),
+            *_BOOK, "asset_id",
             next_period_end(F.greatest("date_effective", "date_placed_in_service")).alias("start"),
             next_period_end(F.col("date_ineffective")).alias("stop"),
         )
@@ -70,7 +70,7 @@ def _stretches(spans: DataFrame) -> DataFrame:
         .withColumn("live", F.filter("spans", lambda span: (span.start <= start) & (start < span.stop)))
         .where(F.size("live") > 0)
         .select(
-            *(*_BOOK, "start", F.get("cuts", F.col("position") + 1).alias("stop")),
+            *_BOOK, "start", F.get("cuts", F.col("position") + 1).alias("stop"),
             F.array_max("live.best").cost.alias("cost"),
             ((F.size("live") > 1) | (F.array_max("live.versions") > 1)).alias("overlaps"),
         )

@@ -74,7 +74,7 @@ def foreign_balance_revaluation(spark: SparkSession, source: Source) -> DataFram
         .join(monetary, "code_combination_id", "left_semi")
         .join(stage(rates.select(*holding, "rate"), "revaluation-rates"), holding)
         .select(
-            *(*_PERIOD, "code_combination_id", "currency_code"),
+            *_PERIOD, "code_combination_id", "currency_code",
             to_cents("entered").alias("entered_balance"),
             to_cents("booked").alias("booked_balance"),
             translate("entered", "rate").alias("revalued_balance"),

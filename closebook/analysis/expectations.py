@@ -50,7 +50,7 @@ def account_type_suggestion(spark: SparkSession, source: Source, train_before: s
     label = F.array_position(F.lit(seen), F.col("actual_type")) - 1
     model = NaiveBayes(smoothing=0.1).fit(featured.where(is_training).select("features", label.alias("label")))
     return model.transform(featured.where(~is_training)).select(
-        *(*_LINE, "actual_type", F.lit(seen)[F.col("prediction").cast("int")].alias("suggested_type")),
+        *_LINE, "actual_type", F.lit(seen)[F.col("prediction").cast("int")].alias("suggested_type"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
 

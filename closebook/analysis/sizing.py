@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.money import EXACT_TOTAL
 from closebook.operators.journals import posted_actual_lines, posted_lines
-from closebook.operators.skew import lookup_table
+from closebook.operators.skew import detached_aggregate
 from closebook.sources.books import Source, open_books
 from closebook.workspace import stage_and_measure
 
@@ -94,5 +94,5 @@ def approx_busiest_accounts(spark: SparkSession, source: Source, min_percent: fl
     """
     lines = posted_lines(open_books(spark, source))
     counts = lines.groupBy("ledger_id", "code_combination_id").agg(F.count("*").alias("line_estimate"))
-    ledgers = lookup_table(counts, ["ledger_id"], ledger_lines=F.sum("line_estimate"))
+    ledgers = detached_aggregate(counts, ["ledger_id"], ledger_lines=F.sum("line_estimate"))
     return counts.join(ledgers, "ledger_id").where(F.col("line_estimate") * 100 >= F.col("ledger_lines") * min_percent)

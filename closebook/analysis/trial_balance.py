@@ -43,7 +43,7 @@ def company_balances(books: Books, periods: DataFrame) -> DataFrame:
         .agg(F.sum("local").alias("local"))
         .join(periods, _PERIOD)
         .select(
-            *(*_PERIOD, "period_num", F.col("end_date").alias("period_end"), *keys),
+            *_PERIOD, "period_num", F.col("end_date").alias("period_end"), *keys,
             to_cents("local").alias("local_amount"),
             translate_balance("local", "rate", F.col("ledger_currency") == GROUP_CURRENCY).alias("usd_amount"),
         )
@@ -116,6 +116,6 @@ def top_balance_movements(spark: SparkSession, source: Source, top: int = 20) ->
         .where(F.col("place") <= top)
     )
     return leaders.join(books.accounts, "code_combination_id", "left").select(
-        *(*_PERIOD, "place", "code_combination_id", "concatenated_segments", "opening", "movement"),
+        *_PERIOD, "place", "code_combination_id", "concatenated_segments", "opening", "movement",
         F.try_divide(F.col("movement").cast("double"), F.abs("opening").cast("double")).alias("change_ratio"),
     )

@@ -88,7 +88,7 @@ def scope_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
         .join(asking, period)
         .where(F.col("scope").isNull() | ~F.arrays_overlap("scope", "configs"))
         .select(
-            *(*period, "code_combination_id", "concatenated_segments", "account_type", "local_balance"),
+            *period, "code_combination_id", "concatenated_segments", "account_type", "local_balance",
             F.size("configs").cast("bigint").alias("config_count"),
         )
     )

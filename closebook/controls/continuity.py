@@ -20,8 +20,8 @@ def balance_rollforward_breaks(spark: SparkSession, source: Source) -> DataFrame
         .groupBy(*series, "period_num")
         .agg(total(opening_balance()).alias("opening"), total(closing_balance()).alias("closing"))
         .select(
-            *(*series, "period_num", F.lag("period_num").over(year).alias("previous_num")),
-            *("opening", F.lag("closing").over(year).alias("previous_closing")),
+            *series, "period_num", F.lag("period_num").over(year).alias("previous_num"),
+            "opening", F.lag("closing").over(year).alias("previous_closing"),
         )
         .withColumn("difference", difference("opening", "previous_closing"))
         .where((F.col("difference") != 0) | (previous_num != F.col("period_num") - 1))
@@ -40,7 +40,7 @@ def rate_gaps(spark: SparkSession, source: Source, min_days: int = 4) -> DataFra
         .withColumn("next_quote", next_quote)
         .withColumn("gap_end", gap_end)
         .select(
-            *(*PAIR, F.date_add("conversion_date", 1).alias("gap_start"), "gap_end"),
+            *PAIR, F.date_add("conversion_date", 1).alias("gap_start"), "gap_end",
             F.datediff("gap_end", "conversion_date").alias("gap_days"),
             F.col("next_quote").isNull().alias("still_open"),
         )

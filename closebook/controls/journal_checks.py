@@ -84,9 +84,9 @@ def late_postings(spark: SparkSession, source: Source) -> DataFrame:
         journals.join(marks, [*period, arrival])
         .where(F.col("posted_date") <= F.col("mark_at_arrival"))
         .select(
-            *(*_JOURNAL, "posted_date", "mark_at_arrival"),
+            *_JOURNAL, "posted_date", "mark_at_arrival",
             seconds_between("posted_date", "mark_at_arrival").alias("seconds_behind"),
-            *("line_count", "debit"),
+            "line_count", "debit",
         )
     )
 
@@ -112,8 +112,8 @@ def missing_accrual_reversals(spark: SparkSession, source: Source) -> DataFrame:
         .where(problem.isNotNull())
         .join(_posted_totals(books), "je_header_id", "left")
         .select(
-            *(*_JOURNAL, "due_period", or_zero("reversal_count").alias("reversal_count")),
-            *(problem.alias("problem"), or_zero("debit").alias("debit")),
+            *_JOURNAL, "due_period", or_zero("reversal_count").alias("reversal_count"),
+            problem.alias("problem"), or_zero("debit").alias("debit"),
         )
     )
 

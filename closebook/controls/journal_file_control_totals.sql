@@ -1,6 +1,6 @@
 -- uses: incremental_journal_extract
 WITH lines AS (
-    SELECT *, strftime(run_ts, '%Y%m%d%H%M%S') AS batch_id,
+    SELECT * REPLACE (regexp_replace(ccy3, '[\t\r\n]', ' ', 'g') AS ccy3), strftime(run_ts, '%Y%m%d%H%M%S') AS batch_id,
         greatest(abs(ccy1amt), abs(ccy2amt), abs(ccy3amt)) < 10000000000 AS readable
     FROM incremental_journal_extract
     JOIN extract_configs USING (config_id)

@@ -70,7 +70,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
         lines.withColumn("fields", F.when(F.size(fields) == F.col("field_count"), fields))
         .withColumns({label: parse_amount(_fixed_field(label)) for label in _TOTALS.values()})
         .select(
-            *(*_FILE, "batch_id", *_TOTALS.values()),
+            *_FILE, "batch_id", *_TOTALS.values(),
             *(_fixed_field(label).alias(label) for label in ("ccy3", "documentnumber")),
             F.try_to_date(_fixed_field("postingdate"), DATE_PATTERNS[FILE_DATE_MASK]).alias("posted"),
             problem.alias("problem"),

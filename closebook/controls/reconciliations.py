@@ -19,7 +19,7 @@ from closebook.functions.money import (
 )
 from closebook.operators.journals import posted_actual_lines
 from closebook.operators.periods import ledger_periods
-from closebook.operators.skew import lookup_table
+from closebook.operators.skew import detached_aggregate
 from closebook.sources.books import Books, Source, open_books
 from closebook.workspace import stage
 
@@ -61,7 +61,7 @@ def ar_gl_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """
     books = open_books(spark, source)
     schedules = books.ar_records.where(is_record("SCHEDULE"))
-    invoice_days = lookup_table(schedules, ["customer_trx_id"], day=F.min(day_of("gl_date")))
+    invoice_days = detached_aggregate(schedules, ["customer_trx_id"], day=F.min(day_of("gl_date")))
     billed = (
         books.ar_records.where(is_billed_line() & F.col("code_combination_id").isNotNull())
         .join(invoice_days, "customer_trx_id")
@@ -99,7 +99,7 @@ def inventory_gl_reconciliation(spark: SparkSession, source: Source) -> DataFram
     receipts = (
         books.stock_records.where(is_record("ONHAND"))
         .withColumnRenamed("material_account", "code_combination_id")
-        .join(lookup_table(frozen, STOCKED_ITEM, unit_cost=F.max("item_cost")), STOCKED_ITEM, "left")
+        .join(detached_aggregate(frozen, STOCKED_ITEM, unit_cost=F.max("item_cost")), STOCKED_ITEM, "left")
     )
     stock = _totals_to_date(
         receipts,
@@ -135,7 +135,7 @@ def _totals_to_date(
         .groupBy(*_ACCOUNT, day_of(moment).alias("day"))
         .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
         .select(
-            *(*_ACCOUNT, "day", F.lead("day").over(account).alias("next_day")),
+            *_ACCOUNT, "day", F.lead("day").over(account).alias("next_day"),
             F.lag("day").over(account).isNull().alias("is_first"),
             *(F.sum(name).over(account).alias(name) for name in measures),
         )

@@ -1,6 +1,6 @@
 """Original cost of the fixed assets in service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.extracts import layouts
@@ -10,8 +10,10 @@ from closebook.functions.money import or_zero
 from closebook.functions.segments import shown_segments
 from closebook.operators.accounts import with_description
 from closebook.operators.scope import in_scope
+from closebook.operators.skew import detached_aggregate
 
 _ASSET_IN_BOOK = ["asset_id", "book_type_code"]
+_ASSET_CLASS = ["assetclass", "asset_cost_account_ccid"]
 
 
 def asset_balances(inputs: ExtractInputs) -> DataFrame:
@@ -19,37 +21,33 @@ def asset_balances(inputs: ExtractInputs) -> DataFrame:
 
     The full original cost, without depreciation, is reported for every distinct account that the asset is assigned to
     and for every class that it has ever had. The same cost in several books counts once.
+
+    Costs, distributions and classes are never multiplied out. Whatever occurs in the same set of books counts together
+    or not at all, so each step adds up its rows per set of books before the next one is joined.
     """
     requests = inputs.requests
-    classes = ("assetclass", "asset_cost_account_ccid")
-    assigned = (
-        _book_costs(inputs)
-        .join(_distributions(inputs), _ASSET_IN_BOOK)
-        .where(in_scope())
-        .join(_categories(inputs), _ASSET_IN_BOOK)
-        .select("config_id", "asset_id", "account_segments", *classes, "books", "cost")
-        .distinct()
-    )
-    setup = requests.select("config_id", "class_from", "class_to", "key_layout", "natural_value_set")
-    totals = (
-        assigned.join(setup, "config_id")
+    classified = (
+        _assigned_costs(inputs)
+        .join(_classes(inputs), "asset_id")
+        .where(F.arrays_overlap("shared_books", "class_books"))
+        .join(requests.select("config_id", "class_from", "class_to", "natural_value_set"), "config_id")
         .where(within_bounds(F.col("assetclass").try_cast("decimal(38,10)"), "class_from", "class_to"))
-        .groupBy("config_id", "natural_value_set", shown_segments().alias("account_segments"), "asset_id", *classes)
-        .agg(F.sum("cost").alias("local"))
-        .withColumns({"entered": F.col("local"), "natural_account": F.col("assetclass")})
     )
+    grain = ["config_id", "natural_value_set", "account_segments", "asset_id", *_ASSET_CLASS]
+    totals = detached_aggregate(classified, grain, local=F.sum("cost"))
+    totals = totals.withColumns({"entered": F.col("local"), "natural_account": F.col("assetclass")})
     rows = complete_rows(with_description(totals, inputs.books.segment_values), requests, as_balance=True)
     return rows.withColumns({"assetnumber": F.col("asset_id"), "ccy3": F.col("ccy2")})
 
 
-def _book_costs(inputs: ExtractInputs) -> DataFrame:
-    """Per request, asset and book: sums of the asset's distinct costs, one for each set of ``books`` sharing them.
+def _book_set() -> Column:
+    return F.sort_array(F.collect_set("book_type_code"))
 
-    Costs that occur in the same books always count together, so they can be added up before they meet the asset's
-    distributions and categories.
-    """
+
+def _book_costs(inputs: ExtractInputs) -> DataFrame:
+    """Per request, asset and book: sums of the asset's distinct costs, one for each set of ``books`` sharing them."""
     filters = inputs.requests.select(
-        *("config_id", "ledger_id", "periodenddate", "asset_from", "asset_to"),
+        "config_id", "ledger_id", "periodenddate", "asset_from", "asset_to",
         F.col("book_type_code").alias("wanted_book"),
         F.col("book_class").alias("wanted_class"),
     )
@@ -63,27 +61,40 @@ def _book_costs(inputs: ExtractInputs) -> DataFrame:
             & within_bounds("asset_id", "asset_from", "asset_to")
         )
         .groupBy("config_id", "asset_id", or_zero("original_cost").alias("cost"))
-        .agg(F.sort_array(F.collect_set("book_type_code")).alias("books"))
+        .agg(_book_set().alias("books"))
         .groupBy("config_id", "asset_id", "books")
         .agg(F.sum("cost").alias("cost"))
         .withColumn("book_type_code", F.explode("books"))
     )
 
 
-def _distributions(inputs: ExtractInputs) -> DataFrame:
-    current = inputs.books.asset_records.where(is_current("DISTRIBUTION"))
-    assignments = current.select(*_ASSET_IN_BOOK, "code_combination_id").distinct()
-    return assignments.join(inputs.accounts, "code_combination_id")
+def _assigned_costs(inputs: ExtractInputs) -> DataFrame:
+    """Per request, asset and shown segments: the cost, once per distinct account, by the books that have both."""
+    assignments = (
+        inputs.books.asset_records.where(is_current("DISTRIBUTION"))
+        .select(*_ASSET_IN_BOOK, "code_combination_id")
+        .distinct()
+        .join(inputs.accounts, "code_combination_id")
+    )
+    return (
+        assignments.join(_book_costs(inputs), _ASSET_IN_BOOK)
+        .where(in_scope())
+        .groupBy("config_id", "asset_id", "account_segments", "books", "cost")
+        .agg(_book_set().alias("shared_books"))
+        .join(inputs.requests.select("config_id", "key_layout"), "config_id")
+        .groupBy("config_id", "asset_id", shown_segments().alias("account_segments"), "shared_books")
+        .agg(F.sum("cost").alias("cost"))
+    )
 
 
-def _categories(inputs: ExtractInputs) -> DataFrame:
-    """Each asset's past and present classes whose cost and reserve accounts both exist."""
+def _classes(inputs: ExtractInputs) -> DataFrame:
+    """Each asset's past and present classes whose cost and reserve accounts both exist, with their books."""
     categories = inputs.books.asset_records.where(is_record("CATEGORY") & F.col("asset_cost_acct").isNotNull())
     for account in ("asset_cost_account_ccid", "reserve_account_ccid"):
         known = inputs.books.accounts.select(F.col("code_combination_id").alias(account))
         categories = categories.join(known, account, "left_semi")
-    asset_class = F.col("asset_cost_acct").alias("assetclass")
-    return categories.select(*_ASSET_IN_BOOK, asset_class, "asset_cost_account_ccid").distinct()
+    classes = categories.withColumnRenamed("asset_cost_acct", "assetclass").groupBy("asset_id", *_ASSET_CLASS)
+    return classes.agg(_book_set().alias("class_books"))
 
 
 def _layout() -> layouts.TextLayout:

@@ -72,7 +72,7 @@ def complete_rows(rows: DataFrame, requests: DataFrame, *, as_balance: bool = Fa
     context = requests.select(
         "config_id",
         F.col("ledger_id").alias("ledger"),
-        *("ledger_name", "fiscalyear", "period", "periodenddate", "ccy1", "ccy2", "rate", "key_layout"),
+        "ledger_name", "fiscalyear", "period", "periodenddate", "ccy1", "ccy2", "rate", "key_layout",
     )
     if as_balance:
         reported = translate_balance("local", "rate", F.col("ccy1") == F.col("ccy2"))

@@ -25,7 +25,7 @@ def fx_rates(inputs: ExtractInputs, *, latest_within_type: bool = False) -> Data
     ``latest_within_type`` filters by type first. A request without a type takes the types named like their code.
     """
     requests = inputs.requests.select(
-        *("config_id", "date_mask", effective_date().alias("as_of"), F.array("rate_type").alias("series")),
+        "config_id", "date_mask", effective_date().alias("as_of"), F.array("rate_type").alias("series"),
         F.col("type_id").alias("typeid"),
         F.col("custom_text").alias("customtext"),
     )

@@ -11,12 +11,13 @@ from closebook.functions.dates import day_of, first_mark, render_date
 from closebook.functions.filters import flag, is_actual, is_posted, none_is_zero, within_bounds
 from closebook.functions.money import accounted_amount, entered_amount
 from closebook.functions.segments import segment_order
+from closebook.operators.pruning import within_range_of
 from closebook.operators.scope import restrict_to_scope
 from closebook.sources.schemas import JOURNAL_HEADERS, JOURNAL_LINES, text_columns
 
 JOURNAL_COLUMNS = (
-    *("config_id", "segments", "ledger", "accountdescription", "periodenddate"),
-    *("postingdate", "documentdate", "documentnumber", "je_line_num", *MONEY_COLUMNS),
+    "config_id", "segments", "ledger", "accountdescription", "periodenddate",
+    "postingdate", "documentdate", "documentnumber", "je_line_num", *MONEY_COLUMNS,
 )
 # What an extra column may name: a text column of the header (h) or of the line (l). Nothing is evaluated as code.
 EXTRA_COLUMNS = {
@@ -48,8 +49,7 @@ def requested_lines(inputs: ExtractInputs, *, between_marks: bool = False) -> Da
     headers = inputs.books.journal_headers.join(requests, wanted, "left_semi")
     lines = inputs.books.journal_lines
     if not lines.isStreaming:
-        first, last = (headers.agg(bound("je_header_id")).scalar() for bound in (F.min, F.max))
-        lines = lines.where(F.col("je_header_id").between(first, last))
+        lines = within_range_of(lines, headers, "je_header_id")
     return lines.join(headers, "je_header_id").join(requests, wanted).drop("wanted_ledger", "wanted_period")
 
 

@@ -56,7 +56,7 @@ class TextLayout:
     def headings(self, requests: DataFrame) -> DataFrame:
         """One row per request with everything that a sink needs besides the rows."""
         return requests.select(
-            *("config_id", "config_code", "output_type", "run_ts", "encrypt_flag", "batch_id_flag"),
+            "config_id", "config_code", "output_type", "run_ts", "encrypt_flag", "batch_id_flag",
             self.file_name(requests.sparkSession).alias("file_name"),
             F.lit(self.payload_type or self.file_prefix).alias("type"),
             F.concat(*(part.labels for part in self.fields)).alias("labels"),

@@ -27,7 +27,7 @@ def gl_balances(inputs: ExtractInputs, *, leaf_only: bool = False) -> DataFrame:
         books.gl_balances.where(is_actual())
         .join(periods, ["ledger_id", "period_year", "period_name"])
         .select(
-            *("config_id", "code_combination_id", F.col("currency_code").alias("ccy3")),
+            "config_id", "code_combination_id", F.col("currency_code").alias("ccy3"),
             strict_closing_balance(LOCAL).alias("local"),
             strict_closing_balance(ENTERED).alias("entered"),
         )

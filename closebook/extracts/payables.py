@@ -70,7 +70,7 @@ def ap_transactions(inputs: ExtractInputs) -> DataFrame:
         .join(requests, "ledger_id")
         .where(day.between(F.col("periodstartdate"), F.col("periodenddate")))
         .select(
-            *("config_id", "code_combination_id", "local", "entered"),
+            "config_id", "code_combination_id", "local", "entered",
             day.alias("postingdate"),
             F.col("source_entity_id").alias("documentnumber"),
             F.col("party_id").alias("supplier"),
@@ -111,8 +111,8 @@ AP_TRANSACTIONS = Extract(
     "AP",
     ap_transactions,
     (
-        *(*_ACCOUNT_COLUMNS, "ledger", "accountdescription", "periodenddate"),
-        *("postingdate", "documentnumber", "supplier", *MONEY_COLUMNS),
+        *_ACCOUNT_COLUMNS, "ledger", "accountdescription", "periodenddate",
+        "postingdate", "documentnumber", "supplier", *MONEY_COLUMNS,
     ),
     partial(transaction_layout, "APTRAN", "supplier"),
 )

@@ -22,7 +22,7 @@ from closebook.functions.segments import shown_segments
 from closebook.operators.accounts import with_description, with_natural_account
 from closebook.operators.periods import distinct_days
 from closebook.operators.scope import in_scope, restrict_to_scope
-from closebook.operators.skew import lookup_key, lookup_table
+from closebook.operators.skew import detached_key, detached_aggregate
 
 # Instalments dated before this day are placeholders.
 FIRST_BILLING_DAY = "1950-01-01"
@@ -76,7 +76,7 @@ def ar_transactions(inputs: ExtractInputs) -> DataFrame:
     """
     books, requests = inputs.books, inputs.requests
     first = F.min(F.struct("gl_date", "customer_id", "invoice_currency_code"))
-    invoices = lookup_table(_instalments(books.ar_records), ["customer_trx_id"], first=first)
+    invoices = detached_aggregate(_instalments(books.ar_records), ["customer_trx_id"], first=first)
     day = day_of("first.gl_date")
     lines = (
         books.ar_records.where(is_billed_line())
@@ -84,7 +84,7 @@ def ar_transactions(inputs: ExtractInputs) -> DataFrame:
         .join(requests.select("config_id", "ledger_id", "periodstartdate", "periodenddate"), "ledger_id")
         .where(day.between(F.col("periodstartdate"), F.col("periodenddate")))
         .select(
-            *("config_id", "code_combination_id", day.alias("postingdate")),
+            "config_id", "code_combination_id", day.alias("postingdate"),
             F.col("customer_trx_id").alias("documentnumber"),
             F.col("first.customer_id").alias("customer"),
             F.col("account_class").alias("accountclass"),
@@ -114,9 +114,9 @@ def _instalment_counts(ar_records: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _once_each(counts: DataFrame) -> DataFrame:
     """A weight of 1 for each stretch of period ends, in the smallest currency of the instalments due by then."""
-    invoice = Window.partitionBy(lookup_key("customer_trx_id")).orderBy("due_from", F.col("ccy3").asc_nulls_last())
+    invoice = Window.partitionBy(detached_key("customer_trx_id")).orderBy("due_from", F.col("ccy3").asc_nulls_last())
     return counts.select(
-        *("customer_trx_id", "due_from", F.lit(1).alias("weight")),
+        "customer_trx_id", "due_from", F.lit(1).alias("weight"),
         F.min("ccy3").over(invoice).alias("ccy3"),
         F.lead("due_from").over(invoice).alias("due_until"),
     ).where(~F.col("due_from").eqNullSafe(F.col("due_until")))
@@ -133,8 +133,8 @@ AR_TRANSACTIONS = Extract(
     "AR",
     ar_transactions,
     (
-        *("config_id", "code_combination_id", "segments", "ledger", "accountdescription", "periodenddate"),
-        *("postingdate", "documentnumber", "customer", "accountclass", *MONEY_COLUMNS),
+        "config_id", "code_combination_id", "segments", "ledger", "accountdescription", "periodenddate",
+        "postingdate", "documentnumber", "customer", "accountclass", *MONEY_COLUMNS,
     ),
     partial(transaction_layout, "ARTRAN", "customer", "accountclass"),
 )

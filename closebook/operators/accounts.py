@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.segments import segment_at, segment_list, segment_position
-from closebook.operators.skew import lookup_table
+from closebook.operators.skew import detached_aggregate
 from closebook.sources.schemas import SEGMENT_COLUMNS
 
 NATURAL_ACCOUNT_ATTRIBUTE = "GL_ACCOUNT"
@@ -48,7 +48,7 @@ def with_description(rows: DataFrame, segment_values: DataFrame, language: str =
     keys = ["natural_value_set", "natural_account"]
     values = segment_values.where(F.col("language_code") == language)
     values = values.select("value_set_name", "flex_value", "description").toDF(*keys, "description")
-    return rows.join(lookup_table(values, keys, accountdescription=F.min("description")), keys, "left")
+    return rows.join(detached_aggregate(values, keys, accountdescription=F.min("description")), keys, "left")
 
 
 def only_leaf_companies(rows: DataFrame, ledgers: DataFrame, segment_values: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def only_leaf_companies(rows: DataFrame, ledgers: DataFrame, segment_values: Dat
     leaves = segment_values.where(F.col("summary_flag") == "N").withColumnRenamed("flex_value", "company")
     return (
         rows.withColumn("company", F.col("account_segments")[0])
-        .join(lookup_table(leaves, ["company"], leaf_in=F.collect_set("value_set_name")), "company")
-        .join(lookup_table(value_sets, ["ledger_id"], ledger_sets=F.collect_set("value_set_name")), "ledger_id")
+        .join(detached_aggregate(leaves, ["company"], leaf_in=F.collect_set("value_set_name")), "company")
+        .join(detached_aggregate(value_sets, ["ledger_id"], ledger_sets=F.collect_set("value_set_name")), "ledger_id")
         .where(F.arrays_overlap("leaf_in", "ledger_sets"))
         .drop("company", "leaf_in", "ledger_sets")
     )

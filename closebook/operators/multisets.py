@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.skew import lookup_table
+from closebook.operators.skew import detached_aggregate
 from closebook.workspace import stage, staged_for_now
 
 RowHash = Callable[[int, Sequence[str]], Column]
@@ -36,7 +36,7 @@ def equal_multisets(
         summary = {"row_count": F.count("*"), "fingerprint": fingerprint, **measures}
         per_owner = rows.groupBy(owner).agg(*(value.alias(name) for name, value in summary.items()))
         with staged_for_now(per_owner.join(owners, owner), "fingerprints") as summed:
-            groups = lookup_table(summed, traits, first_owner=F.min(owner), group_size=F.count("*"))
+            groups = detached_aggregate(summed, traits, first_owner=F.min(owner), group_size=F.count("*"))
             candidates = stage(summed.join(groups.where(F.col("group_size") > 1), traits).drop("fingerprint"), "twins")
         if _differences(candidates, rows, owner, content).isEmpty():
             return candidates

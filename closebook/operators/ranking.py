@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.operators.skew import lookup_table
+from closebook.operators.skew import detached_aggregate
 from closebook.workspace import stage, stage_and_measure
 
 # The most values of one group that are sorted in memory: 800 kB of doubles.
@@ -39,7 +39,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
 def rank_rows(rows: DataFrame, groups: Sequence[str], key: str, tie_breakers: Sequence[str]) -> DataFrame:
     """``number_rows`` by a non-null ``key``, plus a ``rank`` that rows with an equal key share."""
     numbered = number_rows(rows, groups, [key, *tie_breakers])
-    return numbered.join(lookup_table(numbered, [*groups, key], rank=F.min("row_no")), [*groups, key])
+    return numbered.join(detached_aggregate(numbered, [*groups, key], rank=F.min("row_no")), [*groups, key])
 
 
 def centre_and_spread(

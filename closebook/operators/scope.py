@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.filters import BALANCE_SHEET_TYPES, flag
 from closebook.operators.accounts import with_segment_list
-from closebook.operators.skew import lookup_table, spread
+from closebook.operators.skew import detached_aggregate, spread
 from closebook.sources.schemas import SEGMENT_COLUMNS
 
 # Segments compare as text, and a missing one counts as '0'. A missing bound is open. The tokens of a comma list are
@@ -39,7 +39,7 @@ def match_rules(accounts: DataFrame, configs: DataFrame) -> DataFrame:
     Defaults are filled in on both sides beforehand, which keeps the join's condition small enough to be compiled.
     """
     values = accounts.withColumn("on_balance_sheet", F.col("account_type").isin(*BALANCE_SHEET_TYPES)).selectExpr(
-        *("code_combination_id", "chart_of_accounts_id", "concatenated_segments", "on_balance_sheet"),
+        "code_combination_id", "chart_of_accounts_id", "concatenated_segments", "on_balance_sheet",
         *_per_segment(_ACCOUNT_VALUE),
     )
     return (
@@ -56,7 +56,8 @@ def scoped_accounts(accounts: DataFrame, configs: DataFrame) -> DataFrame:
     An account is in scope when a rule selects any account with its ``concatenated_segments``. Since each account
     appears once, a single join gives a fact both its segments and its scope, and overlapping rules count nothing twice.
     """
-    covered = lookup_table(match_rules(accounts, configs), ["concatenated_segments"], scope=F.collect_set("config_id"))
+    matches = match_rules(accounts, configs)
+    covered = detached_aggregate(matches, ["concatenated_segments"], scope=F.collect_set("config_id"))
     return with_segment_list(accounts).join(covered, "concatenated_segments").drop("concatenated_segments")
 
 

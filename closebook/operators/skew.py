@@ -6,20 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_key(*keys: str) -> Column:
-    """What to group or partition by when the result is joined on ``keys`` to a table in which a key may be hot.
+def detached_key(*keys: str) -> Column:
+    """What to group or partition by next to a join whose key is among ``keys`` and may be hot.
 
-    Adaptive execution splits a hot join partition only when both sides come straight from a shuffle. An aggregate or
-    window over the bare keys would hand its own partitioning to the join and prevent that. One over the keys as a
-    struct does not, and costs nothing extra when its result is small enough to be broadcast.
+    Adaptive execution splits a hot join partition only when the join shares its partitioning with no neighbour. An
+    aggregate or window over the bare keys would share it. One over the keys as a struct does not, and that costs
+    nothing when the join turns out to be a broadcast.
     """
     return F.struct(*keys)
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """One row of aggregates per ``lookup_key``."""
-    grouped = rows.groupBy(lookup_key(*keys).alias("lookup_key"))
-    return grouped.agg(*(value.alias(name) for name, value in aggregates.items())).select("lookup_key.*", *aggregates)
+def detached_aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row of aggregates per ``detached_key``."""
+    grouped = rows.groupBy(detached_key(*keys).alias("group_key"))
+    return grouped.agg(*(value.alias(name) for name, value in aggregates.items())).select("group_key.*", *aggregates)
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:

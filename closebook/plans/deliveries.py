@@ -33,8 +33,8 @@ def delivery_summary(status: DataFrame) -> DataFrame:
             total(F.when(is_accepted(), F.col("row_count")), "bigint").alias("rows_delivered"),
         )
         .select(
-            *("config_id", "latest.attempts", "latest.response_code", "latest.response_description"),
-            *("latest.completed_at", "payload_count", "rows_audited", "rows_delivered"),
+            "config_id", "latest.attempts", "latest.response_code", "latest.response_description",
+            "latest.completed_at", "payload_count", "rows_audited", "rows_delivered",
         )
     )
 

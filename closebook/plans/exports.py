@@ -41,7 +41,7 @@ def export_payloads(
     """Write the extracts for the JSON configs that meet ``where``. Returns one row per payload and position."""
     run = start_run(spark, source, output, *extracts, where=(F.col("output_type") == JSON_OUTPUT) & where)
     return payload_rows(_publish_each(run, extracts, partial(publish_payloads, settings=settings))).select(
-        *("config_id", "file_name", "payload_id", "type", "cid", "mode"),
+        "config_id", "file_name", "payload_id", "type", "cid", "mode",
         F.array_join("labels", "\t").alias("labels"),
         F.array_join("fields", "\t").alias("fields"),
     )

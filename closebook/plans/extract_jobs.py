@@ -21,7 +21,7 @@ from closebook.extracts.receivables import AR_BALANCES, AR_INVOICE_BALANCES, AR_
 from closebook.operators.requests import RATE_TYPE, payables_readiness
 from closebook.plans.marks import JournalWindow, open_window
 from closebook.plans.run import CloseRun, start_run
-from closebook.sinks.tables import replace_partitions
+from closebook.sinks.tables import replace_and_read, replace_partitions
 from closebook.sources.books import Source
 from closebook.workspace import side_by_side
 
@@ -43,7 +43,7 @@ def write_rows(run: CloseRun, extract: Extract) -> DataFrame:
     """Replace the stored rows of the run's valid configs, and read them back."""
     inputs = run.inputs(extract)
     owned = inputs.requests.select("config_id")
-    return replace_partitions(extract.rows(inputs), rows_path(run.folder, extract), ["config_id"], owned)
+    return replace_and_read(extract.rows(inputs), rows_path(run.folder, extract), ["config_id"], owned)
 
 
 def write_increment(run: CloseRun, extract: Extract, window: JournalWindow) -> DataFrame:
@@ -51,7 +51,7 @@ def write_increment(run: CloseRun, extract: Extract, window: JournalWindow) -> D
 
     A run number is used again until its marks are committed, so this replaces whatever a failed attempt left.
     """
-    return replace_partitions(extract.rows(window.inputs), _increment_path(run, extract, window), ["config_id"])
+    return replace_and_read(extract.rows(window.inputs), _increment_path(run, extract, window), ["config_id"])
 
 
 def log_rows(run: CloseRun, extract: Extract, stored: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ from closebook.analysis.trial_balance import closing_rates, company_balances
 from closebook.extracts.payables import payables_entries
 from closebook.functions.money import total
 from closebook.operators.periods import ledger_periods
-from closebook.sinks.tables import MergedTable, replace_partitions
+from closebook.sinks.tables import MergedTable, replace_and_read, replace_partitions
 from closebook.sources.books import Books, Source, open_books
 from closebook.sources.schemas import SEGMENT_COLUMNS
 from closebook.workspace import output_folder, side_by_side, stage
@@ -58,7 +58,7 @@ def load_journal_tables(
     store = F.when(F.col("outcome") == "loaded", "loaded").otherwise("quarantine")
     lines = classify_journal_lines(books).withColumn("store", store).where(_is_selected(only))
     path = f"{output_folder(spark, output)}/journals"
-    stored = replace_partitions(lines, path, ["store", *LEDGER_PERIOD], _selection(spark, only))
+    stored = replace_and_read(lines, path, ["store", *LEDGER_PERIOD], _selection(spark, only))
     return stored.groupBy(*LEDGER_PERIOD, "outcome").agg(
         F.count("*").alias("line_count"), total("accounted_dr").alias("debit"), total("accounted_cr").alias("credit")
     )
@@ -80,7 +80,7 @@ def gl_balance_backfill(
     owned = _selection(spark, only)
     stored, _ = side_by_side(
         spark,
-        lambda: replace_partitions(balances, f"{folder}/rows", LEDGER_PERIOD, owned),
+        lambda: replace_and_read(balances, f"{folder}/rows", LEDGER_PERIOD, owned),
         lambda: replace_partitions(unrated, f"{folder}/missing_rates", LEDGER_PERIOD, owned),
     )
     return stored

@@ -43,7 +43,7 @@ class JournalWindow:
         _append_at_once(marks, f"{self.folder}/marks")
 
     def queue(self, payloads: DataFrame) -> DataFrame:
-        """Note that ``payloads`` (``config_id``, ``payload_id``) hold this window's lines, before any is sent.
+        """Note that ``payloads`` (their ``PAYLOAD_KEY``) hold this window's lines, before any is sent.
 
         Returns them together with those of earlier windows whose mark still waits for them to be accepted.
         """
@@ -63,7 +63,7 @@ class JournalWindow:
             .join(latest_marks(read_marks(spark, self.folder)), MARK_KEY, "left")
             .where(F.col("high_mark") > F.coalesce("mark", first_mark()))
         )
-        schema = "window_id string, config_id bigint, payload_id string"
+        schema = "window_id string, config_id bigint, created timestamp_ntz, payload_id string"
         payloads = read_table(spark, f"{self.folder}/queued/payloads", schema)
         return payloads.join(windows, ["window_id", "config_id"], "left_semi").drop("window_id")
 

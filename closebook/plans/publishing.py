@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closebook.extracts.common import Extract, ExtractInputs
 from closebook.plans.marks import open_window
 from closebook.plans.run import CloseRun
-from closebook.sinks.outbox import Outbox, Sender, is_accepted
+from closebook.sinks.outbox import PAYLOAD_KEY, Outbox, Sender, is_accepted
 from closebook.sinks.payloads import (
     PayloadSettings,
     build_payloads,
@@ -73,11 +73,11 @@ def publish_payloads(run: CloseRun, extract: Extract, settings: PayloadSettings)
 def fill_outbox(
     outbox: Outbox, extract: Extract, inputs: ExtractInputs, settings: PayloadSettings, series: str = ""
 ) -> DataFrame:
-    """Build the extract's payloads for a sender and store those that are new. Returns config and id of all."""
+    """Build the extract's payloads for a sender and store those that are new. Returns the keys of all."""
     built = build_payloads(*extract.rendered(inputs), settings, series=series, with_batch_id=True)
     with staged_for_now(built, "payloads") as payloads:
         outbox.record(payloads)
-        return stage(payloads.select("config_id", "payload_id"), "payload-ids")
+        return stage(payloads.select(*PAYLOAD_KEY), "payload-ids")
 
 
 def deliver(run: CloseRun, extract: Extract, sender: Sender, settings: PayloadSettings, attempts: int = 1) -> DataFrame:

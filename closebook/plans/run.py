@@ -20,6 +20,7 @@ from closebook.workspace import has_data, output_folder, side_by_side, stage, st
 
 logger = logging.getLogger(__name__)
 
+SCOPE_TABLE = "account_scope"
 RUN_LOG_SCHEMA = (
     "config_id bigint, config_code string, config_type string, status string, error_code string, record_count bigint, "
     "run_date date, run_ts timestamp_ntz, output_name string, user_name string, run_no int, extract string"
@@ -71,7 +72,8 @@ class CloseRun:
     def store_scope(self) -> None:
         """Replace the stored account list of every valid request."""
         configs = self.books.extract_configs.join(self.valid_requests, "config_id", "left_semi")
-        store_scope(self.books.accounts, configs, self.folder)
+        matches = match_rules(self.books.accounts, configs)
+        replace_partitions(matches, self.path(SCOPE_TABLE), ["config_id"], configs.select("config_id"))
 
     def log_outcome(
         self, extract: Extract, counts: DataFrame, output_name: Column, error: Column | None = None
@@ -136,12 +138,6 @@ def start_run(
     return CloseRun(narrowed, folder, number, requests, accounts, frozenset(map(tuple, found["kinds"])))
 
 
-def store_scope(accounts: DataFrame, configs: DataFrame, folder: str) -> DataFrame:
-    """Replace the stored account list of each of the configs, even with an empty one, and read those lists back."""
-    matches = match_rules(accounts, configs)
-    return replace_partitions(matches, f"{folder}/account_scope", ["config_id"], configs.select("config_id"))
-
-
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """One row per run and config that was logged in an output folder."""
     return read_table(spark, f"{folder}/run_log", RUN_LOG_SCHEMA)

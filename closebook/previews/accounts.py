@@ -12,10 +12,10 @@ from closebook.operators.accounts import (
     with_natural_account,
     with_segment_list,
 )
-from closebook.operators.scope import scoped_accounts
+from closebook.operators.scope import match_rules, scoped_accounts
 from closebook.operators.skew import spread
-from closebook.plans.run import store_scope
-from closebook.sinks.tables import replace_partitions
+from closebook.plans.run import SCOPE_TABLE
+from closebook.sinks.tables import replace_and_read
 from closebook.sources.books import Books, Source, open_books
 from closebook.workspace import output_folder
 
@@ -26,8 +26,9 @@ COMPANY_LABEL = "companycode"
 
 def account_scope(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the accounts that each rule of each config selects, replacing those configs' earlier lists."""
-    books = open_books(spark, source)
-    return store_scope(books.accounts, books.extract_configs, output_folder(spark, output))
+    books, path = open_books(spark, source), f"{output_folder(spark, output)}/{SCOPE_TABLE}"
+    configs = books.extract_configs
+    return replace_and_read(match_rules(books.accounts, configs), path, ["config_id"], configs.select("config_id"))
 
 
 def accounts_with_layouts(books: Books) -> DataFrame:
@@ -41,7 +42,7 @@ def accounts_with_layouts(books: Books) -> DataFrame:
 def account_layout_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The labels and the cleaned key that each config gives each account in its scope."""
     return accounts_with_layouts(open_books(spark, source)).select(
-        *("config_id", "code_combination_id"),
+        "config_id", "code_combination_id",
         join_values("key_layout.label").alias("labels"),
         join_values(key_values()).alias("segments"),
     )
@@ -53,15 +54,15 @@ def describe_accounts(spark: SparkSession, source: Source, language: str = DEFAU
     ledgers = ledger_setup(books.ledgers).withColumnRenamed("ledger_chart_id", "chart_of_accounts_id")
     accounts = with_natural_account(with_segment_list(books.accounts).join(ledgers, "chart_of_accounts_id"))
     return with_description(accounts, books.segment_values, language).select(
-        *("ledger_id", "code_combination_id", F.col("natural_position").alias("segment_position")),
-        *("natural_account", "accountdescription"),
+        "ledger_id", "code_combination_id", F.col("natural_position").alias("segment_position"),
+        "natural_account", "accountdescription",
     )
 
 
 def render_descriptions(spark: SparkSession, source: Source) -> DataFrame:
     """Every account's description as a fixed-width field, both as it is and without special characters."""
     return describe_accounts(spark, source).select(
-        *("ledger_id", "code_combination_id"),
+        "ledger_id", "code_combination_id",
         padded_description("accountdescription").alias("padded"),
         cleaned_description("accountdescription").alias("cleaned"),
     )
@@ -73,9 +74,9 @@ def segment_catalog(spark: SparkSession, source: Source, output: str | None = No
     name = F.lower("segment_name")
     label = F.nullif(F.replace(strip_special_characters(name), F.lit(" ")), F.lit(""))
     catalog = segments.where(F.col("segment_num") <= LAST_CATALOG_SEGMENT).select(
-        *("ledger_id", "chart_of_accounts_id", "application_column_name", "segment_name"),
+        "ledger_id", "chart_of_accounts_id", "application_column_name", "segment_name",
         F.col("segment_num").alias("display_order"),
         F.upper("segment_name").alias("column_name"),
         F.when(name == "company", COMPANY_LABEL).otherwise(label).alias("label"),
     )
-    return replace_partitions(catalog, f"{output_folder(spark, output)}/segment_catalog", ["chart_of_accounts_id"])
+    return replace_and_read(catalog, f"{output_folder(spark, output)}/segment_catalog", ["chart_of_accounts_id"])

@@ -27,7 +27,7 @@ _DATE_COLUMNS = {"mdy_slash": "MM/DD/YYYY", "mdy": "MMDDYYYY", "dmy_slash": "DD/
 def render_journal_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Every journal line's signed amounts as fixed-width text, and its creation day in each date format."""
     return open_books(spark, source).journal_lines.select(
-        *("je_header_id", "je_line_num"),
+        "je_header_id", "je_line_num",
         render_amount(accounted_amount(), 10).alias("local_text"),
         render_amount(entered_amount(), 10).alias("entered_text"),
         *(render_date("creation_date", mask).alias(name) for name, mask in _DATE_COLUMNS.items()),

@@ -19,6 +19,6 @@ def period_end_latest_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The latest stored rates of every pair at every period end, unchanged, with their age in days."""
     books = open_books(spark, source)
     return latest_rates(books.daily_rates, period_ends(books.ledgers)).select(
-        *("as_of", *PAIR, "conversion_date", "conversion_type", "conversion_rate"),
+        "as_of", *PAIR, "conversion_date", "conversion_type", "conversion_rate",
         F.datediff("as_of", "conversion_date").alias("age_days"),
     )

@@ -25,8 +25,8 @@ def validate_requests(spark: SparkSession, source: Source) -> DataFrame:
     books = open_books(spark, source)
     configs = books.extract_configs.where(F.col("config_type").isin(*LEDGER_TYPES))
     return resolve_requests(configs, books.ledgers, books.daily_rates).select(
-        *("config_id", "config_type", F.col("ledger_id").alias("ledger"), *_PERIOD_COLUMNS),
-        *("ccy1", "ccy2", F.col("rate").cast("double"), "error_code"),
+        "config_id", "config_type", F.col("ledger_id").alias("ledger"), *_PERIOD_COLUMNS,
+        "ccy1", "ccy2", F.col("rate").cast("double"), "error_code",
     )
 
 
@@ -53,7 +53,7 @@ def summarize_rules(spark: SparkSession, source: Source) -> DataFrame:
         .extract_configs.where(F.size("rules") > 0)
         .withColumn("segment_no", F.explode(F.sequence(F.lit(1), F.lit(len(SEGMENT_COLUMNS)))))
         .select(
-            *("config_id", "segment_no", F.size("rules").alias("rule_count")),
+            "config_id", "segment_no", F.size("rules").alias("rule_count"),
             F.array_join(F.transform("rules", describe), "\r").alias("summary"),
         )
     )

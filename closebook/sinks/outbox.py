@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.operators.pruning import within_range_of
 from closebook.sinks.tables import append_new, read_table
 
 ACCEPTED = 200
@@ -19,6 +20,7 @@ ACCEPTED = 200
 NO_ANSWER = 0
 RESPONSE_TEXT_LIMIT = 1900
 
+PAYLOAD_KEY = ("config_id", "created", "payload_id")
 AUDIT_SCHEMA = (
     "payload_id string, config_id bigint, file_name string, type string, created timestamp_ntz, encrypted boolean, "
     "row_count int, body string"
@@ -71,10 +73,11 @@ def is_accepted() -> Column:
 
 
 class Outbox:
-    """The stored payloads of one extract and the answers to them."""
+    """The stored payloads of one extract and the answers to them. With ``batch``, just that batch's part of them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._audit, self._answers = spark, f"{folder}/audit", f"{folder}/answers"
+    def __init__(self, spark: SparkSession, folder: str, batch: int | None = None):
+        part = "" if batch is None else f"/batch={batch}"
+        self._spark, self._audit, self._answers = spark, f"{folder}/audit{part}", f"{folder}/answers{part}"
 
     def audit(self) -> DataFrame:
         """One row per payload."""
@@ -85,8 +88,10 @@ class Outbox:
         return read_table(self._spark, self._answers, ANSWER_SCHEMA)
 
     def status(self, only: DataFrame | None = None) -> DataFrame:
-        """The ``delivery_status`` of all payloads, or of those that match the columns of ``only``."""
-        audit = self.audit() if only is None else self.audit().join(only, only.columns, "left_semi")
+        """The ``delivery_status`` of all payloads, or of those whose ``PAYLOAD_KEY`` is in ``only``."""
+        audit = self.audit()
+        if only is not None:
+            audit = within_range_of(audit, only, "created").join(only, "payload_id", "left_semi")
         return delivery_status(audit, self.answers())
 
     def record(self, payloads: DataFrame) -> None:

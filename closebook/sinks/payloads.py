@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.filters import flag
-from closebook.sinks.tables import overwrite_partitions
+from closebook.sinks.tables import overwrite_partitions, read_table
 from closebook.workspace import stage_and_measure
 
 KEY_BYTES = 32
@@ -59,7 +59,7 @@ def build_payloads(
         raise ValueError(f"{found['encrypted']} requests ask for encryption, but no key was given.")
     tables = columnar_payloads(records, outputs, settings.max_rows)
     envelopes = outputs.select(
-        *("config_id", "type", "encrypted", F.col("run_ts").alias("created")),
+        "config_id", "type", "encrypted", F.col("run_ts").alias("created"),
         payload_file_name(F.col("file_name")).alias("file_name"),
         F.lit(settings.aid).alias("aid"),
         F.lit(settings.sid).alias("sid"),
@@ -69,7 +69,7 @@ def build_payloads(
     )
     return _with_key(_number_copies(tables).join(envelopes, "config_id"), settings).select(
         _payload_id(series).alias("payload_id"),
-        *("config_id", "file_name", "type", "created", "encrypted", "row_count"),
+        "config_id", "file_name", "type", "created", "encrypted", "row_count",
         _body().alias("body"),
     )
 
@@ -109,9 +109,11 @@ def payload_file_name(text_file_name: Column) -> Column:
 
 def write_payload_files(payloads: DataFrame, headings: DataFrame, path: str, settings: PayloadSettings) -> DataFrame:
     """Write one payload per line under each request's file name. Returns them read back, opened and with their ids."""
-    keys = ("config_id", "file_name")
+    keys = ["config_id", "file_name"]
     owned = headings.select("config_id", payload_file_name(F.col("file_name")).alias("file_name"))
-    written = overwrite_partitions(payloads.select("body", *keys), path, keys, owned, "text")
+    bodies = payloads.select("body", *keys)
+    overwrite_partitions(bodies, path, keys, owned, "text")
+    written = read_table(payloads.sparkSession, path, bodies.schema, "text").join(owned, keys, "left_semi")
     opened = _number_copies(open_payloads(written, settings))
     return _with_key(opened, settings).withColumn("payload_id", _payload_id("")).drop("key", "copy")
 

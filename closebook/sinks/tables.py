@@ -1,5 +1,6 @@
 """Stored tables that can be written again safely: by partition, by appending what is new, or by merging batches."""
 
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -29,9 +30,17 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     rows.join(stored, list(keys), "left_anti").write.mode("append").parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, keys: Sequence[str], owned: DataFrame | None = None) -> DataFrame:
+def replace_partitions(rows: DataFrame, path: str, keys: Sequence[str], owned: DataFrame | None = None) -> None:
     """Store ``rows`` as Parquet like ``overwrite_partitions``, with a large partition spread over many tasks."""
-    return overwrite_partitions(rows.hint("rebalance", *keys), path, keys, owned)
+    overwrite_partitions(rows.hint("rebalance", *keys), path, keys, owned)
+
+
+def replace_and_read(rows: DataFrame, path: str, keys: Sequence[str], owned: DataFrame | None = None) -> DataFrame:
+    """``replace_partitions``, then read this write's partitions back."""
+    has_others = owned is not None and has_data(rows.sparkSession, path)
+    replace_partitions(rows, path, keys, owned)
+    stored = read_table(rows.sparkSession, path, rows.schema)
+    return (stored.join(owned, owned.columns, "left_semi") if has_others else stored).select(*rows.columns)
 
 
 def overwrite_partitions(
@@ -41,24 +50,23 @@ def overwrite_partitions(
     owned: DataFrame | None = None,
     data_format: str = "parquet",
     **options: str,
-) -> DataFrame:
-    """Store ``rows`` in one folder per value of ``keys``, and read this write's folders back.
+) -> None:
+    """Store ``rows`` in one folder per value of ``keys``.
 
     ``owned`` has some of the key columns and lists the partitions that this write answers for; the default is all.
     Those are replaced, by an empty one where there are no rows any more. Other partitions are left alone.
     """
-    spark = rows.sparkSession
-    before = _files_by_folder(read_table(spark, path, rows.schema, data_format, **options))
+
+    def listing() -> dict[str, set[str]]:
+        return _files_by_folder(read_table(rows.sparkSession, path, rows.schema, data_format, **options))
+
+    before = listing()
     rows.write.save(path, data_format, "overwrite", list(keys), partitionOverwriteMode="dynamic", **options)
-    stored = read_table(spark, path, rows.schema, data_format, **options)
     if before:
-        untouched = [folder for folder, files in _files_by_folder(stored).items() if files == before.get(folder)]
-        for folder in _owned_folders(untouched, len(keys), owned):
+        # Spark replaces only the partitions for which it has rows. The others still have their old files.
+        untouched = [folder for folder, files in listing().items() if files == before.get(folder)]
+        for folder in _owned_partitions(untouched, keys, owned):
             rows.drop(*keys).limit(0).write.save(folder, data_format, "overwrite", **options)
-        stored = read_table(spark, path, rows.schema, data_format, **options)
-    if owned is not None:
-        stored = stored.join(owned, owned.columns, "left_semi")
-    return stored.select(*rows.columns)
 
 
 def _files_by_folder(table: DataFrame) -> dict[str, set[str]]:
@@ -69,18 +77,17 @@ def _files_by_folder(table: DataFrame) -> dict[str, set[str]]:
     return files
 
 
-def _owned_folders(folders: list[str], depth: int, owned: DataFrame | None) -> list[str]:
-    if owned is None or not folders:
-        return folders
+def _owned_partitions(folders: list[str], keys: Sequence[str], owned: DataFrame | None) -> list[str]:
+    """The folders that are partitions by exactly these keys, with values that are in ``owned``."""
+    pattern = re.compile("".join(f"/{key}=(?P<{key}>[^/]*)" for key in keys) + "$")
+    partitions = {folder: found for folder in folders if (found := pattern.search(folder))}
+    if owned is None or not partitions:
+        return list(partitions)
     names = owned.columns
     as_text = owned.select(*(F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in names))
+    # One row per output folder, like the listing itself.
     wanted = {tuple(row) for row in as_text.distinct().collect()}
-
-    def values(folder: str) -> tuple[str, ...]:
-        partition = dict(part.split("=", 1) for part in folder.split("/")[-depth:])
-        return tuple(unquote(partition[name]) for name in names)
-
-    return [folder for folder in folders if values(folder) in wanted]
+    return [folder for folder, found in partitions.items() if tuple(unquote(found[name]) for name in names) in wanted]
 
 
 class MergedTable:

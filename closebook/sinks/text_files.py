@@ -17,7 +17,7 @@ CHANNELS = {"file": ("S", "X"), "report": ("R", "X")}
 MONEY_LABELS = "ccy1\tccy1amt\tccy2\tccy2amt\tccy3\tccy3amt"
 RATE_LABELS = "date\tfromcurrency\ttocurrency\texchangerate"
 
-_OUTPUT_KEYS = ("channel", "config_id", "file_name")
+_OUTPUT_KEYS = ["channel", "config_id", "file_name"]
 _HEADER, _BATCH, _DATA = range(3)
 
 
@@ -46,14 +46,18 @@ def write_text_files(records: DataFrame, headings: DataFrame, path: str) -> Data
             .orderBy(*_OUTPUT_KEYS, "section", "order")
             .select(F.concat("line", ending).alias("line"), *_OUTPUT_KEYS)
         )
-        owned = outputs.select(*_OUTPUT_KEYS)
-        return _classified(overwrite_partitions(lines, path, _OUTPUT_KEYS, owned, "text", lineSep=LINE_END))
+        overwrite_partitions(lines, path, _OUTPUT_KEYS, outputs.select(*_OUTPUT_KEYS), "text", lineSep=LINE_END)
+    return _classified(_stored_lines(records.sparkSession, path).join(outputs, _OUTPUT_KEYS, "left_semi"))
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line that ``write_text_files`` has stored under a path, with its ``line_kind``."""
+    return _classified(_stored_lines(spark, path))
+
+
+def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
     schema = "line string, channel string, config_id bigint, file_name string"
-    return _classified(read_table(spark, path, schema, "text", lineSep=LINE_END))
+    return read_table(spark, path, schema, "text", lineSep=LINE_END)
 
 
 def _leading_lines(records: DataFrame, headings: DataFrame) -> DataFrame:

@@ -49,9 +49,9 @@ def start_journal_delivery(
     Progress is saved only once the receiver has accepted the whole batch; a refusal stops the stream. A batch that is
     replayed after a stop sends the same payloads under the same ids, so the receiver can discard what it has.
     """
-    outbox = stream_outbox(run)
 
     def deliver_batch(batch: DataFrame, batch_no: int) -> None:
+        outbox = stream_outbox(run, batch_no)
         built = fill_outbox(outbox, JOURNAL, _inputs(run, batch), settings, series=f"batch {batch_no}")
         if failed := outbox.send(sender, built, resend_accepted=True):
             raise DeliveryError(f"{failed} payloads of batch {batch_no} were not accepted.")
@@ -61,9 +61,9 @@ def start_journal_delivery(
     return stream_writer(lines, run.path(_DELIVERY_FOLDER), interval).foreachBatch(deliver_batch).start()
 
 
-def stream_outbox(run: CloseRun) -> Outbox:
-    """The payloads of ``start_journal_delivery`` and the answers to them."""
-    return Outbox(run.spark, run.path(_DELIVERY_FOLDER, "outbox"))
+def stream_outbox(run: CloseRun, batch_no: int | None = None) -> Outbox:
+    """The payloads of ``start_journal_delivery`` and the answers to them, of all batches or of one."""
+    return Outbox(run.spark, run.path(_DELIVERY_FOLDER, "outbox"), batch_no)
 
 
 def _inputs(run: CloseRun, lines: DataFrame) -> ExtractInputs:

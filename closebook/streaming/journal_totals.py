@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closebook.functions.dates import day_of, seconds_between
 from closebook.functions.filters import is_actual, is_posted
 from closebook.functions.money import total
+from closebook.operators.pruning import within_range_of
 from closebook.sinks.tables import MergedTable, read_table
 from closebook.streaming.feeds import stream_writer
 from closebook.workspace import staged_for_now
@@ -52,10 +53,11 @@ def _merge_journal_batch(output: str, batch: DataFrame, batch_no: int) -> None:
 
     new_headers = batch.where(~is_line).drop(*_SUMS)
     new_headers.write.mode("overwrite").parquet(f"{folder}/headers/batch={batch_no}")
-    headers = read_table(spark, f"{folder}/headers", new_headers.schema).drop("batch")
+    all_headers = read_table(spark, f"{folder}/headers", new_headers.schema).drop("batch")
 
     waiting = MergedTable(spark, f"{folder}/waiting", f"je_header_id bigint, {_SUMS_SCHEMA}")
     unmatched = waiting.read().unionByName(batch.where(is_line).select("je_header_id", *_SUMS))
+    headers = within_range_of(all_headers, unmatched, "je_header_id")
     matched = unmatched.groupBy("je_header_id").agg(*sums).join(headers, "je_header_id", "left")
     with staged_for_now(matched, "journal-sums") as journals:
 

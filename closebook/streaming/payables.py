@@ -38,10 +38,10 @@ def current_payables_balances(run: CloseRun) -> DataFrame:
         .where(none_is_zero("local", "entered"))
         .join(run.inputs(AP_BALANCES).requests, "config_id")
         .select(
-            *("config_id", "code_combination_id", "periodenddate"),
-            *("ccy1", translate("local", "rate").alias("ccy1amt")),
-            *("ccy2", to_cents("local").alias("ccy2amt")),
-            *("ccy3", to_cents("entered").alias("ccy3amt")),
+            "config_id", "code_combination_id", "periodenddate",
+            "ccy1", translate("local", "rate").alias("ccy1amt"),
+            "ccy2", to_cents("local").alias("ccy2amt"),
+            "ccy3", to_cents("entered").alias("ccy3amt"),
             "entry_count",
         )
     )

@@ -11,14 +11,14 @@ from closebook.plans.loads import (
     merge_payables_entries,
     payables_balance_table,
 )
-from closebook.sinks.tables import MergedTable, replace_partitions
+from closebook.sinks.tables import MergedTable, replace_and_read, replace_partitions
 from tests.ledger_data import balance, header, line, payable, rate, values
 
 
 def test_awkward_partition_values_can_be_emptied(spark, tmp_path):
     path, names = str(tmp_path / "my tables"), ["a b", "50%/x=y", "001", None, "kept"]
     rows = spark.range(1).select("id", F.explode(F.lit(names)).alias("name"))
-    assert set(values(replace_partitions(rows, path, ["name"]), "name")) == set(names)
+    assert set(values(replace_and_read(rows, path, ["name"]), "name")) == set(names)
     replace_partitions(rows.limit(0), path, ["name"], rows.select("name").where("name IS DISTINCT FROM 'kept'"))
     assert values(spark.read.schema(rows.schema).parquet(path), "name") == ["kept"]
 
