@@ -8,6 +8,7 @@ from closebook.extracts.common import MONEY_COLUMNS, PERIOD_COLUMNS, Extract, Ex
 from closebook.functions.filters import flag, is_current, is_record, matches_if_set, through_midnight, within_bounds
 from closebook.functions.money import or_zero
 from closebook.functions.segments import shown_segments
+from closebook.functions.text import clean_key
 from closebook.operators.accounts import with_description
 from closebook.operators.scope import in_scope
 from closebook.operators.skew import detached_aggregate
@@ -98,9 +99,10 @@ def _classes(inputs: ExtractInputs) -> DataFrame:
 
 
 def _layout() -> layouts.TextLayout:
+    asset_class = clean_key(F.col("assetclass"), flag("class_rm_leadzero"), flag("class_rm_special_char"))
     fields = [
         layouts.key_fields(),
-        layouts.text_field("assetclass", shown=flag("show_asset_class")),
+        layouts.text_field("assetclass", asset_class, shown=flag("show_asset_class")),
         layouts.field("assetnumber", shown=flag("show_asset_number")),
         layouts.ledger_field(),
         layouts.description_field(always_clean=True),

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.sources.schemas import TABLES, TEXT, ddl
+from closebook.sources.schemas import OPTIONAL_COLUMNS, TABLES, TEXT, ddl
 
 
 class MissingColumnsError(ValueError):
@@ -18,10 +18,11 @@ class MissingColumnsError(ValueError):
 def conform(raw: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Cast a raw table to its declared schema, with empty text as null. Further columns are left out."""
     present = {name.lower() for name in raw.columns}
-    missing = [name for name in schema if name not in present]
-    if missing:
+    absent = [name for name in schema if name not in present]
+    if missing := [name for name in absent if name not in OPTIONAL_COLUMNS]:
         raise MissingColumnsError(f"The source lacks the columns {', '.join(missing)}.")
-    typed = raw.select(*(F.col(name).cast(kind).alias(name) for name, kind in schema.items()))
+    complete = raw.select("*", *(F.lit(None).alias(name) for name in absent))
+    typed = complete.select(*(F.col(name).cast(kind).alias(name) for name, kind in schema.items()))
     return typed.withColumns({name: F.nullif(name, F.lit("")) for name, kind in schema.items() if kind == TEXT})
 
 

@@ -92,6 +92,8 @@ EXTRACT_CONFIGS = {
     "class_to": INT,
     "show_asset_class": TEXT,
     "show_asset_number": TEXT,
+    "class_rm_leadzero": TEXT,
+    "class_rm_special_char": TEXT,
     "org_from": ID,
     "org_to": ID,
     "item_from": ID,
@@ -239,6 +241,9 @@ STOCK_RECORDS = {
     "category_id": ID,
 }
 
+# Columns that a source may lack. They then read as null.
+OPTIONAL_COLUMNS = frozenset({"class_rm_leadzero", "class_rm_special_char"})
+
 TABLES = {
     "ledgers": LEDGERS,
     "segment_values": SEGMENT_VALUES,

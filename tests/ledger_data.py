@@ -86,6 +86,21 @@ def payable(amount, day="2024-01-10", **changes):
     return entry | booked | changes
 
 
+def asset_in_book(book, costs, account_ids, asset_class="1000"):
+    """The rows of asset 7 in one book: a version per cost, a distribution per account, and its category twice."""
+
+    def record(record_type, **columns):
+        return dict(asset_id=7, record_type=record_type, book_type_code=book, date_effective="2020-01-01") | columns
+
+    service = dict(ledger_id=1, book_class="CORPORATE", date_placed_in_service="2020-01-01")
+    category = dict(asset_cost_acct=asset_class, asset_cost_account_ccid=1, reserve_account_ccid=1)
+    return [
+        *(record("BOOK", original_cost=cost, **service) for cost in costs),
+        *(record("DISTRIBUTION", code_combination_id=number) for number in account_ids),
+        *[record("CATEGORY", **category)] * 2,
+    ]
+
+
 def write_table(path, table, rows):
     """Write rows, given with dates and amounts as text or numbers, as one Parquet file."""
     kinds = TABLES[table]

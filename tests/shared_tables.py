@@ -4,7 +4,7 @@ from collections import Counter
 
 import duckdb
 
-from closebook.sources.schemas import TABLES
+from closebook.sources.schemas import OPTIONAL_COLUMNS, TABLES
 
 # The columns that the sources never leave empty.
 REQUIRED = {
@@ -28,7 +28,7 @@ WITH_UNIQUE_KEYS = {"ledgers", "extract_configs", "accounts", "journal_headers",
 def roughen(source, target):
     """Copy the tables, blanking one optional value in thirty and repeating one row in twenty where rows may repeat."""
     for table, schema in TABLES.items():
-        optional = [name for name in schema if name not in REQUIRED[table].split()]
+        optional = [name for name in schema if name not in (*REQUIRED[table].split(), *OPTIONAL_COLUMNS)]
         blanked = (f"if(hash(md5(t::VARCHAR || '{name}')) % 30 = 0, NULL, {name}) AS {name}" for name in optional)
         rows = f"SELECT * REPLACE ({', '.join(blanked)}) FROM '{source}/{table}.parquet' t"
         if table not in WITH_UNIQUE_KEYS:

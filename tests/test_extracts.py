@@ -9,7 +9,20 @@ from closebook.extracts.payables import AP_BALANCES, AP_TRANSACTIONS
 from closebook.extracts.receivables import AR_BALANCES, AR_INVOICE_BALANCES
 from closebook.plans.extract_jobs import ap_open_balance_extract, preview_extract
 from closebook.previews.journals import journal_extra_columns
-from tests.ledger_data import account, balance, config, header, ledger, line, payable, rate, shown, value, values
+from tests.ledger_data import (
+    account,
+    asset_in_book,
+    balance,
+    config,
+    header,
+    ledger,
+    line,
+    payable,
+    rate,
+    shown,
+    value,
+    values,
+)
 
 AMOUNTS = ("ccy1amt", "ccy2amt", "ccy3amt")
 
@@ -148,22 +161,10 @@ def test_receivables_count_per_instalment_unless_asked_not_to(spark, books):
 
 
 def test_asset_cost_counts_per_distinct_account_and_once_across_books(spark, books):
-    def record(record_type, book, **columns):
-        return dict(asset_id=7, record_type=record_type, book_type_code=book, date_effective="2020-01-01") | columns
-
-    def in_book(book, costs, account_ids):
-        service = dict(ledger_id=1, book_class="CORPORATE", date_placed_in_service="2020-01-01")
-        category = dict(asset_cost_acct="1000", asset_cost_account_ccid=1, reserve_account_ccid=1)
-        return [
-            *(record("BOOK", book, original_cost=cost, **service) for cost in costs),
-            *(record("DISTRIBUTION", book, code_combination_id=number) for number in account_ids),
-            *[record("CATEGORY", book, **category)] * 2,
-        ]
-
     source = books(
         accounts=[account(1, "01", "1000", "North"), account(2, "01", "1000", "South")],
         extract_configs=[config("FA", 1, book_type_code="A"), config("FA", 2), config("FA", 3, class_from=1001)],
-        asset_records=in_book("A", [1000, 1000], [1, 2]) + in_book("B", [1000, 30], [1]),
+        asset_records=asset_in_book("A", [1000, 1000], [1, 2]) + asset_in_book("B", [1000, 30], [1]),
     )
     assert values(preview_extract(spark, source, ASSET_BALANCES), "config_id", "accountdescription", "ccy2amt") == [
         (1, "Cash", "2000.00"),

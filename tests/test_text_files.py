@@ -5,9 +5,14 @@ from pathlib import Path
 
 from closebook.controls.receiver_totals import file_control_totals
 from closebook.extracts.layouts import INSTANCE_SETTING
-from closebook.plans.exports import fx_rate_file_export, gl_balance_file_export, journal_batch_file_export
+from closebook.plans.exports import (
+    asset_file_export,
+    fx_rate_file_export,
+    gl_balance_file_export,
+    journal_batch_file_export,
+)
 from closebook.sinks.text_files import read_text_files
-from tests.ledger_data import account, balance, config, header, line, shown, value, values
+from tests.ledger_data import account, asset_in_book, balance, config, header, line, shown, value, values
 
 
 def parts(output, channel="file"):
@@ -68,6 +73,14 @@ def test_a_rerun_rewrites_its_journal_file_and_a_later_run_adds_only_new_lines(s
     assert read_text_files(spark, f"{output}/GLTRAN_incremental/text").where("line_kind = 'data'").count() == 3
 
 
+def test_the_asset_class_is_cleaned_on_request(spark, books):
+    cleaned = dict(class_rm_leadzero="Y", class_rm_special_char="Y")
+    configs = [config("FA", 1, show_asset_class="Y"), config("FA", 2, show_asset_class="Y", **cleaned)]
+    source = books(extract_configs=configs, asset_records=asset_in_book("CORP", [5], [1], "0016-10"))
+    lines = values(asset_file_export(spark, source).where("line_kind = 'data'"), "config_id", "line")
+    assert [text.split("\t")[2] for _, text in lines] == ["0016-10", "1610"]
+
+
 def test_a_rate_file_without_rates_has_its_header(spark, books, output):
     session = spark.newSession()
     session.conf.set(INSTANCE_SETTING, "test")
