@@ -21,6 +21,8 @@ _DISPLAY_SETTINGS = (
     "clean_description",
     "show_asset_class",
     "show_asset_number",
+    "class_rm_leadzero",
+    "class_rm_special_char",
     "custom_text",
 )
 

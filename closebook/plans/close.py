@@ -78,7 +78,8 @@ def publish_close(
 
     Returns the run's log. A config whose payloads were not all accepted has the error code ``DELIVERY_FAILED``.
     """
-    run = start_run(spark, source, output, where=F.col("output_type").isin(*TEXT_OUTPUTS, JSON_OUTPUT, API_OUTPUT))
+    has_destination = F.col("output_type").isin(*TEXT_OUTPUTS, JSON_OUTPUT, API_OUTPUT)
+    run = start_run(spark, source, output).requiring(has_destination, "UNKNOWN_OUTPUT_TYPE")
     if sender is None and any(run.asks_for(extract, API_OUTPUT) for extract in extracts):
         raise ValueError("Some configs ask for delivery, but no sender was given.")
     side_by_side(spark, run.log_rejected, *(partial(publish, run, extract, settings, sender) for extract in extracts))

@@ -21,11 +21,11 @@ from closebook.sinks.payloads import (
     payload_rows,
     write_payload_files,
 )
-from closebook.sinks.text_files import write_text_files
+from closebook.sinks.text_files import CHANNELS, write_text_files
 from closebook.workspace import stage, staged_for_now
 
-# Output types: S is a file, R a report and X both; JSON is a file of payloads, and API goes to the sender.
-TEXT_OUTPUTS = ("S", "R", "X")
+# The output types that a config can name: text, a file of payloads, or payloads for the sender.
+TEXT_OUTPUTS = tuple(sorted(set().union(*CHANNELS.values())))
 JSON_OUTPUT = "JSON"
 API_OUTPUT = "API"
 DEFAULT_ATTEMPTS = 3

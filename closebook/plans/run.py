@@ -59,6 +59,11 @@ class CloseRun:
         """The same run, for the requests that meet a condition."""
         return replace(self, requests=self.requests.where(condition))
 
+    def requiring(self, condition: Column, error_code: str) -> CloseRun:
+        """The same run, in which otherwise valid requests fail with an error code unless they meet a condition."""
+        failure = F.coalesce("error_code", F.when(~condition.eqNullSafe(True), error_code))
+        return replace(self, requests=self.requests.withColumn("error_code", failure))
+
     def asks_for(self, extract: Extract, *output_types: str) -> bool:
         """Whether any valid request is of the extract's type, and of one of the output types if those are given."""
         asked = {output_type for config_type, output_type in self.kinds if config_type == extract.config_type}

@@ -16,8 +16,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tests are short, so the optimising compiler would cost more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The suite generates thousands of classes, more than the default code cache keeps compiled.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any dependence on the session's zone.

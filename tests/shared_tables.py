@@ -43,7 +43,7 @@ def register(connection, folder):
 
 def assert_matches_sql(frame, connection, sql):
     """The same columns and the same rows, as often. Doubles agree to nine digits."""
-    cursor = connection.execute(sql)
+    cursor = connection.cursor().execute(sql)
     assert frame.columns == [column[0] for column in cursor.description]
     expected = Counter(map(_comparable, cursor.fetchall()))
     actual = Counter(map(_comparable, frame.collect()))

@@ -70,8 +70,8 @@ def test_a_config_that_asks_for_encryption_is_never_sent_in_plain(spark, books,
 
 
 def test_the_close_sends_each_config_where_it_asks(spark, books, output):
-    kinds = ["X", "JSON", "API", "API"]
-    configs = [config("GLBAL", number, output_type=kind) for number, kind in enumerate(kinds)] + [config("PAYROLL", 4)]
+    kinds = ["X", "JSON", "API", "API", None]
+    configs = [config("GLBAL", number, output_type=kind) for number, kind in enumerate(kinds)] + [config("PAYROLL", 5)]
     source = books(extract_configs=configs, gl_balances=[balance(5), balance(6, currency_code="CHF")])
     with pytest.raises(ValueError, match="no sender"):
         publish_close(spark, source, output)
@@ -81,5 +81,6 @@ def test_the_close_sends_each_config_where_it_asks(spark, books, output):
         (1, None, 2, "J_GLBALS_MAIN_CLOSE_1_20240203140506.txt"),
         (2, None, 2, "close_2_API"),
         (3, "DELIVERY_FAILED", 2, "close_3_API"),
-        (4, "UNKNOWN_TYPE", 0, None),
+        (4, "UNKNOWN_OUTPUT_TYPE", 0, None),
+        (5, "UNKNOWN_TYPE", 0, None),
     ]
