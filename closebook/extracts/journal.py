@@ -47,9 +47,7 @@ def requested_lines(inputs: ExtractInputs, *, between_marks: bool = False) -> Da
     if between_marks:
         wanted &= within_bounds("posted_date", "low_mark", "high_mark")
     headers = inputs.books.journal_headers.join(requests, wanted, "left_semi")
-    lines = inputs.books.journal_lines
-    if not lines.isStreaming:
-        lines = within_range_of(lines, headers, "je_header_id")
+    lines = within_range_of(inputs.books.journal_lines, headers, "je_header_id")
     return lines.join(headers, "je_header_id").join(requests, wanted).drop("wanted_ledger", "wanted_period")
 
 
@@ -85,7 +83,7 @@ def with_extras(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def gl_transactions(inputs: ExtractInputs, *, between_marks: bool = False, all_nonzero: bool = False) -> DataFrame:
-    """One row per request and line of ``extracted_lines``. Nothing is aggregated, so the lines may be a stream."""
+    """One row per request and line of ``extracted_lines``, described, translated and with its extra columns."""
     lines = extracted_lines(inputs, between_marks=between_marks, all_nonzero=all_nonzero).withColumns(
         {"postingdate": day_of("posted_date"), "documentdate": day_of("creation_date"), "ccy3": F.col("currency_code")}
     )

@@ -28,7 +28,8 @@ def equal_multisets(
 
     Adds ``first_owner`` (the group's smallest), ``group_size``, ``row_count`` and the aggregate ``measures``. Owners
     are grouped by the sum of their rows' hashes, which ignores order. The groups are then proved row by row, and in
-    the unlikely case that one fails, the search is repeated with another seed. So the result is exact.
+    the unlikely case that one fails, the search is repeated with another seed. So the result is exact. None of the
+    compared columns may be null.
     """
     traits = [*owners.drop(owner).columns, "row_count", "fingerprint"]
     for seed in count():

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The ``stored`` rows whose ``column`` lies between its smallest and largest value in ``wanted``.
 
-    The bounds reach the Parquet scan. A table that was written roughly in the order of that column is then read only
-    where it matters, however long its history is.
+    The two bounds are computed right away, because as plain values they reach the scan. A table that was written
+    roughly in the order of that column is then read only where it matters, however long its history is.
     """
-    first, last = (wanted.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(column).between(first, last))
+    kind = wanted.schema[column].dataType
+    first, last = wanted.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return stored.where(F.col(column).between(F.lit(first).cast(kind), F.lit(last).cast(kind)))

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closebook.extracts.common import ExtractInputs
 from closebook.extracts.journal import JOURNAL
+from closebook.operators.pruning import within_range_of
 from closebook.plans.publishing import fill_outbox
 from closebook.plans.run import CloseRun
 from closebook.sinks.outbox import Outbox, Sender
 from closebook.sinks.payloads import PayloadSettings
-from closebook.sinks.tables import read_table
+from closebook.sinks.tables import read_table, replace_partitions
 from closebook.streaming.feeds import stream_writer
 
 _ROWS_FOLDER = "GLTRAN_stream"
@@ -24,14 +25,17 @@ class DeliveryError(RuntimeError):
 
 
 def start_journal_extract(run: CloseRun, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append the extract rows of every arriving line, exactly once, to one folder per config of the run."""
-    folder = run.path(_ROWS_FOLDER)
-    writer = stream_writer(JOURNAL.rows(_inputs(run, lines)), folder, interval)
-    return writer.partitionBy("config_id").start(f"{folder}/rows", "parquet")
+    """Append the extract rows of every arriving line, in one folder per batch and config. A replay replaces its own."""
+
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        path = run.path(_ROWS_FOLDER, "rows", f"batch={batch_no}")
+        replace_partitions(JOURNAL.rows(_inputs(run, batch)), path, ["config_id"])
+
+    return stream_writer(lines, run.path(_ROWS_FOLDER), interval).foreachBatch(write_batch).start()
 
 
 def streamed_journal_rows(run: CloseRun) -> DataFrame:
-    """Everything that ``start_journal_extract`` has committed so far."""
+    """Everything that ``start_journal_extract`` has written so far."""
     schema = JOURNAL.rows(run.inputs(JOURNAL)).schema
     return read_table(run.spark, run.path(_ROWS_FOLDER, "rows"), schema).select(*JOURNAL.columns)
 
@@ -67,4 +71,6 @@ def stream_outbox(run: CloseRun, batch_no: int | None = None) -> Outbox:
 
 
 def _inputs(run: CloseRun, lines: DataFrame) -> ExtractInputs:
-    return replace(run.inputs(JOURNAL), books=run.books.with_tables(journal_lines=lines))
+    """The run's inputs for one batch. Of the stored headers, only those near the batch's own ids are read."""
+    headers = within_range_of(run.books.journal_headers, lines, "je_header_id")
+    return replace(run.inputs(JOURNAL), books=run.books.with_tables(journal_headers=headers, journal_lines=lines))

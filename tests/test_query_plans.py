@@ -5,6 +5,7 @@ import re
 import pytest
 
 from closebook import open_books
+from closebook.analysis.trial_balance import top_balance_movements
 from closebook.extracts.assets import ASSET_BALANCES
 from closebook.extracts.exchange_rates import FX_RATES
 from closebook.extracts.inventory import INVENTORY_BALANCES
@@ -13,7 +14,7 @@ from closebook.extracts.ledger import GL_BALANCES, GL_LEAF_BALANCES
 from closebook.extracts.payables import AP_BALANCES, AP_OPEN_BALANCES
 from closebook.extracts.receivables import AR_BALANCES, AR_INVOICE_BALANCES
 from closebook.plans.extract_jobs import preview_extract
-from tests.ledger_data import config, header, line
+from tests.ledger_data import config, header, line, values, write_table
 
 EXTRACTS = [
     GL_LEAF_BALANCES,
@@ -41,7 +42,8 @@ def plan_of(capsys):
 @pytest.mark.parametrize("extract", EXTRACTS, ids=lambda extract: extract.name)
 def test_extracts_need_no_broadcast_product_or_python(spark, books, configure, plan_of, extract):
     configure(NOTHING_IS_SMALL)
-    plan = plan_of(preview_extract(spark, books(extract_configs=[config(extract.config_type)]), extract))
+    source = books(extract_configs=[config(extract.config_type)], journal_headers=[header(1)])
+    plan = plan_of(preview_extract(spark, source, extract))
     assert "Join" in plan
     assert not re.findall("Broadcast|Cartesian|Python", plan)
 
@@ -52,12 +54,31 @@ def test_ledger_and_period_reach_the_scan(spark, books, plan_of):
     assert "EqualTo(ledger_id,1)" in pushed and "EqualTo(period_name,Jan-24)" in pushed
 
 
+def test_files_with_only_other_periods_lines_are_skipped(spark, books, tmp_path):
+    source = books(extract_configs=[config("GLTRANS")], journal_headers=[header(1, period_name="Mar-24"), header(2)])
+    for number in (1, 2):
+        write_table(tmp_path / f"{number}.parquet", "journal_lines", [line(number)])
+    # Deliberate damage, made up for the test: reading this file's rows, and not just its footer, would fail.
+    with open(tmp_path / "1.parquet", "r+b") as other_period:
+        other_period.seek(4)
+        other_period.write(b"\xff" * 64)
+    opened = open_books(spark, source).with_tables(journal_lines=spark.read.parquet(str(tmp_path)))
+    with pytest.raises(Exception, match="1.parquet"):
+        opened.journal_lines.collect()
+    assert values(preview_extract(spark, opened, JOURNAL), "documentnumber") == [2]
+
+
 def test_typed_journal_rows_do_not_read_descriptions(spark, books, plan_of):
-    plan = plan_of(preview_extract(spark, books(extract_configs=[config("GLTRANS")]), JOURNAL))
+    source = books(extract_configs=[config("GLTRANS")], journal_headers=[header(1)])
+    plan = plan_of(preview_extract(spark, source, JOURNAL))
     (columns,) = re.findall("ReadSchema: .*je_line_num.*", plan)
     assert "description" not in columns
 
 
+def test_top_movements_are_cut_before_the_shuffle(spark, books, plan_of):
+    assert re.search(r"row_number\(\), 20, Partial", plan_of(top_balance_movements(spark, books())))
+
+
 def test_every_join_of_the_journal_lines_splits_a_hot_key(spark, books, configure, plan_of):
     source = books(
         extract_configs=[config("GLTRANS")],
