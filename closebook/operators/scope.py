@@ -13,8 +13,12 @@ from closebook.sources.schemas import SEGMENT_COLUMNS
 # Segments compare as text, and a missing one counts as '0'. A missing bound is open. The tokens of a comma list are
 # exact and untrimmed, and a missing list excludes the literal value '*'.
 _ACCOUNT_VALUE = ("coalesce({0}, '0') AS {0}",)
-_RULE_LIMITS = ("coalesce({0}_from, '') AS {0}_from", "{0}_to", "coalesce({0}_exclude, '*') AS {0}_exclude")
-_CONDITIONS = ("{0} >= {0}_from", "{0} <= coalesce({0}_to, {0})", "find_in_set({0}, {0}_exclude) = 0")
+_RULE_LIMITS = ("{0}_from", "{0}_to", "{0}_exclude")
+_CONDITIONS = (
+    "({0}_from IS NULL OR {0} >= {0}_from)",
+    "({0}_to IS NULL OR {0} <= {0}_to)",
+    "if({0}_exclude IS NULL, {0} <> '*', find_in_set({0}, {0}_exclude) = 0)",
+)
 
 
 def _per_segment(templates: Sequence[str]) -> list[str]:
@@ -28,7 +32,7 @@ def account_rules(configs: DataFrame) -> DataFrame:
     """
     applies_to = ("chart_of_accounts_id", flag("balance_sheet_only").alias("balance_sheet_only"))
     rules = configs.select("config_id", *applies_to, F.posexplode("rules")).select("*", "col.*")
-    limits = map(F.expr, _per_segment(_RULE_LIMITS))
+    limits = _per_segment(_RULE_LIMITS)
     use = F.struct("config_id", (F.col("pos") + 1).alias("rule_no"))
     return rules.groupBy("chart_of_accounts_id", "balance_sheet_only", *limits).agg(F.collect_list(use).alias("uses"))
 
@@ -36,7 +40,7 @@ def account_rules(configs: DataFrame) -> DataFrame:
 def match_rules(accounts: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per config, rule and account of the config's chart that the rule selects. No rules select nothing.
 
-    Defaults are filled in on both sides beforehand, which keeps the join's condition small enough to be compiled.
+    Missing segments are filled in before the join, which keeps its condition small enough for the JVM to compile.
     """
     values = accounts.withColumn("on_balance_sheet", F.col("account_type").isin(*BALANCE_SHEET_TYPES)).selectExpr(
         "code_combination_id", "chart_of_accounts_id", "concatenated_segments", "on_balance_sheet",

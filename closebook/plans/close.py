@@ -82,7 +82,8 @@ def publish_close(
     run = start_run(spark, source, output).requiring(has_destination, "UNKNOWN_OUTPUT_TYPE")
     if sender is None and any(run.asks_for(extract, API_OUTPUT) for extract in extracts):
         raise ValueError("Some configs ask for delivery, but no sender was given.")
-    side_by_side(spark, run.log_rejected, *(partial(publish, run, extract, settings, sender) for extract in extracts))
+    tasks = [partial(publish, run, extract, settings, sender) for extract in extracts]
+    side_by_side(spark, *tasks, run.log_rejected, run.store_scope)
     return run.summary().select(*SUMMARY_COLUMNS, "output_name")
 
 

@@ -15,12 +15,17 @@ from closebook.workspace import has_data
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. The filter lets the planner know that, so it drops the joins and unions with it."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str, data_format: str = "parquet", **options: str
 ) -> DataFrame:
     """A stored table as it is now, or an empty one when nothing has been written yet."""
     if not has_data(spark, path):
-        return spark.read.schema(schema).parquet()
+        return empty_table(spark, schema)
     return spark.read.load(path, format=data_format, schema=schema, **options)
 
 
@@ -120,8 +125,10 @@ class MergedTable:
         return True
 
     def _state(self, batch_id: str | None) -> tuple[int, DataFrame, bool]:
-        log = read_table(self._spark, f"{self._path}/log", self._LOG_SCHEMA)
-        summary = F.max("version"), F.max_by("folder", "version"), F.bool_or(F.col("batch_id") == batch_id)
+        """The number and the rows of the version in force, and whether the batch is part of it."""
+        if not has_data(self._spark, f"{self._path}/log"):
+            return 0, empty_table(self._spark, self._schema), False
+        log = self._spark.read.schema(self._LOG_SCHEMA).parquet(f"{self._path}/log")
+        summary = F.max("version"), F.max_by("folder", "version"), F.bool_or(F.col("batch_id").eqNullSafe(batch_id))
         version, folder, merged_before = log.agg(*summary).first()
-        paths = [f"{self._path}/{folder}"] if folder else []
-        return version or 0, self._spark.read.schema(self._schema).parquet(*paths), bool(merged_before)
+        return version, self._spark.read.schema(self._schema).parquet(f"{self._path}/{folder}"), merged_before
