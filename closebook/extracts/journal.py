@@ -11,7 +11,6 @@ from closebook.functions.dates import day_of, first_mark, render_date
 from closebook.functions.filters import flag, is_actual, is_posted, none_is_zero, within_bounds
 from closebook.functions.money import accounted_amount, entered_amount
 from closebook.functions.segments import segment_order
-from closebook.operators.pruning import within_range_of
 from closebook.operators.scope import restrict_to_scope
 from closebook.sources.schemas import JOURNAL_HEADERS, JOURNAL_LINES, text_columns
 
@@ -33,9 +32,6 @@ def requested_lines(inputs: ExtractInputs, *, between_marks: bool = False) -> Da
     """Every journal line with its header, once for each request of its ledger and period.
 
     ``between_marks`` keeps what was posted from the request's ``low_mark`` to its ``high_mark``, where it has them.
-
-    Lines carry neither a period nor a posting time, but they are stored roughly in the order of their header's id. So
-    the range of the wanted ids is pushed into their scan, and files with only older or newer journals are skipped.
     """
     requests = inputs.requests.select(
         "config_id",
@@ -47,8 +43,8 @@ def requested_lines(inputs: ExtractInputs, *, between_marks: bool = False) -> Da
     if between_marks:
         wanted &= within_bounds("posted_date", "low_mark", "high_mark")
     headers = inputs.books.journal_headers.join(requests, wanted, "left_semi")
-    lines = within_range_of(inputs.books.journal_lines, headers, "je_header_id")
-    return lines.join(headers, "je_header_id").join(requests, wanted).drop("wanted_ledger", "wanted_period")
+    lines = inputs.books.journal_lines.join(headers, "je_header_id")
+    return lines.join(requests, wanted).drop("wanted_ledger", "wanted_period")
 
 
 def journal_detail(inputs: ExtractInputs, *, between_marks: bool = False) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Skipping the parts of a stored table that cannot match a join."""
+"""Skipping the parts of a stored table that a job cannot need. Plain filters reach the scan; join conditions do not."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.sources.books import Books
+
 
 def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The ``stored`` rows whose ``column`` lies between its smallest and largest value in ``wanted``.
@@ -13,3 +17,31 @@ def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFr
     kind = wanted.schema[column].dataType
     first, last = wanted.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     return stored.where(F.col(column).between(F.lit(first).cast(kind), F.lit(last).cast(kind)))
+
+
+def books_of_journals(books: Books, wanted: Column) -> Books:
+    """The books with only the ``wanted`` journal headers, and only the lines within the range of their ids.
+
+    Lines carry neither a period nor a posting time, but they are stored roughly in the order of their header's id.
+    """
+
+    def open_table(name: str) -> DataFrame:
+        if name == "journal_headers":
+            return books.journal_headers.where(wanted)
+        if name == "journal_lines":
+            return within_range_of(books.journal_lines, open_table("journal_headers"), "je_header_id")
+        return books.table(name)
+
+    return Books(books.spark, open_table)
+
+
+def books_of_periods(books: Books, ledger_ids: Sequence[int], period_names: Sequence[str]) -> Books:
+    """The books without the balances and journals of other ledgers and periods, or the payables of other ledgers."""
+    in_ledgers = F.col("ledger_id").isin(*ledger_ids)
+    in_periods = in_ledgers & F.col("period_name").isin(*period_names)
+    filters = {"gl_balances": in_periods, "ap_records": in_ledgers}
+
+    def open_table(name: str) -> DataFrame:
+        return books.table(name).where(filters[name]) if name in filters else books.table(name)
+
+    return books_of_journals(Books(books.spark, open_table), in_periods)

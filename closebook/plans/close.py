@@ -15,10 +15,10 @@ from closebook.extracts.ledger import GL_BALANCES
 from closebook.extracts.payables import AP_BALANCES
 from closebook.extracts.receivables import AR_BALANCES
 from closebook.functions.money import CENT_TOTAL, CENTS, or_zero, total
-from closebook.plans.extract_jobs import rows_path, store_extracts
 from closebook.plans.marks import read_marks
 from closebook.plans.publishing import API_OUTPUT, JSON_OUTPUT, TEXT_OUTPUTS, publish
 from closebook.plans.run import CloseRun, read_run_log, start_run
+from closebook.plans.storing import rows_path, store_extracts
 from closebook.sinks.outbox import Sender
 from closebook.sinks.payloads import PayloadSettings
 from closebook.sinks.tables import read_table

@@ -4,7 +4,6 @@ Each validates its configs, replaces their stored account lists and rows, and lo
 count. A config that cannot run never affects another.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,66 +17,14 @@ from closebook.extracts.journal import INCREMENTAL_JOURNAL, JOURNAL, NONZERO_JOU
 from closebook.extracts.ledger import GL_BALANCES, GL_LEAF_BALANCES
 from closebook.extracts.payables import AP_BALANCES, AP_OPEN_BALANCES, AP_TRANSACTIONS
 from closebook.extracts.receivables import AR_BALANCES, AR_INVOICE_BALANCES, AR_TRANSACTIONS
-from closebook.operators.requests import RATE_TYPE, payables_readiness
-from closebook.plans.marks import JournalWindow, open_window
-from closebook.plans.run import CloseRun, start_run
-from closebook.sinks.tables import replace_and_read, replace_partitions
+from closebook.operators.requests import payables_readiness
+from closebook.plans.run import start_run
+from closebook.plans.storing import store_extracts
+from closebook.sinks.tables import replace_partitions
 from closebook.sources.books import Source
 from closebook.workspace import side_by_side
 
 
-def store_extracts(run: CloseRun, extracts: Sequence[Extract]) -> list[DataFrame]:
-    """Store and log several extracts of a run side by side. Each is logged as soon as its own output is complete."""
-    tasks = [*(partial(_store_and_log, run, extract) for extract in extracts), run.log_rejected]
-    if any(extract.config_type != RATE_TYPE for extract in extracts):
-        tasks.append(run.store_scope)
-    return side_by_side(run.spark, *tasks)[: len(extracts)]
-
-
-def rows_path(folder: str, extract: Extract) -> str:
-    """The table that holds an extract's rows in an output folder."""
-    return f"{folder}/{extract.name}/rows"
-
-
-def write_rows(run: CloseRun, extract: Extract) -> DataFrame:
-    """Replace the stored rows of the run's valid configs, and read them back."""
-    inputs = run.inputs(extract)
-    owned = inputs.requests.select("config_id")
-    return replace_and_read(extract.rows(inputs), rows_path(run.folder, extract), ["config_id"], owned)
-
-
-def write_increment(run: CloseRun, extract: Extract, window: JournalWindow) -> DataFrame:
-    """Store a window's rows beside those of earlier runs, and read them back.
-
-    A run number is used again until its marks are committed, so this replaces whatever a failed attempt left.
-    """
-    return replace_and_read(extract.rows(window.inputs), _increment_path(run, extract, window), ["config_id"])
-
-
-def log_rows(run: CloseRun, extract: Extract, stored: DataFrame, path: str) -> None:
-    """Record the run's valid configs as complete, each with its number of the rows ``stored`` under ``path``."""
-    run.log_outcome(extract, stored.groupBy("config_id").count(), F.concat(F.lit(f"{path}/config_id="), "config_id"))
-
-
-def _increment_path(run: CloseRun, extract: Extract, window: JournalWindow) -> str:
-    return f"{rows_path(run.folder, extract)}/run_no={window.run_no}"
-
-
-def _store_and_log(run: CloseRun, extract: Extract) -> DataFrame:
-    path = rows_path(run.folder, extract)
-    if extract.incremental:
-        window = open_window(run, extract)
-        stored, path = write_increment(run, extract, window), _increment_path(run, extract, window)
-        window.commit()
-    elif extract.config_type == JOURNAL.config_type:
-        stored, window = side_by_side(run.spark, partial(write_rows, run, extract), partial(open_window, run, extract))
-        window.commit()
-    else:
-        stored = write_rows(run, extract)
-    log_rows(run, extract, stored, path)
-    return stored
-
-
 def run_extract(spark: SparkSession, source: Source, output: str | None, extract: Extract) -> DataFrame:
     """Run one extract for all configs of its type, and return the stored rows."""
     return store_extracts(start_run(spark, source, output, extract), [extract])[0]

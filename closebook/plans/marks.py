@@ -16,9 +16,10 @@ from closebook.extracts.journal import high_water_marks
 from closebook.functions.dates import first_mark
 from closebook.functions.filters import flag
 from closebook.functions.money import or_zero
+from closebook.operators.pruning import books_of_journals
 from closebook.plans.run import CloseRun
 from closebook.sinks.tables import append_new, read_table
-from closebook.workspace import has_data, stage
+from closebook.workspace import has_data, stage, stage_and_measure
 
 MARK_KEY = ["config_id", "fiscalyear", "period_name"]
 MARKS_SCHEMA = (
@@ -98,14 +99,24 @@ def open_window(
         marks = read_marks(run.spark, run.folder)
         if after_queued:
             marks = marks.unionByName(_queued_marks(run.spark, run.folder).drop("window_id"))
-        requests = stage(_with_bounds(inputs.requests, marks, replaces_same_run), "journal-bounds")
-        requests = high_water_marks(replace(inputs, requests=requests), between_marks=True)
+        inputs = _since_marks(inputs, _with_bounds(inputs.requests, marks, replaces_same_run))
+        requests = high_water_marks(inputs, between_marks=True)
         windows = requests.withColumn("low_mark", F.coalesce("low_mark", first_mark()))
     else:
         windows = high_water_marks(inputs).withColumn("low_mark", first_mark())
     return JournalWindow(replace(inputs, requests=stage(windows, "journal-windows")), run.folder, run_no)
 
 
+def _since_marks(inputs: ExtractInputs, bounded: DataFrame) -> ExtractInputs:
+    """The inputs for the bounded requests. When each has a mark, journals posted before all of them are not read."""
+    earliest = F.when(F.count("low_mark") == F.count("*"), F.min("low_mark").cast("string"))
+    requests, found = stage_and_measure(bounded, "journal-bounds", earliest=earliest)
+    if found["earliest"] is None:
+        return replace(inputs, requests=requests)
+    recent = F.col("posted_date") >= F.lit(found["earliest"]).cast("timestamp_ntz")
+    return replace(inputs, requests=requests, books=books_of_journals(inputs.books, recent))
+
+
 def _with_bounds(requests: DataFrame, marks: DataFrame, replaces_same_run: bool) -> DataFrame:
     """Add the ``low_mark`` and ``high_mark`` between which an incremental request may read; null is open."""
     by_run_time, now = F.lit(replaces_same_run), F.col("now")

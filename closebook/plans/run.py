@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from closebook.extracts.common import Extract, ExtractInputs
 from closebook.functions.dates import day_of
 from closebook.functions.money import or_zero
+from closebook.operators.pruning import books_of_periods
 from closebook.operators.requests import RATE_TYPE, resolve_requests
 from closebook.operators.scope import match_rules, scoped_accounts
 from closebook.sinks.tables import read_table, replace_partitions
@@ -139,7 +140,7 @@ def start_run(
         lambda: _validate(books, configs),
         lambda: stage(scoped_accounts(books.accounts, configs), "scoped-accounts"),
     )
-    narrowed = _narrowed(books, found["ledger_ids"], found["period_names"]).with_tables(extract_configs=configs)
+    narrowed = books_of_periods(books, found["ledger_ids"], found["period_names"]).with_tables(extract_configs=configs)
     return CloseRun(narrowed, folder, number, requests, accounts, frozenset(map(tuple, found["kinds"])))
 
 
@@ -176,17 +177,3 @@ def _next_number(spark: SparkSession, folder: str) -> int:
     if not has_data(spark, f"{folder}/run_log"):
         return 1
     return read_run_log(spark, folder).agg(or_zero(F.max("run_no")) + 1).first()[0]
-
-
-def _narrowed(books: Books, ledger_ids: list[int], period_names: list[str]) -> Books:
-    """Put the requested ledgers and periods on the fact tables as plain filters, which skip folders and row groups."""
-
-    def open_table(name: str) -> DataFrame:
-        table = books.table(name)
-        if name in ("gl_balances", "journal_headers", "ap_records"):
-            table = table.where(F.col("ledger_id").isin(ledger_ids))
-        if name in ("gl_balances", "journal_headers"):
-            table = table.where(F.col("period_name").isin(period_names))
-        return table
-
-    return Books(books.spark, open_table)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +36,22 @@ def scan_table(
 class Books:
     """The source tables as attributes, such as ``books.journal_lines``.
 
-    Each is opened once, on first use, so all steps of a job see the same files.
+    Each is opened once, on first use, so all steps of a job see the same files. A source that can change
+    under a running job, such as a live database, should be copied first.
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
-        self.table = cache(open_table)
+        self._open_table = open_table
+        self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: Lock() for name in TABLES}
+
+    def table(self, name: str) -> DataFrame:
+        """The table of that name."""
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open_table(name)
+            return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:

@@ -1,6 +1,8 @@
 """JSON payloads: their form, size, ids and encryption."""
 
 import json
+import shutil
+import subprocess
 from collections import Counter
 from pathlib import Path
 
@@ -86,6 +88,16 @@ def test_encrypted_files_hold_only_ciphertext_and_read_back(spark, books, output
     assert values(spark.read.parquet(f"{output}/GLBALS/json/audit"), "payload_id", "body") == [(row.payload_id, body)]
 
 
+@pytest.mark.skipif(not shutil.which("openssl"), reason="needs the openssl command")
+def test_a_receiver_can_decrypt_without_spark(spark, books, output):
+    source = books(extract_configs=[config("GLBAL", output_type="JSON", encrypt_flag="Y")], gl_balances=[balance(5)])
+    encrypted_payload_export(spark, source, output, PayloadSettings(key=KEY))
+    cipher = bytes.fromhex(json.loads(written_bodies(output)[0])["filedata"])
+    command = ["openssl", "enc", "-d", "-aes-256-cbc", "-K", KEY.hex(), "-iv", cipher[:16].hex()]
+    plain = subprocess.run(command, input=cipher[16:], capture_output=True, check=True).stdout
+    assert json.loads(plain)["ccy1amt"] == ["5.50"]
+
+
 def test_a_missing_or_short_key_is_refused(spark, books, output):
     with pytest.raises(ValueError, match="32 bytes"):
         PayloadSettings(key=KEY[:16])

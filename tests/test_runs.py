@@ -12,7 +12,7 @@ from closebook.extracts.ledger import GL_BALANCES
 from closebook.extracts.payables import AP_BALANCES
 from closebook.plans.close import completed_totals, increment_totals, resume_extracts, run_all_extracts
 from closebook.plans.extract_jobs import gl_balance_extract, gl_journal_extract, incremental_journal_extract
-from closebook.plans.marks import read_marks
+from closebook.plans.marks import JournalWindow, read_marks
 from closebook.plans.run import read_run_log
 from tests.ledger_data import balance, config, header, line, payable, values
 
@@ -83,6 +83,19 @@ def test_incremental_runs_neither_repeat_nor_lose_lines_across_a_failure(spark,
     ]
 
 
+def test_a_repeat_replaces_what_a_run_wrote_before_it_could_store_its_marks(spark, books, output, monkeypatch):
+    def die(window):
+        raise RuntimeError("made-up stop")
+
+    configs = [config("GLTRANS", incremental_flag="Y")]
+    source = books(extract_configs=configs, journal_headers=[header(1)], journal_lines=[line(1)])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        patch.setattr(JournalWindow, "commit", die)
+        incremental_journal_extract(spark, source, output)
+    incremental_journal_extract(spark, source, output)
+    assert values(spark.read.parquet(f"{output}/GLTRAN_incremental/rows"), "run_no", "documentnumber") == [(1, 1)]
+
+
 def test_a_full_run_ignores_marks_and_stores_one_that_covers_unextracted_journals(spark, books, output):
     marks = [dict(fiscal_year=2024, period_name="Jan-24", last_extract_date=at("09:30"))]
     source = books(
