@@ -99,9 +99,16 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             command.add_argument(option, required=required, help="the folder for outputs, marks and logs")
         elif name == "sender":
             command.add_argument(option, required=required, type=resolve_name, metavar="MODULE:FUNCTION")
+        elif name == "only":
+            command.add_argument(option, type=_ledger_period, metavar="LEDGER:PERIOD", help="redo just this one")
         elif isinstance(default, int | float | str):
             command.add_argument(option, type=type(default), default=default, help=f"default: {default}")
         else:
             continue
         passed_on.append(name)
     return passed_on
+
+
+def _ledger_period(text: str) -> loads.LedgerPeriod:
+    ledger_id, period_name = text.split(":", 1)
+    return int(ledger_id), period_name

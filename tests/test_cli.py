@@ -24,3 +24,9 @@ def test_configs_can_be_chosen(spark, books, capsys):
     main(["resolve_periods", source, "--config-id", "2"])
     shown = capsys.readouterr().out
     assert "Feb-24" in shown and "Jan-24" not in shown
+
+
+def test_one_ledger_and_period_can_be_chosen(spark, books, output):
+    source = books(gl_balances=[balance(1), balance(2, period_name="Feb-24")])
+    main(["gl_balance_backfill", source, "--only", "1:Feb-24", "--output", output])
+    assert values(spark.read.parquet(f"{output}/company_balances/rows"), "period_name") == ["Feb-24"]
