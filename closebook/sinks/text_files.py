@@ -35,15 +35,16 @@ def write_text_files(records: DataFrame, headings: DataFrame, path: str) -> Data
     outputs = headings.select(F.explode(channels).alias("channel"), "config_id", "file_name", "trailing_tab")
     is_batch = F.col("section") == _BATCH
     ending = F.when(F.col("trailing_tab") & ~is_batch, "\t").otherwise("")
-    # A global sort reads its input twice, so the lines are rendered once and kept until they are written.
+    # A global sort reads its input twice, so the lines are rendered once and kept until they are written. Their
+    # position in that table breaks ties, which lets the sort split even a large group of equal lines.
     rendered = records.select("config_id", "order", F.array_join("fields", "\t").alias("line"))
     with staged_for_now(rendered, "lines") as data:
         lines = (
-            data.withColumn("section", F.lit(_DATA))
+            data.withColumns({"section": F.lit(_DATA), "position": F.col("_metadata.row_index")})
             .unionByName(_leading_lines(data, headings), allowMissingColumns=True)
             .join(outputs, "config_id")
             .where(~is_batch | (F.col("channel") == "file"))
-            .orderBy(*_OUTPUT_KEYS, "section", "order")
+            .orderBy(*_OUTPUT_KEYS, "section", "order", "position")
             .select(F.concat("line", ending).alias("line"), *_OUTPUT_KEYS)
         )
         overwrite_partitions(lines, path, _OUTPUT_KEYS, outputs.select(*_OUTPUT_KEYS), "text", lineSep=LINE_END)

@@ -10,9 +10,10 @@ from closebook.plans.exports import (
     fx_rate_file_export,
     gl_balance_file_export,
     journal_batch_file_export,
+    subledger_transaction_file_export,
 )
 from closebook.sinks.text_files import read_text_files
-from tests.ledger_data import account, asset_in_book, balance, config, header, line, shown, value, values
+from tests.ledger_data import account, asset_in_book, balance, config, header, line, payable, shown, value, values
 
 
 def parts(output, channel="file"):
@@ -73,6 +74,14 @@ def test_a_rerun_rewrites_its_journal_file_and_a_later_run_adds_only_new_lines(s
     assert read_text_files(spark, f"{output}/GLTRAN_incremental/text").where("line_kind = 'data'").count() == 3
 
 
+def test_equal_lines_are_spread_over_the_parts(spark, books, output, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    source = books(extract_configs=[config("AP")], ap_records=[payable(5)] * 400)
+    subledger_transaction_file_export(spark, source, output)
+    sizes = [part.read_bytes().count(b"\n") for part in parts(output)]
+    assert sum(sizes) == 401 and max(sizes) < 100
+
+
 def test_the_asset_class_is_cleaned_on_request(spark, books):
     cleaned = dict(class_rm_leadzero="Y", class_rm_special_char="Y")
     configs = [config("FA", 1, show_asset_class="Y"), config("FA", 2, show_asset_class="Y", **cleaned)]
