@@ -94,6 +94,11 @@ class CloseRun:
         error_code = no_data if error is None else F.coalesce(error, no_data)
         self._log(requests.withColumn("error_code", error_code), extract.name, or_zero("count"), output_name)
 
+    def log_failure(self, extract: Extract) -> None:
+        """Record that the valid requests of the extract's type were tried and did not complete."""
+        failed = self.inputs(extract).requests.withColumn("error_code", F.lit("EXTRACT_FAILED"))
+        self._log(failed, extract.name, F.lit(0), F.lit(None))
+
     def log_rejected(self) -> None:
         """Record the requests that cannot run, with their error codes."""
         self._log(self.requests.where(F.col("error_code").isNotNull()), "rejected", F.lit(0), F.lit(None))

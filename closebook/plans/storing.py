@@ -24,10 +24,17 @@ class Stored(NamedTuple):
 
 
 def store_extracts(run: CloseRun, extracts: Sequence[Extract]) -> list[DataFrame]:
-    """Store and log several extracts of a run side by side. Each is logged as soon as its own output is complete."""
+    """Store and log several extracts of a run side by side. Each is logged as soon as its own output is complete.
+
+    When one fails, the others still finish. Its configs are logged as failed, and the exception is raised at the end.
+    """
 
     def store_and_log(extract: Extract) -> DataFrame:
-        stored = store_rows(run, extract)
+        try:
+            stored = store_rows(run, extract)
+        except Exception:
+            run.log_failure(extract)
+            raise
         log_rows(run, extract, stored)
         return stored.rows
 

@@ -125,7 +125,7 @@ def write_books(folder, **rows):
 def values(frame, *columns):
     """The chosen columns as sorted tuples, or plain values for one column, with decimals as text."""
     found = frame.select(*columns).collect()
-    rows = [tuple(str(cell) if isinstance(cell, Decimal) else cell for cell in row) for row in found]
+    rows = [tuple(f"{cell:f}" if isinstance(cell, Decimal) else cell for cell in row) for row in found]
     ordered = sorted(rows, key=lambda row: [(cell is None, cell) for cell in row])
     return ordered if len(columns) > 1 else [row[0] for row in ordered]
 

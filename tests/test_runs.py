@@ -52,6 +52,7 @@ def test_a_resumed_run_redoes_only_what_is_unfinished(spark, books, output):
     source = books(extract_configs=configs, gl_balances=[balance(5)], ap_records=[payable(7)])
     with pytest.raises(PySparkException, match="made-up failure"):
         run_all_extracts(spark, failing(spark, source, "ap_records", "acctd_rounded_cr"), output)
+    assert values(read_run_log(spark, output), "config_id", "error_code") == [(1, None), (2, "EXTRACT_FAILED")]
     finished_files = set(Path(output, "GLBALS").rglob("*"))
     assert values(resume_extracts(spark, source, output), "config_id") == [2]
     assert resume_extracts(spark, source, output).count() == 0
