@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.session import shuffle_partitions
+
 
 def detached_key(*keys: str) -> Column:
     """What to group or partition by next to a join whose key is among ``keys`` and may be hot.
@@ -28,5 +30,5 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     The number of partitions is explicit, since adaptive execution would size them by the input and not by the work.
     """
     spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return rows.repartition(partitions, unique_key)

@@ -1,6 +1,9 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +32,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("closebook").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the actions within the block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's own measure of how many parts its large tables need."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from a checkout. A cluster has it installed."""
+    context = spark.sparkContext
+    root = str(Path(__file__).resolve().parent.parent)
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

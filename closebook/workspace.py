@@ -41,6 +41,12 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return bool(file_system.globStatus(entries))
 
 
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the tables directly within a folder whose write has completed."""
+    file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
+
+
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
