@@ -161,4 +161,14 @@ def without_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame, with_c
 
 
 def _merged(runs: list[Run]) -> DataFrame:
-    return reduce(DataFrame.union, (run.rows for run in runs)).groupBy("line").agg(F.sum("docs").alias("docs"))
+    """Merge-join the runs, smallest first.
+
+    Aggregating their union would be wrong: Spark 4.1 takes a union of bucketed scans to be bucketed, and skips the
+    shuffle, but reads it as separate partitions.
+    """
+
+    def merge(left: DataFrame, right: DataFrame) -> DataFrame:
+        both = left.join(right.toDF("line", "more").hint("merge"), "line", "full")
+        return both.select("line", (F.zeroifnull("docs") + F.zeroifnull("more")).alias("docs"))
+
+    return reduce(merge, (run.rows for run in reversed(runs)))
