@@ -7,7 +7,6 @@ from closebook.functions.dates import day_of
 
 # Request types whose cutoff day is looked up in the calendar. The others name the day's month instead.
 CALENDAR_CUTOFF_TYPES = ("GLBAL", "FA", "INV")
-MONTH_NAME_PATTERN = "MMM-yy"
 
 
 def ledger_periods(ledgers: DataFrame) -> DataFrame:
@@ -36,6 +35,11 @@ def period_by_name(name: Column) -> Column:
     return F.get(F.filter("periods", lambda period: period.period_name == name), 0)
 
 
+def month_name(day: Column) -> Column:
+    """Such as ``Sep-24``. It is put together from the date's parts, since formatting fails on a very distant day."""
+    return F.format_string("%s-%02d", F.monthname(day), F.pmod(F.year(day), F.lit(100)))
+
+
 def with_periods(configs: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Resolve each config's period, from its name or from a cutoff counted back from the run date.
 
@@ -46,7 +50,7 @@ def with_periods(configs: DataFrame, ledgers: DataFrame) -> DataFrame:
     day = F.date_sub(day_of("run_ts"), cutoff)
     by_cutoff = cutoff.isNotNull() & year.isNull() & name.isNull()
     by_calendar = by_cutoff & F.col("config_type").isin(*CALENDAR_CUTOFF_TYPES)
-    wanted_name = F.when(by_cutoff, F.date_format(day, MONTH_NAME_PATTERN)).otherwise(name)
+    wanted_name = F.when(by_cutoff, month_name(day)).otherwise(name)
     candidate = F.col("candidate")
     error_code = (
         F.when(cutoff.isNull() & (year.isNull() | name.isNull()), "PERIOD_DETAILS_NOT_FOUND")

@@ -1,6 +1,8 @@
 """Skipping the parts of a stored table that a job cannot need. Plain filters reach the scan; join conditions do not."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,28 +22,28 @@ def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFr
 
 
 def books_of_journals(books: Books, wanted: Column) -> Books:
-    """The books with only the ``wanted`` journal headers, and only the lines within the range of their ids.
+    """The books with only the ``wanted`` journal headers, and only the lines within the ranges of their ids.
 
     Lines carry neither a period nor a posting time, but they are stored roughly in the order of their header's id.
     """
-
-    def open_table(name: str) -> DataFrame:
-        if name == "journal_headers":
-            return books.journal_headers.where(wanted)
-        if name == "journal_lines":
-            return within_range_of(books.journal_lines, open_table("journal_headers"), "je_header_id")
-        return books.table(name)
-
-    return Books(books.spark, open_table)
+    chosen = books.narrowed(journal_headers=wanted)
+    return chosen.narrowed(journal_lines=partial(_within_id_ranges, chosen))
 
 
 def books_of_periods(books: Books, ledger_ids: Sequence[int], period_names: Sequence[str]) -> Books:
     """The books without the balances and journals of other ledgers and periods, or the payables of other ledgers."""
     in_ledgers = F.col("ledger_id").isin(*ledger_ids)
     in_periods = in_ledgers & F.col("period_name").isin(*period_names)
-    filters = {"gl_balances": in_periods, "ap_records": in_ledgers}
-
-    def open_table(name: str) -> DataFrame:
-        return books.table(name).where(filters[name]) if name in filters else books.table(name)
-
-    return books_of_journals(Books(books.spark, open_table), in_periods)
+    return books_of_journals(books.narrowed(gl_balances=in_periods, ap_records=in_ledgers), in_periods)
+
+
+def _within_id_ranges(books: Books) -> Column:
+    """One range of header ids per period, so that the periods between two wanted ones are skipped too."""
+    header_id, ranges = F.col("je_header_id"), []
+    spans = books.journal_headers.groupBy("period_name").agg(F.min(header_id), F.max(header_id)).drop("period_name")
+    for first, last in sorted(spans.collect()):
+        if ranges and first <= ranges[-1][1] + 1:
+            ranges[-1][1] = max(ranges[-1][1], last)
+        else:
+            ranges.append([first, last])
+    return reduce(or_, (header_id.between(*bounds) for bounds in ranges), F.lit(False))

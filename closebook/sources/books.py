@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.sources.schemas import OPTIONAL_COLUMNS, TABLES, TEXT, ddl
@@ -15,43 +15,54 @@ class MissingColumnsError(ValueError):
     """A source lacks columns that its declared schema requires."""
 
 
-def conform(raw: DataFrame, schema: Mapping[str, str]) -> DataFrame:
-    """Cast a raw table to its declared schema, with empty text as null. Further columns are left out."""
+def check_columns(raw: DataFrame, schema: Mapping[str, str]) -> list[str]:
+    """The optional columns of the schema that a raw table lacks. A required one raises ``MissingColumnsError``."""
     present = {name.lower() for name in raw.columns}
     absent = [name for name in schema if name not in present]
     if missing := [name for name in absent if name not in OPTIONAL_COLUMNS]:
         raise MissingColumnsError(f"The source lacks the columns {', '.join(missing)}.")
-    complete = raw.select("*", *(F.lit(None).alias(name) for name in absent))
-    typed = complete.select(*(F.col(name).cast(kind).alias(name) for name, kind in schema.items()))
+    return absent
+
+
+def cast_columns(raw: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """Check a raw table and cast it to its declared schema. Further columns are left out."""
+    complete = raw.select("*", *(F.lit(None).alias(name) for name in check_columns(raw, schema)))
+    return complete.select(*(F.col(name).cast(kind).alias(name) for name, kind in schema.items()))
+
+
+def empty_text_as_null(typed: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """The table as the jobs expect it, in which no text is empty."""
     return typed.withColumns({name: F.nullif(name, F.lit("")) for name, kind in schema.items() if kind == TEXT})
 
 
 def scan_table(
     spark: SparkSession, path: str | None, schema: Mapping[str, str], source_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read a raw table through any Spark data source and ``conform`` it."""
-    return conform(spark.read.load(path, format=source_format, **options), schema)
+    """Read a raw table through any Spark data source, checked and cast, with empty text as null."""
+    return empty_text_as_null(cast_columns(spark.read.load(path, format=source_format, **options), schema), schema)
 
 
 class Books:
     """The source tables as attributes, such as ``books.journal_lines``.
 
     Each is opened once, on first use, so all steps of a job see the same files. A source that can change
-    under a running job, such as a live database, should be copied first.
+    under a running job, such as a live database, should be copied first. In the tables named ``with_empty_text``, that
+    becomes null only after the filters of ``narrowed``, which could otherwise not reach the source.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, open_table: Callable[[str], DataFrame], with_empty_text: Collection[str] = ()
+    ):
         self.spark = spark
         self._open_table = open_table
+        self._with_empty_text = frozenset(with_empty_text)
         self._opened: dict[str, DataFrame] = {}
         self._opening = {name: Lock() for name in TABLES}
 
     def table(self, name: str) -> DataFrame:
         """The table of that name."""
-        with self._opening[name]:
-            if name not in self._opened:
-                self._opened[name] = self._open_table(name)
-            return self._opened[name]
+        typed = self._typed(name)
+        return empty_text_as_null(typed, TABLES[name]) if name in self._with_empty_text else typed
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -60,29 +71,59 @@ class Books:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Books:
-        """``<folder>/<table>.parquet``, already in the declared types. Filters reach the files unchanged."""
-        return cls(spark, lambda name: spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet"))
+        """``<folder>/<table>.parquet``, already in the declared types, and checked for missing columns."""
+
+        def open_table(name: str) -> DataFrame:
+            path = f"{folder}/{name}.parquet"
+            check_columns(spark.read.parquet(path), TABLES[name])
+            return spark.read.schema(ddl(TABLES[name])).parquet(path)
+
+        return cls(spark, open_table)
 
     @classmethod
     def from_raw_files(cls, spark: SparkSession, folder: str, source_format: str = "parquet", **options: str) -> Books:
         """``<folder>/<table>.<format>``, checked for missing columns and cast to the declared types."""
 
         def open_table(name: str) -> DataFrame:
-            return scan_table(spark, f"{folder}/{name}.{source_format}", TABLES[name], source_format, **options)
+            raw = spark.read.load(f"{folder}/{name}.{source_format}", format=source_format, **options)
+            return cast_columns(raw, TABLES[name])
 
-        return cls(spark, open_table)
+        return cls(spark, open_table, TABLES)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Books:
         """``<database>.<table>`` in the session's catalog, checked and cast likewise."""
-        return cls(spark, lambda name: conform(spark.table(f"{database}.{name}"), TABLES[name]))
+        return cls(spark, lambda name: cast_columns(spark.table(f"{database}.{name}"), TABLES[name]), TABLES)
 
     def with_tables(self, **tables: DataFrame) -> Books:
         """The same books with some tables replaced."""
         unknown = sorted(set(tables) - set(TABLES))
         if unknown:
             raise ValueError(f"Unknown tables: {', '.join(unknown)}.")
-        return Books(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+
+        def open_table(name: str) -> DataFrame:
+            return tables[name] if name in tables else self._typed(name)
+
+        return Books(self.spark, open_table, self._with_empty_text - tables.keys())
+
+    def narrowed(self, **conditions: Column | Callable[[], Column]) -> Books:
+        """The same books with only the rows that meet each table's condition, which must not select null or empty text.
+
+        A function is asked for its condition when the table is first used.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            if (condition := conditions.get(name)) is None:
+                return self._typed(name)
+            return self._typed(name).where(condition if isinstance(condition, Column) else condition())
+
+        return Books(self.spark, open_table, self._with_empty_text)
+
+    def _typed(self, name: str) -> DataFrame:
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open_table(name)
+            return self._opened[name]
 
 
 Source = str | Books

@@ -241,6 +241,18 @@ STOCK_RECORDS = {
     "category_id": ID,
 }
 
+CONFIG_OUTPUTS = {
+    "config_id": ID,
+    "output_location": TEXT,
+    "class_rm_leadzero": TEXT,
+    "class_rm_special_char": TEXT,
+}
+
+OUTPUT_DIRECTORIES = {
+    "directory_id": ID,
+    "directory_path": TEXT,
+}
+
 # Columns that a source may lack. They then read as null.
 OPTIONAL_COLUMNS = frozenset({"class_rm_leadzero", "class_rm_special_char"})
 
@@ -257,4 +269,6 @@ TABLES = {
     "ar_records": AR_RECORDS,
     "asset_records": ASSET_RECORDS,
     "stock_records": STOCK_RECORDS,
+    "config_outputs": CONFIG_OUTPUTS,
+    "output_directories": OUTPUT_DIRECTORIES,
 }

@@ -86,6 +86,33 @@ def payable(amount, day="2024-01-10", **changes):
     return entry | booked | changes
 
 
+def open_item(local, entered, day="2024-01-10", **changes):
+    remainder = dict(record_type="OPEN_ITEM", acctd_rounded_rem_amount=local, entered_rounded_rem_amount=entered)
+    return payable(None, day, trx_currency_code="CHF") | remainder | changes
+
+
+def invoice(number, lines, due_days):
+    """An invoice in CHF to customer 3: lines of (class, amount, ledger amount) on account 1, and instalments."""
+    booked = dict(customer_trx_id=number, record_type="DISTRIBUTION", ledger_id=1, code_combination_id=1)
+    due = dict(customer_trx_id=number, record_type="SCHEDULE", customer_id=3, invoice_currency_code="CHF")
+    return [
+        *(booked | dict(account_class=kind, amount=amount, acctd_amount=local) for kind, amount, local in lines),
+        *(due | dict(gl_date=day) for day in due_days),
+    ]
+
+
+def stock(quantities, cost, received="2024-01-10"):
+    """Item 8 in organization 4 on account 1: a receipt per quantity, its frozen cost, and one category."""
+    item = dict(inventory_item_id=8, organization_id=4)
+    place = dict(organization_code="M1", organization_name="Mill", ledger_id=1, material_account=1)
+    on_hand = item | place | dict(record_type="ONHAND", subinventory_code="Store", date_received=received)
+    return [
+        *(on_hand | dict(primary_transaction_quantity=quantity) for quantity in quantities),
+        item | dict(record_type="COST", cost_type="Frozen", item_cost=cost),
+        item | dict(record_type="CATEGORY", category_set_id=6, category_id=1),
+    ]
+
+
 def asset_in_book(book, costs, account_ids, asset_class="1000"):
     """The rows of asset 7 in one book: a version per cost, a distribution per account, and its category twice."""
 

@@ -21,8 +21,10 @@ REQUIRED = {
     "ar_records": "customer_trx_id record_type",
     "asset_records": "asset_id record_type book_type_code date_effective",
     "stock_records": "inventory_item_id record_type organization_id",
+    "config_outputs": "config_id",
+    "output_directories": "directory_id directory_path",
 }
-WITH_UNIQUE_KEYS = {"ledgers", "extract_configs", "accounts", "journal_headers", "journal_lines"}
+WITH_UNIQUE_KEYS = {"ledgers", "extract_configs", "accounts", "journal_headers", "journal_lines", "config_outputs"}
 
 
 def roughen(source, target):

@@ -25,6 +25,12 @@ def test_a_load_fails_on_a_missing_column(spark, tmp_path):
         load_journal_tables(spark, str(tmp_path))
 
 
+def test_the_default_reader_fails_on_a_missing_column(spark, books, tmp_path):
+    open_books(spark, books()).journal_lines.drop("accounted_cr").write.parquet(str(tmp_path / "journal_lines.parquet"))
+    with pytest.raises(MissingColumnsError, match="accounted_cr"):
+        open_books(spark, str(tmp_path)).table("journal_lines")
+
+
 def test_tables_can_come_from_the_catalog(spark, books):
     open_books(spark, books()).accounts.createOrReplaceGlobalTempView("accounts")
     assert values(Books.from_catalog(spark, "global_temp").accounts, "concatenated_segments") == ["01.1000"]
