@@ -14,7 +14,7 @@ from closebook.functions.text import or_empty
 from closebook.operators.journals import posted_actual_lines
 from closebook.operators.ranking import centre_and_spread
 from closebook.sources.books import Source, open_books
-from closebook.workspace import stage
+from closebook.workspace import stage, stage_result
 
 FEATURE_BUCKETS = 2**16
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -109,7 +109,10 @@ def unusual_journal_amounts(
         .where(amount != 0)
         .select(*_LINE, *_ACCOUNT, amount.cast(EXACT_TOTAL), F.log(F.abs(amount)).alias("log_size"))
     )
-    lines = stage(sized, "sized-lines")
+    return stage_result(spark, lambda: _far_above_usual(stage(sized, "sized-lines"), min_lines, min_score), "unusual")
+
+
+def _far_above_usual(lines: DataFrame, min_lines: int, min_score: float) -> DataFrame:
     usual = centre_and_spread(lines, _ACCOUNT, "log_size", _LINE, min_rows=min_lines)
     score = (F.col("log_size") - F.col("centre")) / (NORMAL_CONSISTENCY * F.col("spread"))
     return (

@@ -14,7 +14,7 @@ from closebook.functions.money import (
     total,
     translate_balance,
 )
-from closebook.operators.accounts import with_ledger_accounts
+from closebook.operators.accounts import ledger_setup, with_ledger_accounts
 from closebook.operators.graphs import ancestors
 from closebook.operators.periods import ledger_periods
 from closebook.operators.rates import with_asof_rate
@@ -78,7 +78,9 @@ def consolidated_trial_balance(spark: SparkSession, source: Source) -> DataFrame
 def summary_account_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Closing balances rolled up to every summary value above their natural account, at any depth."""
     books = open_books(spark, source)
-    links = books.segment_values.select("value_set_name", "flex_value", "parent_flex_value")
+    natural_sets = ledger_setup(books.ledgers).select(F.col("natural_value_set").alias("value_set_name"))
+    in_use = books.segment_values.join(natural_sets, "value_set_name", "left_semi")
+    links = in_use.select("value_set_name", "flex_value", "parent_flex_value")
     above = ancestors(links.toDF("tree", "node", "ancestor")).withColumnsRenamed(
         {"tree": "natural_value_set", "node": "natural_account", "ancestor": "summary_value"}
     )

@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MAX_THREADS = 16
+# The folders that ``stage`` has made within the innermost ``scratch_scope``.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +45,29 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return bool(file_system.globStatus(entries))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The paths directly within a folder whose names have a prefix."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [f"{folder}/{name}" for entry in entries if (name := entry.getPath().getName()).startswith(prefix)]
+
+
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of a folder's data files, without fetching the names of the others."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            return f"{folder}/{name}"
+    return None
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names of the tables directly within a folder whose write has completed."""
     file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
@@ -53,7 +80,7 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, and it tells the planner the true size: a staged table is broadcast when it is under the
     session's threshold, and joined by shuffle when it is not.
     """
-    return _write_and_read(frame, new_folder(frame.sparkSession, purpose))
+    return _write_and_read(frame, _scratch_folder(frame.sparkSession, purpose))
 
 
 def stage_and_measure(frame: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -64,25 +91,53 @@ def stage_and_measure(frame: DataFrame, purpose: str, **measures: Column) -> tup
 
 
 @contextmanager
-def staged_for_now(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def staged_for_now(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``stage``, for a table that nothing needs after the block. The new folder made for it is then removed."""
     own_folder = new_folder(frame.sparkSession, purpose)
     try:
-        yield _write_and_read(frame, own_folder)
+        yield _write_and_read(frame, own_folder, partition_by)
     finally:
         file_system, location = _locate(frame.sparkSession, own_folder)
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the new folders that ``stage`` made within it. Outputs are not among them."""
+    own_folders: list[str] = []
+    outer = _scope.set(own_folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for own_folder in own_folders:
+            file_system, location = _locate(spark, own_folder)
+            file_system.delete(location, True)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``stage`` what ``compute`` returns, and remove the tables that it staged on the way."""
+    own_folder = _scratch_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _write_and_read(compute(), own_folder)
+
+
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results. All finish before a failure is raised."""
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    with ThreadPoolExecutor(max_workers=_MAX_THREADS) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 
 
-def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+def _scratch_folder(spark: SparkSession, purpose: str) -> str:
+    own_folder = new_folder(spark, purpose)
+    if (own_folders := _scope.get()) is not None:
+        own_folders.append(own_folder)
+    return own_folder
+
+
+def _write_and_read(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    frame.write.parquet(folder, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
