@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from closebook.analysis import aging, asset_history, currency, expectations, sizing, trial_balance
 from closebook.controls import completeness, continuity, journal_checks, receiver_totals, reconciliations
-from closebook.plans import close, deliveries, exports, extract_jobs, loads
+from closebook.plans import catch_up, close, deliveries, exports, extract_jobs, loads, publication
 from closebook.previews import accounts, journals, rates, requests
 from closebook.session import build_session
 from closebook.sinks.payloads import PayloadSettings
 from closebook.sources.books import Books, Source, open_books
+from closebook.workspace import scratch_scope
 
 _JOB_MODULES = (
-    (close, extract_jobs, exports, deliveries, loads)
+    (close, publication, extract_jobs, exports, deliveries, catch_up, loads)
     + (requests, rates, accounts, journals)
     + (reconciliations, journal_checks, completeness, continuity, receiver_totals)
     + (trial_balance, currency, aging, asset_history, sizing, expectations)
@@ -60,11 +61,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "key_file" in options:
         key = options.key_file.read_bytes() if options.key_file else None
         values["settings"] = PayloadSettings(options.aid, options.sid, key)
-    result = options.job(spark, source, **values)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.show, truncate=False)
+    with scratch_scope(spark):
+        result = options.job(spark, source, **values)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,13 +7,12 @@ from closebook.extracts.journal import INCREMENTAL_JOURNAL
 from closebook.functions.dates import DATE_PATTERNS, FILE_DATE_MASK
 from closebook.functions.money import CENT_TOTAL, total
 from closebook.functions.text import parse_amount
-from closebook.plans.publishing import publish_text
-from closebook.plans.run import start_run
+from closebook.plans.exports import export_text
 from closebook.sinks.payloads import PayloadSettings, open_payloads, payload_rows
 from closebook.sinks.tables import replace_partitions
-from closebook.sinks.text_files import MONEY_LABELS, uses_channel
+from closebook.sinks.text_files import CHANNELS, MONEY_LABELS
 from closebook.sources.books import Source
-from closebook.workspace import stage
+from closebook.workspace import output_folder, stage, staged_for_now
 
 # The labels that every journal layout has side by side. They are found as a run, since a configured key or extra
 # column may carry any one of these names too.
@@ -24,9 +23,10 @@ _FILE = ["config_id", "file_name"]
 
 def journal_file_control_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the journal files, and compute their ``file_control_totals`` from what was written."""
-    run = start_run(spark, source, output, INCREMENTAL_JOURNAL, where=uses_channel("file"))
-    files = publish_text(run, INCREMENTAL_JOURNAL).where(F.col("channel") == "file")
-    return file_control_totals(files, run.path(INCREMENTAL_JOURNAL.name, "unreadable_lines"))
+    folder, job = output_folder(spark, output), "journal_file_control_totals"
+    lines = export_text(spark, source, folder, INCREMENTAL_JOURNAL, job=job, output_types=CHANNELS["file"])
+    quarantine = f"{folder}/{INCREMENTAL_JOURNAL.name}/unreadable_lines"
+    return file_control_totals(lines.where(F.col("channel") == "file"), quarantine)
 
 
 def file_control_totals(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -47,10 +47,14 @@ def file_control_totals(lines: DataFrame, quarantine: str) -> DataFrame:
         ),
         "file-headers",
     )
-    records = stage(_parsed(lines.where(kind == "data").join(heads, _FILE, "left")), "file-records")
+    with staged_for_now(_parsed(lines.where(kind == "data").join(heads, _FILE, "left")), "file-records") as records:
+        unreadable = records.where(F.col("problem").isNotNull()).select(*_FILE, "problem", line)
+        replace_partitions(unreadable, quarantine, _FILE, heads.select(*_FILE))
+        return stage(_file_totals(records), "file-totals")
+
+
+def _file_totals(records: DataFrame) -> DataFrame:
     readable = F.col("problem").isNull()
-    unreadable = records.where(~readable).select(*_FILE, "problem", line)
-    replace_partitions(unreadable, quarantine, _FILE, heads.select(*_FILE))
     return records.groupBy("file_name", "ccy3", "batch_id").agg(
         F.count("*").alias("record_count"),
         F.count_distinct("documentnumber").alias("document_count"),

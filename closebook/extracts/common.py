@@ -1,13 +1,14 @@
 """What all extracts share: their inputs, their definition, and the last step that translates and labels rows."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.extracts.layouts import TextLayout
-from closebook.functions.money import to_cents, translate, translate_balance
+from closebook.functions.money import OUT_OF_RANGE, exceeds_cents, never_lost, to_cents, translate, translate_balance
 from closebook.functions.segments import key_values
 from closebook.functions.text import join_values
 from closebook.operators.accounts import with_description, with_natural_account
@@ -18,6 +19,8 @@ MONEY_COLUMNS = ("ccy1", "ccy1amt", "ccy2", "ccy2amt", "ccy3", "ccy3amt")
 BALANCE_COLUMNS = ("config_id", "segments", "ledger", *PERIOD_COLUMNS, *MONEY_COLUMNS)
 NATURAL_ACCOUNT_SETUP = ("natural_position", "natural_value_set")
 
+Written = TypeVar("Written")
+
 
 @dataclass(frozen=True)
 class ExtractInputs:
@@ -30,6 +33,10 @@ class ExtractInputs:
     requests: DataFrame
     accounts: DataFrame | None
 
+    def without(self, config_ids: Sequence[int]) -> "ExtractInputs":
+        """The same inputs for the other requests."""
+        return replace(self, requests=self.requests.where(~F.col("config_id").isin(*config_ids)))
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -55,6 +62,21 @@ class Extract:
         layout = self.layout()
         return layout.records(self.compute(inputs), inputs.requests), layout.headings(inputs.requests)
 
+    def without_overflows(
+        self, inputs: ExtractInputs, write: Callable[[ExtractInputs], Written]
+    ) -> tuple[Written, list[int]]:
+        """``write`` the requests whose amounts fit their columns. Returns its result and the ids of the others.
+
+        All are tried together first. Only if that fails on an amount does one more pass find every request at fault.
+        """
+        try:
+            return write(inputs), []
+        except Exception as error:
+            if OUT_OF_RANGE not in str(error) or "overflow" not in (rows := self.compute(inputs)).columns:
+                raise
+        overflowed = rows.where("overflow").agg(F.collect_set("config_id")).first()[0]
+        return write(inputs.without(overflowed)), overflowed
+
 
 def describe_rows(rows: DataFrame, inputs: ExtractInputs) -> DataFrame:
     """Add ``natural_account`` and ``accountdescription`` to rows with ``account_segments``, by their ledger's setup."""
@@ -67,7 +89,7 @@ def complete_rows(rows: DataFrame, requests: DataFrame, *, as_balance: bool = Fa
 
     ``rows`` have ``config_id``, ``account_segments``, ``ccy3`` and the unrounded ``local`` and ``entered`` amounts.
     The request is joined only here, so that no shuffle carries its layout. ``as_balance`` selects the two-step
-    rounding of ``translate_balance``.
+    rounding of ``translate_balance``. An amount that does not fit fails when it is used; ``overflow`` flags its row.
     """
     context = requests.select(
         "config_id",
@@ -79,12 +101,14 @@ def complete_rows(rows: DataFrame, requests: DataFrame, *, as_balance: bool = Fa
     else:
         reported = translate("local", "rate")
     values = key_values()
+    too_large = exceeds_cents("local") | exceeds_cents("entered")
     return rows.join(context, "config_id").withColumns(
         {
             "key_values": values,
             "segments": join_values(values),
-            "ccy1amt": reported,
-            "ccy2amt": to_cents("local"),
-            "ccy3amt": to_cents("entered"),
+            "ccy1amt": never_lost(reported, "local"),
+            "ccy2amt": never_lost(to_cents("local"), "local"),
+            "ccy3amt": never_lost(to_cents("entered"), "entered"),
+            "overflow": too_large | exceeds_cents("local", "rate", 3 if as_balance else 2),
         }
     )

@@ -73,7 +73,7 @@ def _layout() -> TextLayout:
         text_field("customtext", shown=F.col("custom_text").isNotNull()),
     ]
     order = ["inverse", "fromcurrency", "tocurrency", "exchangerate"]
-    return TextLayout("FXRATE", fields, order, header_when_empty=True)
+    return TextLayout("FXRATE", fields, order, header_when_empty=True, rows_repeat=True)
 
 
 _RATE_COLUMNS = ("config_id", "date", "fromcurrency", "tocurrency", "exchangerate", "inverse")

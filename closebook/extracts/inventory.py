@@ -1,5 +1,7 @@
 """Value of the stock on hand."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from closebook.functions.money import extended_cost, or_zero, times_count
 from closebook.operators.scope import restrict_to_scope
 
 STOCKED_ITEM = ["inventory_item_id", "organization_id"]
+# Stands in for a value too large even to work out, so that it overflows for its own request only.
+_BEYOND_ANY_AMOUNT = Decimal(10**18)
 _OUTPUT_NAMES = {
     "organization_id": "orgid",
     "organization_code": "orgcode",
@@ -43,6 +47,8 @@ def inventory_balances(inputs: ExtractInputs) -> DataFrame:
         F.col("category_set_id").alias("wanted_category_set"),
     )
     quantity = times_count("quantity", F.col("cost_rows") * F.col("category_rows"))
+    cost = or_zero("item_cost")
+    computable = F.abs(quantity.cast("double") * cost.cast("double")) < _BEYOND_ANY_AMOUNT
     valued = (
         _quantities(inputs)
         .join(costs.agg(F.count("*").alias("cost_rows")), STOCKED_ITEM)
@@ -50,7 +56,7 @@ def inventory_balances(inputs: ExtractInputs) -> DataFrame:
         .join(setup, "config_id")
         .where(matches_if_set("cost_type", "wanted_cost_type"))
         .where(matches_if_set("category_set_id", "wanted_category_set"))
-        .withColumn("local", extended_cost(quantity, or_zero("item_cost")))
+        .withColumn("local", F.when(~computable, _BEYOND_ANY_AMOUNT).otherwise(extended_cost(quantity, cost)))
         .withColumn("entered", F.col("local"))
     )
     rows = complete_rows(describe_rows(valued, inputs), requests, as_balance=True)

@@ -59,15 +59,11 @@ def extracted_lines(inputs: ExtractInputs, *, between_marks: bool = False, all_n
     lifts those three conditions and drops lines with a zero amount instead. ``between_marks`` keeps only what was
     posted after the request's ``low_mark`` and up to its ``high_mark``.
     """
-    start = F.greatest("low_mark", first_mark()) if between_marks else first_mark()
-    if all_nonzero:
-        kept = none_is_zero("local", "entered")
-    else:
-        kept = is_actual() & F.col("batch_name").isNotNull() & flag("enabled_flag")
+    kept = none_is_zero("local", "entered") if all_nonzero else _is_regular()
     return (
         journal_detail(inputs, between_marks=between_marks)
         .withColumns({"local": accounted_amount(), "entered": entered_amount()})
-        .where((F.col("posted_date") > start) & kept)
+        .where(_is_new(between_marks) & kept)
         .withColumnRenamed("je_header_id", "documentnumber")
     )
 
@@ -91,9 +87,11 @@ def high_water_marks(inputs: ExtractInputs, *, between_marks: bool = False) -> D
 
     The batch, actual and enabled conditions do not apply, so the mark is never before an extracted line. A posting
     before the stored mark cannot move it, so ``between_marks`` spares an incremental run the rest of the period.
+    The same pass gives ``record_count``, the number of regular lines to extract, by which payloads are laid out.
     """
     lines = journal_detail(inputs, between_marks=between_marks)
-    latest = lines.groupBy("config_id").agg(F.max("posted_date").alias("high_mark"))
+    extracted = F.count_if(_is_new(between_marks) & _is_regular())
+    latest = lines.groupBy("config_id").agg(F.max("posted_date").alias("high_mark"), extracted.alias("record_count"))
     return inputs.requests.drop("high_mark").join(latest, "config_id", "left")
 
 
@@ -109,6 +107,14 @@ def unknown_extras(requests: DataFrame) -> DataFrame:
     return extras.where(name.isNull() | ~name.isin(*EXTRA_COLUMNS)).drop("display_yn")
 
 
+def _is_new(between_marks: bool) -> Column:
+    return F.col("posted_date") > (F.greatest("low_mark", first_mark()) if between_marks else first_mark())
+
+
+def _is_regular() -> Column:
+    return is_actual() & F.col("batch_name").isNotNull() & flag("enabled_flag")
+
+
 def _layout() -> layouts.TextLayout:
     extras = shown_extras()
     fields = [

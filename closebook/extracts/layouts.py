@@ -39,7 +39,8 @@ class Fields:
 class TextLayout:
     """The fields of an extract and the conventions of its files.
 
-    ``order`` sorts the rows of a request, and should tell them apart so that they spread evenly over tasks.
+    ``order`` sorts the rows of a request, and should tell them apart so that they spread evenly over tasks. Where it
+    cannot, because rows may be equal in every column, ``rows_repeat`` says so.
     """
 
     file_prefix: str
@@ -49,6 +50,7 @@ class TextLayout:
     batch_file: bool = False
     header_when_empty: bool = False
     trailing_tab: Column | None = None
+    rows_repeat: bool = False
 
     def file_name(self, spark: SparkSession) -> Column:
         """A request's ``<prefix>_<INSTANCE>_<CODE>_<run time>.txt``."""
@@ -56,9 +58,10 @@ class TextLayout:
         return F.concat(F.lit(start), F.upper("config_code"), F.lit("_"), run_stamp("run_ts"), F.lit(".txt"))
 
     def headings(self, requests: DataFrame) -> DataFrame:
-        """One row per request with everything that a sink needs besides the rows."""
+        """One row per request with what a sink needs besides the rows, and their ``record_count`` if it is known."""
         return requests.select(
             "config_id", "config_code", "output_type", "run_ts", "encrypt_flag", "batch_id_flag",
+            *({"record_count"} & set(requests.columns)),
             self.file_name(requests.sparkSession).alias("file_name"),
             F.lit(self.payload_type or self.file_prefix).alias("type"),
             F.concat(*(part.labels for part in self.fields)).alias("labels"),
@@ -148,4 +151,4 @@ def transaction_layout(file_prefix: str, *details: str) -> TextLayout:
     dates = [field(name, render_date(name)) for name in ("periodenddate", "postingdate")]
     fields = [key_fields(), ledger_field(), description_field(), *dates, field("documentnumber")]
     order = [segment_order(5), "documentnumber", F.xxhash64("postingdate", "ccy2amt", *details)]
-    return TextLayout(file_prefix, [*fields, *map(text_field, details), *money_fields(14)], order)
+    return TextLayout(file_prefix, [*fields, *map(text_field, details), *money_fields(14)], order, rows_repeat=True)

@@ -11,7 +11,9 @@ from closebook.functions.filters import is_actual, is_reportable_account
 from closebook.functions.money import ENTERED, LOCAL, strict_closing_balance
 from closebook.functions.segments import shown_segments
 from closebook.operators.accounts import only_leaf_companies, with_description, with_natural_account
-from closebook.operators.scope import restrict_to_scope
+from closebook.operators.scope import in_scope
+
+_PERIOD = ["ledger_id", "period_year", "period_name"]
 
 
 def gl_balances(inputs: ExtractInputs, *, leaf_only: bool = False) -> DataFrame:
@@ -22,21 +24,24 @@ def gl_balances(inputs: ExtractInputs, *, leaf_only: bool = False) -> DataFrame:
     currencies, so the ledger-currency sum stands in for them. ``leaf_only`` drops summary and unlisted companies.
     """
     books, requests = inputs.books, inputs.requests
-    periods = requests.select("config_id", "ledger_id", F.col("fiscalyear").alias("period_year"), "period_name")
+    setup = requests.select(
+        "config_id", "ledger_id", F.col("fiscalyear").alias("period_year"), "period_name",
+        "ledger_chart_id", "ccy2", "key_layout", *NATURAL_ACCOUNT_SETUP,
+    )
     balances = (
         books.gl_balances.where(is_actual())
-        .join(periods, ["ledger_id", "period_year", "period_name"])
+        .join(setup, _PERIOD, "left_semi")
         .select(
-            "config_id", "code_combination_id", F.col("currency_code").alias("ccy3"),
+            *_PERIOD, "code_combination_id", F.col("currency_code").alias("ccy3"),
             strict_closing_balance(LOCAL).alias("local"),
             strict_closing_balance(ENTERED).alias("entered"),
         )
     )
-    setup = requests.select("config_id", "ledger_id", "ledger_chart_id", "ccy2", "key_layout", *NATURAL_ACCOUNT_SETUP)
+    # A balance meets its account once, and only then the requests, so no shuffle carries a copy of it for each.
     rows = (
-        restrict_to_scope(balances, inputs.accounts.where(is_reportable_account()))
-        .join(setup, "config_id")
-        .where(F.col("chart_of_accounts_id") == F.col("ledger_chart_id"))
+        balances.join(inputs.accounts.where(is_reportable_account()), "code_combination_id")
+        .join(setup, _PERIOD)
+        .where(in_scope() & (F.col("chart_of_accounts_id") == F.col("ledger_chart_id")))
     )
     if leaf_only:
         rows = only_leaf_companies(rows, books.ledgers, books.segment_values)

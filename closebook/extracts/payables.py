@@ -17,6 +17,7 @@ from closebook.extracts.layouts import balance_layout, transaction_layout
 from closebook.functions.dates import day_of
 from closebook.functions.filters import is_payables, none_is_zero, through_day
 from closebook.functions.money import signed_amount, total
+from closebook.operators.periods import distinct_days
 from closebook.operators.requests import payables_readiness
 from closebook.operators.scope import restrict_to_scope
 
@@ -40,10 +41,16 @@ def open_items(ap_records: DataFrame) -> DataFrame:
 
 
 def entry_totals(inputs: ExtractInputs) -> DataFrame:
-    """Exact sums and the count of entries through period end, per ``BALANCE_KEY``, for accounts in scope."""
+    """Exact sums and the count of entries through period end, per ``BALANCE_KEY``, for accounts in scope.
+
+    Entries are summed per ``due_from``, the first requested period end that includes them, before they meet requests.
+    """
     requests = inputs.requests.select("config_id", "ledger_id", "periodenddate")
-    entries = payables_entries(inputs.books.ap_records).join(requests, "ledger_id")
-    return _account_totals(entries.where(through_day("gl_date", "periodenddate")), inputs.accounts)
+    due_from = F.array_min(F.filter("period_ends", lambda period_end: through_day("gl_date", period_end)))
+    entries = payables_entries(inputs.books.ap_records)
+    dated = entries.withColumn("period_ends", distinct_days(requests, "periodenddate")).withColumn("due_from", due_from)
+    sums = _ledger_sums(dated, "due_from").join(requests, "ledger_id")
+    return _account_totals(sums.where(F.col("due_from") <= F.col("periodenddate")), inputs.accounts)
 
 
 def ap_balances(inputs: ExtractInputs) -> DataFrame:
@@ -56,7 +63,8 @@ def ap_open_balances(inputs: ExtractInputs) -> DataFrame:
     """What remains of unpaid invoices, whatever their date, for ledgers that pass ``payables_readiness``."""
     ready = payables_readiness(inputs.books.ledgers).where("ready")
     requests = inputs.requests.select("config_id", "ledger_id").join(ready, "ledger_id", "left_semi")
-    totals = _account_totals(open_items(inputs.books.ap_records).join(requests, "ledger_id"), inputs.accounts)
+    sums = _ledger_sums(open_items(inputs.books.ap_records))
+    totals = _account_totals(sums.join(requests, "ledger_id"), inputs.accounts)
     rows = complete_rows(describe_rows(totals.where(none_is_zero("local", "entered")), inputs), inputs.requests)
     return rows.withColumnsRenamed({"ledger": "ledgerid", "ledger_name": "ledgername"})
 
@@ -80,13 +88,15 @@ def ap_transactions(inputs: ExtractInputs) -> DataFrame:
     return complete_rows(describe_rows(restrict_to_scope(entries, inputs.accounts), inputs), inputs.requests)
 
 
-def _account_totals(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Sum first and look the account up afterwards, so that a busy liability account crosses no shuffle row by row."""
-    totals = (
-        rows.withColumnRenamed("trx_currency_code", "ccy3")
-        .groupBy(*BALANCE_KEY)
-        .agg(total("local").alias("local"), total("entered").alias("entered"), F.count("*").alias("entry_count"))
-    )
+def _ledger_sums(rows: DataFrame, *more_keys: str) -> DataFrame:
+    """Sum first and join afterwards, so that a busy liability account crosses no shuffle row by row."""
+    accounts = rows.groupBy("ledger_id", "code_combination_id", F.col("trx_currency_code").alias("ccy3"), *more_keys)
+    sums = (total(name).alias(name) for name in ("local", "entered"))
+    return accounts.agg(*sums, F.count("*").alias("entry_count"))
+
+
+def _account_totals(sums: DataFrame, accounts: DataFrame) -> DataFrame:
+    totals = sums.groupBy(*BALANCE_KEY).agg(*(F.sum(name).alias(name) for name in ("local", "entered", "entry_count")))
     return restrict_to_scope(totals, accounts)
 
 

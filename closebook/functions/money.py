@@ -17,6 +17,9 @@ EXACT_TOTAL = "decimal(38,8)"
 RATE = "decimal(37,18)"
 UNROUNDED = "decimal(32,13)"
 
+# Spark's name for the failure of a number to fit its type.
+OUT_OF_RANGE = "NUMERIC_VALUE_OUT_OF_RANGE"
+
 LOCAL = "_beq"
 ENTERED = ""
 
@@ -78,6 +81,19 @@ def to_cents(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(CENTS)
 
 
+def exceeds_cents(amount: ColumnOrName, rate: ColumnOrName | None = None, places: int = 2) -> Column:
+    """Whether an amount, or its product with a rate rounded to ``places``, is too large for ``CENTS``. Never fails."""
+    value = as_column(amount)
+    if rate is not None:
+        value = F.round(F.try_multiply(value.try_cast(UNROUNDED), as_column(rate).cast(RATE)), places)
+    return as_column(amount).isNotNull() & value.try_cast(CENTS).isNull()
+
+
+def never_lost(result: Column, amount: ColumnOrName) -> Column:
+    """A result computed from an amount, which fails where it would turn null, as it does outside ANSI mode."""
+    return F.coalesce(result, F.when(as_column(amount).isNotNull(), F.raise_error(OUT_OF_RANGE)))
+
+
 def times_count(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """A stored amount or quantity, counted ``count`` times."""
     return as_column(amount) * as_column(count).cast("decimal(13,0)")

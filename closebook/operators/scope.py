@@ -54,13 +54,12 @@ def match_rules(accounts: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def scoped_accounts(accounts: DataFrame, configs: DataFrame) -> DataFrame:
-    """One row per account that is in any config's scope, with those configs in the list ``scope``.
+def scoped_accounts(accounts: DataFrame, matches: DataFrame) -> DataFrame:
+    """From ``match_rules``: one row per account in any config's scope, with those configs in the list ``scope``.
 
     An account is in scope when a rule selects any account with its ``concatenated_segments``. Since each account
     appears once, a single join gives a fact both its segments and its scope, and overlapping rules count nothing twice.
     """
-    matches = match_rules(accounts, configs)
     covered = detached_aggregate(matches, ["concatenated_segments"], scope=F.collect_set("config_id"))
     return with_segment_list(accounts).join(covered, "concatenated_segments").drop("concatenated_segments")
 

@@ -1,9 +1,9 @@
-"""The close as a whole: store or publish every config by its type, or pick up a run that stopped."""
+"""The close as a whole: store every config by its type, or pick up a run that stopped."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.extracts.assets import ASSET_BALANCES
@@ -15,16 +15,14 @@ from closebook.extracts.ledger import GL_BALANCES
 from closebook.extracts.payables import AP_BALANCES
 from closebook.extracts.receivables import AR_BALANCES
 from closebook.functions.money import CENT_TOTAL, CENTS, or_zero, total
+from closebook.plans.destinations import TABLE
 from closebook.plans.marks import read_marks
-from closebook.plans.publishing import API_OUTPUT, JSON_OUTPUT, TEXT_OUTPUTS, publish
 from closebook.plans.run import CloseRun, read_run_log, start_run
 from closebook.plans.storing import rows_path, store_extracts
-from closebook.sinks.outbox import Sender
-from closebook.sinks.payloads import PayloadSettings
 from closebook.sinks.tables import read_table
 from closebook.sources.books import Source, open_books
 from closebook.sources.schemas import ddl
-from closebook.workspace import side_by_side
+from closebook.workspace import scratch_scope
 
 # The extract that each config type stands for.
 STANDARD_EXTRACTS = (
@@ -43,54 +41,44 @@ def run_all_extracts(
     spark: SparkSession, source: Source, output: str | None = None, config_id: int | None = None
 ) -> DataFrame:
     """Run one config, or all of them, each by its type. Returns every config's status, error code and row count."""
-    run = start_run(spark, source, output, where=None if config_id is None else F.col("config_id") == config_id)
-    return _store_asked(run, STANDARD_EXTRACTS)
+    with scratch_scope(spark):
+        run = start_run(spark, source, output, job="run_all_extracts", where=one_or_all(config_id), keeps_scope=True)
+        return _store_asked(run, STANDARD_EXTRACTS)
 
 
 def resume_extracts(
     spark: SparkSession, source: Source, output: str, extracts: Sequence[Extract] = STANDARD_EXTRACTS
 ) -> DataFrame:
-    """Run the configs that the log in ``output`` does not show as complete for their ``run_ts``.
+    """Run the configs whose latest entry in the log in ``output`` is not a success for their ``run_ts``.
 
     Whatever a stopped run left for them is replaced, and finished outputs are not touched. Returns the summary of the
     configs that were tried.
     """
     books = open_books(spark, source)
     unfinished = books.extract_configs.join(_completed(spark, output, extracts), ["config_id", "run_ts"], "left_anti")
-    run = start_run(spark, books.with_tables(extract_configs=unfinished), output, *extracts)
-    return _store_asked(run, extracts)
+    books = books.with_tables(extract_configs=unfinished)
+    with scratch_scope(spark):
+        run = start_run(spark, books, output, *extracts, job="resume_extracts", keeps_scope=True)
+        return _store_asked(run, extracts)
+
+
+def one_or_all(config_id: int | None) -> Column | None:
+    """The condition for ``start_run`` that picks a config, if one is named."""
+    return None if config_id is None else F.col("config_id") == config_id
 
 
 def _store_asked(run: CloseRun, extracts: Sequence[Extract]) -> DataFrame:
-    store_extracts(run, [extract for extract in extracts if run.asks_for(extract)])
+    store_extracts(run, extracts, skip_unasked=True)
     return run.summary().select(*SUMMARY_COLUMNS)
 
 
-def publish_close(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    settings: PayloadSettings = PayloadSettings(),
-    sender: Sender | None = None,
-    extracts: Sequence[Extract] = STANDARD_EXTRACTS,
-) -> DataFrame:
-    """Send every config's extract where its output type says: to a file, a report, both, a JSON file, or the sender.
+def completed_totals(spark: SparkSession, output: str, extracts: Sequence[Extract]) -> DataFrame:
+    """Per config that the log shows as complete: the run that completed it, and control totals of its stored rows.
 
-    Returns the run's log. A config whose payloads were not all accepted has the error code ``DELIVERY_FAILED``.
+    Rows that a config keeps from before a run in which it failed, stopped or was invalid are stale, and do not count.
     """
-    has_destination = F.col("output_type").isin(*TEXT_OUTPUTS, JSON_OUTPUT, API_OUTPUT)
-    run = start_run(spark, source, output).requiring(has_destination, "UNKNOWN_OUTPUT_TYPE")
-    if sender is None and any(run.asks_for(extract, API_OUTPUT) for extract in extracts):
-        raise ValueError("Some configs ask for delivery, but no sender was given.")
-    tasks = [partial(publish, run, extract, settings, sender) for extract in extracts]
-    side_by_side(spark, *tasks, run.log_rejected, run.store_scope)
-    return run.summary().select(*SUMMARY_COLUMNS, "output_name")
-
-
-def completed_totals(spark: SparkSession, output: str, extracts: Sequence[Extract]) -> DataFrame:
-    """Per config that the log shows as complete: the run that completed it, and control totals of its stored rows."""
-    finished = _completed(spark, output, extracts).groupBy("config_id", "config_type")
-    finished = finished.agg(F.max("run_no").alias("finished_in_run"))
+    finished = _completed(spark, output, extracts)
+    finished = finished.select("config_id", "config_type", F.col("run_no").alias("finished_in_run"))
     return _with_stored_totals(finished, output, extracts, config_id="bigint")
 
 
@@ -113,5 +101,8 @@ def _with_stored_totals(outputs: DataFrame, folder: str, extracts: Sequence[Extr
 
 
 def _completed(spark: SparkSession, output: str, extracts: Sequence[Extract]) -> DataFrame:
-    names = [extract.name for extract in extracts]
-    return read_run_log(spark, output).where((F.col("status") == "ok") & F.col("extract").isin(names))
+    """The latest attempt to store each config, if it succeeded. A config of an unknown type has no extract."""
+    ours = F.col("extract").isin(*(extract.name for extract in extracts)) | (F.col("error_code") == "UNKNOWN_TYPE")
+    attempts = read_run_log(spark, output).where((F.col("destination") == TABLE) & ours)
+    latest = F.max(F.struct("run_no", "status", "config_type", "run_ts")).alias("latest")
+    return attempts.groupBy("config_id").agg(latest).select("config_id", "latest.*").where(F.col("status") == "ok")

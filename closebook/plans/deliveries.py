@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.extracts.common import Extract
 from closebook.extracts.journal import INCREMENTAL_JOURNAL
 from closebook.extracts.ledger import GL_BALANCES
 from closebook.functions.dates import run_stamp
 from closebook.functions.filters import flag
 from closebook.functions.money import or_zero, total
+from closebook.plans.destinations import API, API_OUTPUT
 from closebook.plans.marks import MARK_KEY, latest_marks, read_marks
-from closebook.plans.publishing import API_OUTPUT, DEFAULT_ATTEMPTS, deliver
-from closebook.plans.run import start_run
+from closebook.plans.publishing import DEFAULT_ATTEMPTS, deliver
+from closebook.plans.run import CloseRun, start_run
 from closebook.sinks.outbox import Sender, is_accepted
 from closebook.sinks.payloads import PayloadSettings, client_id
 from closebook.sources.books import Source
@@ -43,11 +45,11 @@ def deliver_journals(
     spark: SparkSession, source: Source, output: str, sender: Sender, settings: PayloadSettings, attempts: int = 1
 ) -> DataFrame:
     """Send each API config's new journal lines. Returns what was sent, the answer, and where its mark now stands."""
-    run = start_run(spark, source, output, INCREMENTAL_JOURNAL, where=asks_for_delivery())
+    run = _start_delivery(spark, source, output, INCREMENTAL_JOURNAL, "journal_api_delivery")
     status = deliver(run, INCREMENTAL_JOURNAL, sender, settings, attempts)
     return (
         run.valid_requests.join(delivery_summary(status), "config_id", "left")
-        .join(latest_marks(read_marks(spark, run.folder)), MARK_KEY, "left")
+        .join(latest_marks(read_marks(spark, run.folder, API)), MARK_KEY, "left")
         .select(
             "config_id",
             client_id().alias("cid"),
@@ -69,5 +71,11 @@ def deliver_balances(
     attempts: int = DEFAULT_ATTEMPTS,
 ) -> DataFrame:
     """Send each API config's general-ledger balances, resending failed payloads. Returns the latest answer to each."""
-    run = start_run(spark, source, output, GL_BALANCES, where=asks_for_delivery())
+    run = _start_delivery(spark, source, output, GL_BALANCES, "balance_api_delivery")
     return delivery_summary(deliver(run, GL_BALANCES, sender, settings, attempts)).drop("payload_count")
+
+
+def _start_delivery(spark: SparkSession, source: Source, output: str, extract: Extract, job: str) -> CloseRun:
+    run = start_run(spark, source, output, extract, job=job, where=asks_for_delivery(), publishes=True)
+    run.log_start([extract])
+    return run

@@ -1,4 +1,7 @@
-"""Jobs that write extracts as tab-separated files, job reports and files of JSON payloads."""
+"""Jobs that write extracts as tab-separated files, job reports and files of JSON payloads.
+
+Each logs every config that asks for its kind of output, valid or not, with its file, row count or error code.
+"""
 
 import secrets
 from collections.abc import Callable, Sequence
@@ -17,17 +20,28 @@ from closebook.extracts.payables import AP_BALANCES, AP_OPEN_BALANCES, AP_TRANSA
 from closebook.extracts.receivables import AR_BALANCES, AR_TRANSACTIONS
 from closebook.functions.filters import flag
 from closebook.plans.close import STANDARD_EXTRACTS
-from closebook.plans.publishing import JSON_OUTPUT, TEXT_OUTPUTS, publish_payloads, publish_text
+from closebook.plans.destinations import JSON_OUTPUT, TEXT_OUTPUTS
+from closebook.plans.extract_jobs import ready_for
+from closebook.plans.publishing import publish_payloads, publish_text
 from closebook.plans.run import CloseRun, start_run
 from closebook.sinks.payloads import KEY_BYTES, PayloadSettings, payload_rows
 from closebook.sources.books import Source
-from closebook.workspace import side_by_side
+from closebook.workspace import scratch_scope, side_by_side
 
 
-def export_text(spark: SparkSession, source: Source, output: str | None, *extracts: Extract) -> DataFrame:
+def export_text(
+    spark: SparkSession,
+    source: Source,
+    output: str | None,
+    *extracts: Extract,
+    job: str,
+    output_types: Sequence[str] = TEXT_OUTPUTS,
+) -> DataFrame:
     """Write the extracts for every config that asks for a file or a report. Returns the written lines."""
-    run = start_run(spark, source, output, *extracts, where=F.col("output_type").isin(*TEXT_OUTPUTS))
-    return _publish_each(run, extracts, publish_text)
+    asked = F.col("output_type").isin(*output_types)
+    with scratch_scope(spark):
+        run = start_run(spark, source, output, *extracts, job=job, where=asked, publishes=True)
+        return _publish_each(run, extracts, publish_text)
 
 
 def export_payloads(
@@ -37,9 +51,11 @@ def export_payloads(
     extracts: Sequence[Extract],
     settings: PayloadSettings,
     where: Column,
+    job: str,
 ) -> DataFrame:
     """Write the extracts for the JSON configs that meet ``where``. Returns one row per payload and position."""
-    run = start_run(spark, source, output, *extracts, where=(F.col("output_type") == JSON_OUTPUT) & where)
+    asked = (F.col("output_type") == JSON_OUTPUT) & where
+    run = start_run(spark, source, output, *extracts, job=job, where=asked, publishes=True)
     return payload_rows(_publish_each(run, extracts, partial(publish_payloads, settings=settings))).select(
         "config_id", "file_name", "payload_id", "type", "cid", "mode",
         F.array_join("labels", "\t").alias("labels"),
@@ -50,55 +66,61 @@ def export_payloads(
 def _publish_each(
     run: CloseRun, extracts: Sequence[Extract], publish: Callable[[CloseRun, Extract], DataFrame]
 ) -> DataFrame:
+    run = reduce(ready_for, extracts, run)
+    run.log_start(extracts)
     results = side_by_side(run.spark, *(partial(publish, run, extract) for extract in extracts))
     return reduce(DataFrame.unionByName, results)
 
 
 def gl_balance_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """General-ledger balances as files and reports, each in its config's own layout and ordered by company."""
-    return export_text(spark, source, output, GL_BALANCES)
+    return export_text(spark, source, output, GL_BALANCES, job="gl_balance_file_export")
 
 
 def journal_batch_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """New journal lines as batch files, with a batch id on line 2 and the configured extra columns, and as reports."""
-    return export_text(spark, source, output, INCREMENTAL_JOURNAL)
+    return export_text(spark, source, output, INCREMENTAL_JOURNAL, job="journal_batch_file_export")
 
 
 def ap_ar_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Payables and receivables balances as files and reports."""
-    return export_text(spark, source, output, AP_BALANCES, AR_BALANCES)
+    return export_text(spark, source, output, AP_BALANCES, AR_BALANCES, job="ap_ar_file_export")
 
 
 def ap_open_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Open payables as files and reports, which show the ledger by both id and name."""
-    return export_text(spark, source, output, AP_OPEN_BALANCES)
+    """Open payables as files and reports, which show the ledger by both id and name.
+
+    A config whose ledger is not set up for open payables is logged as ``NOT_READY``, and listed in ``not_ready``.
+    """
+    return export_text(spark, source, output, AP_OPEN_BALANCES, job="ap_open_file_export")
 
 
 def subledger_transaction_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Payables and receivables transactions as files and reports, ordered like journal lines."""
-    return export_text(spark, source, output, AP_TRANSACTIONS, AR_TRANSACTIONS)
+    return export_text(spark, source, output, AP_TRANSACTIONS, AR_TRANSACTIONS, job="subledger_transaction_file_export")
 
 
 def asset_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Asset costs as files and reports, with asset class and number where the config shows them."""
-    return export_text(spark, source, output, ASSET_BALANCES)
+    return export_text(spark, source, output, ASSET_BALANCES, job="asset_file_export")
 
 
 def inventory_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Stock values as files and reports."""
-    return export_text(spark, source, output, INVENTORY_BALANCES)
+    return export_text(spark, source, output, INVENTORY_BALANCES, job="inventory_file_export")
 
 
 def fx_rate_file_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Exchange rates as files and reports in each config's date format. Without rates, the header stands alone."""
-    return export_text(spark, source, output, FX_RATES)
+    return export_text(spark, source, output, FX_RATES, job="fx_rate_file_export")
 
 
 def json_payload_export(
     spark: SparkSession, source: Source, output: str | None = None, settings: PayloadSettings = PayloadSettings()
 ) -> DataFrame:
     """Extracts of every type as files of plain JSON payloads, with an audit row per payload."""
-    return export_payloads(spark, source, output, STANDARD_EXTRACTS, settings, ~flag("encrypt_flag"))
+    plain = ~flag("encrypt_flag")
+    return export_payloads(spark, source, output, STANDARD_EXTRACTS, settings, plain, "json_payload_export")
 
 
 def encrypted_payload_export(
@@ -112,4 +134,5 @@ def encrypted_payload_export(
         settings = PayloadSettings(key=secrets.token_bytes(KEY_BYTES))
     if settings is None or settings.key is None:
         raise ValueError("Encrypted payloads need a key.")
-    return export_payloads(spark, source, output, (GL_BALANCES, INCREMENTAL_JOURNAL), settings, flag("encrypt_flag"))
+    extracts = (GL_BALANCES, INCREMENTAL_JOURNAL)
+    return export_payloads(spark, source, output, extracts, settings, flag("encrypt_flag"), "encrypted_payload_export")

@@ -4,8 +4,6 @@ Each validates its configs, replaces their stored account lists and rows, and lo
 count. A config that cannot run never affects another.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,36 +16,52 @@ from closebook.extracts.ledger import GL_BALANCES, GL_LEAF_BALANCES
 from closebook.extracts.payables import AP_BALANCES, AP_OPEN_BALANCES, AP_TRANSACTIONS
 from closebook.extracts.receivables import AR_BALANCES, AR_INVOICE_BALANCES, AR_TRANSACTIONS
 from closebook.operators.requests import payables_readiness
-from closebook.plans.run import start_run
+from closebook.plans.run import CloseRun, start_run
 from closebook.plans.storing import store_extracts
 from closebook.sinks.tables import replace_partitions
 from closebook.sources.books import Source
-from closebook.workspace import side_by_side
+from closebook.workspace import scratch_scope, stage_and_measure
+
 
+def run_extract(spark: SparkSession, source: Source, output: str | None, extract: Extract, job: str) -> DataFrame:
+    """Run one extract for all configs of its type, log it as ``job``, and return the stored rows."""
+    with scratch_scope(spark):
+        run = start_run(spark, source, output, extract, job=job, keeps_scope=True)
+        return store_extracts(ready_for(run, extract), [extract])[0]
 
-def run_extract(spark: SparkSession, source: Source, output: str | None, extract: Extract) -> DataFrame:
-    """Run one extract for all configs of its type, and return the stored rows."""
-    return store_extracts(start_run(spark, source, output, extract), [extract])[0]
+
+def ready_for(run: CloseRun, extract: Extract) -> CloseRun:
+    """The same run, in which open payables fail with ``NOT_READY`` for a ledger that is not set up for them.
+
+    Those configs are also listed, with what their ledger lacks, in the extract's ``not_ready`` table.
+    """
+    if extract is not AP_OPEN_BALANCES:
+        return run
+    requests = run.inputs(extract).requests.select("config_id", "ledger_id")
+    not_ready = requests.join(payables_readiness(run.books.ledgers), "ledger_id").where(~F.col("ready"))
+    not_ready, found = stage_and_measure(not_ready, "not-ready", config_ids=F.collect_set("config_id"))
+    replace_partitions(not_ready, run.path(extract.name, "not_ready"), ["config_id"], requests.select("config_id"))
+    return run.requiring(~F.col("config_id").isin(*found["config_ids"]), "NOT_READY")
 
 
 def gl_balance_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Closing general-ledger balances by the chosen segments, in reporting, ledger and transaction currency."""
-    return run_extract(spark, source, output, GL_BALANCES)
+    return run_extract(spark, source, output, GL_BALANCES, "gl_balance_extract")
 
 
 def gl_balance_leaf_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Closing general-ledger balances without summary or unlisted companies, which would count amounts twice."""
-    return run_extract(spark, source, output, GL_LEAF_BALANCES)
+    return run_extract(spark, source, output, GL_LEAF_BALANCES, "gl_balance_leaf_extract")
 
 
 def gl_journal_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """All posted actual journal lines of each requested period. Stored marks are ignored, and then moved on."""
-    return run_extract(spark, source, output, JOURNAL)
+    return run_extract(spark, source, output, JOURNAL, "gl_journal_extract")
 
 
 def gl_journal_nonzero_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """All posted journal lines with an amount, including budgets, disabled accounts and journals without a batch."""
-    return run_extract(spark, source, output, NONZERO_JOURNAL)
+    return run_extract(spark, source, output, NONZERO_JOURNAL, "gl_journal_nonzero_extract")
 
 
 def incremental_journal_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -55,56 +69,47 @@ def incremental_journal_extract(spark: SparkSession, source: Source, output: str
 
     A line that arrives with a posting time at or before the mark is never picked up; ``late_postings`` finds those.
     """
-    return run_extract(spark, source, output, INCREMENTAL_JOURNAL)
+    return run_extract(spark, source, output, INCREMENTAL_JOURNAL, "incremental_journal_extract")
 
 
 def ap_balance_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Payables balances from inception to period end, per liability account and currency."""
-    return run_extract(spark, source, output, AP_BALANCES)
+    return run_extract(spark, source, output, AP_BALANCES, "ap_balance_extract")
 
 
 def ap_open_balance_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Remaining amounts of unpaid invoices. Configs whose ledger is not set up for this are listed in ``not_ready``."""
-    run = start_run(spark, source, output, AP_OPEN_BALANCES)
-
-    def report_not_ready() -> None:
-        requests = run.inputs(AP_OPEN_BALANCES).requests.select("config_id", "ledger_id")
-        not_ready = requests.join(payables_readiness(run.books.ledgers), "ledger_id").where(~F.col("ready"))
-        path = run.path(AP_OPEN_BALANCES.name, "not_ready")
-        replace_partitions(not_ready, path, ["config_id"], requests.select("config_id"))
-
-    (stored,), _ = side_by_side(spark, partial(store_extracts, run, [AP_OPEN_BALANCES]), report_not_ready)
-    return stored
+    return run_extract(spark, source, output, AP_OPEN_BALANCES, "ap_open_balance_extract")
 
 
 def ap_transaction_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The invoices and payments of each requested period, one row per entry, for matching."""
-    return run_extract(spark, source, output, AP_TRANSACTIONS)
+    return run_extract(spark, source, output, AP_TRANSACTIONS, "ap_transaction_extract")
 
 
 def ar_balance_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Revenue, tax, freight, rounding and suspense billed up to period end, once per instalment."""
-    return run_extract(spark, source, output, AR_BALANCES)
+    return run_extract(spark, source, output, AR_BALANCES, "ar_balance_extract")
 
 
 def ar_transaction_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The billed lines of each requested period, one row each, for matching."""
-    return run_extract(spark, source, output, AR_TRANSACTIONS)
+    return run_extract(spark, source, output, AR_TRANSACTIONS, "ar_transaction_extract")
 
 
 def asset_balance_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Original cost of each asset in service at period end, by distribution account and asset class."""
-    return run_extract(spark, source, output, ASSET_BALANCES)
+    return run_extract(spark, source, output, ASSET_BALANCES, "asset_balance_extract")
 
 
 def inventory_balance_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Value of the stock on hand at period end, per organization, item, account, cost type and category set."""
-    return run_extract(spark, source, output, INVENTORY_BALANCES)
+    return run_extract(spark, source, output, INVENTORY_BALANCES, "inventory_balance_extract")
 
 
 def fx_rate_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The latest exchange rate per pair, with missing inverses. A config without rates is logged as failed."""
-    return run_extract(spark, source, output, FX_RATES)
+    return run_extract(spark, source, output, FX_RATES, "fx_rate_extract")
 
 
 def preview_extract(spark: SparkSession, source: Source, extract: Extract) -> DataFrame:

@@ -7,7 +7,9 @@ from closebook.analysis.trial_balance import closing_rates, company_balances
 from closebook.extracts.payables import payables_entries
 from closebook.functions.money import total
 from closebook.operators.periods import ledger_periods
-from closebook.sinks.tables import MergedTable, replace_and_read, replace_partitions
+from closebook.operators.pruning import books_of_journals
+from closebook.sinks.merged_table import MergedTable
+from closebook.sinks.tables import replace_and_read, replace_partitions
 from closebook.sources.books import Books, Source, open_books
 from closebook.sources.schemas import SEGMENT_COLUMNS
 from closebook.workspace import output_folder, side_by_side, stage
@@ -15,10 +17,13 @@ from closebook.workspace import output_folder, side_by_side, stage
 LEDGER_PERIOD = ["ledger_id", "period_name"]
 LedgerPeriod = tuple[int, str]
 
+PAYABLES_BUCKETS = 32
+
 _PAYABLES_KEY = ["ledger_id", "code_combination_id", "trx_currency_code"]
 _PAYABLES_SCHEMA = (
     "ledger_id bigint, code_combination_id bigint, trx_currency_code string, local_balance decimal(38,8), "
-    "entered_balance decimal(38,8), entry_count bigint, last_gl_date timestamp_ntz, merge_action string"
+    "entered_balance decimal(38,8), entry_count bigint, last_gl_date timestamp_ntz, merge_action string, "
+    "changed_by string"
 )
 
 
@@ -55,6 +60,9 @@ def load_journal_tables(
     single ledger and period. Returns line counts and totals per outcome, read back from both.
     """
     books = source if isinstance(source, Books) else Books.from_raw_files(spark, source)
+    if only is not None:
+        books = books_of_journals(books, _is_selected(only))
+        books = books.with_tables(journal_lines=books.journal_lines.join(books.journal_headers, "je_header_id", "semi"))
     store = F.when(F.col("outcome") == "loaded", "loaded").otherwise("quarantine")
     lines = classify_journal_lines(books).withColumn("store", store).where(_is_selected(only))
     path = f"{output_folder(spark, output)}/journals"
@@ -86,36 +94,45 @@ def gl_balance_backfill(
     return stored
 
 
-def payables_balance_table(spark: SparkSession, output: str) -> MergedTable:
-    """Running payables balances per ledger, account and currency, as ``merge_payables_entries`` keeps them."""
-    return MergedTable(spark, f"{output}/payables_balances", _PAYABLES_SCHEMA)
+def stored_payables_balances(spark: SparkSession, output: str) -> DataFrame:
+    """Running payables balances per ledger, account and currency. ``merge_action`` is what the last batch did."""
+    table = _payables_table(spark, output)
+    version = table.version()
+    action = F.when(F.col("changed_by") == version.batch_id, F.col("merge_action")).otherwise("unchanged")
+    return table.read(version).withColumn("merge_action", action).drop("changed_by")
 
 
-def merge_payables_entries(ap_records: DataFrame, output: str, batch_id: str | int) -> bool:
-    """Add a batch of payables rows to the stored balances, without summing history again.
+def merge_payables_entries(
+    ap_records: DataFrame, output: str, batch_id: str | int, buckets: int = PAYABLES_BUCKETS
+) -> bool:
+    """Add a batch of payables rows to the stored balances, reading and rewriting only the buckets that it touches.
 
-    ``merge_action`` says what the batch did to each balance. A batch id that was merged before changes nothing, and
-    the result is then False.
+    A batch id that was merged before changes nothing, and the result is then False.
     """
-    entries = payables_entries(ap_records).select(
-        *_PAYABLES_KEY,
-        F.col("local").alias("local_balance"),
-        F.col("entered").alias("entered_balance"),
-        F.lit(1).alias("entry_count"),
-        F.col("gl_date").alias("last_gl_date"),
-        F.lit(True).alias("new"),
+    changes = payables_entries(ap_records).groupBy(*_PAYABLES_KEY)
+    changes = changes.agg(
+        total("local").alias("local_balance"),
+        total("entered").alias("entered_balance"),
+        F.count("*").alias("entry_count"),
+        F.max("gl_date").alias("last_gl_date"),
+        F.lit("inserted").alias("merge_action"),
+        F.lit(str(batch_id)).alias("changed_by"),
     )
 
-    def combine(stored: DataFrame) -> DataFrame:
-        both = stored.drop("merge_action").withColumn("new", F.lit(False)).unionByName(entries)
-        action = F.when(F.bool_and("new"), "inserted").when(F.bool_or("new"), "updated").otherwise("unchanged")
-        return both.groupBy(*_PAYABLES_KEY).agg(
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        in_both = F.count("*") == 2
+        return stored.unionByName(new).groupBy(*_PAYABLES_KEY).agg(
             *(F.sum(name).alias(name) for name in ("local_balance", "entered_balance", "entry_count")),
             F.max("last_gl_date").alias("last_gl_date"),
-            action.alias("merge_action"),
+            F.when(in_both, "updated").otherwise(F.max("merge_action")).alias("merge_action"),
+            F.when(in_both, str(batch_id)).otherwise(F.max("changed_by")).alias("changed_by"),
         )
 
-    return payables_balance_table(ap_records.sparkSession, output).merge(batch_id, combine)
+    return _payables_table(ap_records.sparkSession, output, buckets).merge(batch_id, changes, combine)
+
+
+def _payables_table(spark: SparkSession, output: str, buckets: int = PAYABLES_BUCKETS) -> MergedTable:
+    return MergedTable(spark, f"{output}/payables_balances", _PAYABLES_SCHEMA, _PAYABLES_KEY, buckets)
 
 
 def _is_selected(only: LedgerPeriod | None) -> Column:

@@ -1,11 +1,13 @@
-"""High-water marks: how far each journal request has got in a period.
+"""High-water marks: how far each journal request has got in a period, for each destination.
 
-Marks are only appended, and only after the output that they stand for is complete. The largest one counts.
+Marks are only appended, and only after the output that they stand for is complete. The largest one counts. Storing or
+exporting lines never counts as delivering them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,9 @@ from closebook.functions.dates import first_mark
 from closebook.functions.filters import flag
 from closebook.functions.money import or_zero
 from closebook.operators.pruning import books_of_journals
+from closebook.plans.destinations import API, JSON, TABLE, TEXT
 from closebook.plans.run import CloseRun
-from closebook.sinks.tables import append_new, read_table
+from closebook.sinks.tables import append_new, partition_folder, read_partitions, read_table
 from closebook.workspace import has_data, stage, stage_and_measure
 
 MARK_KEY = ["config_id", "fiscalyear", "period_name"]
@@ -34,47 +37,58 @@ class JournalWindow:
 
     inputs: ExtractInputs
     folder: str
+    destination: str
     run_no: int
 
-    def commit(self, except_for: DataFrame | None = None) -> None:
-        """Move the marks on, apart from those of the ``config_id``s in ``except_for``."""
-        marks = self._marks(self.inputs.requests)
-        if except_for is not None:
-            marks = marks.join(except_for, "config_id", "left_anti")
-        _append_at_once(marks, f"{self.folder}/marks")
+    def without(self, config_ids: Sequence[int]) -> JournalWindow:
+        """The same window for the other requests."""
+        return replace(self, inputs=self.inputs.without(config_ids))
+
+    def commit(self) -> None:
+        """Move the marks on."""
+        _append_at_once(self._marks(self.inputs.requests), _marks_path(self.folder, self.destination))
 
     def queue(self, payloads: DataFrame) -> DataFrame:
         """Note that ``payloads`` (their ``PAYLOAD_KEY``) hold this window's lines, before any is sent.
 
-        Returns them together with those of earlier windows whose mark still waits for them to be accepted.
+        Returns them together with those of earlier windows that the receiver has not yet accepted in full.
         """
-        window_id, due = F.lit(uuid.uuid4().hex), payloads
-        marks = self._marks(self.inputs.requests.where(flag("incremental_flag")))
-        if has_data(payloads.sparkSession, f"{self.folder}/queued/marks"):
-            due = payloads.unionByName(stage(self._waiting_payloads(marks), "waiting-payloads"))
-        payloads.withColumn("window_id", window_id).write.mode("append").parquet(f"{self.folder}/queued/payloads")
-        _append_at_once(marks.withColumn("window_id", window_id), f"{self.folder}/queued/marks")
+        spark, path, window_id = payloads.sparkSession, f"{self.folder}/queued/payloads", uuid.uuid4().hex
+        marks, due = self._marks(self.inputs.requests.where(flag("incremental_flag"))), payloads
+        if has_data(spark, f"{self.folder}/queued/marks"):
+            windows, found = stage_and_measure(self._open_windows(marks), "windows", ids=F.collect_set("window_id"))
+            folders = [partition_folder(path, "window_id", earlier) for earlier in found["ids"]]
+            schema = "config_id bigint, created timestamp_ntz, payload_id string, window_id string"
+            waiting = read_partitions(spark, path, folders, schema).join(windows, ["window_id", "config_id"], "semi")
+            due = payloads.unionByName(waiting.drop("window_id"))
+        payloads.write.parquet(partition_folder(path, "window_id", window_id))
+        _append_at_once(marks.withColumn("window_id", F.lit(window_id)), f"{self.folder}/queued/marks")
         return due
 
-    def _waiting_payloads(self, requests: DataFrame) -> DataFrame:
+    def _open_windows(self, requests: DataFrame) -> DataFrame:
+        """The requests' queued windows since their last accepted delivery, wherever their marks stand."""
         spark = requests.sparkSession
-        windows = (
+        delivered = read_marks(spark, self.folder, self.destination).groupBy(*MARK_KEY)
+        return (
             _queued_marks(spark, self.folder)
             .join(requests, MARK_KEY, "left_semi")
-            .join(latest_marks(read_marks(spark, self.folder)), MARK_KEY, "left")
-            .where(F.col("high_mark") > F.coalesce("mark", first_mark()))
+            .join(delivered.agg(F.max("run_no").alias("accepted_in")), MARK_KEY, "left")
+            .where(F.col("run_no") > or_zero("accepted_in"))
         )
-        schema = "window_id string, config_id bigint, created timestamp_ntz, payload_id string"
-        payloads = read_table(spark, f"{self.folder}/queued/payloads", schema)
-        return payloads.join(windows, ["window_id", "config_id"], "left_semi").drop("window_id")
 
     def _marks(self, requests: DataFrame) -> DataFrame:
         return requests.select(*MARK_KEY, "high_mark", "low_mark", "run_ts", F.lit(self.run_no).alias("run_no"))
 
 
-def read_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """The marks stored in an output folder. Those taken over from the configs have no run."""
-    return read_table(spark, f"{folder}/marks", MARKS_SCHEMA)
+def read_marks(spark: SparkSession, folder: str, destination: str = TABLE) -> DataFrame:
+    """The marks stored in an output folder for one destination. Those taken over from the configs have no run."""
+    return read_table(spark, _marks_path(folder, destination), MARKS_SCHEMA)
+
+
+def configured_marks(run: CloseRun, requests: DataFrame) -> DataFrame:
+    """The marks that the requests' configs bring along, from which every destination starts."""
+    marks = run.books.extract_configs.join(requests, "config_id", "left_semi").select("config_id", F.inline("marks"))
+    return marks.withColumnsRenamed({"fiscal_year": "fiscalyear", "last_extract_date": "high_mark"}).dropna()
 
 
 def latest_marks(marks: DataFrame) -> DataFrame:
@@ -82,29 +96,26 @@ def latest_marks(marks: DataFrame) -> DataFrame:
     return marks.groupBy(*MARK_KEY).agg(F.max("high_mark").alias("mark"))
 
 
-def open_window(
-    run: CloseRun, extract: Extract, *, replaces_same_run: bool = False, after_queued: bool = False
-) -> JournalWindow:
+def open_window(run: CloseRun, extract: Extract, destination: str) -> JournalWindow:
     """Fix what each journal request extracts now: from its stored mark, if it is incremental, to its latest posting.
 
-    Outputs that are named after ``run_ts`` need ``replaces_same_run``. A rerun overwrites such an output, so it must
-    cover everything between the runs before and after that time again. Deliveries need ``after_queued``, which also
-    skips the lines that are waiting in payloads already.
+    Text and JSON files are named after ``run_ts``. A rerun overwrites such a file, so it covers everything between the
+    runs before and after that time again. A delivery also skips the lines that are waiting in payloads already.
     """
-    inputs, run_no = run.inputs(extract), 1
-    if has_data(run.spark, run.path("marks")):
-        run_no += read_marks(run.spark, run.folder).agg(or_zero(F.max("run_no"))).first()[0]
+    inputs, path, run_no = run.inputs(extract), _marks_path(run.folder, destination), 1
+    if has_data(run.spark, path):
+        run_no += read_marks(run.spark, run.folder, destination).agg(or_zero(F.max("run_no"))).first()[0]
     if extract.incremental:
-        append_new(_configured_marks(run, inputs.requests), run.path("marks"), [*MARK_KEY, "high_mark"])
-        marks = read_marks(run.spark, run.folder)
-        if after_queued:
+        append_new(configured_marks(run, inputs.requests), path, [*MARK_KEY, "high_mark"])
+        marks = read_marks(run.spark, run.folder, destination)
+        if destination == API:
             marks = marks.unionByName(_queued_marks(run.spark, run.folder).drop("window_id"))
-        inputs = _since_marks(inputs, _with_bounds(inputs.requests, marks, replaces_same_run))
+        inputs = _since_marks(inputs, _with_bounds(inputs.requests, marks, destination in (TEXT, JSON)))
         requests = high_water_marks(inputs, between_marks=True)
         windows = requests.withColumn("low_mark", F.coalesce("low_mark", first_mark()))
     else:
         windows = high_water_marks(inputs).withColumn("low_mark", first_mark())
-    return JournalWindow(replace(inputs, requests=stage(windows, "journal-windows")), run.folder, run_no)
+    return JournalWindow(replace(inputs, requests=stage(windows, "journal-windows")), run.folder, destination, run_no)
 
 
 def _since_marks(inputs: ExtractInputs, bounded: DataFrame) -> ExtractInputs:
@@ -134,9 +145,8 @@ def _with_bounds(requests: DataFrame, marks: DataFrame, replaces_same_run: bool)
     return requests.join(bounds, "config_id", "left")
 
 
-def _configured_marks(run: CloseRun, requests: DataFrame) -> DataFrame:
-    marks = run.books.extract_configs.join(requests, "config_id", "left_semi").select("config_id", F.inline("marks"))
-    return marks.withColumnsRenamed({"fiscal_year": "fiscalyear", "last_extract_date": "high_mark"}).dropna()
+def _marks_path(folder: str, destination: str) -> str:
+    return f"{folder}/marks/destination={destination}"
 
 
 def _queued_marks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,111 +1,127 @@
 """The three ways in which an extract reaches its receiver: text files, payload files, or a sender.
 
-For journals each way moves the marks on, once its output is complete.
+Each writes its output, then moves its own journal marks on, and then logs how every config ended.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.extracts.common import Extract, ExtractInputs
+from closebook.extracts.common import Extract, ExtractInputs, Written
+from closebook.plans.destinations import API, JSON, TEXT
 from closebook.plans.marks import open_window
 from closebook.plans.run import CloseRun
+from closebook.sinks.locations import Locations
 from closebook.sinks.outbox import PAYLOAD_KEY, Outbox, Sender, is_accepted
 from closebook.sinks.payloads import (
+    PayloadIndex,
     PayloadSettings,
     build_payloads,
     client_id,
     payload_file_name,
-    payload_rows,
     write_payload_files,
 )
-from closebook.sinks.text_files import CHANNELS, write_text_files
-from closebook.workspace import stage, staged_for_now
+from closebook.sinks.text_files import uses_channel, write_text_files
+from closebook.workspace import side_by_side, staged_for_now
 
-# The output types that a config can name: text, a file of payloads, or payloads for the sender.
-TEXT_OUTPUTS = tuple(sorted(set().union(*CHANNELS.values())))
-JSON_OUTPUT = "JSON"
-API_OUTPUT = "API"
 DEFAULT_ATTEMPTS = 3
 
 
-def publish(run: CloseRun, extract: Extract, settings: PayloadSettings, sender: Sender | None) -> None:
-    """Publish an extract in every way that a valid request of the run asks for, and log the outcomes."""
-    output_type, file_name = F.col("output_type"), extract.layout().file_name(run.spark)
-    if run.asks_for(extract, *TEXT_OUTPUTS):
-        part = run.only(output_type.isin(*TEXT_OUTPUTS))
-        lines = publish_text(part, extract).where(F.col("line_kind") == "data")
-        part.log_outcome(extract, lines.groupBy("config_id", "channel").count().drop("channel").distinct(), file_name)
-    if run.asks_for(extract, JSON_OUTPUT):
-        part = run.only(output_type == JSON_OUTPUT)
-        rows = payload_rows(publish_payloads(part, extract, settings))
-        part.log_outcome(extract, rows.groupBy("config_id").count(), payload_file_name(file_name))
-    if run.asks_for(extract, API_OUTPUT):
-        part = run.only(output_type == API_OUTPUT)
-        status = deliver(part, extract, sender, settings, DEFAULT_ATTEMPTS).groupBy("config_id")
-        counts = status.agg(F.sum("row_count").alias("count"), F.bool_and(is_accepted()).alias("accepted"))
-        part.log_outcome(extract, counts, client_id(), F.when(~F.col("accepted"), "DELIVERY_FAILED"))
-
-
-def outbox_of(run: CloseRun, extract: Extract) -> Outbox:
-    """The payloads that were built from an extract for a sender, and the answers to them."""
-    return Outbox(run.spark, run.path(extract.name, "outbox"))
+def publish_text(run: CloseRun, extract: Extract, locations: Locations | None = None) -> DataFrame:
+    """Write tab-separated files and reports. Returns their lines, read back."""
 
+    def write(inputs: ExtractInputs) -> DataFrame:
+        return write_text_files(*extract.rendered(inputs), run.path(extract.name, "text"), locations)
 
-def publish_text(run: CloseRun, extract: Extract) -> DataFrame:
-    """Write tab-separated files and reports. Returns their lines, read back."""
-    with _named_by_run(run, extract) as inputs:
-        return write_text_files(*extract.rendered(inputs), run.path(extract.name, "text"))
+    lines, overflowed = _write_named_by_run(run, extract, TEXT, write)
+    counted_once = F.when(uses_channel("file"), "file").otherwise("report").alias("channel")
+    data = lines.where(F.col("line_kind") == "data").groupBy("config_id", "channel").count()
+    counts = data.join(run.requests.select("config_id", counted_once), ["config_id", "channel"])
+    run.log_outcome(extract, counts, extract.layout().file_name(run.spark), overflowed)
+    return lines
 
 
-def publish_payloads(run: CloseRun, extract: Extract, settings: PayloadSettings) -> DataFrame:
+def publish_payloads(
+    run: CloseRun, extract: Extract, settings: PayloadSettings, locations: Locations | None = None
+) -> DataFrame:
     """Write files of JSON payloads, with an audit row for each. Returns the payloads, read back and opened."""
     folder = run.path(extract.name, "json")
-    with _named_by_run(run, extract) as inputs:
-        records, headings = extract.rendered(inputs)
-        with staged_for_now(build_payloads(records, headings, settings), "payloads") as payloads:
-            Outbox(run.spark, folder).record(payloads)
-            return write_payload_files(payloads, headings, f"{folder}/files", settings)
 
-
-def fill_outbox(
-    outbox: Outbox, extract: Extract, inputs: ExtractInputs, settings: PayloadSettings, series: str = ""
-) -> DataFrame:
-    """Build the extract's payloads for a sender and store those that are new. Returns the keys of all."""
-    built = build_payloads(*extract.rendered(inputs), settings, series=series, with_batch_id=True)
-    with staged_for_now(built, "payloads") as payloads:
-        outbox.record(payloads)
-        return stage(payloads.select(*PAYLOAD_KEY), "payload-ids")
+    def write(inputs: ExtractInputs) -> tuple[DataFrame, PayloadIndex]:
+        records, headings = extract.rendered(inputs)
+        built = build_payloads(records, headings, settings, rows_repeat=extract.layout().rows_repeat)
+        with staged_for_now(built, "payloads", ["config_id"] if locations else []) as staged:
+            index = PayloadIndex.of(staged)
+            payloads = index.tell_apart(staged)
+            opened, _ = side_by_side(
+                run.spark,
+                lambda: write_payload_files(payloads, headings, f"{folder}/files", settings, locations),
+                lambda: Outbox(run.spark, folder, days=index.days).record(payloads),
+            )
+        return index.tell_apart(opened), index
+
+    (opened, index), overflowed = _write_named_by_run(run, extract, JSON, write)
+    counts = index.contents.groupBy("config_id").agg(F.sum("row_count").alias("count"))
+    run.log_outcome(extract, counts, payload_file_name(extract.layout().file_name(run.spark)), overflowed)
+    return opened
 
 
 def deliver(run: CloseRun, extract: Extract, sender: Sender, settings: PayloadSettings, attempts: int = 1) -> DataFrame:
     """Audit and send payloads, trying each up to ``attempts`` times. Returns their ``delivery_status``.
 
-    A journal request's mark stays where it is until all of its payloads are accepted. Its lines are not packed again
-    in the meantime: the next run sends the outstanding payloads as they are, together with new ones for what has been
-    posted since. So the receiver never sees one line under two ids.
+    An incremental request's mark stays where it is until all of its payloads are accepted. Its lines are not packed
+    again in the meantime: the next run sends the outstanding payloads as they are, together with new ones for what has
+    been posted since. So the receiver never sees one line under two ids. Any other request sends all its rows each
+    time, less the payloads that were accepted before.
     """
     outbox = outbox_of(run, extract)
-    if not extract.incremental:
-        due = fill_outbox(outbox, extract, run.inputs(extract), settings)
-        outbox.send_until_accepted(sender, attempts, due)
-        return outbox.status(due)
-    window = open_window(run, extract, after_queued=True)
-    due = window.queue(fill_outbox(outbox, extract, window.inputs, settings))
-    outbox.send_until_accepted(sender, attempts, due)
-    status = outbox.status(due)
-    window.commit(except_for=status.where(~is_accepted()).select("config_id").distinct())
+    with run.logging_failure(extract):
+        window = open_window(run, extract, API) if extract.incremental else None
+        due, overflowed = extract.without_overflows(
+            window.inputs if window else run.inputs(extract),
+            lambda inputs: fill_outbox(outbox, extract, inputs, settings),
+        )
+        if window:
+            window = window.without(overflowed)
+            due = window.queue(due)
+        outbox = outbox.only(due)
+        outbox.send_until_accepted(sender, attempts)
+        status = outbox.status()
+        if window:
+            refused = status.where(~is_accepted()).select("config_id").distinct().collect()
+            window.without([row.config_id for row in refused]).commit()
+    accepted_rows = F.sum(F.when(is_accepted(), F.col("row_count")).otherwise(0))
+    counts = status.groupBy("config_id").agg(accepted_rows.alias("count"), F.bool_and(is_accepted()).alias("accepted"))
+    run.log_outcome(extract, counts, client_id(), overflowed, F.when(~F.col("accepted"), "DELIVERY_FAILED"))
     return status
 
 
-@contextmanager
-def _named_by_run(run: CloseRun, extract: Extract) -> Iterator[ExtractInputs]:
-    """The inputs for an output that a rerun replaces. Marks are committed only if the block succeeds."""
-    if not extract.incremental:
-        yield run.inputs(extract)
-        return
-    window = open_window(run, extract, replaces_same_run=True)
-    yield window.inputs
-    window.commit()
+def outbox_of(run: CloseRun, extract: Extract) -> Outbox:
+    """The payloads that were built from an extract for a sender, and the answers to them."""
+    return Outbox(run.spark, run.path(extract.name, "outbox"))
+
+
+def fill_outbox(
+    outbox: Outbox, extract: Extract, inputs: ExtractInputs, settings: PayloadSettings, series: str = ""
+) -> DataFrame:
+    """Build the extract's payloads for a sender and store those that are new. Returns the keys of all."""
+    repeats = extract.layout().rows_repeat
+    built = build_payloads(*extract.rendered(inputs), settings, series=series, with_batch_id=True, rows_repeat=repeats)
+    with staged_for_now(built, "payloads") as staged:
+        index = PayloadIndex.of(staged)
+        outbox.on(index.days).record(index.tell_apart(staged))
+    return index.ids().select(*PAYLOAD_KEY)
+
+
+def _write_named_by_run(
+    run: CloseRun, extract: Extract, destination: str, write: Callable[[ExtractInputs], Written]
+) -> tuple[Written, list[int]]:
+    """Write an output that a rerun replaces. Marks are committed only for the configs whose output is complete."""
+    with run.logging_failure(extract):
+        if not extract.incremental:
+            return extract.without_overflows(run.inputs(extract), write)
+        window = open_window(run, extract, destination)
+        written, overflowed = extract.without_overflows(window.inputs, write)
+        window.without(overflowed).commit()
+        return written, overflowed

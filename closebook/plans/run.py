@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -15,16 +18,19 @@ from closebook.functions.money import or_zero
 from closebook.operators.pruning import books_of_periods
 from closebook.operators.requests import RATE_TYPE, resolve_requests
 from closebook.operators.scope import match_rules, scoped_accounts
-from closebook.sinks.tables import read_table, replace_partitions
+from closebook.plans.destinations import FILE_OUTPUTS, TABLE, published_destination
+from closebook.sinks.tables import partition_folder, read_partitions, read_table, replace_partitions
 from closebook.sources.books import Books, Source, open_books
-from closebook.workspace import has_data, output_folder, side_by_side, stage, stage_and_measure
+from closebook.workspace import output_folder, side_by_side, stage, stage_and_measure, subfolders
 
 logger = logging.getLogger(__name__)
 
 SCOPE_TABLE = "account_scope"
+STARTED = "started"
 RUN_LOG_SCHEMA = (
-    "config_id bigint, config_code string, config_type string, status string, error_code string, record_count bigint, "
-    "run_date date, run_ts timestamp_ntz, output_name string, user_name string, run_no int, extract string"
+    "run_no int, config_id bigint, config_code string, config_type string, output_type string, job string, "
+    "extract string, destination string, status string, error_code string, record_count bigint, output_name string, "
+    "file_name string, output_location string, user_name string, run_date date, run_ts timestamp_ntz"
 )
 
 
@@ -33,12 +39,16 @@ class CloseRun:
     """A validated set of requests with everything that their extracts share. ``start_run`` makes one.
 
     ``kinds`` are the pairs of config type and output type among the valid requests, so that unasked work is skipped.
+    A run that ``publishes`` sends each config where its output type says; any other stores tables.
     """
 
     books: Books
     folder: str
     number: int
+    job: str | None
+    publishes: bool
     requests: DataFrame
+    matches: DataFrame | None
     accounts: DataFrame | None
     kinds: frozenset[tuple[str, str | None]]
 
@@ -77,81 +87,130 @@ class CloseRun:
 
     def store_scope(self) -> None:
         """Replace the stored account list of every valid request."""
-        configs = self.books.extract_configs.join(self.valid_requests, "config_id", "left_semi")
-        matches = match_rules(self.books.accounts, configs)
-        replace_partitions(matches, self.path(SCOPE_TABLE), ["config_id"], configs.select("config_id"))
+        valid = self.valid_requests.select("config_id")
+        replace_partitions(self.matches.join(valid, "config_id", "semi"), self.path(SCOPE_TABLE), ["config_id"], valid)
+
+    def log_start(self, extracts: Sequence[Extract]) -> None:
+        """Record, before any output is touched, which requests are under way and which cannot run.
+
+        From here on no earlier output of theirs counts as complete, even if the run dies without another word.
+        """
+        self._log(self.requests, extracts, STARTED)
+
+    def log_idle(self, extracts: Sequence[Extract]) -> None:
+        """Record that there was nothing to do for the valid requests."""
+        self._log(self.valid_requests, extracts)
 
     def log_outcome(
-        self, extract: Extract, counts: DataFrame, output_name: Column, error: Column | None = None
+        self,
+        extract: Extract,
+        counts: DataFrame,
+        output_name: Column,
+        overflowed: Sequence[int] = (),
+        error: Column | None = None,
     ) -> None:
         """Record how the valid requests of the extract's type ended.
 
         ``counts`` has the ``count`` of rows per ``config_id``, and whatever the ``error`` code is computed from. Having
         no rows is a success, except for exchange rates.
         """
-        requests = self.inputs(extract).requests.join(counts, "config_id", "left")
-        no_data = F.when((F.col("config_type") == RATE_TYPE) & F.col("count").isNull(), "NO_DATA")
-        error_code = no_data if error is None else F.coalesce(error, no_data)
-        self._log(requests.withColumn("error_code", error_code), extract.name, or_zero("count"), output_name)
-
-    def log_failure(self, extract: Extract) -> None:
-        """Record that the valid requests of the extract's type were tried and did not complete."""
-        failed = self.inputs(extract).requests.withColumn("error_code", F.lit("EXTRACT_FAILED"))
-        self._log(failed, extract.name, F.lit(0), F.lit(None))
-
-    def log_rejected(self) -> None:
-        """Record the requests that cannot run, with their error codes."""
-        self._log(self.requests.where(F.col("error_code").isNotNull()), "rejected", F.lit(0), F.lit(None))
+        if overflowed:
+            logger.warning("The amounts of configs %s do not fit their columns.", sorted(overflowed))
+        error_code = F.coalesce(
+            F.when(F.col("config_id").isin(*overflowed), "AMOUNT_OVERFLOW"),
+            F.lit(error),
+            F.when((F.col("config_type") == RATE_TYPE) & F.col("count").isNull(), "NO_DATA"),
+        )
+        requests = self.inputs(extract).requests.join(counts, "config_id", "left").withColumn("error_code", error_code)
+        self._log(requests, [extract], record_count=or_zero("count"), output_name=output_name)
+
+    @contextmanager
+    def logging_failure(self, extract: Extract) -> Iterator[None]:
+        """If the block raises, record that the valid requests of the extract's type did not complete."""
+        try:
+            yield
+        except Exception:
+            self._log(self.inputs(extract).requests.withColumn("error_code", F.lit("EXTRACT_FAILED")), [extract])
+            raise
 
     def summary(self) -> DataFrame:
         """What has been logged for this run."""
-        return read_run_log(self.spark, self.folder).where(F.col("run_no") == self.number)
-
-    def _log(self, requests: DataFrame, name: str, record_count: Column, output_name: Column) -> None:
+        return read_run_log(self.spark, self.folder, self.number)
+
+    def _log(
+        self,
+        requests: DataFrame,
+        extracts: Sequence[Extract],
+        status: str = "ok",
+        record_count: Column | int = 0,
+        output_name: Column | None = None,
+    ) -> None:
+        names = (F.when(F.col("config_type") == extract.config_type, extract.name) for extract in extracts)
+        count, name = F.lit(record_count).cast("bigint"), F.lit(output_name).cast("string")
+        is_file = F.lit(self.publishes) & F.col("output_type").isin(*FILE_OUTPUTS)
+        location = F.col("output_location") if "output_location" in requests.columns else F.lit(None).cast("string")
         entries = requests.select(
-            "config_id",
-            "config_code",
-            "config_type",
-            F.when(F.col("error_code").isNull(), "ok").otherwise("error").alias("status"),
-            "error_code",
-            record_count.cast("bigint").alias("record_count"),
-            day_of("run_ts").alias("run_date"),
-            "run_ts",
-            output_name.cast("string").alias("output_name"),
+            "config_id", "config_code", "config_type", "output_type", "error_code", "run_ts",
+            F.lit(self.job).cast("string").alias("job"),
+            F.coalesce(*names, F.lit(None).cast("string")).alias("extract"),
+            (published_destination() if self.publishes else F.lit(TABLE)).alias("destination"),
+            F.when(F.col("error_code").isNull(), status).otherwise("error").alias("status"),
+            count.alias("record_count"),
+            name.alias("output_name"),
+            F.when(is_file & (count > 0), name).alias("file_name"),
+            location.alias("output_location"),
             F.current_user().alias("user_name"),
+            day_of("run_ts").alias("run_date"),
         )
-        entries.write.mode("append").parquet(self.path("run_log", f"run_no={self.number}", f"extract={name}"))
+        entries.write.parquet(self.path("run_log", f"run_no={self.number}", f"entry=e{uuid.uuid4().hex}"))
 
 
 def start_run(
-    spark: SparkSession, source: Source, output: str | None, *extracts: Extract, where: Column | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None,
+    *extracts: Extract,
+    job: str | None = None,
+    where: Column | None = None,
+    publishes: bool = False,
+    keeps_scope: bool = False,
 ) -> CloseRun:
-    """Validate the configs of the extracts' types, or of all types, that meet ``where``. Writes no output yet."""
+    """Validate the configs of the extracts' types, or of all types, that meet ``where``. Writes no output yet.
+
+    ``job`` names the run in the log. ``keeps_scope`` saves the rule matches, so that ``store_scope`` reuses them.
+    """
     books, folder = open_books(spark, source), output_folder(spark, output)
     types = sorted({extract.config_type for extract in extracts})
     configs = books.extract_configs.where(F.col("config_type").isin(*types)) if types else books.extract_configs
     if where is not None:
         configs = configs.where(where)
 
-    number = _next_number(spark, folder)
+    identity = (folder, _next_number(spark, folder), job, publishes)
     if types == [RATE_TYPE]:
         # Exchange rates need no ledger, period or account, so there is nothing that could be invalid.
         requests = configs.withColumn("error_code", F.lit(None).cast("string"))
         kinds = requests.agg(_among_valid(_kind())).first()[0]
-        return CloseRun(books, folder, number, requests, None, frozenset(map(tuple, kinds)))
+        return CloseRun(books, *identity, requests, None, None, frozenset(map(tuple, kinds)))
 
-    (requests, found), accounts = side_by_side(
-        spark,
-        lambda: _validate(books, configs),
-        lambda: stage(scoped_accounts(books.accounts, configs), "scoped-accounts"),
-    )
+    def find_accounts() -> tuple[DataFrame, DataFrame]:
+        matches = match_rules(books.accounts, configs)
+        matches = stage(matches, "rule-matches") if keeps_scope else matches
+        return matches, stage(scoped_accounts(books.accounts, matches), "scoped-accounts")
+
+    (requests, found), scope = side_by_side(spark, lambda: _validate(books, configs), find_accounts)
     narrowed = books_of_periods(books, found["ledger_ids"], found["period_names"]).with_tables(extract_configs=configs)
-    return CloseRun(narrowed, folder, number, requests, accounts, frozenset(map(tuple, found["kinds"])))
+    return CloseRun(narrowed, *identity, requests, *scope, frozenset(map(tuple, found["kinds"])))
 
 
-def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per run and config that was logged in an output folder."""
-    return read_table(spark, f"{folder}/run_log", RUN_LOG_SCHEMA)
+def read_run_log(spark: SparkSession, folder: str, run_no: int | None = None) -> DataFrame:
+    """One row per run and config in an output folder. The status is ``ok``, ``error``, or ``started`` with no end."""
+    path = f"{folder}/run_log"
+    if run_no is None:
+        entries = read_table(spark, path, RUN_LOG_SCHEMA)
+    else:
+        entries = read_partitions(spark, path, [partition_folder(path, "run_no", run_no)], RUN_LOG_SCHEMA)
+    final = F.max_by(F.struct(*entries.drop("entry").columns), F.col("status") != STARTED)
+    return entries.groupBy("run_no", "config_id").agg(final.alias("final")).select("final.*")
 
 
 def _validate(books: Books, configs: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
@@ -179,6 +238,5 @@ def _among_valid(value: Column) -> Column:
 
 
 def _next_number(spark: SparkSession, folder: str) -> int:
-    if not has_data(spark, f"{folder}/run_log"):
-        return 1
-    return read_run_log(spark, folder).agg(or_zero(F.max("run_no")) + 1).first()[0]
+    earlier = subfolders(spark, f"{folder}/run_log", "run_no=")
+    return 1 + max((int(path.rpartition("=")[2]) for path in earlier), default=0)

@@ -1,4 +1,4 @@
-"""Storing a run's extracts as typed tables. The order is always the rows, then the marks, then the log."""
+"""Storing a run's extracts as typed tables. The order is always a start entry, the rows, the marks, the outcome."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.extracts.common import Extract
+from closebook.extracts.common import Extract, ExtractInputs
 from closebook.extracts.journal import JOURNAL
 from closebook.operators.requests import RATE_TYPE
+from closebook.plans.destinations import TABLE
 from closebook.plans.marks import JournalWindow, open_window
 from closebook.plans.run import CloseRun
 from closebook.sinks.tables import replace_and_read
@@ -17,28 +18,29 @@ from closebook.workspace import side_by_side
 
 
 class Stored(NamedTuple):
-    """Rows as read back, and the folder that holds them by config."""
+    """Rows as read back, the folder that holds them by config, and the configs that an overflow kept out of it."""
 
     rows: DataFrame
+    overflowed: list[int]
     path: str
 
 
-def store_extracts(run: CloseRun, extracts: Sequence[Extract]) -> list[DataFrame]:
+def store_extracts(run: CloseRun, extracts: Sequence[Extract], *, skip_unasked: bool = False) -> list[DataFrame]:
     """Store and log several extracts of a run side by side. Each is logged as soon as its own output is complete.
 
-    When one fails, the others still finish. Its configs are logged as failed, and the exception is raised at the end.
+    A config whose amounts overflow fails alone. On any other failure the other extracts still finish, the configs of
+    this one are logged as failed, and the exception is raised at the end.
     """
 
     def store_and_log(extract: Extract) -> DataFrame:
-        try:
+        with run.logging_failure(extract):
             stored = store_rows(run, extract)
-        except Exception:
-            run.log_failure(extract)
-            raise
         log_rows(run, extract, stored)
         return stored.rows
 
-    tasks = [*(partial(store_and_log, extract) for extract in extracts), run.log_rejected]
+    run.log_start(extracts)
+    extracts = [extract for extract in extracts if run.asks_for(extract) or not skip_unasked]
+    tasks = [partial(store_and_log, extract) for extract in extracts]
     if any(extract.config_type != RATE_TYPE for extract in extracts):
         tasks.append(run.store_scope)
     return side_by_side(run.spark, *tasks)[: len(extracts)]
@@ -48,20 +50,24 @@ def store_rows(run: CloseRun, extract: Extract) -> Stored:
     """Write an extract's rows. A journal's marks move on once that has succeeded, after a full run too."""
     if extract.config_type != JOURNAL.config_type:
         return write_rows(run, extract)
+    opening = partial(open_window, run, extract, TABLE)
     if extract.incremental:
-        window = open_window(run, extract)
+        window = opening()
         stored = write_increment(extract, window)
     else:
-        stored, window = side_by_side(run.spark, partial(write_rows, run, extract), partial(open_window, run, extract))
-    window.commit()
+        stored, window = side_by_side(run.spark, partial(write_rows, run, extract), opening)
+    window.without(stored.overflowed).commit()
     return stored
 
 
 def write_rows(run: CloseRun, extract: Extract) -> Stored:
     """Replace the stored rows of the run's valid configs."""
-    inputs, path = run.inputs(extract), rows_path(run.folder, extract)
-    owned = inputs.requests.select("config_id")
-    return Stored(replace_and_read(extract.rows(inputs), path, ["config_id"], owned), path)
+    path = rows_path(run.folder, extract)
+
+    def write(inputs: ExtractInputs) -> DataFrame:
+        return replace_and_read(extract.rows(inputs), path, ["config_id"], inputs.requests.select("config_id"))
+
+    return Stored(*extract.without_overflows(run.inputs(extract), write), path)
 
 
 def write_increment(extract: Extract, window: JournalWindow) -> Stored:
@@ -69,14 +75,23 @@ def write_increment(extract: Extract, window: JournalWindow) -> Stored:
 
     A run number is used again until its marks are committed, so this replaces whatever a failed attempt left.
     """
-    path = f"{rows_path(window.folder, extract)}/run_no={window.run_no}"
-    return Stored(replace_and_read(extract.rows(window.inputs), path, ["config_id"]), path)
+    return write_run(extract, window.inputs, window.folder, window.run_no)
+
+
+def write_run(extract: Extract, inputs: ExtractInputs, folder: str, run_no: int) -> Stored:
+    """Store an extract's rows under a run number."""
+    path = f"{rows_path(folder, extract)}/run_no={run_no}"
+
+    def write(fitting: ExtractInputs) -> DataFrame:
+        return replace_and_read(extract.rows(fitting), path, ["config_id"])
+
+    return Stored(*extract.without_overflows(inputs, write), path)
 
 
 def log_rows(run: CloseRun, extract: Extract, stored: Stored) -> None:
-    """Record the run's valid configs as complete, each with its folder and its number of stored rows."""
+    """Record how the run's valid configs ended, each with its folder and its number of stored rows."""
     folder = F.concat(F.lit(f"{stored.path}/config_id="), "config_id")
-    run.log_outcome(extract, stored.rows.groupBy("config_id").count(), folder)
+    run.log_outcome(extract, stored.rows.groupBy("config_id").count(), folder, stored.overflowed)
 
 
 def rows_path(folder: str, extract: Extract) -> str:

@@ -35,7 +35,7 @@ def accounts_with_layouts(books: Books) -> DataFrame:
     """One row per config, valid or not, and account in its scope, with the config's ``key_layout``."""
     configs = books.extract_configs
     layouts = configs.select("config_id", shown_layout("layout").alias("key_layout"))
-    accounts = spread(scoped_accounts(books.accounts, configs), "code_combination_id")
+    accounts = spread(scoped_accounts(books.accounts, match_rules(books.accounts, configs)), "code_combination_id")
     return accounts.withColumn("config_id", F.explode("scope")).drop("scope").join(layouts, "config_id")
 
 

@@ -1,19 +1,20 @@
 """The audit trail of payloads, and their delivery through a sender that the caller supplies.
 
-A payload is stored before it is sent, and always sent as stored. Both tables are only ever appended to. Spark may
-repeat a task, so a receiver can get a payload more than once, but always under the same id.
+A payload is stored before it is sent, and always sent as stored. Both tables are only ever appended to, in a folder
+per run date. Spark may repeat a task, so a receiver can get a payload more than once, but always under the same id.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.pruning import within_range_of
-from closebook.sinks.tables import append_new, read_table
+from closebook.functions.dates import day_of
+from closebook.sinks.tables import partition_folder, read_partitions, read_table
 
 ACCEPTED = 200
 # The code recorded when the sender raised an exception instead of answering.
@@ -23,9 +24,11 @@ RESPONSE_TEXT_LIMIT = 1900
 PAYLOAD_KEY = ("config_id", "created", "payload_id")
 AUDIT_SCHEMA = (
     "payload_id string, config_id bigint, file_name string, type string, created timestamp_ntz, encrypted boolean, "
-    "row_count int, body string"
+    "row_count int, body string, run_date date"
+)
+ANSWER_SCHEMA = (
+    "payload_id string, attempt int, response_code int, response_text string, completed_at timestamp_ntz, run_date date"
 )
-ANSWER_SCHEMA = "payload_id string, attempt int, response_code int, response_text string, completed_at timestamp_ntz"
 
 Sender = Callable[[Mapping[str, Any]], tuple[int, str] | tuple[int, str, datetime]]
 """Runs on the executors. Gets ``payload_id``, ``config_id``, ``created``, ``attempt`` and ``body``, and returns the
@@ -41,6 +44,7 @@ def deliver_payloads(payloads: DataFrame, sender: Sender) -> DataFrame:
             "response_code": pa.int32(),
             "response_text": pa.string(),
             "completed_at": pa.timestamp("us"),
+            "run_date": pa.date32(),
         }
     )
 
@@ -50,7 +54,8 @@ def deliver_payloads(payloads: DataFrame, sender: Sender) -> DataFrame:
         except Exception as error:
             code, text, completed = NO_ANSWER, f"{type(error).__name__}: {error}", []
         completed_at = completed[0] if completed else datetime.now(UTC).replace(tzinfo=None)
-        return dict(zip(arrow_schema.names, (payload["payload_id"], payload["attempt"], code, text, completed_at)))
+        answer = (payload["payload_id"], payload["attempt"], code, text, completed_at, payload["created"].date())
+        return dict(zip(arrow_schema.names, answer))
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,42 +77,68 @@ def is_accepted() -> Column:
     return F.col("response_code").eqNullSafe(ACCEPTED)
 
 
+@dataclass(frozen=True)
 class Outbox:
-    """The stored payloads of one extract and the answers to them. With ``batch``, just that batch's part of them."""
+    """The stored payloads of one extract and the answers to them.
+
+    With ``batch`` it is that batch's part of them, with ``days`` the part of those run dates, and with ``due`` the
+    payloads that are listed there.
+    """
+
+    spark: SparkSession
+    folder: str
+    batch: int | None = None
+    days: Sequence[date] | None = None
+    due: DataFrame | None = None
+
+    def on(self, days: Sequence[date]) -> "Outbox":
+        """The part of some run dates. No other is listed or read."""
+        return replace(self, days=days)
 
-    def __init__(self, spark: SparkSession, folder: str, batch: int | None = None):
-        part = "" if batch is None else f"/batch={batch}"
-        self._spark, self._audit, self._answers = spark, f"{folder}/audit{part}", f"{folder}/answers{part}"
+    def only(self, due: DataFrame) -> "Outbox":
+        """The payloads whose ``PAYLOAD_KEY`` is in ``due``."""
+        return replace(self, due=due).on(due.agg(F.collect_set(day_of("created"))).first()[0])
 
     def audit(self) -> DataFrame:
         """One row per payload."""
-        return read_table(self._spark, self._audit, AUDIT_SCHEMA)
+        audit = self._read("audit", AUDIT_SCHEMA)
+        return audit if self.due is None else audit.join(self.due, "payload_id", "left_semi")
 
     def answers(self) -> DataFrame:
         """One row per attempt."""
-        return read_table(self._spark, self._answers, ANSWER_SCHEMA)
+        return self._read("answers", ANSWER_SCHEMA)
 
-    def status(self, only: DataFrame | None = None) -> DataFrame:
-        """The ``delivery_status`` of all payloads, or of those whose ``PAYLOAD_KEY`` is in ``only``."""
-        audit = self.audit()
-        if only is not None:
-            audit = within_range_of(audit, only, "created").join(only, "payload_id", "left_semi")
-        return delivery_status(audit, self.answers())
+    def status(self) -> DataFrame:
+        """The ``delivery_status`` of the payloads."""
+        return delivery_status(self.audit(), self.answers())
 
     def record(self, payloads: DataFrame) -> None:
         """Store the payloads that are not stored yet."""
-        append_new(payloads, self._audit, ["payload_id"])
+        new = payloads.join(self.audit(), "payload_id", "left_anti")
+        self._append("audit", new.withColumn("run_date", day_of("created")))
 
-    def send(self, sender: Sender, only: DataFrame | None = None, *, resend_accepted: bool = False) -> int:
+    def send(self, sender: Sender, *, resend_accepted: bool = False) -> int:
         """Try each payload once, by default only those not accepted yet. Returns how many failed."""
-        due = self.status(only).where(F.lit(resend_accepted) | ~is_accepted())
+        due = self.status().where(F.lit(resend_accepted) | ~is_accepted())
         outcome = Observation()
         answers = deliver_payloads(due.withColumn("attempt", F.col("attempts") + 1), sender)
-        answers.observe(outcome, F.count_if(~is_accepted()).alias("failed")).write.mode("append").parquet(self._answers)
+        self._append("answers", answers.observe(outcome, F.count_if(~is_accepted()).alias("failed")))
         return outcome.get["failed"]
 
-    def send_until_accepted(self, sender: Sender, attempts: int, only: DataFrame | None = None) -> None:
+    def send_until_accepted(self, sender: Sender, attempts: int) -> None:
         """Try the payloads that are not accepted yet, up to ``attempts`` more times each."""
         for _ in range(attempts):
-            if not self.send(sender, only):
+            if not self.send(sender):
                 return
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}" + ("" if self.batch is None else f"/batch={self.batch}")
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        path = self._path(table)
+        if self.days is None:
+            return read_table(self.spark, path, schema)
+        return read_partitions(self.spark, path, [partition_folder(path, "run_date", day) for day in self.days], schema)
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy("run_date").parquet(self._path(table))

@@ -9,13 +9,17 @@ therefore gives the same ids for the same content, and a receiver can discard wh
 """
 
 from dataclasses import dataclass, field
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.dates import day_of
 from closebook.functions.filters import flag
-from closebook.sinks.tables import overwrite_partitions, read_table
+from closebook.operators.skew import spread
+from closebook.sinks.locations import FILE_KEY, Locations, write_in_locations
+from closebook.sinks.tables import overwrite_and_read
 from closebook.workspace import stage_and_measure
 
 KEY_BYTES = 32
@@ -43,21 +47,68 @@ class PayloadSettings:
             raise ValueError("A payload must hold at least one row.")
 
 
+@dataclass(frozen=True)
+class PayloadIndex:
+    """One narrow row per distinct content among built payloads, with its ``copies`` and their total ``row_count``.
+
+    Equal lines are legitimate and can fill equal payloads, which still need ids of their own.
+    """
+
+    contents: DataFrame
+    has_copies: bool
+    days: tuple[date, ...]
+
+    @classmethod
+    def of(cls, payloads: DataFrame) -> "PayloadIndex":
+        """From a stored table of ``build_payloads``, without reading its bodies."""
+        grouped = payloads.groupBy("config_id", "created", F.col("payload_id").alias("digest"))
+        contents, found = stage_and_measure(
+            grouped.agg(F.count("*").alias("copies"), F.sum("row_count").alias("row_count")),
+            "payload-index",
+            repeated=F.count_if(F.col("copies") > 1),
+            days=F.collect_set(day_of("created")),
+        )
+        return cls(contents, found["repeated"] > 0, tuple(found["days"]))
+
+    def ids(self) -> DataFrame:
+        """One row per payload. The first of a content has its ``digest`` as ``payload_id``, and the others vary it."""
+        numbered = self.contents.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        varied = F.sha2(F.concat_ws("\n", "digest", "copy"), 256)
+        return numbered.withColumn("payload_id", F.when(F.col("copy") == 1, F.col("digest")).otherwise(varied))
+
+    def tell_apart(self, payloads: DataFrame) -> DataFrame:
+        """The indexed payloads under their final ``ids``. Only the text of those that have copies is moved."""
+        if not self.has_copies:
+            return payloads
+        repeated = self.contents.where(F.col("copies") > 1).select(F.col("digest").alias("payload_id"))
+        originals = payloads.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"])
+        ids = spread(self.ids().where(F.col("copies") > 1).select("digest", "payload_id"), "payload_id")
+        copies = ids.join(originals.withColumnRenamed("payload_id", "digest"), "digest").drop("digest")
+        return payloads.join(repeated, "payload_id", "left_anti").unionByName(copies)
+
+
 def build_payloads(
-    records: DataFrame, headings: DataFrame, settings: PayloadSettings, *, series: str = "", with_batch_id: bool = False
+    records: DataFrame,
+    headings: DataFrame,
+    settings: PayloadSettings,
+    *,
+    series: str = "",
+    with_batch_id: bool = False,
+    rows_repeat: bool = False,
 ) -> DataFrame:
-    """Turn the records of a ``TextLayout`` into payloads, one row each, ready for the outbox.
+    """Turn the records of a ``TextLayout`` into payloads, one row each, with a digest of the content as id.
 
     ``series`` goes into the ids, to tell apart deliveries of one request that may hold equal rows. ``with_batch_id``
-    adds ``bid`` for journal requests that ask for it. The records are counted in a pass of their own, which
-    renders no fields, so that their plain text is never stored.
+    adds ``bid`` for journal requests that ask for it. Unless the headings know their number, the records are counted
+    in a pass of their own, which renders no fields, so that their plain text is never stored.
     """
-    counts = records.groupBy("config_id").agg(F.count("*").alias("record_count"))
-    outputs = headings.join(counts, "config_id").withColumn("encrypted", flag("encrypt_flag"))
+    if "record_count" not in headings.columns:
+        headings = headings.join(records.groupBy("config_id").agg(F.count("*").alias("record_count")), "config_id")
+    outputs = headings.where(F.col("record_count") > 0).withColumn("encrypted", flag("encrypt_flag"))
     outputs, found = stage_and_measure(outputs, "payload-outputs", encrypted=F.count_if("encrypted"))
     if found["encrypted"] and settings.key is None:
         raise ValueError(f"{found['encrypted']} requests ask for encryption, but no key was given.")
-    tables = columnar_payloads(records, outputs, settings.max_rows)
+    tables = columnar_payloads(records, outputs, settings.max_rows, rows_repeat)
     envelopes = outputs.select(
         "config_id", "type", "encrypted", F.col("run_ts").alias("created"),
         payload_file_name(F.col("file_name")).alias("file_name"),
@@ -67,16 +118,15 @@ def build_payloads(
         F.lit(TRANSFER_MODE).alias("mode"),
         F.when(F.lit(with_batch_id) & flag("batch_id_flag"), F.col("batch_id").cast("bigint")).alias("bid"),
     )
-    return _with_key(_number_copies(tables).join(envelopes, "config_id"), settings).select(
+    return _with_key(tables.join(envelopes, "config_id"), settings).select(
         _payload_id(series).alias("payload_id"),
         "config_id", "file_name", "type", "created", "encrypted", "row_count",
         _body().alias("body"),
     )
 
 
-def columnar_payloads(records: DataFrame, outputs: DataFrame, max_rows: int) -> DataFrame:
+def columnar_payloads(records: DataFrame, outputs: DataFrame, max_rows: int, rows_repeat: bool = False) -> DataFrame:
     """Split each request's records into chunks of at most ``max_rows``, and transpose each into ``filedata``."""
-    buckets = F.ceil(F.col("record_count") / (max_rows * _PAYLOADS_PER_BUCKET))
     row_no = F.row_number().over(Window.partitionBy("config_id", "bucket").orderBy("order", "fields"))
 
     def member(label: Column, position: Column) -> Column:
@@ -86,8 +136,7 @@ def columnar_payloads(records: DataFrame, outputs: DataFrame, max_rows: int) ->
     # Members are joined as text, since a map would refuse a layout that uses one label twice.
     filedata = F.concat(F.lit("{"), F.array_join(F.transform("labels", member), ","), F.lit("}"))
     return (
-        records.join(outputs.select("config_id", buckets.alias("buckets")), "config_id")
-        .withColumn("bucket", F.pmod(F.xxhash64("order"), "buckets"))
+        in_buckets(records, outputs, max_rows, rows_repeat)
         .withColumn("row_no", row_no)
         .groupBy("config_id", "bucket", F.ceil(F.col("row_no") / max_rows))
         .agg(F.sort_array(F.collect_list(F.struct("row_no", "fields"))).alias("rows"))
@@ -96,6 +145,24 @@ def columnar_payloads(records: DataFrame, outputs: DataFrame, max_rows: int) ->
     )
 
 
+def in_buckets(records: DataFrame, outputs: DataFrame, max_rows: int, rows_repeat: bool) -> DataFrame:
+    """The records with their ``bucket``. Equal ones are counted, and dealt out a payload's worth at a time."""
+    buckets = F.ceil(F.col("record_count") / (max_rows * _PAYLOADS_PER_BUCKET))
+    sizes = outputs.select("config_id", buckets.alias("buckets"))
+    if not rows_repeat:
+        return records.join(sizes, "config_id").withColumn("bucket", F.pmod(F.xxhash64("order"), "buckets"))
+    still_to_deal = F.explode(F.sequence("count", F.lit(1), F.lit(-max_rows)))
+    return (
+        records.groupBy("config_id", "order", "fields")
+        .count()
+        .join(sizes, "config_id")
+        .withColumn("left", still_to_deal)
+        .withColumn("bucket", F.pmod(F.xxhash64("order", "left"), "buckets"))
+        .repartition("config_id", "bucket")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(max_rows)))))
+    )
+
+
 def client_id() -> Column:
     """The name under which the receiver knows a config."""
     return F.concat("config_code", F.lit(CLIENT_ID_SUFFIX))
@@ -107,15 +174,20 @@ def payload_file_name(text_file_name: Column) -> Column:
     return F.concat(prefix, text_file_name)
 
 
-def write_payload_files(payloads: DataFrame, headings: DataFrame, path: str, settings: PayloadSettings) -> DataFrame:
-    """Write one payload per line under each request's file name. Returns them read back, opened and with their ids."""
-    keys = ["config_id", "file_name"]
+def write_payload_files(
+    payloads: DataFrame, headings: DataFrame, path: str, settings: PayloadSettings, locations: Locations | None = None
+) -> DataFrame:
+    """Write one payload per line under each request's file name, in ``locations`` or else under ``path``.
+
+    Returns them read back and opened, each with the digest that ``build_payloads`` gave it.
+    """
     owned = headings.select("config_id", payload_file_name(F.col("file_name")).alias("file_name"))
-    bodies = payloads.select("body", *keys)
-    overwrite_partitions(bodies, path, keys, owned, "text")
-    written = read_table(payloads.sparkSession, path, bodies.schema, "text").join(owned, keys, "left_semi")
-    opened = _number_copies(open_payloads(written, settings))
-    return _with_key(opened, settings).withColumn("payload_id", _payload_id("")).drop("key", "copy")
+    bodies = payloads.select("body", *FILE_KEY)
+    if locations:
+        written = write_in_locations(bodies, owned, locations)
+    else:
+        written = overwrite_and_read(bodies, path, FILE_KEY, owned, "text")
+    return _with_key(open_payloads(written, settings), settings).withColumn("payload_id", _payload_id("")).drop("key")
 
 
 def open_payloads(payloads: DataFrame, settings: PayloadSettings) -> DataFrame:
@@ -153,16 +225,10 @@ def _with_key(frame: DataFrame, settings: PayloadSettings) -> DataFrame:
     return frame.withColumn("key", frame.sparkSession.createDataFrame(pa.table({"key": [settings.key]})).scalar())
 
 
-def _number_copies(payloads: DataFrame) -> DataFrame:
-    """Equal lines are legitimate and can fill equal payloads. ``copy`` numbers those, so each gets its own id."""
-    counted = payloads.groupBy(*payloads.columns).agg(F.count("*").alias("copies"))
-    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-
-
 def _payload_id(series: str) -> Column:
     """A digest of the content. With encryption the key goes into it, so that guesses cannot be checked against it."""
     secret = F.when(F.col("encrypted"), F.hex("key"))
-    parts = ("config_id", "file_name", "aid", "sid", F.lit(series), "copy", "filedata")
+    parts = ("config_id", "file_name", "aid", "sid", F.lit(series), "filedata")
     return F.sha2(F.concat_ws("\n", secret, *parts), 256)
 
 

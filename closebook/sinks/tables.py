@@ -1,18 +1,18 @@
-"""Stored tables that can be written again safely: by partition, by appending what is new, or by merging batches."""
+"""Stored tables that can be written again safely: by partition, or by appending what is new."""
 
 import re
-import uuid
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.workspace import has_data
+from closebook.workspace import any_data_file, exists, has_data, side_by_side, subfolders
 
+# How Spark names a partition's folder: this for null, and a percent code for each of these characters.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -29,6 +29,27 @@ def read_table(
     return spark.read.load(path, format=data_format, schema=schema, **options)
 
 
+def read_partitions(
+    spark: SparkSession,
+    path: str,
+    folders: Iterable[str],
+    schema: StructType | str,
+    data_format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """Those of a table's ``folders`` that exist. The rest of the table is not even listed."""
+    present = [folder.replace("}", r"\}") for folder in folders if exists(spark, folder)]
+    if not present:
+        return empty_table(spark, schema)
+    return spark.read.load(present, format=data_format, schema=schema, basePath=path, **options)
+
+
+def partition_folder(parent: str, key: str, value: object) -> str:
+    """Where Spark puts the rows that have a value."""
+    name = _NULL_PARTITION if value in (None, "") else _ESCAPED.sub(lambda sign: f"%{ord(sign[0]):02X}", str(value))
+    return f"{parent}/{key}={name}"
+
+
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose keys are not stored yet, so that a repeated call adds nothing."""
     stored = read_table(rows.sparkSession, path, rows.schema)
@@ -42,10 +63,23 @@ def replace_partitions(rows: DataFrame, path: str, keys: Sequence[str], owned: D
 
 def replace_and_read(rows: DataFrame, path: str, keys: Sequence[str], owned: DataFrame | None = None) -> DataFrame:
     """``replace_partitions``, then read this write's partitions back."""
-    has_others = owned is not None and has_data(rows.sparkSession, path)
-    replace_partitions(rows, path, keys, owned)
-    stored = read_table(rows.sparkSession, path, rows.schema)
-    return (stored.join(owned, owned.columns, "left_semi") if has_others else stored).select(*rows.columns)
+    return overwrite_and_read(rows.hint("rebalance", *keys), path, keys, owned)
+
+
+def overwrite_and_read(
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    owned: DataFrame | None = None,
+    data_format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """``overwrite_partitions``, then read this write's partitions back."""
+    spark = rows.sparkSession
+    has_others = owned is not None and has_data(spark, path)
+    overwrite_partitions(rows, path, keys, owned, data_format, **options)
+    folders = owned_folders(spark, path, keys, owned) if has_others else [path] * has_data(spark, path)
+    return read_partitions(spark, path, folders, rows.schema, data_format, **options).select(*rows.columns)
 
 
 def overwrite_partitions(
@@ -59,76 +93,35 @@ def overwrite_partitions(
     """Store ``rows`` in one folder per value of ``keys``.
 
     ``owned`` has some of the key columns and lists the partitions that this write answers for; the default is all.
-    Those are replaced, by an empty one where there are no rows any more. Other partitions are left alone.
+    Those are replaced, by an empty one where there are no rows any more. Other partitions are not looked at.
     """
-
-    def listing() -> dict[str, set[str]]:
-        return _files_by_folder(read_table(rows.sparkSession, path, rows.schema, data_format, **options))
-
-    before = listing()
+    spark = rows.sparkSession
+    earlier = owned_folders(spark, path, keys, owned) if has_data(spark, path) else []
+    # Spark replaces only the partitions for which it has rows, so one whose file is still there afterwards is stale.
+    # A folder with a success marker of its own has been emptied before.
+    witnesses = {folder: any_data_file(spark, folder) for folder in earlier if not exists(spark, f"{folder}/_SUCCESS")}
     rows.write.save(path, data_format, "overwrite", list(keys), partitionOverwriteMode="dynamic", **options)
-    if before:
-        # Spark replaces only the partitions for which it has rows. The others still have their old files.
-        untouched = [folder for folder, files in listing().items() if files == before.get(folder)]
-        for folder in _owned_partitions(untouched, keys, owned):
-            rows.drop(*keys).limit(0).write.save(folder, data_format, "overwrite", **options)
-
-
-def _files_by_folder(table: DataFrame) -> dict[str, set[str]]:
-    files = defaultdict(set)
-    for uri in table.inputFiles():
-        folder, _, name = unquote(uri).rpartition("/")
-        files[folder].add(name)
-    return files
-
-
-def _owned_partitions(folders: list[str], keys: Sequence[str], owned: DataFrame | None) -> list[str]:
-    """The folders that are partitions by exactly these keys, with values that are in ``owned``."""
-    pattern = re.compile("".join(f"/{key}=(?P<{key}>[^/]*)" for key in keys) + "$")
-    partitions = {folder: found for folder in folders if (found := pattern.search(folder))}
-    if owned is None or not partitions:
-        return list(partitions)
-    names = owned.columns
-    as_text = owned.select(*(F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in names))
-    # One row per output folder, like the listing itself.
-    wanted = {tuple(row) for row in as_text.distinct().collect()}
-    return [folder for folder, found in partitions.items() if tuple(unquote(found[name]) for name in names) in wanted]
-
-
-class MergedTable:
-    """A table of totals into which batches are merged, each at most once, by one writer at a time.
-
-    A merge writes a whole new version and then logs it. Readers follow the log, so a merge that stops halfway leaves
-    the earlier version in force. Superseded versions are kept.
-    """
 
-    _LOG_SCHEMA = "version bigint, batch_id string, folder string"
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
-
-    def read(self) -> DataFrame:
-        """The version in force; empty before the first merge."""
-        return self._state(None)[1]
-
-    def merge(self, batch_id: str | int, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Replace the table by ``combine(table)``. Returns False, doing nothing, when the batch was merged before."""
-        version, current, merged_before = self._state(str(batch_id))
-        if merged_before:
-            return False
-        folder = f"version-{version + 1}-{uuid.uuid4().hex}"
-        combine(current).to(self._schema).write.parquet(f"{self._path}/{folder}")
-        entry = self._spark.range(version + 1, version + 2, numPartitions=1).select(
-            F.col("id").alias("version"), F.lit(str(batch_id)).alias("batch_id"), F.lit(folder).alias("folder")
-        )
-        entry.write.mode("append").parquet(f"{self._path}/log")
-        return True
-
-    def _state(self, batch_id: str | None) -> tuple[int, DataFrame, bool]:
-        """The number and the rows of the version in force, and whether the batch is part of it."""
-        if not has_data(self._spark, f"{self._path}/log"):
-            return 0, empty_table(self._spark, self._schema), False
-        log = self._spark.read.schema(self._LOG_SCHEMA).parquet(f"{self._path}/log")
-        summary = F.max("version"), F.max_by("folder", "version"), F.bool_or(F.col("batch_id").eqNullSafe(batch_id))
-        version, folder, merged_before = log.agg(*summary).first()
-        return version, self._spark.read.schema(self._schema).parquet(f"{self._path}/{folder}"), merged_before
+    def empty(folder: str) -> None:
+        empty_table(spark, rows.drop(*keys).schema).write.save(folder, data_format, "overwrite", **options)
+
+    side_by_side(spark, *(partial(empty, folder) for folder, file in witnesses.items() if file and exists(spark, file)))
+
+
+def owned_folders(spark: SparkSession, path: str, keys: Sequence[str], owned: DataFrame | None) -> list[str]:
+    """The existing partitions whose values are in ``owned``. One row per output is collected, and no file name."""
+    if owned is None:
+        outputs = [{}]
+    else:
+        as_text = owned.select(*(F.col(name).cast("string") for name in owned.columns))
+        outputs = [row.asDict() for row in set(as_text.collect())]
+    found = []
+    for values in outputs:
+        folders = [path]
+        for key in keys:
+            if key in values:
+                folders = [partition_folder(parent, key, values[key]) for parent in folders]
+            else:
+                folders = [folder for parent in folders for folder in subfolders(spark, parent, f"{key}=")]
+        found += [folder for folder in folders if exists(spark, folder)]
+    return found

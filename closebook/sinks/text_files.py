@@ -7,7 +7,8 @@ the batch id if there is one, then the data lines. So the cluster sorts and writ
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.sinks.tables import overwrite_partitions, read_table
+from closebook.sinks.locations import FILE_KEY, Locations, write_in_locations
+from closebook.sinks.tables import overwrite_and_read, read_table
 from closebook.workspace import staged_for_now
 
 LINE_END = "\r\n"
@@ -17,7 +18,7 @@ CHANNELS = {"file": ("S", "X"), "report": ("R", "X")}
 MONEY_LABELS = "ccy1\tccy1amt\tccy2\tccy2amt\tccy3\tccy3amt"
 RATE_LABELS = "date\tfromcurrency\ttocurrency\texchangerate"
 
-_OUTPUT_KEYS = ["channel", "config_id", "file_name"]
+_OUTPUT_KEYS = ["channel", *FILE_KEY]
 _HEADER, _BATCH, _DATA = range(3)
 
 
@@ -26,10 +27,12 @@ def uses_channel(channel: str) -> Column:
     return F.col("output_type").isin(*CHANNELS[channel])
 
 
-def write_text_files(records: DataFrame, headings: DataFrame, path: str) -> DataFrame:
+def write_text_files(
+    records: DataFrame, headings: DataFrame, path: str, locations: Locations | None = None
+) -> DataFrame:
     """Write each request's records to its channels, replacing outputs of the same name, and read the lines back.
 
-    ``records`` and ``headings`` come from a ``TextLayout``.
+    ``records`` and ``headings`` come from a ``TextLayout``. With ``locations``, only reports go under ``path``.
     """
     channels = F.array_compact(F.array(*(F.when(uses_channel(channel), channel) for channel in CHANNELS)))
     outputs = headings.select(F.explode(channels).alias("channel"), "config_id", "file_name", "trailing_tab")
@@ -38,27 +41,35 @@ def write_text_files(records: DataFrame, headings: DataFrame, path: str) -> Data
     # A global sort reads its input twice, so the lines are rendered once and kept until they are written. Their
     # position in that table breaks ties, which lets the sort split even a large group of equal lines.
     rendered = records.select("config_id", "order", F.array_join("fields", "\t").alias("line"))
-    with staged_for_now(rendered, "lines") as data:
+    with staged_for_now(rendered, "lines", ["config_id"] if locations else []) as data:
         lines = (
             data.withColumns({"section": F.lit(_DATA), "position": F.col("_metadata.row_index")})
             .unionByName(_leading_lines(data, headings), allowMissingColumns=True)
             .join(outputs, "config_id")
             .where(~is_batch | (F.col("channel") == "file"))
-            .orderBy(*_OUTPUT_KEYS, "section", "order", "position")
-            .select(F.concat("line", ending).alias("line"), *_OUTPUT_KEYS)
+            .withColumn("line", F.concat("line", ending))
         )
-        overwrite_partitions(lines, path, _OUTPUT_KEYS, outputs.select(*_OUTPUT_KEYS), "text", lineSep=LINE_END)
-    return _classified(_stored_lines(records.sparkSession, path).join(outputs, _OUTPUT_KEYS, "left_semi"))
+        return _classified(_write_lines(lines, outputs.select(*_OUTPUT_KEYS), path, locations))
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line that ``write_text_files`` has stored under a path, with its ``line_kind``."""
-    return _classified(_stored_lines(spark, path))
+    schema = "line string, channel string, config_id bigint, file_name string"
+    return _classified(read_table(spark, path, schema, "text", lineSep=LINE_END))
 
 
-def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
-    schema = "line string, channel string, config_id bigint, file_name string"
-    return read_table(spark, path, schema, "text", lineSep=LINE_END)
+def _write_lines(lines: DataFrame, owned: DataFrame, path: str, locations: Locations | None) -> DataFrame:
+    if not locations:
+        return overwrite_and_read(_in_order(lines, _OUTPUT_KEYS), path, _OUTPUT_KEYS, owned, "text", lineSep=LINE_END)
+    is_file = F.col("channel") == "file"
+    files, names = _in_order(lines.where(is_file), FILE_KEY), owned.where(is_file).select(*FILE_KEY)
+    located = write_in_locations(files, names, locations, lineSep=LINE_END).withColumn("channel", F.lit("file"))
+    return located.unionByName(_write_lines(lines.where(~is_file), owned.where(~is_file), path, None))
+
+
+def _in_order(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Sorted by a write's own partition keys first, so that the writer does not sort them again."""
+    return lines.orderBy(*keys, "section", "order", "position").select("line", *keys)
 
 
 def _leading_lines(records: DataFrame, headings: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def start_journal_delivery(
     def deliver_batch(batch: DataFrame, batch_no: int) -> None:
         outbox = stream_outbox(run, batch_no)
         built = fill_outbox(outbox, JOURNAL, _inputs(run, batch), settings, series=f"batch {batch_no}")
-        if failed := outbox.send(sender, built, resend_accepted=True):
+        if failed := outbox.only(built).send(sender, resend_accepted=True):
             raise DeliveryError(f"{failed} payloads of batch {batch_no} were not accepted.")
         if on_delivered:
             on_delivered(batch_no)

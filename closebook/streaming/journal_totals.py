@@ -2,17 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.functions.dates import day_of, seconds_between
 from closebook.functions.filters import is_actual, is_posted
 from closebook.functions.money import total
-from closebook.operators.pruning import within_range_of
-from closebook.sinks.tables import MergedTable, read_table
+from closebook.sinks.merged_table import MergedTable
+from closebook.sinks.tables import partition_folder, read_partitions
 from closebook.streaming.feeds import stream_writer
-from closebook.workspace import staged_for_now
+from closebook.workspace import scratch_scope, stage, stage_and_measure, staged_for_now
 
 # A header counts as late when readers first saw it more than this many seconds after it was posted.
 LATE_AFTER_SECONDS = 3600
@@ -21,12 +21,15 @@ _SOURCE_KEY = ["ledger_id", "period_name", "je_source"]
 _SUMS = ("line_count", "debit", "credit")
 _SUMS_SCHEMA = "line_count bigint, debit decimal(38,8), credit decimal(38,8)"
 _DAY_KEY = ["ledger_id", "posting_day"]
+# Stored headers are dealt round this many folders, in blocks of 2^16 consecutive ids.
+_HEADER_FOLDERS, _BLOCK_BITS = 1024, 16
+_WAITING_BUCKETS = 8
 
 
 def journal_totals_table(spark: SparkSession, output: str) -> MergedTable:
     """Lines, debits and credits per ledger, period and journal source, as ``start_journal_totals`` keeps them."""
     schema = f"ledger_id bigint, period_name string, je_source string, {_SUMS_SCHEMA}, last_posted timestamp_ntz"
-    return MergedTable(spark, f"{output}/journal_totals/totals", schema)
+    return MergedTable(spark, f"{output}/journal_totals/totals", schema, _SOURCE_KEY)
 
 
 def start_journal_totals(
@@ -47,28 +50,49 @@ def start_journal_totals(
 
 
 def _merge_journal_batch(output: str, batch: DataFrame, batch_no: int) -> None:
+    """The batch's own lines meet the stored headers near their ids, and the waiting sums meet only its new headers."""
     spark, folder = batch.sparkSession, f"{output}/journal_totals"
-    is_line = F.col("line_count").isNotNull()
-    sums = [F.sum("line_count").alias("line_count"), total("debit").alias("debit"), total("credit").alias("credit")]
-
+    is_line, has_header = F.col("line_count").isNotNull(), F.col("ledger_id").isNotNull()
     new_headers = batch.where(~is_line).drop(*_SUMS)
-    new_headers.write.mode("overwrite").parquet(f"{folder}/headers/batch={batch_no}")
-    all_headers = read_table(spark, f"{folder}/headers", new_headers.schema).drop("batch")
+    dealt = new_headers.withColumns({"block": _header_block(), "batch": F.lit(batch_no)})
+    dealt.write.save(f"{folder}/headers", "parquet", "overwrite", ["block", "batch"], partitionOverwriteMode="dynamic")
+    schema = f"je_header_id bigint, {_SUMS_SCHEMA}"
+    waiting = MergedTable(spark, f"{folder}/waiting", schema, ["je_header_id"], _WAITING_BUCKETS)
+
+    def still_waiting(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        unresolved = stored.join(changes.where(has_header), "je_header_id", "left_anti")
+        return _summed(unresolved.unionByName(changes.where(~has_header).select(*stored.columns)), "je_header_id")
+
+    with scratch_scope(spark):
+        arrived = _with_stored_headers(_summed(batch.where(is_line), "je_header_id"), f"{folder}/headers", new_headers)
+        resolved = waiting.read().join(new_headers, "je_header_id").withColumn("waited", F.lit(True))
+        journals = stage(arrived.withColumn("waited", F.lit(False)).unionByName(resolved), "journal-sums")
+        # The totals go first: until the waiting sums are replaced, a replay still finds what it needs.
+        counted = _source_totals(journals.where(F.col("last_posted").isNotNull()))
+        totals = journal_totals_table(spark, output)
+        totals.merge(batch_no, counted, lambda stored, new: _source_totals(stored.unionByName(new)))
+        waiting.merge(batch_no, journals.where(F.col("waited") | ~has_header), still_waiting)
 
-    waiting = MergedTable(spark, f"{folder}/waiting", f"je_header_id bigint, {_SUMS_SCHEMA}")
-    unmatched = waiting.read().unionByName(batch.where(is_line).select("je_header_id", *_SUMS))
-    headers = within_range_of(all_headers, unmatched, "je_header_id")
-    matched = unmatched.groupBy("je_header_id").agg(*sums).join(headers, "je_header_id", "left")
-    with staged_for_now(matched, "journal-sums") as journals:
 
-        def add_journals(stored: DataFrame) -> DataFrame:
-            counted = journals.where(F.col("last_posted").isNotNull()).drop("je_header_id")
-            grouped = stored.unionByName(counted).groupBy(*_SOURCE_KEY)
-            return grouped.agg(*sums, F.max("last_posted").alias("last_posted"))
+def _with_stored_headers(sums: DataFrame, path: str, like: DataFrame) -> DataFrame:
+    header_id, blocks = F.col("je_header_id"), F.collect_set(_header_block())
+    sums, ids = stage_and_measure(sums, "line-sums", first=F.min(header_id), last=F.max(header_id), blocks=blocks)
+    folders = [partition_folder(path, "block", block) for block in ids["blocks"]]
+    headers = read_partitions(sums.sparkSession, path, folders, like.schema).select(*like.columns)
+    return sums.join(headers.where(header_id.between(ids["first"], ids["last"])), "je_header_id", "left")
 
-        # The totals go first: until the waiting sums are replaced, a replay still finds what it needs.
-        journal_totals_table(spark, output).merge(batch_no, add_journals)
-        waiting.merge(batch_no, lambda _: journals.where(F.col("ledger_id").isNull()))
+
+def _header_block() -> Column:
+    return F.pmod(F.shiftright("je_header_id", _BLOCK_BITS), F.lit(_HEADER_FOLDERS))
+
+
+def _summed(rows: DataFrame, *keys: str, **more: Column) -> DataFrame:
+    sums = {"line_count": F.sum("line_count"), "debit": total("debit"), "credit": total("credit"), **more}
+    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in sums.items()))
+
+
+def _source_totals(rows: DataFrame) -> DataFrame:
+    return _summed(rows, *_SOURCE_KEY, last_posted=F.max("last_posted"))
 
 
 def daily_postings_table(spark: SparkSession, output: str) -> MergedTable:
@@ -77,7 +101,7 @@ def daily_postings_table(spark: SparkSession, output: str) -> MergedTable:
         "ledger_id bigint, posting_day date, journal_count bigint, late_count bigint, max_delay_seconds bigint, "
         "last_posted timestamp_ntz"
     )
-    return MergedTable(spark, f"{output}/daily_postings/days", schema)
+    return MergedTable(spark, f"{output}/daily_postings/days", schema, _DAY_KEY)
 
 
 def start_daily_postings(headers: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -101,7 +125,7 @@ def start_daily_postings(headers: DataFrame, output: str, interval: str | None =
     def upsert(batch: DataFrame, batch_no: int) -> None:
         # The state moves on only if the batch is computed in full, also when a replay has nothing left to merge.
         with staged_for_now(batch, "changed-days") as changed:
-            table.merge(batch_no, lambda stored: stored.join(changed, _DAY_KEY, "left_anti").unionByName(changed))
+            table.merge(batch_no, changed, lambda stored, new: stored.join(new, _DAY_KEY, "left_anti").unionByName(new))
 
     writer = stream_writer(days, f"{output}/daily_postings", interval)
     return writer.outputMode("update").foreachBatch(upsert).start()

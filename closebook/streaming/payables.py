@@ -9,23 +9,30 @@ from pyspark.sql.streaming import StreamingQuery
 from closebook.extracts.payables import AP_BALANCES, BALANCE_KEY, entry_totals
 from closebook.functions.filters import none_is_zero
 from closebook.functions.money import to_cents, translate
+from closebook.plans.loads import PAYABLES_BUCKETS
 from closebook.plans.run import CloseRun
-from closebook.sinks.tables import MergedTable
+from closebook.sinks.merged_table import MergedTable
 from closebook.streaming.feeds import stream_writer
 
 _FOLDER = "APBALS_stream"
 _SUMS = ("local", "entered", "entry_count")
 
 
-def start_payables_balances(run: CloseRun, ap_records: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Add each batch's entries, exactly once, to stored unrounded sums per config, account and currency."""
-    table = _sums_table(run)
+def start_payables_balances(
+    run: CloseRun, ap_records: DataFrame, interval: str | None = None, buckets: int = PAYABLES_BUCKETS
+) -> StreamingQuery:
+    """Add each batch's entries, exactly once, to stored unrounded sums per config, account and currency.
+
+    The sums are bucketed by account, and a batch rewrites only the buckets of its own accounts.
+    """
+    table = _sums_table(run, buckets)
+
+    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.unionByName(changes).groupBy(*BALANCE_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         inputs = replace(run.inputs(AP_BALANCES), books=run.books.with_tables(ap_records=batch))
-        changes = entry_totals(inputs).select(*BALANCE_KEY, *_SUMS)
-        sums = [F.sum(name).alias(name) for name in _SUMS]
-        table.merge(batch_no, lambda stored: stored.unionByName(changes).groupBy(*BALANCE_KEY).agg(*sums))
+        table.merge(batch_no, entry_totals(inputs).select(*BALANCE_KEY, *_SUMS), add_up)
 
     return stream_writer(ap_records, run.path(_FOLDER), interval).foreachBatch(upsert).start()
 
@@ -47,9 +54,9 @@ def current_payables_balances(run: CloseRun) -> DataFrame:
     )
 
 
-def _sums_table(run: CloseRun) -> MergedTable:
+def _sums_table(run: CloseRun, buckets: int = PAYABLES_BUCKETS) -> MergedTable:
     schema = (
         "config_id bigint, code_combination_id bigint, ccy3 string, local decimal(38,8), entered decimal(38,8), "
         "entry_count bigint"
     )
-    return MergedTable(run.spark, run.path(_FOLDER, "sums"), schema)
+    return MergedTable(run.spark, run.path(_FOLDER, "sums"), schema, ["code_combination_id"], buckets)

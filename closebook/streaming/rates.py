@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closebook.functions.filters import has_currency_codes
 from closebook.operators.rates import PAIR
-from closebook.sinks.tables import MergedTable, read_table
+from closebook.sinks.merged_table import MergedTable
+from closebook.sinks.tables import read_table
 from closebook.sources.schemas import DAILY_RATES, ddl
 from closebook.streaming.feeds import stream_writer
 
@@ -17,7 +18,7 @@ _QUOTE = ("conversion_date", "user_conversion_type", "conversion_rate")
 def current_rates_table(spark: SparkSession, output: str) -> MergedTable:
     """The latest usable rate per pair and type, as ``start_current_rates`` keeps it."""
     schema = ddl({name: DAILY_RATES[name] for name in (*_SERIES, *_QUOTE)})
-    return MergedTable(spark, f"{output}/current_rates/rates", schema)
+    return MergedTable(spark, f"{output}/current_rates/rates", schema, _SERIES)
 
 
 def quarantined_rates(spark: SparkSession, output: str) -> DataFrame:
@@ -32,11 +33,11 @@ def start_current_rates(rates: DataFrame, output: str, interval: str | None = No
     usable = (has_currency_codes() & (F.col("conversion_rate") > 0)).eqNullSafe(True)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        def newest(stored: DataFrame) -> DataFrame:
-            quotes = stored.unionByName(batch.where(usable)).groupBy(*_SERIES)
-            return quotes.agg(F.max(F.struct(*_QUOTE)).alias("quote")).select(*_SERIES, "quote.*")
-
         batch.where(~usable).write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_no}")
-        table.merge(batch_no, newest)
+        table.merge(batch_no, _newest(batch.where(usable)), lambda stored, new: _newest(stored.unionByName(new)))
 
     return stream_writer(rates, folder, interval).foreachBatch(upsert).start()
+
+
+def _newest(quotes: DataFrame) -> DataFrame:
+    return quotes.groupBy(*_SERIES).agg(F.max(F.struct(*_QUOTE)).alias("quote")).select(*_SERIES, "quote.*")

@@ -1,11 +1,15 @@
 """Delivery through a sender. The senders and their answers are made up for the tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from closebook.plans.close import publish_close
+from closebook.plans.close import run_all_extracts
 from closebook.plans.deliveries import deliver_balances, deliver_journals
+from closebook.plans.exports import journal_batch_file_export
+from closebook.plans.extract_jobs import incremental_journal_extract
+from closebook.plans.run import read_run_log
 from closebook.sinks.outbox import NO_ANSWER, Outbox
 from closebook.sinks.payloads import PayloadSettings
 from tests.ledger_data import balance, config, header, line, values
@@ -69,18 +73,43 @@ def test_a_config_that_asks_for_encryption_is_never_sent_in_plain(spark, books,
         deliver_balances(spark, source, output, lambda payload: (200, "OK"), PayloadSettings())
 
 
-def test_the_close_sends_each_config_where_it_asks(spark, books, output):
-    kinds = ["X", "JSON", "API", "API", None]
-    configs = [config("GLBAL", number, output_type=kind) for number, kind in enumerate(kinds)] + [config("PAYROLL", 5)]
-    source = books(extract_configs=configs, gl_balances=[balance(5), balance(6, currency_code="CHF")])
-    with pytest.raises(ValueError, match="no sender"):
-        publish_close(spark, source, output)
-    log = publish_close(spark, source, output, sender=lambda payload: (200 if payload["config_id"] == 2 else 403, ""))
-    assert values(log, "config_id", "error_code", "record_count", "output_name") == [
-        (0, None, 2, "GLBALS_MAIN_CLOSE_0_20240203140506.txt"),
-        (1, None, 2, "J_GLBALS_MAIN_CLOSE_1_20240203140506.txt"),
-        (2, None, 2, "close_2_API"),
-        (3, "DELIVERY_FAILED", 2, "close_3_API"),
-        (4, "UNKNOWN_OUTPUT_TYPE", 0, None),
-        (5, "UNKNOWN_TYPE", 0, None),
+def test_storing_or_exporting_lines_never_counts_as_delivering_them(spark, books, output):
+    def source(output_type):
+        configs = [config("GLTRANS", output_type=output_type, incremental_flag="Y")]
+        lines = [line(1, number) for number in (1, 2, 3)]
+        return books(extract_configs=configs, journal_headers=[header(1)], journal_lines=lines)
+
+    assert values(run_all_extracts(spark, source("API"), output), "record_count") == [3]
+    assert journal_batch_file_export(spark, source("S"), output).where("line_kind = 'data'").count() == 3
+    sent = [deliver_journals(spark, source("API"), output, lambda _: (200, ""), PayloadSettings()) for _ in range(2)]
+    assert [values(outcome, "rows_sent") for outcome in sent] == [[3], [0]]
+
+
+def test_a_refused_payload_stays_due_wherever_other_marks_go(spark, books, output):
+    def source(**changes):
+        configs = [config("GLTRANS", output_type="API", incremental_flag="Y", **changes)]
+        return books(extract_configs=configs, journal_headers=[header(1)], journal_lines=[line(1)])
+
+    deliver_journals(spark, source(), output, lambda _: (503, ""), PayloadSettings())
+    passed = [dict(fiscal_year=2024, period_name="Jan-24", last_extract_date=datetime(2024, 2, 1))]
+    later = source(run_ts="2024-02-09", marks=passed)
+    incremental_journal_extract(spark, later, output)
+    deliver_journals(spark, later, output, lambda _: (200, ""), PayloadSettings())
+    assert values(read_run_log(spark, output), "run_no", "job", "error_code", "record_count") == [
+        (1, "journal_api_delivery", "DELIVERY_FAILED", 0),
+        (2, "incremental_journal_extract", None, 0),
+        (3, "journal_api_delivery", None, 1),
     ]
+
+
+def test_a_delivery_reads_only_the_run_dates_that_are_due(spark, books, output):
+    def run(run_ts):
+        source = books(extract_configs=[config("GLBAL", output_type="API", run_ts=run_ts)], gl_balances=[balance(5)])
+        return values(deliver_balances(spark, source, output, lambda _: (200, ""), PayloadSettings()), "rows_delivered")
+
+    assert run("2024-02-01") == [1]
+    history = list(Path(output).glob("GLBALS/outbox/*/run_date=2024-02-01/part-*"))
+    for file in history:
+        # Deliberate damage, made up for the test: reading this file would fail.
+        file.write_bytes(b"unreadable")
+    assert len(history) == 2 and run("2024-02-02") == [1]

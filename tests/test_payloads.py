@@ -1,18 +1,24 @@
 """JSON payloads: their form, size, ids and encryption."""
 
 import json
+import re
 import shutil
 import subprocess
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from closebook.extracts.journal import JOURNAL
+from closebook.extracts.journal import INCREMENTAL_JOURNAL, JOURNAL
+from closebook.extracts.payables import AP_TRANSACTIONS
+from closebook.plans.destinations import JSON
 from closebook.plans.exports import encrypted_payload_export, json_payload_export
+from closebook.plans.marks import open_window
+from closebook.plans.publishing import publish_payloads
 from closebook.plans.run import start_run
-from closebook.sinks.payloads import PayloadSettings, build_payloads
-from tests.ledger_data import balance, config, header, line, shown, value, values
+from closebook.sinks.payloads import PayloadSettings, build_payloads, in_buckets, payload_rows
+from tests.ledger_data import balance, config, header, line, payable, shown, value, values
 
 # A key made up for the tests.
 KEY = b"made-up-key-for-the-tests-only-!"
@@ -55,6 +61,28 @@ def test_equal_payloads_get_their_own_ids_and_repeated_labels_stay(spark, books)
     assert {(row.labels[:8], row.fields[:8]) for row in rows} == {("key\tkey\t", "01\t1000\t")}
 
 
+def test_equal_rows_are_dealt_over_the_buckets_and_all_arrive(spark, books, output):
+    source = books(extract_configs=[config("AP", output_type="JSON")], ap_records=[payable(5)] * 1001)
+    run = start_run(spark, source, output, AP_TRANSACTIONS, publishes=True)
+    records, headings = AP_TRANSACTIONS.rendered(run.inputs(AP_TRANSACTIONS))
+    dealt = in_buckets(records, headings.withColumn("record_count", F.lit(1001)), max_rows=5, rows_repeat=True)
+    assert max(Counter(values(dealt, "bucket")).values()) < 200
+    rows = payload_rows(publish_payloads(run, AP_TRANSACTIONS, PayloadSettings(max_rows=5)))
+    sizes = Counter(values(rows, "payload_id"))
+    assert sizes == dict(values(spark.read.parquet(f"{output}/APTRAN/json/audit"), "payload_id", "row_count"))
+    assert (sizes.total(), max(sizes.values())) == (1001, 5)
+
+
+def test_journal_payloads_need_no_counting_pass_and_no_shuffle_of_their_text(spark, books, capsys):
+    source = books(extract_configs=[config("GLTRANS")], journal_headers=[header(1)], journal_lines=[line(1)])
+    window = open_window(start_run(spark, source, None, INCREMENTAL_JOURNAL), INCREMENTAL_JOURNAL, JSON)
+    records, headings = INCREMENTAL_JOURNAL.rendered(window.inputs)
+    unreadable = records.where(F.assert_true(F.col("order.je_line_num") < 0).isNull())
+    build_payloads(unreadable, headings, PayloadSettings()).explain("formatted")
+    assert values(headings, "record_count") == [1]
+    assert not re.findall(r"Exchange\nInput .*(filedata|body)#", capsys.readouterr().out)
+
+
 def test_ids_do_not_depend_on_partitioning_and_plans_do_not_show_the_key(spark, books, configure, capsys):
     source = books(
         extract_configs=[config("GLTRANS", encrypt_flag="Y")],

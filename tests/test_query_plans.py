@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from closebook import open_books
+from closebook import Books, open_books
 from closebook.analysis.trial_balance import top_balance_movements
 from closebook.extracts.assets import ASSET_BALANCES
 from closebook.extracts.exchange_rates import FX_RATES
@@ -13,7 +13,10 @@ from closebook.extracts.journal import JOURNAL
 from closebook.extracts.ledger import GL_BALANCES, GL_LEAF_BALANCES
 from closebook.extracts.payables import AP_BALANCES, AP_OPEN_BALANCES
 from closebook.extracts.receivables import AR_BALANCES, AR_INVOICE_BALANCES
+from closebook.operators.pruning import books_of_periods
+from closebook.plans import loads
 from closebook.plans.extract_jobs import preview_extract
+from closebook.sources.schemas import TABLES
 from tests.ledger_data import config, header, line, values, write_table
 
 EXTRACTS = [
@@ -30,6 +33,12 @@ EXTRACTS = [
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def from_views(spark, folder):
+    for name in TABLES:
+        spark.read.parquet(f"{folder}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    return Books.from_catalog(spark, "global_temp")
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(frame):
@@ -48,12 +57,28 @@ def test_extracts_need_no_broadcast_product_or_python(spark, books, configure, p
     assert not re.findall("Broadcast|Cartesian|Python", plan)
 
 
-def test_ledger_and_period_reach_the_scan(spark, books, plan_of):
-    plan = plan_of(preview_extract(spark, books(extract_configs=[config("GLBAL")]), GL_BALANCES))
-    (pushed,) = re.findall("PushedFilters: .*actual_flag.*", plan)
+@pytest.mark.parametrize("reader", [Books.from_parquet, Books.from_raw_files, from_views])
+def test_ledger_and_period_reach_the_scan(spark, books, plan_of, reader):
+    plan = plan_of(preview_extract(spark, reader(spark, books(extract_configs=[config("GLBAL")])), GL_BALANCES))
+    (pushed,) = re.findall("PushedFilters: .*\nReadSchema: .*period_net_dr", plan)
     assert "EqualTo(ledger_id,1)" in pushed and "EqualTo(period_name,Jan-24)" in pushed
 
 
+def test_reloading_one_period_prunes_headers_and_lines(spark, books, plan_of, monkeypatch):
+    monkeypatch.setattr(loads, "replace_and_read", lambda rows, *_: rows)
+    source = books(journal_headers=[header(1, period_name="Feb-24"), header(7), header(9)])
+    plan = plan_of(loads.load_journal_tables(spark, source, only=(1, "Jan-24")))
+    assert "EqualTo(ledger_id,1), EqualTo(period_name,Jan-24)" in plan
+    assert re.search(r"GreaterThanOrEqual\(je_header_id,7\).*\nReadSchema: .*je_line_num", plan)
+
+
+def test_the_periods_between_two_wanted_ones_are_skipped(spark, books):
+    headers = [header(10 * at, period_name=name) for at, name in enumerate(["Jan-24", "Feb-24", "Mar-24"])]
+    source = books(journal_headers=headers, journal_lines=[line(0), line(10), line(20)])
+    narrowed = books_of_periods(open_books(spark, source), [1], ["Jan-24", "Mar-24"])
+    assert values(narrowed.journal_lines, "je_header_id") == [0, 20]
+
+
 def test_files_with_only_other_periods_lines_are_skipped(spark, books, tmp_path):
     source = books(extract_configs=[config("GLTRANS")], journal_headers=[header(1, period_name="Mar-24"), header(2)])
     for number in (1, 2):

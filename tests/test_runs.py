@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from closebook import open_books
 from closebook.extracts.ledger import GL_BALANCES
 from closebook.extracts.payables import AP_BALANCES
+from closebook.plans.catch_up import catch_up_late_lines
 from closebook.plans.close import completed_totals, increment_totals, resume_extracts, run_all_extracts
 from closebook.plans.extract_jobs import gl_balance_extract, gl_journal_extract, incremental_journal_extract
 from closebook.plans.marks import JournalWindow, read_marks
-from closebook.plans.run import read_run_log
-from tests.ledger_data import balance, config, header, line, payable, values
+from closebook.plans.run import read_run_log, start_run
+from closebook.workspace import shared_folder
+from tests.ledger_data import balance, config, header, line, payable, rate, values
 
 
 def failing(spark, source, table, column):
@@ -61,6 +63,72 @@ def test_a_resumed_run_redoes_only_what_is_unfinished(spark, books, output):
     assert values(totals, "config_id", "finished_in_run", "local_total") == [(1, 1, "5.00"), (2, 2, "7.00")]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_overflow_or_an_absurd_cutoff_fails_one_config_only(spark, books, output, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    absurd = config("AP", 5, fiscal_year=None, period_name=None, cutoff_days=999_999_999)
+    pairs = [(kind, currency) for kind in ("GLBAL", "GLTRANS") for currency in ("USD", "XAU")]
+    source = books(
+        extract_configs=[absurd, *(config(kind, n, global_currency=code) for n, (kind, code) in enumerate(pairs, 1))],
+        daily_rates=[rate("1.10"), rate(1_000_000, pair="EUR/XAU")],
+        gl_balances=[balance(12_345_678_901)],
+        journal_headers=[header(1)],
+        journal_lines=[line(1, 1, 12_345_678_901), line(1, 2, 1)],
+    )
+    assert values(run_all_extracts(spark, source, output), "config_id", "error_code", "record_count") == [
+        (1, None, 1),
+        (2, "AMOUNT_OVERFLOW", 0),
+        (3, None, 2),
+        (4, "AMOUNT_OVERFLOW", 0),
+        (5, "YEAR_NOT_FOUND", 0),
+    ]
+    assert values(spark.read.parquet(f"{output}/GLBALS/rows"), "config_id", "ccy1amt") == [(1, "13580246791.10")]
+    assert values(read_marks(spark, output), "config_id") == [3]
+
+
+def test_the_latest_attempt_decides_whether_a_config_is_complete(spark, books, output):
+    def totals():
+        return values(completed_totals(spark, output, [AP_BALANCES]), "finished_in_run", "local_total")
+
+    first, corrected = (books(extract_configs=[config("AP")], ap_records=[payable(amount)]) for amount in (7, 9))
+    run_all_extracts(spark, first, output)
+    with pytest.raises(PySparkException, match="made-up failure"):
+        run_all_extracts(spark, failing(spark, corrected, "ap_records", "acctd_rounded_cr"), output)
+    assert totals() == []
+    resume_extracts(spark, corrected, output)
+    assert totals() == [(3, "9.00")]
+    start_run(spark, corrected, output, AP_BALANCES).log_start([AP_BALANCES])
+    assert totals() == []
+    resume_extracts(spark, corrected, output)
+    assert totals() == [(5, "9.00")]
+    run_all_extracts(spark, books(extract_configs=[config("AP", global_currency=None)]), output)
+    assert totals() == []
+
+
+def test_a_stored_extract_leaves_no_scratch_tables(spark, books, output):
+    source = books(extract_configs=[config("GLBAL")], gl_balances=[balance(5)])
+    before = set(Path(shared_folder(spark)).glob("closebook/*"))
+    assert [gl_balance_extract(spark, source, output).count() for _ in range(2)] == [1, 1]
+    assert set(Path(shared_folder(spark)).glob("closebook/*")) == before
+
+
+def test_late_lines_are_caught_up_once_and_the_marks_stay(spark, books, output):
+    def source(*times):
+        return books(
+            extract_configs=[config("GLTRANS", incremental_flag="Y")],
+            journal_headers=[header(number, at(time)) for number, time in enumerate(times)],
+            journal_lines=[line(number) for number in range(len(times))],
+        )
+
+    incremental_journal_extract(spark, source("09:00"), output)
+    incremental_journal_extract(spark, source("09:00", "11:00"), output)
+    everything = source("09:00", "11:00", "09:00", "09:01", "12:00")
+    late = catch_up_late_lines(spark, everything, output)
+    assert catch_up_late_lines(spark, everything, output).count() == 0
+    assert values(late, "documentnumber", "missed_mark") == [(2, at("09:00")), (3, at("11:00"))]
+    assert values(incremental_journal_extract(spark, everything, output), "documentnumber") == [4]
+
+
 def test_incremental_runs_neither_repeat_nor_lose_lines_across_a_failure(spark, books, output):
     by_cutoff = config("GLTRANS", incremental_flag="Y", fiscal_year=None, period_name=None, cutoff_days=5)
 

@@ -1,7 +1,10 @@
 """Tables that are written more than once."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook import open_books
@@ -9,9 +12,10 @@ from closebook.plans.loads import (
     gl_balance_backfill,
     load_journal_tables,
     merge_payables_entries,
-    payables_balance_table,
+    stored_payables_balances,
 )
-from closebook.sinks.tables import MergedTable, replace_and_read, replace_partitions
+from closebook.sinks.merged_table import MergedTable
+from closebook.sinks.tables import replace_and_read, replace_partitions
 from tests.ledger_data import balance, header, line, payable, rate, values
 
 
@@ -23,24 +27,52 @@ def test_awkward_partition_values_can_be_emptied(spark, tmp_path):
     assert values(spark.read.schema(rows.schema).parquet(path), "name") == ["kept"]
 
 
+def test_a_rerun_lists_only_its_own_partitions_and_empties_each_once(spark, output):
+    rows = spark.range(1).select("id", F.explode(F.lit(["{own}", "emptied", "other"])).alias("name"))
+    owned = rows.select("name").where("name != 'other'")
+    replace_partitions(rows, output, ["name"])
+    # A stray folder, made up for the test: listing the whole table would fail on its second level of partitions.
+    rows.write.parquet(f"{output}/name=stray/level=2")
+    emptied = []
+    for _ in range(2):
+        assert values(replace_and_read(rows.where("name = '{own}'"), output, ["name"], owned), "name") == ["{own}"]
+        emptied.append(set(Path(output, "name=emptied").iterdir()))
+    assert emptied[0] == emptied[1] and spark.read.parquet(f"{output}/name=emptied").count() == 0
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(spark, output):
-    table = MergedTable(spark, output, "id bigint")
+    def fail(stored, _):
+        return stored.where(F.assert_true(F.col("id") == 0, "made-up failure").isNull())
+
+    table = MergedTable(spark, output, "id bigint", ["id"])
     assert table.read().count() == 0
-    assert table.merge("first", lambda stored: stored.union(spark.range(2)))
+    assert table.merge("first", spark.range(2), DataFrame.union)
     with pytest.raises(PySparkException, match="made-up failure"):
-        table.merge("second", lambda stored: stored.where(F.assert_true(F.col("id") == 0, "made-up failure").isNull()))
+        table.merge("second", spark.range(2, 3), fail)
     assert values(table.read(), "id") == [0, 1]
-    assert table.merge("second", lambda stored: stored.union(spark.range(2, 3)))
-    assert not table.merge("first", lambda stored: stored.union(spark.range(2)))
+    assert table.merge("second", spark.range(2, 3), DataFrame.union)
+    assert not table.merge("first", spark.range(2), DataFrame.union)
     assert values(table.read(), "id") == [0, 1, 2]
 
 
+def test_a_small_batch_rewrites_one_bucket_and_can_empty_it(spark, output):
+    table = MergedTable(spark, output, "id bigint", ["id"], buckets=8)
+    table.merge(0, spark.range(100), DataFrame.union)
+    before = set(Path(output, "rows").rglob("part-*"))
+    table.merge(1, spark.range(100, 101), DataFrame.union)
+    table.merge(2, spark.range(0), DataFrame.union)
+    after = set(Path(output, "rows").rglob("part-*"))
+    assert len(after - before) == 1 and before < after and values(table.read(), "id") == list(range(101))
+    table.merge(3, spark.range(1, 101), DataFrame.subtract)
+    assert values(MergedTable(spark, output, "id bigint", ["id"]).read(), "id") == [0]
+
+
 def test_payables_merge_matches_null_keys_and_ignores_a_repeated_batch(spark, books, output):
     opening = [payable(1), payable(2, trx_currency_code=None)]
     later = [payable(4, trx_currency_code=None), payable(8, trx_currency_code="CHF"), payable(16, None)]
     for batch_id, entries in (("opening", opening), ("later", later), ("later", later)):
         merge_payables_entries(open_books(spark, books(ap_records=entries)).ap_records, output, batch_id)
-    stored = payables_balance_table(spark, output).read()
+    stored = stored_payables_balances(spark, output)
     assert values(stored, "trx_currency_code", "local_balance", "merge_action") == [
         ("CHF", "8.00000000", "inserted"),
         ("EUR", "1.00000000", "unchanged"),

@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +11,8 @@ from closebook.controls.receiver_totals import received_document_totals
 from closebook.extracts.journal import JOURNAL
 from closebook.extracts.payables import AP_BALANCES
 from closebook.plans.run import start_run
+from closebook.sinks.merged_table import MergedTable
 from closebook.sinks.payloads import PayloadSettings
-from closebook.sinks.tables import MergedTable
 from closebook.streaming import journal_extract, journal_totals, payables, rates
 from closebook.streaming.feeds import read_feed
 from tests.ledger_data import config, header, line, payable, rate, values, write_table
@@ -85,6 +86,17 @@ def test_lines_count_whether_they_come_before_or_after_their_header(spark, outpu
     assert values(totals, "je_source", "line_count", "debit") == [(None, 3, "7.00000000")]
 
 
+def test_an_old_line_without_a_header_does_not_make_later_batches_read_old_headers(spark, output, arrive):
+    first = arrive("journal_headers", header(2)), arrive("journal_lines", line(1), line(2))
+    journal_totals.start_journal_totals(*first, output).awaitTermination()
+    (old_headers,) = Path(output, "journal_totals", "headers").rglob("part-*")
+    # Deliberate damage, made up for the test: reading this file would fail.
+    old_headers.write_bytes(b"unreadable")
+    later = arrive("journal_headers", header(1_000_000)), arrive("journal_lines", line(1_000_000))
+    journal_totals.start_journal_totals(*later, output).awaitTermination()
+    assert values(journal_totals.journal_totals_table(spark, output).read(), "line_count") == [2]
+
+
 def test_a_late_header_corrects_its_day(spark, output, arrive, with_replay):
     first = arrive("journal_headers", header(1, "2024-01-02"), header(2, "2024-01-20"), header(3, None))
     with_replay(lambda: journal_totals.start_daily_postings(first, output))

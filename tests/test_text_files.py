@@ -6,14 +6,44 @@ from pathlib import Path
 from closebook.controls.receiver_totals import file_control_totals
 from closebook.extracts.layouts import INSTANCE_SETTING
 from closebook.plans.exports import (
+    ap_ar_file_export,
+    ap_open_file_export,
     asset_file_export,
     fx_rate_file_export,
     gl_balance_file_export,
+    inventory_file_export,
     journal_batch_file_export,
     subledger_transaction_file_export,
 )
+from closebook.plans.run import read_run_log
 from closebook.sinks.text_files import read_text_files
-from tests.ledger_data import account, asset_in_book, balance, config, header, line, payable, shown, value, values
+from tests.ledger_data import (
+    account,
+    asset_in_book,
+    balance,
+    config,
+    header,
+    invoice,
+    ledger,
+    line,
+    open_item,
+    payable,
+    shown,
+    stock,
+    value,
+    values,
+)
+
+MONEY = ["ccy1", "ccy1amt", "ccy2", "ccy2amt", "ccy3", "ccy3amt"]
+PERIOD = ["accountdescription", "fiscalyear", "period"]
+
+
+def as_file(*lines):
+    return "".join("\t".join(fields) + "\r\n" for fields in lines)
+
+
+def money(width, reported, local, currency, entered):
+    return ["USD", reported.rjust(width), "EUR", local.rjust(width), currency, entered.rjust(width)]
 
 
 def parts(output, channel="file"):
@@ -42,6 +72,53 @@ def test_a_balance_file_and_its_report(spark, books, output):
     assert content(output) == ""
 
 
+def test_an_open_payables_file_and_the_log_of_a_ledger_that_is_not_ready(spark, books, output):
+    ready = ledger(definition_codes=["AP_1"], definition_sources=["Payables"], subledger_sources=["Payables"])
+    configs = [config("AP", 1, exclude_ledger="N"), config("AP", 2, ledger_id=2), config("AP", 3, ledger_id=9)]
+    source = books(
+        ledgers=[ready, ledger(ledger_id=2)],
+        extract_configs=configs,
+        ap_records=[open_item(100, 90), open_item("20.005", 18, "2030-01-01"), open_item(5, 5, ledger_id=2)],
+    )
+    ap_open_file_export(spark, source, output)
+    assert content(output) == as_file(
+        ["key1", "key2", "ledgerid", "ledgername", *PERIOD, *MONEY],
+        ["01", "1000", "1", "Main", "Cash".ljust(50), "2024", "01", *money(18, "132.01", "120.01", "CHF", "108.00")],
+    )
+    assert values(read_run_log(spark, output), "config_id", "error_code", "record_count", "file_name") == [
+        (1, None, 1, "APBALS_MAIN_CLOSE_1_20240203140506.txt"),
+        (2, "NOT_READY", 0, None),
+        (3, "PERIOD_END_DATE_NOT_FOUND", 0, None),
+    ]
+    assert values(spark.read.parquet(f"{output}/APBALS_open/not_ready"), "config_id", "definition_count") == [(2, 0)]
+
+
+def test_payables_and_receivables_files_have_their_own_widths(spark, books, output):
+    source = books(
+        extract_configs=[config("AP", 1), config("AR", 2)],
+        ap_records=[payable(30, "2024-01-31 23:59:59"), payable(-10), payable(99, "2024-02-01")],
+        ar_records=invoice(1, [("REV", 50, 45), ("REC", 50, 45)], ["2024-01-05", "2024-01-31", "2024-01-31 00:00:01"]),
+    )
+    ap_ar_file_export(spark, source, output)
+    labels, start = ["key1", "key2", *PERIOD, *MONEY], ["01", "1000", "Cash".ljust(50), "2024", "01"]
+    assert content(output) == as_file(
+        labels,
+        [*start, *money(18, "22.00", "20.00", "EUR", "20.00")],
+        labels,
+        [*start, *money(14, "110.00", "100.00", "CHF", "90.00")],
+    )
+
+
+def test_an_inventory_file(spark, books, output):
+    source = books(extract_configs=[config("INV", org_from=1, org_to=9)], stock_records=stock([3, "1.5"], "2.01"))
+    inventory_file_export(spark, source, output)
+    item = dict(orgid="4", orgcode="M1", orgdescription="Mill", costtype="Frozen", categoryset="6", item="8")
+    assert content(output) == as_file(
+        ["key1", "key2", *item, *PERIOD, *MONEY],
+        ["01", "1000", *item.values(), "Cash".ljust(50), "2024", "1", *money(17, "9.95", "9.05", "EUR", "9.05")],
+    )
+
+
 def test_a_journal_file_keeps_its_order_over_many_parts(spark, books, output, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     companies = ["02", "1", "10", "2", "B", "a", None]
