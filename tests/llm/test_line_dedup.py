@@ -15,7 +15,8 @@ from tests.shared_tables import assert_matches_sql
 
 def test_odd_rows_match_plain_python(spark):
     lines = ["Shared\n", " sHARED\t\r\n", "é\n", "É\n", "\u00a0é\n", "\n", " \n", *(f"line {n}\n" for n in range(60))]
-    texts = [prose(number, number % 9, lines) for number in range(40)] + ["said twice", *["one id with a first text"] * 2]
+    texts = [prose(number, number % 9, lines) for number in range(40)]
+    texts += ["said twice", *["one id with a first text"] * 2]
     docs = with_clashes(documents(spark, texts, odd_rows()))
     rows = [(row.doc_id, (row.text or "").split("\n")) for row in docs.collect()]
     holders = defaultdict(set)

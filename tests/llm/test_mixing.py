@@ -53,7 +53,7 @@ def test_the_shared_documents_meet_their_targets(spark, corpus, corpus_duck):
 
 def test_the_mix_repeats_and_cuts_documents(spark):
     twice = (3, "x y", "en", None)
-    rows = [(1, " a\tb\n\nc d ", "en", "small"), (2, "w " * 12, "en", "unlisted"), twice, twice, (None, None, None, None)]
+    rows = [(1, " a\tb\n\nc d ", "en", "small"), (2, "w " * 12, "en", "unlisted"), twice, twice, (None,) * 4]
     docs = with_clashes(table(spark, rows))
     mixed = mix_documents(docs, table(spark, [("small", 5.0), ("small", 6.0), (None, 9.0), ("absent", 50.0)], WEIGHTS))
     assert Counter(row.text for row in mixed.collect()) == {" a\tb\n\nc d ": 2, " a\tb\n\nc": 1, "x y": 4, "x": 1}

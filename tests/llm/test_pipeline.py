@@ -10,7 +10,8 @@ from tests.llm.corpus import assert_columns_survive, odd_rows, prose, table, wit
 
 
 def write_corpus(spark, folder, rows, labels):
-    with_clashes(table(spark, rows).withColumn("n_chars", F.length("text"))).write.parquet(f"{folder}/documents.parquet")
+    docs = with_clashes(table(spark, rows).withColumn("n_chars", F.length("text")))
+    docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -18,7 +18,7 @@ def assert_recall(found, vectors, query_ids):
     np.fill_diagonal(cosines, -2)
     truth = {(query, other) for query in query_ids for other in np.argsort(-cosines[query])[:5]}
     assert sorted((row.query_id, row.rank) for row in found) == [(q, rank) for q in query_ids for rank in range(1, 6)]
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id, row.vec_id] for row in found], abs=1e-12)
+    assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], abs=1e-12) for row in found)
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score))
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
 
@@ -31,7 +31,7 @@ def test_recall_holds_across_shards_blocks_and_waves(spark):
 
 
 def test_recall_on_the_shared_embeddings(spark, corpus, corpus_duck):
-    vectors = np.array([row[0] for row in corpus_duck.sql("SELECT embedding FROM embeddings ORDER BY vec_id").fetchall()])
+    vectors = np.array(corpus_duck.sql("SELECT embedding FROM embeddings ORDER BY vec_id").fetchall())[:, 0]
     assert_recall(embedding_neighbours(spark, corpus).collect(), vectors, range(0, len(vectors), 50))
 
 

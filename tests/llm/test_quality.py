@@ -32,7 +32,8 @@ def test_counts_match_plain_python_on_odd_rows(spark):
     texts = [prose(number, number, ["a", "b", "A", "c|", "<d>\n", "\n \n"]) for number in range(80)] + ["x " * 50_000]
     docs = documents(spark, texts, odd_rows())
     signals = text_signals(with_clashes(docs), F.col("lang"))
-    assert Counter(map(tuple, signals.select(*COUNTS).collect())) == Counter(plain_counts(*row) for row in docs.collect())
+    expected = Counter(plain_counts(*row) for row in docs.collect())
+    assert Counter(map(tuple, signals.select(*COUNTS).collect())) == expected
     assert_native(signals)
 
 
@@ -61,8 +62,8 @@ def test_each_stratum_has_its_own_cutoffs_and_one_without_evidence_rejects_nothi
     for lang, size in (("en", 300), (None, 300), ("rare", 30)):
         for number in range(len(rows), len(rows) + size):
             text = prose(number, random.Random(number).randint(60, 120))
-            text = text if lang else text.upper()
-            rows.append((number, text if number % 10 else text.swapcase() if lang else f"{text} {'#' * 90}", lang, "web"))
+            good, junk = (text, text.upper()) if lang else (text.upper(), f"{text.upper()} {'#' * 90}")
+            rows.append((number, good if number % 10 else junk, lang, "web"))
             labels.append((number, int(number % 10 > 0)))
     docs = with_clashes(table(spark, rows + odd_rows()))
     judged = judge_quality(docs, table(spark, labels, LABELS), F.col("lang")).collect()

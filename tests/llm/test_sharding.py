@@ -25,7 +25,8 @@ def assert_even(rows, shards):
 
 
 def test_running_totals_match_one_window(spark):
-    rows = spark.range(3000).selectExpr("id", "nullif(least(id % 10, 3), 0) AS group", "id % 4 AS rank", "id % 7 AS size")
+    skewed = "nullif(least(id % 10, 3), 0) AS group"
+    rows = spark.range(3000).selectExpr("id", skewed, "id % 4 AS rank", "id % 7 AS size")
     key = F.xxhash64(F.col("id") % 1000)
     found = with_total_before(rows, ["group"], key, F.col("size"), priority=["rank"], tie_breakers=["id"])
     expected = F.sum("size").over(Window.partitionBy("group").orderBy("rank", key, "id")) - F.col("size")
@@ -71,7 +72,8 @@ def test_written_shards_hold_every_odd_row_in_slot_order(spark, tmp_path):
     written = spark.read.parquet(folder)
     rows = written.select("*", "_metadata.file_name", "_metadata.row_index").collect()
     assert Counter(tuple(row)[:4] for row in rows) == Counter(odd_rows())
-    in_files = [(row.shard, row.slot) for row in sorted(rows, key=lambda row: (row.shard, row.file_name, row.row_index))]
+    rows.sort(key=lambda row: (row.shard, row.file_name, row.row_index))
+    in_files = [(row.shard, row.slot) for row in rows]
     assert in_files == sorted(set(in_files))
     assert_columns_survive(written.drop("shard", "slot"), docs)
 

@@ -40,8 +40,10 @@ def test_a_cascade_is_exact_over_its_universe_and_small(spark):
 
 def test_verdicts_match_plain_python_without_a_join(spark):
     generator = random.Random(0)
-    rules = [*URL_RULES, ("block", "a.org", ""), ("allow", "a.org", ""), ("allow", "b.a.org", "/"), ("block", "org", "/en/x")]
-    hosts = ["com", "WWW.Example.COM", "x.example.com", "badexample.com", "É.net", "b.a.org", "a.org", "a.com:80", ".com"]
+    rules = [*URL_RULES, ("block", "a.org", ""), ("allow", "a.org", "")]
+    rules += [("allow", "b.a.org", "/"), ("block", "org", "/en/x")]
+    hosts = ["com", "WWW.Example.COM", "x.example.com", "badexample.com"]
+    hosts += ["É.net", "b.a.org", "a.org", "a.com:80", ".com"]
     paths = ["", "/", "/en", "/en/", "/EN/", "/en/x?q=/fr/", "/es/#top", "?to=/es/", "/fr/http://a.org/", "/es/\n"]
     urls = [f"https://{generator.choice(hosts)}{generator.choice(paths)}" for _ in range(600)]
     urls += [None, "", "example.com/en/", "://", "x:///en/", f"http://{'a.' * 50_000}net/es/{'b' * 100_000}"]
