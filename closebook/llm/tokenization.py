@@ -4,22 +4,27 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from closebook.llm.batches import Words, value_bytes
 from closebook.llm.expressions import BLANKS
 
 ID_TYPE = np.dtype("<u4")
-# Two generations of this many words are remembered: about 70 MB in a worker.
-_GENERATION_WORDS = 250_000
+# Two generations of this many words are remembered: about 160 MB in a worker.
+_GENERATION_WORDS = 500_000
 _WORDS_PER_CALL = 512
+_MARKS = ".,;:!?"
+# Latin letters that need no combining sign, and at most one punctuation mark after them.
+_SIMPLE_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
 
 
 class TextEncoder:
     """Turns texts into little-endian 32-bit ids. It adds no special token, and reads their names as ordinary text.
 
     A tokenizer that drops white space gives a text the ids of its words in turn. Each distinct word is then encoded
-    once and remembered, which gives the same ids several times faster.
+    once and remembered, which gives the same ids several times faster. If it also lower-cases and parts punctuation
+    from letters, then ``Word,`` is looked up as ``word`` and ``,``, so that far fewer words are new.
     """
 
     def __init__(self, definition: str) -> None:
@@ -29,6 +34,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         apart = self._encode("One,") + self._encode("two")
         self._by_word = all(self._encode(f"{blank}One,{blank * 2}two{blank}") == apart for blank in BLANKS)
+        self._folds = self._by_word and all(self._parts(f"Word{mark}") == ["word", mark] for mark in _MARKS)
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -38,23 +44,44 @@ class TextEncoder:
             return [self._encode(text or "") for text in texts.to_pylist()]
         words = Words.of(texts)
         distinct, codes = words.distinct()
-        ids, offsets = value_bytes(pa.array(self._look_up(distinct.to_pylist()), pa.large_binary()).take(codes))
+        ids, offsets = value_bytes(self._word_ids(distinct).take(codes))
         spans = zip(offsets[words.starts], offsets[words.starts + words.counts], strict=True)
         return [ids[begin:end] for begin, end in spans]
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
+    def _parts(self, text: str) -> list[str]:
+        """What the tokenizer's model is given for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        if not self._folds:
+            return self._look_up(words)
+        simple = pc.match_substring_regex(words, _SIMPLE_WORD)
+        stems = pc.if_else(simple, pc.ascii_rtrim(pc.ascii_lower(words), _MARKS), words)
+        shortened = pc.less(pc.binary_length(stems), pc.binary_length(words))
+        marks = pc.if_else(shortened, pc.utf8_slice_codeunits(words, -1), "")
+        return pc.binary_join_element_wise(self._look_up(stems), self._look_up(marks), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._recent) > _GENERATION_WORDS:
             self._older, self._recent = self._recent, {}
-        recent, older = self._recent, self._older
-        absent = [word for word in words if word not in recent]
-        recent.update((word, older.pop(word)) for word in absent if word in older)
-        unknown = [word for word in absent if word not in recent]
+        recent, older, encoded = self._recent, self._older, words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(recent.get, distinct)), pa.binary())
+        absent, unknown = distinct[ids.is_null().to_numpy(zero_copy_only=False)], []
+        for word in absent:
+            if word in older:
+                recent[word] = older.pop(word)
+            else:
+                unknown.append(word)
         for begin in range(0, len(unknown), _WORDS_PER_CALL):
             self._learn(unknown[begin : begin + _WORDS_PER_CALL])
-        return [recent[word] for word in words]
+        found = pa.array(list(map(recent.get, absent)), pa.binary())
+        return pc.replace_with_mask(ids, ids.is_null(), found).take(encoded.indices)
 
     def _learn(self, words: list[str]) -> None:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
