@@ -41,7 +41,7 @@ class NgramModel:
     def load(cls, folder: str) -> "NgramModel":
         table = map_table(f"{folder}/model.arrow")
         *shape, train_tokens, distinct_tokens = json.loads(table.schema.metadata[b"sizes"])
-        return cls(folder, Layout(*shape, table["word"].combine_chunks()), train_tokens, distinct_tokens)
+        return cls(folder, Layout(*shape, table["word"].to_numpy()), train_tokens, distinct_tokens)
 
     def save(self) -> None:
         """Write what ``load`` reads. It comes after the shards, and so marks the model as complete."""

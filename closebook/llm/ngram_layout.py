@@ -1,6 +1,7 @@
 """How texts become windows of word ids, and which shard of a model holds each n-gram."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ START, END = 1, 2
 
 @dataclass(frozen=True)
 class Layout:
-    """``common_words`` has the two marks and then the most frequent words, whose ids count from 1. That only keeps
-    records short: any other word has a 62-bit hash for an id, and is modelled like them.
+    """``common_words`` has the ``word_hashes`` of the two marks and then of the most frequent words, whose ids count
+    from 1. That only keeps records short: any other word has its hash for an id, and is modelled like them.
 
     An n-gram lives in the shard of its first word, along with its prefixes. The first ``hot_words`` ids are too
     frequent for that. After one of those the next word helps to choose the shard too, so their n-grams are spread.
@@ -28,14 +29,12 @@ class Layout:
     order: int
     shards: int
     hot_words: int
-    common_words: pa.Array
+    common_words: np.ndarray
 
     def word_ids(self, words: pa.Array) -> np.ndarray:
-        ids = pc.index_in(words, self.common_words).fill_null(-1).to_numpy().astype(np.int64) + 1
-        rare = np.flatnonzero(ids == 0)
-        hashes = np.fromiter(map(xxh64_intdigest, words.take(rare).cast(pa.binary()).to_pylist()), np.uint64)
-        ids[rare] = (hashes >> np.uint64(2)).view(np.int64) + HASHED
-        return ids
+        hashes, (common, common_ids) = word_hashes(words), self._by_hash
+        nearest = np.searchsorted(common[:-1], hashes)
+        return np.where(common[nearest] == hashes, common_ids[nearest], hashes)
 
     def windows(self, texts: pa.Array, tags: np.ndarray) -> np.ndarray:
         """Records of ``order`` word ids, their text's tag and a count. Between them they ``own`` each n-gram of the
@@ -55,7 +54,7 @@ class Layout:
         begins = np.flatnonzero(line)
         fields = [line[begins + step] for step in range(self.order)]
         records = np.stack([*fields, np.repeat(tags, words.counts + 2), np.ones_like(begins)])
-        hot, repetitive = self._hot_so_far(records), []
+        hot, repetitive = self.hot_so_far(records), []
         for length in range(1, self.order):
             repetitive.append(records.compress(hot[length - 1] & (records[length] != NO_WORD), axis=1))
             repetitive[-1][length : self.order] = NO_WORD
@@ -64,17 +63,29 @@ class Layout:
 
     def shard_of(self, records: np.ndarray) -> np.ndarray:
         """The shard that holds the n-grams which each record owns."""
-        return spread_hash([records[0], *(records[1 : self.order] * self._hot_so_far(records)[:-1])]) % self.shards
+        return spread_hash([records[0], *(records[1 : self.order] * self.hot_so_far(records)[:-1])]) % self.shards
 
     def own(self, records: np.ndarray) -> np.ndarray:
         """For each length: whether a record stands for its prefix of that length."""
         present = records[: self.order] != NO_WORD
         owned = present.copy()
-        owned[:-1] &= ~(self._hot_so_far(records)[:-1] & present[1:])
+        owned[:-1] &= ~(self.hot_so_far(records)[:-1] & present[1:])
         return owned
 
-    def _hot_so_far(self, records: np.ndarray) -> np.ndarray:
+    def hot_so_far(self, records: np.ndarray) -> np.ndarray:
+        """For each length: whether a record's prefix of that length has no word that is not hot."""
         hot = records[: self.order] <= self.hot_words
         for depth in range(1, self.order):
             hot[depth] &= hot[depth - 1]
         return hot
+
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(self.common_words)
+        return self.common_words[order], order + 1
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """62 bits per word. Among a billion different words, two share them in one corpus out of ten."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return (np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(words)) >> np.uint64(2)).view(np.int64) + HASHED

@@ -3,6 +3,7 @@
 Smoothing is interpolated absolute discounting by one, down to the add-half estimate for single words:
 
     P(w | h) = max(c(hw) - 1, 0) / c(h) + backoff(h) * P(w | h without its first word)
+    backoff(h) = (number of different words after h) / c(h)
 
 An n-gram seen once thus counts towards its context's backoff and needs no entry of its own. Each entry stores one
 weight: the log of how much it improves on backing off, plus the log backoff that the next word pays after it
@@ -18,12 +19,12 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import Words, text_chunks
+from closebook.llm.batches import Words, distinct_values, text_chunks
 from closebook.llm.language_model import WEIGHT_STEP, NgramModel
-from closebook.llm.ngram_layout import END, END_MARK, START, START_MARK, Layout
+from closebook.llm.ngram_layout import END, END_MARK, START, START_MARK, Layout, word_hashes
 from closebook.llm.ngram_trie import NO_WORD, Trie, save_trie
 from closebook.llm.record_exchange import BLOCK_SCHEMA, BUNDLE_RECORDS, Exchange, pack, sum_by_key
 from closebook.session import expose_package, session_settings, shuffle_partitions
@@ -53,15 +54,14 @@ def train_ngram_model(
     expose_package(spark)
     with session_settings(spark, _RELEASE_SHUFFLES), ExitStack() as scratch:
         partial_counts = texts.mapInArrow(_count_words, "word string, count long")
-        vocabulary = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-        vocabulary = scratch.enter_context(staged_for_now(vocabulary, "vocabulary"))
-        folder = folder or new_folder(spark, "ngram-model")
-        model = _plan_model(vocabulary, folder, order, tokens_per_shard, max_common_words)
-        repeated = scratch.enter_context(staged_for_now(_repeated_ngrams(texts, model.layout), "ngram-counts"))
+        with staged_for_now(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "words") as vocabulary:
+            folder = folder or new_folder(spark, "ngram-model")
+            model = _plan_model(vocabulary, folder, order, tokens_per_shard, max_common_words)
+        counts = scratch.enter_context(staged_for_now(_count_ngrams(texts, model.layout), "ngram-counts"))
         levels = []
         for length in range(1, order + 1):
-            level = _interpolated(repeated, levels[-1], length) if levels else _single_words(vocabulary, model)
-            level = _with_backoff(level, repeated, length) if length < order else level.withColumn("backoff", F.lit(1))
+            grams = _whole_counts(counts, length, model.layout)
+            level = _interpolated(grams, levels[-1], length, model.layout) if levels else _single_words(grams, model)
             levels.append(scratch.enter_context(staged_for_now(level, "ngram-level")) if length < order else level)
         _write_tries(levels, model)
     model.save()
@@ -79,7 +79,7 @@ def _plan_model(vocabulary: DataFrame, folder: str, order: int, tokens_per_shard
     common = vocabulary.where((band >= lowest_band) & ~F.col("word").isin(START_MARK, END_MARK)).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     hot_words = END + int((common["count"].to_numpy() > tokens_per_shard / 4).sum())
-    words = pa.array([START_MARK, END_MARK, *common["word"].to_pylist()])
+    words = word_hashes(pa.array([START_MARK, END_MARK, *common["word"].to_pylist()]))
     layout = Layout(order, max(1, math.ceil(tokens / tokens_per_shard)), hot_words, words)
     return NgramModel(folder, layout, tokens, distinct)
 
@@ -95,62 +95,79 @@ def _word_columns(length: int) -> list[str]:
     return [f"word_{place}" for place in range(length)]
 
 
-def _repeated_ngrams(texts: DataFrame, layout: Layout) -> DataFrame:
-    """The word ids, ``count`` and ``length`` of the n-grams of two or more words that occur more than once."""
-    order, exchange = layout.order, Exchange(layout.order + 2, layout.shards, layout.shard_of)
-    names = [*_word_columns(order), "count", "length"]
+def _all_hot(words: list[str], layout: Layout) -> Column:
+    return F.greatest(*words, F.lit(NO_WORD)) <= layout.hot_words
+
+
+def _count_ngrams(texts: DataFrame, layout: Layout) -> DataFrame:
+    """What each shard knows of every word, of every repeated n-gram, and of the hot n-grams that it continues."""
+    exchange = Exchange(layout.order + 2, layout.shards, layout.shard_of)
+    names = [*_word_columns(layout.order), "length", "count", "followers", "context_count", "context_followers"]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             yield exchange.send(layout.windows(chunk["text"], np.zeros(len(chunk), np.int64)))
 
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, compact_at = np.empty((exchange.width, 0), np.int64), 3 * BUNDLE_RECORDS
+        records, compact_at = np.empty((exchange.width, 0), np.int64), 4 * BUNDLE_RECORDS
         for _, more in exchange.bundles(blocks):
             records = np.hstack([records, more])
             if records.shape[1] > compact_at:
-                records = sum_by_key(records, order)
+                records = sum_by_key(records, layout.order)
                 compact_at = max(compact_at, 2 * records.shape[1])
-        for length, owned in enumerate(layout.own(records)[1:], 2):
-            summed = sum_by_key(np.stack([field[owned] for field in (*records[:length], records[-1])]), length)
-            *words, counts = summed.compress(summed[-1] > 1, axis=1)
-            unused = [np.full_like(counts, NO_WORD)] * (order - length)
-            yield pa.record_batch([*words, *unused, counts, np.full_like(counts, length)], names)
+        for columns in _count_shard(records, layout):
+            yield pa.record_batch([column.astype(np.int64) for column in columns], names)
 
     blocks = exchange.deliver(texts.mapInArrow(send, BLOCK_SCHEMA))
     return blocks.groupBy("place").applyInArrow(count, ", ".join(f"{name} long" for name in names))
 
 
-def _single_words(vocabulary: DataFrame, model: NgramModel) -> DataFrame:
+def _count_shard(records: np.ndarray, layout: Layout) -> Iterator[list[np.ndarray]]:
+    """Per length: word ids, the length, and the count and number of different next words of n-grams and contexts."""
+    size, prefixes = records.shape[1], [np.zeros(records.shape[1], np.int32)]
+    for words in records[: layout.order]:
+        prefixes.append(distinct_values(prefixes[-1].astype(np.int64) * size + distinct_values(words)[1])[1])
+    owned, hot, followers = layout.own(records), layout.hot_so_far(records), np.zeros(size)
+    for depth in reversed(range(layout.order)):
+        counts = np.bincount(prefixes[depth + 1], records[-1] * owned[depth])
+        examples = np.empty(len(counts), np.int32)
+        examples[prefixes[depth + 1]] = np.arange(size)
+        contexts = prefixes[depth][examples]
+        context_counts, context_followers = np.bincount(contexts, counts), np.bincount(contexts, counts > 0)
+        kept = np.flatnonzero((counts > min(depth, 1)) | (hot[depth] & (records[depth] != NO_WORD))[examples])
+        words = records[: layout.order].take(examples[kept], axis=1)
+        words[depth + 1 :] = NO_WORD
+        own = [np.full(len(kept), depth + 1), counts[kept], followers[kept]]
+        yield [*words, *own, context_counts[contexts[kept]], context_followers[contexts[kept]]]
+        followers = context_followers
+
+
+def _whole_counts(counts: DataFrame, length: int, layout: Layout) -> DataFrame:
+    """The n-grams of one length. Only those of hot words alone are continued in several shards, and need summing."""
+    words, grams = _word_columns(length), counts.where(F.col("length") == length)
+    hot = grams.where(_all_hot(words, layout)).groupBy(*words)
+    hot = hot.agg(F.sum("count").alias("count"), F.sum("followers").alias("followers"))
+    return grams.where(~_all_hot(words, layout)).unionByName(hot.where(F.col("count") > min(length - 1, 1)), True)
+
+
+def _single_words(words: DataFrame, model: NgramModel) -> DataFrame:
     """The first level. A word's ``gain`` is over an unknown word; the start mark is never predicted."""
-
-    @F.arrow_udf("long")
-    def word_id(words: pa.Array) -> pa.Array:
-        return pa.array(model.layout.word_ids(words))
-
     gain = F.when(F.col("word_0") == START, 1.0).otherwise(2.0 * F.col("count") + 1)
-    numbered = vocabulary.select(word_id("word").alias("word_0"), "count")
-    return numbered.withColumns({"probability": gain * model.unknown_probability, "gain": gain})
+    probability = gain * model.unknown_probability
+    return words.select("word_0", "count", "followers", probability.alias("probability"), gain.alias("gain"))
 
 
-def _interpolated(repeated: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+def _interpolated(grams: DataFrame, shorter: DataFrame, length: int, layout: Layout) -> DataFrame:
     """A level's ``probability``, and its ``gain``: how many times greater that is than what backing off gives."""
-    words = _word_columns(length)
-    contexts = shorter.select(*words[:-1], F.col("count").alias("context_count"), "backoff")
-    suffixes = shorter.select(*words[:-1], "probability").toDF(*words[1:], "shorter_probability")
-    backed_off = F.col("backoff") * F.col("shorter_probability")
-    probability = (F.col("count") - 1) / F.col("context_count") + backed_off
-    joined = repeated.where(F.col("length") == length).join(contexts, words[:-1]).join(suffixes, words[1:])
-    return joined.select(*words, "count", probability.alias("probability"), (probability / backed_off).alias("gain"))
-
-
-def _with_backoff(level: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
-    """Add the share of an n-gram's continuations that its repeated ones leave over."""
-    words = _word_columns(length)
-    longer = repeated.where(F.col("length") == length + 1).groupBy(*words)
-    claimed = longer.agg(F.sum(F.col("count") - 1).alias("claimed"))
-    backoff = (F.col("count") - F.coalesce("claimed", F.lit(0))) / F.col("count")
-    return level.join(claimed, words, "left").withColumn("backoff", backoff).drop("claimed")
+    words, repeated = _word_columns(length), shorter.where(F.col("count") > 1)
+    hot, of_context = _all_hot(words[:-1], layout), ["context_count", "context_followers"]
+    contexts = repeated.where(hot).select(*words[:-1], "count", "followers").toDF(*words[:-1], *of_context)
+    grams = grams.where(~hot).unionByName(grams.where(hot).drop(*of_context).join(contexts, words[:-1]))
+    suffixes = repeated.select(*words[:-1], "probability").toDF(*words[1:], "shorter_probability")
+    backed_off = F.col("context_followers") * F.col("shorter_probability")
+    share = F.col("count") - 1 + backed_off
+    values = (share / F.col("context_count")).alias("probability"), (share / backed_off).alias("gain")
+    return grams.join(suffixes, words[1:]).select(*words, "count", "followers", *values)
 
 
 def _write_tries(levels: list[DataFrame], model: NgramModel) -> None:
@@ -173,7 +190,8 @@ def _write_tries(levels: list[DataFrame], model: NgramModel) -> None:
         save_trie(model.shard_file(blocks["place"][0].as_py()), Trie.encode(records[:-2], records[-2], records[-1]))
         return blocks.select(["place"])[:1]
 
-    weight = F.rint(F.log10(F.col("gain") * F.col("backoff")) / WEIGHT_STEP).cast("long").alias("weight")
+    backoff = F.when(F.col("followers") > 0, F.col("followers") / F.col("count")).otherwise(1.0)
+    weight = F.rint(F.log10(F.col("gain") * backoff) / WEIGHT_STEP).cast("long").alias("weight")
     entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
     entries = entries.select(*_word_columns(layout.order), weight, "count").fillna(NO_WORD)
     nothing = spark.range(layout.shards).select("id", F.lit(pack(np.empty((exchange.width, 0), np.int64))))

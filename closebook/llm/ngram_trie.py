@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from closebook.llm.batches import distinct_values
 from closebook.llm.elias_fano import EliasFano, PackedIntegers
 
 # Fills the places after the last word of a shorter n-gram.
@@ -38,11 +39,11 @@ class Level:
 
     def find(self, contexts: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The position of each word after its context, or -1."""
-        distinct, which = np.unique(contexts, return_inverse=True)
+        distinct, which = distinct_values(contexts)
         begin, end = self.pointers[distinct], self.pointers[distinct + 1]
         base = self.words[begin]
         within = np.flatnonzero(codes <= (self.words[end] - base)[which])
-        wanted, back = np.unique(base[which[within]] + codes[within], return_inverse=True)
+        wanted, back = distinct_values(base[which[within]] + codes[within])
         position, found = self.words.successor(wanted)
         nodes = np.full(len(codes), -1)
         nodes[within] = np.where(found, position - 1, -1)[back]
@@ -85,7 +86,7 @@ class Trie:
             rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
             weights[depth, rows] = level.weights[nodes]
             if depth == 0:
-                distinct, which = np.unique(nodes, return_inverse=True)
+                distinct, which = distinct_values(nodes)
                 counts[rows] = (self._counts[distinct + 1] - self._counts[distinct])[which]
         return weights, counts
 

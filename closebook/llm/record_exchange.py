@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from closebook.llm.batches import runs
 
 BLOCK_SCHEMA = "place long, block binary"
-BUNDLE_RECORDS = 400_000
+BUNDLE_RECORDS = 300_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_LIMITS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
-# For each length, a word whose bytes say which bytes of a value are kept.
-_KEPT_BYTES = (np.arange(8) < np.arange(9)[:, None]).view(np.uint64).ravel()
+# Stands for a value that does not fit 32 bits, and is stored apart.
+_WIDE = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
@@ -66,9 +65,10 @@ class Exchange:
     def _cut(self, records: np.ndarray, span: int) -> pa.RecordBatch:
         groups = self.place_of(records) % self.places // span
         order = np.argsort((groups % self.fan_out).astype(np.uint16), kind="stable")
-        parts = [order[part] for part in runs(groups[order])]
-        places = pa.array([groups[part[0]] * span for part in parts], pa.int64())
-        blocks = pa.array([pack(records.take(part, axis=1)) for part in parts], pa.binary())
+        groups, records = groups[order], records.take(order, axis=1)
+        parts = runs(groups)
+        places = pa.array([groups[part.start] * span for part in parts], pa.int64())
+        blocks = pa.array([pack(records[:, part]) for part in parts], pa.binary())
         return pa.record_batch({"place": places, "block": blocks})
 
     def _pass_on(self, span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,20 +81,23 @@ def in_place_order(blocks: DataFrame) -> DataFrame:
 
 
 def pack(records: np.ndarray) -> bytes:
-    """The number of values, the length of each, and their bytes without leading zeros, compressed."""
-    values = np.ascontiguousarray(records, "<i8").view("<u8").ravel()
-    lengths = sum((values >= limit).view(np.uint8) for limit in _BYTE_LIMITS)
-    significant = values.view(np.uint8)[_KEPT_BYTES[lengths].view(bool)]
-    return zstandard.compress(len(values).to_bytes(8, "little") + lengths.tobytes() + significant.tobytes(), 1)
+    """The number of records, each field's low bytes plane by plane, and the wide values, compressed."""
+    values = records.view(np.uint64)
+    narrow = np.minimum(values, _WIDE).astype("<u4", order="C")
+    planes = narrow[..., None].view(np.uint8).transpose(0, 2, 1).copy()
+    parts = (records.shape[1].to_bytes(8, "little"), planes.tobytes(), values[narrow == _WIDE].tobytes())
+    return zstandard.compress(b"".join(parts), 1)
 
 
 def unpack(block: bytes, width: int) -> np.ndarray:
     """The records that ``pack`` was given."""
     raw = zstandard.decompress(block)
     count = int.from_bytes(raw[:8], "little")
-    values, kept = np.zeros(count, "<i8"), _KEPT_BYTES[np.frombuffer(raw, np.uint8, count, 8)]
-    values.view(np.uint8)[kept.view(bool)] = np.frombuffer(raw, np.uint8, offset=8 + count)
-    return values.reshape(width, -1)
+    planes = np.frombuffer(raw, np.uint8, 4 * width * count, 8).reshape(width, 4, count)
+    narrow = np.stack([planes[:, byte] for byte in range(4)], axis=2).view("<u4")[..., 0]
+    records = narrow.astype(np.int64)
+    records[narrow == _WIDE] = np.frombuffer(raw, "<i8", offset=8 + planes.size)
+    return records
 
 
 def spread_hash(fields: Iterable[np.ndarray]) -> np.ndarray:
