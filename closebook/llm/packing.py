@@ -16,12 +16,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.batches import text_chunks
+from closebook.llm.expressions import row_key
+from closebook.llm.prefix_sums import with_total_before
 from closebook.llm.tokenization import ID_TYPE, worker_encoder
+from closebook.operators.skew import detached_aggregate
 from closebook.session import expose_package
+from closebook.workspace import stage
 
 _PIECE_SCHEMA = "doc_id long, copy long, doc_tokens long, start long, ids binary"
 _PLACED_SCHEMA = f"{_PIECE_SCHEMA}, length long, sequence_id long, offset long"
@@ -66,9 +70,7 @@ def pack_documents(
     """
     expose_package(docs.sparkSession)
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    copy = F.lit(0) if rows == ids else F.row_number().over(same_id) - 1
-    numbered = docs.select(F.col("doc_id").cast("long"), "text", copy.cast("long").alias("copy"))
+    numbered = docs.select("doc_id", "text", F.lit(0).alias("copy")) if rows == ids else _numbered_copies(docs)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     pieces = numbered.mapInArrow(partial(_tokenize, definition, end_id, capacity), _PIECE_SCHEMA)
     streams = max(1, math.ceil(rows / docs_per_stream))
@@ -139,6 +141,16 @@ def _top_up(windows: deque[list[Piece]], capacity: int, min_gap: int) -> Iterato
         yield window
 
 
+def _numbered_copies(docs: DataFrame) -> DataFrame:
+    """Number the rows of each id from 0. Equal rows are counted first, so that no task gathers all rows of an id."""
+    keyed = docs.select("doc_id", row_key().alias("key"), "text")
+    counts, first = stage(keyed.groupBy("doc_id", "key").count(), "row-counts"), F.col("before")
+    counts = with_total_before(counts, ["doc_id"], F.col("key.text_hash"), F.col("count"))
+    copies = counts.select("doc_id", "key", F.explode(F.sequence(first, first + F.col("count") - 1)).alias("copy"))
+    texts = detached_aggregate(keyed, ["key"], text=F.first("text"))
+    return copies.repartition("key", "copy").join(texts, "key").drop("key")
+
+
 def _tokenize(
     definition: str, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

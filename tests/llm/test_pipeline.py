@@ -33,7 +33,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row[0] for row in rows) - civil == Counter(range(0, 200, 5))
     assert trimmed == civil and not any("Subscribe" in row.text for row in results[1])
     assert trimmed - distinct == Counter([200, 202, -1, -2, -7, None])
-    assert mixed.keys() <= distinct.keys() and max(mixed.values()) == 3
+    assert mixed.keys() <= distinct.keys()
+    assert max(Counter((row.doc_id, row.text) for row in results[3]).values()) == 3
     before, after = (sum(len(words(row.text)) for row in result) for result in results[2:4])
     assert abs(before - after) <= 2 and all(row.n_chars == len(row.text) for row in results[3])
     assert packed.keys() == mixed.keys() and Counter(row.doc_id for row in results[4] if row.start == 0) == mixed
