@@ -4,15 +4,19 @@ Each stage takes a session, the documents that its predecessor kept and the corp
 the columns that they were given. A null text is an empty one, and an empty table passes through every stage.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook import build_session
 from closebook.llm import queries
 from closebook.llm.line_dedup import drop_common_lines
 from closebook.llm.mixing import cyclic_weights, mix_documents
 from closebook.llm.simhash import drop_near_duplicates
 from closebook.llm.toxicity import drop_toxic
-from closebook.workspace import stage
+from closebook.workspace import scratch_scope, stage_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +58,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each stage's result for the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's documents. Only the last result stays in the shared folder."""
+    return stage_result(spark, partial(_through_all_stages, spark, sf_dir), "packed-corpus")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        _through_all_stages(spark, options.corpus).write.parquet(options.output)
+
+
+def _through_all_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stage's result is written as Parquet, and read again by the next."""
+    docs, (*earlier, (_, last)) = queries.read_table(spark, sf_dir, "documents"), STAGES
+    for name, apply in earlier:
+        docs = stage_result(spark, partial(apply, spark, docs, sf_dir), name)
+    return last(spark, docs, sf_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -66,3 +85,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
