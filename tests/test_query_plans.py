@@ -69,7 +69,7 @@ def test_reloading_one_period_prunes_headers_and_lines(spark, books, plan_of, mo
     source = books(journal_headers=[header(1, period_name="Feb-24"), header(7), header(9)])
     plan = plan_of(loads.load_journal_tables(spark, source, only=(1, "Jan-24")))
     assert "EqualTo(ledger_id,1), EqualTo(period_name,Jan-24)" in plan
-    assert re.search(r"GreaterThanOrEqual\(je_header_id,7\).*\nReadSchema: .*je_line_num", plan)
+    assert re.search(r"GreaterThanOrEqual\(je_header_id,7\).*\nReadSchema: .*accounted_dr", plan)
 
 
 def test_the_periods_between_two_wanted_ones_are_skipped(spark, books):
