@@ -32,7 +32,8 @@ def roughen(source, target):
     for table, schema in TABLES.items():
         optional = [name for name in schema if name not in (*REQUIRED[table].split(), *OPTIONAL_COLUMNS)]
         blanked = (f"if(hash(md5(t::VARCHAR || '{name}')) % 30 = 0, NULL, {name}) AS {name}" for name in optional)
-        rows = f"SELECT * REPLACE ({', '.join(blanked)}) FROM '{source}/{table}.parquet' t"
+        columns = f"* REPLACE ({', '.join(blanked)})" if optional else "*"
+        rows = f"SELECT {columns} FROM '{source}/{table}.parquet' t"
         if table not in WITH_UNIQUE_KEYS:
             rows = f"{rows} UNION ALL {rows} WHERE hash(t) % 20 = 0"
         duckdb.execute(f"COPY ({rows}) TO '{target}/{table}.parquet'")
