@@ -117,6 +117,6 @@ def _far_above_usual(lines: DataFrame, min_lines: int, min_score: float) -> Data
     score = (F.col("log_size") - F.col("centre")) / (NORMAL_CONSISTENCY * F.col("spread"))
     return (
         lines.join(stage(usual.where(F.col("spread") >= MIN_SPREAD), "usual-sizes"), _ACCOUNT)
-        .select(*_LINE, *_ACCOUNT, amount, F.exp("centre").alias("typical_amount"), score.alias("score"))
+        .select(*_LINE, *_ACCOUNT, "amount", F.exp("centre").alias("typical_amount"), score.alias("score"))
         .where(F.col("score") > min_score)
     )

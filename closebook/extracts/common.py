@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.extracts.layouts import TextLayout
@@ -53,13 +55,18 @@ class Extract:
     layout: Callable[[], TextLayout]
     incremental: bool = False
 
+    @property
+    def text_layout(self) -> TextLayout:
+        """The ``layout``, whose many expressions are put together once for each Spark context."""
+        return _built_layout(self.layout, SparkSession.active().sparkContext)
+
     def rows(self, inputs: ExtractInputs) -> DataFrame:
         """The typed rows, as they are stored."""
         return self.compute(inputs).select(*self.columns)
 
     def rendered(self, inputs: ExtractInputs) -> tuple[DataFrame, DataFrame]:
         """The records and the headings of the extract's ``TextLayout``."""
-        layout = self.layout()
+        layout = self.text_layout
         return layout.records(self.compute(inputs), inputs.requests), layout.headings(inputs.requests)
 
     def without_overflows(
@@ -78,6 +85,11 @@ class Extract:
         return write(inputs.without(overflowed)), overflowed
 
 
+@lru_cache(maxsize=64)
+def _built_layout(layout: Callable[[], TextLayout], context: SparkContext) -> TextLayout:
+    return layout()
+
+
 def describe_rows(rows: DataFrame, inputs: ExtractInputs) -> DataFrame:
     """Add ``natural_account`` and ``accountdescription`` to rows with ``account_segments``, by their ledger's setup."""
     setup = inputs.requests.select("config_id", *NATURAL_ACCOUNT_SETUP)

@@ -22,7 +22,7 @@ from closebook.sinks.payloads import (
     payload_file_name,
     write_payload_files,
 )
-from closebook.sinks.text_files import uses_channel, write_text_files
+from closebook.sinks.text_files import write_text_files
 from closebook.workspace import side_by_side, staged_for_now
 
 DEFAULT_ATTEMPTS = 3
@@ -31,14 +31,11 @@ DEFAULT_ATTEMPTS = 3
 def publish_text(run: CloseRun, extract: Extract, locations: Locations | None = None) -> DataFrame:
     """Write tab-separated files and reports. Returns their lines, read back."""
 
-    def write(inputs: ExtractInputs) -> DataFrame:
+    def write(inputs: ExtractInputs) -> tuple[DataFrame, DataFrame]:
         return write_text_files(*extract.rendered(inputs), run.path(extract.name, "text"), locations)
 
-    lines, overflowed = _write_named_by_run(run, extract, TEXT, write)
-    counted_once = F.when(uses_channel("file"), "file").otherwise("report").alias("channel")
-    data = lines.where(F.col("line_kind") == "data").groupBy("config_id", "channel").count()
-    counts = data.join(run.requests.select("config_id", counted_once), ["config_id", "channel"])
-    run.log_outcome(extract, counts, extract.layout().file_name(run.spark), overflowed)
+    (lines, counts), overflowed = _write_named_by_run(run, extract, TEXT, write)
+    run.log_outcome(extract, counts, extract.text_layout.file_name(run.spark), overflowed)
     return lines
 
 
@@ -50,7 +47,7 @@ def publish_payloads(
 
     def write(inputs: ExtractInputs) -> tuple[DataFrame, PayloadIndex]:
         records, headings = extract.rendered(inputs)
-        built = build_payloads(records, headings, settings, rows_repeat=extract.layout().rows_repeat)
+        built = build_payloads(records, headings, settings, rows_repeat=extract.text_layout.rows_repeat)
         with staged_for_now(built, "payloads", ["config_id"] if locations else []) as staged:
             index = PayloadIndex.of(staged)
             payloads = index.tell_apart(staged)
@@ -63,7 +60,7 @@ def publish_payloads(
 
     (opened, index), overflowed = _write_named_by_run(run, extract, JSON, write)
     counts = index.contents.groupBy("config_id").agg(F.sum("row_count").alias("count"))
-    run.log_outcome(extract, counts, payload_file_name(extract.layout().file_name(run.spark)), overflowed)
+    run.log_outcome(extract, counts, payload_file_name(extract.text_layout.file_name(run.spark)), overflowed)
     return opened
 
 
@@ -106,7 +103,7 @@ def fill_outbox(
     outbox: Outbox, extract: Extract, inputs: ExtractInputs, settings: PayloadSettings, series: str = ""
 ) -> DataFrame:
     """Build the extract's payloads for a sender and store those that are new. Returns the keys of all."""
-    repeats = extract.layout().rows_repeat
+    repeats = extract.text_layout.rows_repeat
     built = build_payloads(*extract.rendered(inputs), settings, series=series, with_batch_id=True, rows_repeat=repeats)
     with staged_for_now(built, "payloads") as staged:
         index = PayloadIndex.of(staged)

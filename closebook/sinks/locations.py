@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.sinks.tables import overwrite_partitions, owned_folders, read_partitions
-from closebook.workspace import side_by_side
+from closebook.workspace import in_memory, side_by_side
 
 FILE_KEY = ["config_id", "file_name"]
 
@@ -17,7 +17,7 @@ Locations = Mapping[str, Sequence[int]]
 
 def write_in_locations(lines: DataFrame, owned: DataFrame, locations: Locations, **options: str) -> DataFrame:
     """Write text by ``FILE_KEY``, once per location, and read it back. Whatever else a location holds is left alone."""
-    spark = lines.sparkSession
+    spark, owned = lines.sparkSession, in_memory(owned)
 
     def write(path: str, config_ids: Sequence[int]) -> DataFrame:
         here = F.col("config_id").isin(*config_ids)

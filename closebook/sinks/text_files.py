@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.sinks.locations import FILE_KEY, Locations, write_in_locations
 from closebook.sinks.tables import overwrite_and_read, read_table
-from closebook.workspace import staged_for_now
+from closebook.workspace import in_memory, staged_for_now
 
 LINE_END = "\r\n"
 # The output types that ask for each channel: S is a file, R a report, X both.
@@ -29,27 +29,30 @@ def uses_channel(channel: str) -> Column:
 
 def write_text_files(
     records: DataFrame, headings: DataFrame, path: str, locations: Locations | None = None
-) -> DataFrame:
-    """Write each request's records to its channels, replacing outputs of the same name, and read the lines back.
+) -> tuple[DataFrame, DataFrame]:
+    """Write each request's records to its channels, replacing outputs of the same name.
 
     ``records`` and ``headings`` come from a ``TextLayout``. With ``locations``, only reports go under ``path``.
+    Returns the lines, read back, and the ``count`` of records per ``config_id``.
     """
     channels = F.array_compact(F.array(*(F.when(uses_channel(channel), channel) for channel in CHANNELS)))
-    outputs = headings.select(F.explode(channels).alias("channel"), "config_id", "file_name", "trailing_tab")
     is_batch = F.col("section") == _BATCH
     ending = F.when(F.col("trailing_tab") & ~is_batch, "\t").otherwise("")
     # A global sort reads its input twice, so the lines are rendered once and kept until they are written. Their
     # position in that table breaks ties, which lets the sort split even a large group of equal lines.
     rendered = records.select("config_id", "order", F.array_join("fields", "\t").alias("line"))
     with staged_for_now(rendered, "lines", ["config_id"] if locations else []) as data:
+        headings = in_memory(headings.join(data.groupBy("config_id").count(), "config_id", "left"))
+        outputs = headings.select(F.explode(channels).alias("channel"), "config_id", "file_name", "trailing_tab")
         lines = (
             data.withColumns({"section": F.lit(_DATA), "position": F.col("_metadata.row_index")})
-            .unionByName(_leading_lines(data, headings), allowMissingColumns=True)
+            .unionByName(_leading_lines(headings), allowMissingColumns=True)
             .join(outputs, "config_id")
             .where(~is_batch | (F.col("channel") == "file"))
             .withColumn("line", F.concat("line", ending))
         )
-        return _classified(_write_lines(lines, outputs.select(*_OUTPUT_KEYS), path, locations))
+        written = _write_lines(lines, outputs.select(*_OUTPUT_KEYS), path, locations)
+    return _classified(written), headings.select("config_id", "count")
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -72,9 +75,8 @@ def _in_order(lines: DataFrame, keys: list[str]) -> DataFrame:
     return lines.orderBy(*keys, "section", "order", "position").select("line", *keys)
 
 
-def _leading_lines(records: DataFrame, headings: DataFrame) -> DataFrame:
-    filled = records.select("config_id", F.lit(True).alias("has_rows")).distinct()
-    opened = headings.join(filled, "config_id", "left").where(F.col("has_rows") | F.col("header_when_empty"))
+def _leading_lines(headings: DataFrame) -> DataFrame:
+    opened = headings.where(F.col("count").isNotNull() | F.col("header_when_empty"))
     lines = F.create_map(F.lit(_HEADER), F.array_join("labels", "\t"), F.lit(_BATCH), F.col("batch_id"))
     return opened.select("config_id", F.explode(lines).alias("section", "line")).where(F.col("line").isNotNull())
 

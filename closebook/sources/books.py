@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.sources.schemas import OPTIONAL_COLUMNS, TABLES, TEXT, ddl
+from closebook.workspace import parquet_columns
 
 
 class MissingColumnsError(ValueError):
@@ -75,8 +76,11 @@ class Books:
 
         def open_table(name: str) -> DataFrame:
             path = f"{folder}/{name}.parquet"
-            check_columns(spark.read.parquet(path), TABLES[name])
-            return spark.read.schema(ddl(TABLES[name])).parquet(path)
+            table = spark.read.schema(ddl(TABLES[name])).parquet(path)
+            # A column that is not in the files may still be a partition key.
+            if TABLES[name].keys() - OPTIONAL_COLUMNS - set(parquet_columns(spark, path)):
+                check_columns(spark.read.parquet(path), TABLES[name])
+            return table
 
         return cls(spark, open_table)
 

@@ -68,6 +68,19 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of one file of a Parquet table, from its footer. Inferring the schema would start a job."""
+    file_system, location = _locate(spark, path)
+    files, parquet = file_system.listFiles(location, True), spark._jvm.org.apache.parquet.hadoop
+    while files.hasNext():
+        file = files.next()
+        if file.getPath().getName().endswith(".parquet"):
+            footer = parquet.ParquetFileReader.readFooter(file_system.getConf(), file)
+            fields = footer.getFileMetaData().getSchema().getFields()
+            return [fields.get(position).getName() for position in range(fields.size())]
+    return []
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names of the tables directly within a folder whose write has completed."""
     file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
@@ -90,6 +103,11 @@ def stage_and_measure(frame: DataFrame, purpose: str, **measures: Column) -> tup
     return staged, observation.get
 
 
+def in_memory(frame: DataFrame) -> DataFrame:
+    """Fetch control data, a row per config at most, so that the steps that use it do not each work it out again."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
 @contextmanager
 def staged_for_now(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``stage``, for a table that nothing needs after the block. The new folder made for it is then removed."""
