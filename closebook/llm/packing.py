@@ -9,13 +9,13 @@ import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +76,8 @@ def pack_documents(
     streams = max(1, math.ceil(rows / docs_per_stream))
     turn = F.xxhash64("doc_id", "copy", "start", F.lit(seed))
     return (
-        pieces.repartitionById(streams, F.pmod(turn, F.lit(streams)).cast("int"))
+        pieces.withColumn("stream", F.pmod(turn, F.lit(streams)).cast("int"))
+        .repartitionById(streams, "stream")
         .sortWithinPartitions(turn, "doc_id", "copy", "start")
         .mapInArrow(partial(_pack_stream, capacity, min_gap, streams), _PLACED_SCHEMA)
     )
@@ -165,16 +166,17 @@ def _tokenize(
 def _pack_stream(
     capacity: int, min_gap: int | None, streams: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    stream = TaskContext.get().partitionId()
     parts = (batch.slice(at, _ROWS_PER_BATCH) for batch in batches for at in range(0, len(batch), _ROWS_PER_BATCH))
-    pieces = (Piece(**row) for part in parts for row in part.to_pylist())
+    piece_fields = itemgetter(*Piece._fields)
 
     def placed() -> Iterator[tuple]:
-        for number, window in enumerate(fill_windows(pieces, capacity, min_gap)):
-            offset = 0
-            for piece in window:
-                yield *piece, piece.length, number * streams + stream, offset
-                offset += piece.length
+        for stream, rows in groupby((row for part in parts for row in part.to_pylist()), itemgetter("stream")):
+            pieces = (Piece(*piece_fields(row)) for row in rows)
+            for number, window in enumerate(fill_windows(pieces, capacity, min_gap)):
+                offset = 0
+                for piece in window:
+                    yield *piece, piece.length, number * streams + stream, offset
+                    offset += piece.length
 
     return _as_batches(placed(), (*Piece._fields, "length", "sequence_id", "offset"))
 

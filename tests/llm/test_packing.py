@@ -80,7 +80,7 @@ def test_odd_rows_round_trip_however_the_table_is_partitioned(spark):
     assert Counter((doc_id, 4 * tokens, ids) for (doc_id, _, tokens), ids in whole.items()) == Counter(
         (row.doc_id, len(ids), ids) for row, ids in expected
     )
-    assert Counter(again.collect()) == Counter(pieces)
+    assert Counter(again.coalesce(1).collect()) == Counter(pieces)
     sequences = joined(pieces, lambda piece: piece.sequence_id, "offset")
     for row in assemble_sequences(packed, 9, capacity=100).collect():
         padding = 0 if row.n_tokens.bit_count() == 1 else 100 - row.n_tokens
