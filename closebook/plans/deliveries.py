@@ -16,6 +16,7 @@ from closebook.plans.run import CloseRun, start_run
 from closebook.sinks.outbox import Sender, is_accepted
 from closebook.sinks.payloads import PayloadSettings, client_id
 from closebook.sources.books import Source
+from closebook.workspace import in_memory, scratch_scope
 
 
 def asks_for_delivery() -> Column:
@@ -45,21 +46,22 @@ def deliver_journals(
     spark: SparkSession, source: Source, output: str, sender: Sender, settings: PayloadSettings, attempts: int = 1
 ) -> DataFrame:
     """Send each API config's new journal lines. Returns what was sent, the answer, and where its mark now stands."""
-    run = _start_delivery(spark, source, output, INCREMENTAL_JOURNAL, "journal_api_delivery")
-    status = deliver(run, INCREMENTAL_JOURNAL, sender, settings, attempts)
-    return (
-        run.valid_requests.join(delivery_summary(status), "config_id", "left")
-        .join(latest_marks(read_marks(spark, run.folder, API)), MARK_KEY, "left")
-        .select(
-            "config_id",
-            client_id().alias("cid"),
-            F.when(flag("batch_id_flag"), run_stamp("run_ts").cast("bigint")).alias("bid"),
-            or_zero("rows_audited").alias("rows_sent"),
-            or_zero("payload_count").alias("payload_count"),
-            "response_code",
-            F.col("mark").alias("mark_after"),
+    with scratch_scope(spark):
+        run = _start_delivery(spark, source, output, INCREMENTAL_JOURNAL, "journal_api_delivery")
+        sent = delivery_summary(deliver(run, INCREMENTAL_JOURNAL, sender, settings, attempts))
+        marks = latest_marks(read_marks(spark, run.folder, API))
+        outcomes = run.valid_requests.join(sent, "config_id", "left").join(marks, MARK_KEY, "left")
+        return in_memory(
+            outcomes.select(
+                "config_id",
+                client_id().alias("cid"),
+                F.when(flag("batch_id_flag"), run_stamp("run_ts").cast("bigint")).alias("bid"),
+                or_zero("rows_audited").alias("rows_sent"),
+                or_zero("payload_count").alias("payload_count"),
+                "response_code",
+                F.col("mark").alias("mark_after"),
+            )
         )
-    )
 
 
 def deliver_balances(
@@ -71,8 +73,9 @@ def deliver_balances(
     attempts: int = DEFAULT_ATTEMPTS,
 ) -> DataFrame:
     """Send each API config's general-ledger balances, resending failed payloads. Returns the latest answer to each."""
-    run = _start_delivery(spark, source, output, GL_BALANCES, "balance_api_delivery")
-    return delivery_summary(deliver(run, GL_BALANCES, sender, settings, attempts)).drop("payload_count")
+    with scratch_scope(spark):
+        run = _start_delivery(spark, source, output, GL_BALANCES, "balance_api_delivery")
+        return in_memory(delivery_summary(deliver(run, GL_BALANCES, sender, settings, attempts)).drop("payload_count"))
 
 
 def _start_delivery(spark: SparkSession, source: Source, output: str, extract: Extract, job: str) -> CloseRun:

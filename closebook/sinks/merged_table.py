@@ -1,17 +1,21 @@
 """A stored table of totals into which batches are merged, at a cost that follows the batch and not the table."""
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.sinks.tables import read_partitions
-from closebook.workspace import finished_tables, scratch_scope, stage_and_measure
+from closebook.workspace import exists, make_folder, scratch_scope, stage_and_measure
 
-_ENTRY_SCHEMA = "batch_id string, buckets int, slots map<string, int>"
+_ENTRY_SCHEMA = "batch_id string, buckets int, slots map<int, int>"
+_SLOTS = pa.map_(pa.int32(), pa.int32())
 
 
 @dataclass(frozen=True)
@@ -37,8 +41,17 @@ class MergedTable:
         self._keys, self._buckets = keys, buckets
 
     def version(self) -> Version:
-        """The version in force; number 0 before the first merge."""
-        return self._latest(finished_tables(self._spark, f"{self._path}/log"))
+        """The version in force; number 0 before the first merge. It is found by bisection, without listing the log."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self._spark, f"{self._entry(number)}/_SUCCESS")
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        number = bisect_left(range(1, beyond), True, key=is_missing)
+        if not number:
+            return Version(0, None, self._buckets)
+        entry = self._spark.read.schema(_ENTRY_SCHEMA).parquet(self._entry(number)).first()
+        return Version(number, entry.batch_id, entry.buckets, entry.slots)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the version in force."""
@@ -52,30 +65,25 @@ class MergedTable:
 
         Returns False, doing nothing, when the batch was merged before.
         """
-        entries = finished_tables(self._spark, f"{self._path}/log")
-        digest = hashlib.sha256(str(batch_id).encode()).hexdigest()
-        if any(entry.endswith(digest) for entry in entries):
+        version, batch_id = self.version(), str(batch_id)
+        if batch_id == version.batch_id or exists(self._spark, self._receipt(batch_id)):
             return False
-        version = self._latest(entries)
+        if version.number:
+            make_folder(self._spark, self._receipt(version.batch_id))
         with scratch_scope(self._spark):
             changes, found = stage_and_measure(changes, "changes", touched=F.collect_set(self._bucket(version)))
             written = self._write_spares(combine(self._rows(version, found["touched"]), changes), version)
         slots = {bucket: slot for bucket, slot in version.slots.items() if bucket not in found["touched"]} | written
-        listed = F.lit(",".join(f"{bucket}:{slot}" for bucket, slot in slots.items()) or None).cast("string")
-        entry = self._spark.range(0, 1, 1, 1).select(
-            F.lit(str(batch_id)).alias("batch_id"),
-            F.lit(version.buckets).alias("buckets"),
-            F.str_to_map(listed).cast("map<string, int>").alias("slots"),
-        )
-        entry.write.mode("overwrite").parquet(f"{self._path}/log/{version.number + 1:012}-{digest}")
+        entry = pa.table({"batch_id": [batch_id], "buckets": [version.buckets], "slots": pa.array([slots], _SLOTS)})
+        self._spark.createDataFrame(entry, _ENTRY_SCHEMA).write.parquet(self._entry(version.number + 1), "overwrite")
         return True
 
-    def _latest(self, entries: list[str]) -> Version:
-        if not entries:
-            return Version(0, None, self._buckets)
-        entry = self._spark.read.schema(_ENTRY_SCHEMA).parquet(f"{self._path}/log/{entries[-1]}").first()
-        slots = {int(bucket): slot for bucket, slot in (entry.slots or {}).items()}
-        return Version(int(entries[-1].split("-")[0]), entry.batch_id, entry.buckets, slots)
+    def _entry(self, number: int) -> str:
+        return f"{self._path}/log/version={number}"
+
+    def _receipt(self, batch_id: str) -> str:
+        """The folder whose presence shows that a batch was merged before the latest one."""
+        return f"{self._path}/merged/{hashlib.sha256(batch_id.encode()).hexdigest()}"
 
     def _bucket(self, version: Version) -> Column:
         return F.pmod(F.xxhash64(*self._keys), F.lit(version.buckets)).cast("int")

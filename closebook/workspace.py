@@ -51,6 +51,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create an empty folder, unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The paths directly within a folder whose names have a prefix."""
     file_system, location = _locate(spark, folder)
@@ -69,12 +75,12 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
 
 
 def parquet_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns of one file of a Parquet table, from its footer. Inferring the schema would start a job."""
+    """The columns in the footer of a Parquet file, or of one in a folder. Inferring the schema would start a job."""
     file_system, location = _locate(spark, path)
-    files, parquet = file_system.listFiles(location, True), spark._jvm.org.apache.parquet.hadoop
+    files, parquet = file_system.listStatusIterator(location), spark._jvm.org.apache.parquet.hadoop
     while files.hasNext():
         file = files.next()
-        if file.getPath().getName().endswith(".parquet"):
+        if file.isFile() and file.getPath().getName().endswith(".parquet"):
             footer = parquet.ParquetFileReader.readFooter(file_system.getConf(), file)
             fields = footer.getFileMetaData().getSchema().getFields()
             return [fields.get(position).getName() for position in range(fields.size())]

@@ -11,8 +11,7 @@ from closebook.plans.marks import read_marks
 from closebook.plans.publication import publish_close
 from closebook.plans.run import read_run_log
 from closebook.sinks.payloads import PayloadSettings
-from tests.ledger_data import asset_in_book, balance, config, header, invoice, line, payable, stock, values
-from tests.test_runs import failing
+from tests.ledger_data import asset_in_book, balance, config, failing, header, invoice, line, payable, stock, values
 
 CHANNELS = {"S": ["file"], "R": ["report"], "X": ["file", "report"], "JSON": ["json"], "API": ["api"]}
 # Each type's row count and ledger-currency total in the books below.

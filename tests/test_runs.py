@@ -5,9 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
-from closebook import open_books
 from closebook.extracts.ledger import GL_BALANCES
 from closebook.extracts.payables import AP_BALANCES
 from closebook.plans.catch_up import catch_up_late_lines
@@ -16,14 +14,7 @@ from closebook.plans.extract_jobs import gl_balance_extract, gl_journal_extract,
 from closebook.plans.marks import JournalWindow, read_marks
 from closebook.plans.run import read_run_log, start_run
 from closebook.workspace import shared_folder
-from tests.ledger_data import balance, config, header, line, payable, rate, values
-
-
-def failing(spark, source, table, column):
-    """The same books, except that reading one column fails, as it would on a lost disk."""
-    books = open_books(spark, source)
-    broken = F.when(F.col(column).isNull(), F.col(column)).otherwise(F.raise_error("made-up failure"))
-    return books.with_tables(**{table: books.table(table).withColumn(column, broken)})
+from tests.ledger_data import balance, config, failing, header, line, payable, rate, values
 
 
 def at(time):
