@@ -22,6 +22,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["text"]):
             yield batch[chunk]
+    # The worker lives on, and Arrow would keep the memory that it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def runs(keys: np.ndarray) -> list[slice]:

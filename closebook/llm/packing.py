@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from closebook.llm.batches import text_chunks
 from closebook.llm.expressions import row_key
 from closebook.llm.prefix_sums import with_total_before
-from closebook.llm.tokenization import ID_TYPE, worker_encoder
+from closebook.llm.tokenization import ID_TYPE, narrowest_id_type, worker_encoder
 from closebook.operators.skew import detached_aggregate
 from closebook.session import expose_package
 from closebook.workspace import stage
@@ -72,14 +72,15 @@ def pack_documents(
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     numbered = docs.select("doc_id", "text", F.lit(0).alias("copy")) if rows == ids else _numbered_copies(docs)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    pieces = numbered.mapInArrow(partial(_tokenize, definition, end_id, capacity), _PIECE_SCHEMA)
+    shuffled_as = narrowest_id_type(definition, end_id)
+    pieces = numbered.mapInArrow(partial(_tokenize, definition, end_id, capacity, shuffled_as), _PIECE_SCHEMA)
     streams = max(1, math.ceil(rows / docs_per_stream))
     turn = F.xxhash64("doc_id", "copy", "start", F.lit(seed))
     return (
         pieces.withColumn("stream", F.pmod(turn, F.lit(streams)).cast("int"))
         .repartitionById(streams, "stream")
         .sortWithinPartitions(turn, "doc_id", "copy", "start")
-        .mapInArrow(partial(_pack_stream, capacity, min_gap, streams), _PLACED_SCHEMA)
+        .mapInArrow(partial(_pack_stream, capacity, min_gap, streams, shuffled_as), _PLACED_SCHEMA)
     )
 
 
@@ -153,25 +154,25 @@ def _numbered_copies(docs: DataFrame) -> DataFrame:
 
 
 def _tokenize(
-    definition: str, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
+    definition: str, end_id: int, capacity: int, shuffled_as: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder, end = worker_encoder(definition), np.array(end_id, ID_TYPE).tobytes()
     for chunk in text_chunks(batches):
         rows = zip(chunk["doc_id"].to_pylist(), chunk["copy"].to_pylist(), encoder.encode(chunk["text"]), strict=True)
         docs = (Piece(doc_id, copy, len(ids) // ID_TYPE.itemsize + 1, 0, ids + end) for doc_id, copy, ids in rows)
         pieces = (doc.part(begin, begin + capacity) for doc in docs for begin in range(0, doc.length, capacity))
-        yield from _as_batches(pieces, Piece._fields)
+        yield from _as_batches((_retyped(piece, ID_TYPE, shuffled_as) for piece in pieces), Piece._fields)
 
 
 def _pack_stream(
-    capacity: int, min_gap: int | None, streams: int, batches: Iterable[pa.RecordBatch]
+    capacity: int, min_gap: int | None, streams: int, shuffled_as: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts = (batch.slice(at, _ROWS_PER_BATCH) for batch in batches for at in range(0, len(batch), _ROWS_PER_BATCH))
     piece_fields = itemgetter(*Piece._fields)
 
     def placed() -> Iterator[tuple]:
         for stream, rows in groupby((row for part in parts for row in part.to_pylist()), itemgetter("stream")):
-            pieces = (Piece(*piece_fields(row)) for row in rows)
+            pieces = (_retyped(Piece(*piece_fields(row)), shuffled_as, ID_TYPE) for row in rows)
             for number, window in enumerate(fill_windows(pieces, capacity, min_gap)):
                 offset = 0
                 for piece in window:
@@ -181,6 +182,10 @@ def _pack_stream(
     return _as_batches(placed(), (*Piece._fields, "length", "sequence_id", "offset"))
 
 
+def _retyped(piece: Piece, old: np.dtype, new: np.dtype) -> Piece:
+    return piece._replace(ids=np.frombuffer(piece.ids, old).astype(new).tobytes())
+
+
 def _as_batches(rows: Iterator[tuple], names: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(name, pa.binary() if name == "ids" else pa.int64()) for name in names])
     while some := list(islice(rows, _ROWS_PER_BATCH)):

@@ -11,8 +11,8 @@ from closebook.llm.batches import Words, value_bytes
 from closebook.llm.expressions import BLANKS
 
 ID_TYPE = np.dtype("<u4")
-# Two generations of this many words are remembered: about 160 MB in a worker.
-_GENERATION_WORDS = 500_000
+# The most recently used words that a worker remembers: about 30 MB.
+_REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 512
 _MARKS = ".,;:!?"
 # Latin letters that need no combining sign, and at most one punctuation mark after them.
@@ -35,8 +35,7 @@ class TextEncoder:
         apart = self._encode("One,") + self._encode("two")
         self._by_word = all(self._encode(f"{blank}One,{blank * 2}two{blank}") == apart for blank in BLANKS)
         self._folds = self._by_word and all(self._parts(f"Word{mark}") == ["word", mark] for mark in _MARKS)
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. A null text has none."""
@@ -64,30 +63,32 @@ class TextEncoder:
         stems = pc.if_else(simple, pc.ascii_rtrim(pc.ascii_lower(words), _MARKS), words)
         shortened = pc.less(pc.binary_length(stems), pc.binary_length(words))
         marks = pc.if_else(shortened, pc.utf8_slice_codeunits(words, -1), "")
-        return pc.binary_join_element_wise(self._look_up(stems), self._look_up(marks), b"")
+        ids = self._look_up(pa.concat_arrays([stems, marks]))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._recent) > _GENERATION_WORDS:
-            self._older, self._recent = self._recent, {}
-        recent, older, encoded = self._recent, self._older, words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(recent.get, distinct)), pa.binary())
-        absent, unknown = distinct[ids.is_null().to_numpy(zero_copy_only=False)], []
-        for word in absent:
-            if word in older:
-                recent[word] = older.pop(word)
-            else:
-                unknown.append(word)
-        for begin in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[begin : begin + _WORDS_PER_CALL])
-        found = pa.array(list(map(recent.get, absent)), pa.binary())
-        return pc.replace_with_mask(ids, ids.is_null(), found).take(encoded.indices)
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        edges = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._recent.update((word, ids[edges[number] : edges[number + 1]]) for number, word in enumerate(words))
+        """The ids of each word. These words move to the front of the known ones."""
+        distinct = words.unique()
+        wanted = pc.is_in(self._known["word"], distinct)
+        found = self._known.filter(wanted)
+        new = distinct.filter(pc.invert(pc.is_in(distinct, found["word"])))
+        learnt = (self._learn(new.slice(begin, _WORDS_PER_CALL)) for begin in range(0, len(new), _WORDS_PER_CALL))
+        used = pa.concat_tables([found, *learnt])
+        others = pc.indices_nonzero(pc.invert(wanted).combine_chunks())[: max(_REMEMBERED_WORDS - len(used), 0)]
+        self._known = pa.concat_tables([used, self._known.take(others)])
+        return used["ids"].combine_chunks().take(pc.index_in(words, used["word"]))
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        spellings = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+        return pa.table({"word": words, "ids": pa.Array.from_buffers(pa.binary(), len(words), buffers)})
+
+
+def narrowest_id_type(definition: str, end_id: int) -> np.dtype:
+    """The smallest type that holds every id."""
+    return np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
 
 
 @lru_cache(maxsize=1)

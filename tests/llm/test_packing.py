@@ -43,7 +43,7 @@ def joined(pieces, owner, position):
 
 @pytest.mark.parametrize("file", [WORD_BPE, BYTE_BPE], ids=lambda file: file.stem)
 def test_remembered_words_give_the_tokenizers_own_ids(file, monkeypatch):
-    monkeypatch.setattr(tokenization, "_GENERATION_WORDS", 20)
+    monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 150)
     generator, signs = random.Random(0), [*"aJé1's.,! \t\n\r\x0b\u00a0\u2003\u0301\u030c\x1c😀Σİ", "<|endoftext|>"]
     encoder = tokenization.TextEncoder(file.read_text(encoding="utf-8"))
     for _ in range(20):
