@@ -13,12 +13,15 @@ from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.llm.components import connected_components
 from closebook.llm.expressions import long_array
+from closebook.operators.ranking import number_rows
+from closebook.operators.skew import detached_aggregate, spread
 from closebook.session import expose_package
-from closebook.workspace import stage
+from closebook.workspace import stage, stage_and_measure
 
 BLOCK_ROWS = 2048
 
@@ -76,10 +79,9 @@ def spanning_links(
 ) -> DataFrame:
     """Links ``(a, b)`` that connect exactly those values of ``bits`` which pairs within ``distance`` connect.
 
-    A bucket yields fewer links than it has members, however many of its pairs match. One of more than ``block_rows``
-    is cut into blocks, and each two blocks meet in a tile of their own. A longer ``keyed_length`` makes more and
-    smaller buckets; by default it follows the size of the table. Neither changes the result. Pass a stored table of
-    distinct fingerprints.
+    A bucket yields fewer links than it has members, however many of its pairs match, and one of more than
+    ``block_rows`` is cut into tiles. A longer ``keyed_length`` makes more and smaller buckets; by default it follows
+    the size of the table. Neither changes the result. Pass a stored table of distinct fingerprints.
     """
     expose_package(fingerprints.sparkSession)
     ring = Ring(distance)
@@ -90,16 +92,47 @@ def spanning_links(
         long_array(starts)[F.col("key_no")].alias("start"),
         F.xxhash64("key_no", F.col("bits").bitwiseAND(F.col("mask"))).alias("bucket"),
     )
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = (
-        entries.join(stage(crowded, "crowded-buckets"), "bucket", "left")
-        .withColumn("own", F.pmod(F.xxhash64("bits"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("tile", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
-        .select("tile", "start", "bits")
+    crowded = entries.groupBy("bucket").count().where(F.col("count") > block_rows)
+    crowded, found = stage_and_measure(crowded, "crowded-buckets", buckets=F.count("*"))
+    links = _compare(ring, entries.join(crowded, "bucket", "left_anti"), F.col("bucket"))
+    if not found["buckets"]:
+        return links
+    members = stage(entries.join(crowded, "bucket", "left_semi"), "crowded-members")
+    return links.union(_link_crowds(ring, members, block_rows))
+
+
+def _link_crowds(ring: Ring, members: DataFrame, block_rows: int) -> DataFrame:
+    """Links within buckets that are too large for one task.
+
+    Such a bucket is a cloud of near copies. Comparing only within blocks of neighbouring values already connects most
+    of it, and pairs within that core need no comparison. Blocks of the remaining members then meet all blocks.
+    """
+    block = F.xxhash64("bucket", F.ceil(F.col("row_no") / block_rows))
+    first_links = _compare(ring, number_rows(members, ["bucket"], ["bits"]), block)
+    roots = connected_components(first_links).toDF("bits", "root")
+    rooted = stage(members.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits")), "rooted-members")
+    size, outer, inner = F.col("count"), F.col("outer_blocks"), F.col("core_blocks")
+    cores = detached_aggregate(
+        rooted.groupBy("bucket", "root").count(),
+        ["bucket"],
+        core=F.max(F.struct(size, "root"))["root"],
+        core_blocks=F.ceil(F.max(size) / block_rows),
+        outer_blocks=F.ceil((F.sum(size) - F.max(size)) / block_rows),
     )
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(partial(_link, ring), "a long, b long")
+    in_core, draw = F.col("root") == F.col("core"), F.xxhash64("bits")
+    paired = (
+        rooted.join(stage(cores.where(outer > 0), "bucket-cores"), "bucket")
+        .withColumn("own", F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)))
+    )
+    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    return _compare(ring, paired, tile).union(roots)
+
+
+def _compare(ring: Ring, entries: DataFrame, tile: Column) -> DataFrame:
+    """The links within each tile."""
+    tiles = spread(entries.select(tile.alias("tile"), "start", "bits"), "tile")
+    return tiles.sortWithinPartitions("tile").mapInArrow(partial(_link, ring), "a long, b long")
 
 
 def _link(ring: Ring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
