@@ -97,8 +97,11 @@ class Forest:
         while True:
             nearest_outside = min((self.strings[low - 1] ^ strings).min(), (self.strings[high] ^ strings).min())
             depth = STRING_BITS - int(nearest_outside).bit_length()
-            if depth < 0 or (depth < STRING_BITS and _miss_chance(floor, depth + 1, len(strings)) < 1 - recall):
+            enough = _sufficient_depth(floor, recall, len(strings))
+            if depth < enough:
                 return ids, scores, int(seen.sum())
+            # The deep levels hold few rows, so several are taken at once while the goal is far.
+            depth -= (depth - enough) // 3
             tail = (1 << STRING_BITS - depth) - 1
             lower = np.searchsorted(self.strings, strings & ~tail)
             higher = np.searchsorted(self.strings, strings | tail, side="right")
@@ -106,7 +109,7 @@ class Forest:
             reached[self.rows[ranges(np.append(lower, high), np.append(low - lower, higher - high))]] = True
             fresh = np.flatnonzero(reached & ~seen)
             low, high, seen = lower, higher, reached
-            cosines = np.einsum("ij,j->i", self.vectors[fresh], vector) / (self.norms[fresh] * norm)
+            cosines = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), vector) / (self.norms[fresh] * norm)
             good = cosines >= floor
             ids, scores = np.append(ids, self.ids[fresh[good]]), np.append(scores, cosines[good])
             top = np.lexsort((ids, -scores))[:k]
@@ -117,18 +120,20 @@ class Forest:
 
 def hash_strings(vectors: np.ndarray, trees: int, seed: int) -> np.ndarray:
     """A row per tree: the sides of its hyperplanes that each vector is on, after the tree's number from 1."""
-    random, place_values = np.random.default_rng(seed), 2.0 ** np.arange(STRING_BITS)
-    strings = np.empty((trees, len(vectors)), np.int64)
-    for tree in range(trees):
-        sides = vectors @ random.standard_normal((vectors.shape[1], STRING_BITS)) > 0
-        strings[tree] = (sides @ place_values).astype(np.int64) | (tree + 1) << STRING_BITS
-    return strings
-
-
-def _miss_chance(cosine: float, depth: int, trees: int) -> float:
-    """The chance that a vector so near shares fewer than ``depth`` leading bits in every tree."""
-    same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-    return (1 - same_side**depth) ** trees
+    random, coarse = np.random.default_rng(seed), vectors.astype(np.float32)
+    octets = np.zeros((trees, len(vectors), 8), np.uint8)
+    for tree in octets:
+        sides = coarse @ random.standard_normal((vectors.shape[1], STRING_BITS), np.float32) > 0
+        tree[:, : STRING_BITS // 8] = np.packbits(sides).reshape(len(vectors), -1)
+    return octets.view("<i8")[..., 0] | np.arange(1, trees + 1)[:, None] << STRING_BITS
+
+
+def _sufficient_depth(cosine: float, recall: float, trees: int) -> int:
+    """The longest prefix that a vector so near shares, in at least one tree, with probability ``recall``."""
+    same_side, per_tree = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi, 1 - (1 - recall) ** (1 / trees)
+    if same_side**STRING_BITS >= per_tree:
+        return STRING_BITS
+    return int(math.log(per_tree) / math.log(same_side)) if same_side > 0 else 0
 
 
 def _dealt(table: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, int]:
