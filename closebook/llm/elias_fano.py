@@ -6,6 +6,7 @@ Each is one array of 64-bit words that describes itself, so it can be a view int
 import numpy as np
 
 _ONE = np.uint64(1)
+_HINT_EVERY = 16
 
 
 class PackedIntegers:
@@ -32,6 +33,26 @@ class PackedIntegers:
         return (joined & np.uint64((1 << self.width) - 1)).view(np.int64) + self._smallest
 
 
+class SetBits:
+    """Finds the n-th set bit of a bit vector, from a running count per word and the word of every sixteenth one."""
+
+    def __init__(self, words: np.ndarray, invert: bool = False) -> None:
+        self._words, self._flip = words, ~np.uint64(0) if invert else np.uint64(0)
+        self._before = np.concatenate([[0], np.cumsum(np.bitwise_count(words ^ self._flip), dtype=np.int64)])
+        self.count = int(self._before[-1])
+        self._hints = self._search(np.arange(0, self.count, _HINT_EVERY))
+
+    def __getitem__(self, ranks: np.ndarray) -> np.ndarray:
+        word = self._hints[ranks // _HINT_EVERY]
+        word += self._before[word + 1] <= ranks
+        further = np.flatnonzero(self._before[word + 1] <= ranks)
+        word[further] = self._search(ranks[further])
+        return 64 * word + _nth_bit(self._words[word] ^ self._flip, ranks - self._before[word])
+
+    def _search(self, ranks: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._before, ranks, side="right") - 1
+
+
 class EliasFano:
     """Non-decreasing, non-negative integers in about ``2 + log2(largest / count)`` bits each.
 
@@ -42,11 +63,8 @@ class EliasFano:
 
     def __init__(self, words: np.ndarray) -> None:
         self._low_width, length = words[:2].tolist()
-        self._high, self._low = words[2 : 2 + length], PackedIntegers(words[2 + length :])
-        self.count = self._low.count
-        ones = np.bitwise_count(self._high).astype(np.int64)
-        self._ones_before = np.cumsum(ones) - ones
-        self._zeros_before = 64 * np.arange(length) - self._ones_before
+        high, self._low = words[2 : 2 + length], PackedIntegers(words[2 + length :])
+        self._ones, self._zeros = SetBits(high), SetBits(high, invert=True)
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -59,27 +77,26 @@ class EliasFano:
         return np.concatenate([np.array([low_width, len(high)], np.uint64), high, low])
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self._ones_before, positions, side="right") - 1
-        one = 64 * word + _nth_bit(self._high[word], positions - self._ones_before[word])
-        return (one - positions) << self._low_width | self._low[positions]
+        return (self._ones[positions] - positions) << self._low_width | self._low[positions]
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first element that is at least each value, and whether it equals the value."""
-        high = np.minimum(values >> self._low_width, 64 * len(self._high) - self.count - 1)
+        high = np.minimum(values >> self._low_width, self._zeros.count - 1)
         low = values & (1 << self._low_width) - 1
         begin, end = np.where(high > 0, self._count_through(np.maximum(high - 1, 0)), 0), self._count_through(high)
-        stop, searching = end.copy(), np.flatnonzero(begin < end)
-        while len(searching):
-            middle = (begin[searching] + stop[searching]) >> 1
-            below = self._low[middle] < low[searching]
-            begin[searching[below]], stop[searching[~below]] = middle[below] + 1, middle[~below]
-            searching = searching[begin[searching] < stop[searching]]
+        rows = np.flatnonzero(begin < end)
+        first, stop, wanted = begin[rows], end[rows], low[rows]
+        while len(rows):
+            middle = (first + stop) >> 1
+            below = self._low[middle] < wanted
+            first, stop = first + below * (middle + 1 - first), middle + below * (stop - middle)
+            begin[rows], undecided = first, np.flatnonzero(first < stop)
+            rows, first, stop, wanted = (array[undecided] for array in (rows, first, stop, wanted))
         return begin, (begin < end) & (self._low[begin] == low)
 
     def _count_through(self, high: np.ndarray) -> np.ndarray:
         """How many elements have at most this high part: the ones before its zero."""
-        word = np.searchsorted(self._zeros_before, high, side="right") - 1
-        return 64 * word + _nth_bit(~self._high[word], high - self._zeros_before[word]) - high
+        return self._zeros[high] - high
 
 
 def _locate(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from closebook.llm.batches import distinct_values
 from closebook.llm.elias_fano import EliasFano, PackedIntegers
 
 # Fills the places after the last word of a shorter n-gram.
@@ -39,11 +38,12 @@ class Level:
 
     def find(self, contexts: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The position of each word after its context, or -1."""
-        distinct, which = distinct_values(contexts)
+        distinct, which = _without_repeats(contexts)
         begin, end = self.pointers[distinct], self.pointers[distinct + 1]
-        base = self.words[begin]
-        within = np.flatnonzero(codes <= (self.words[end] - base)[which])
-        wanted, back = distinct_values(base[which[within]] + codes[within])
+        (base, last), continued = np.zeros((2, len(distinct)), np.int64), begin < end
+        base[continued], last[continued] = self.words[begin[continued]], self.words[end[continued]]
+        within = np.flatnonzero(codes <= (last - base)[which])
+        wanted, back = _without_repeats(base[which[within]] + codes[within])
         position, found = self.words.successor(wanted)
         nodes = np.full(len(codes), -1)
         nodes[within] = np.where(found, position - 1, -1)[back]
@@ -86,7 +86,7 @@ class Trie:
             rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
             weights[depth, rows] = level.weights[nodes]
             if depth == 0:
-                distinct, which = distinct_values(nodes)
+                distinct, which = _without_repeats(nodes)
                 counts[rows] = (self._counts[distinct + 1] - self._counts[distinct])[which]
         return weights, counts
 
@@ -126,6 +126,16 @@ def map_table(path: str) -> pa.Table:
         return pa.ipc.open_file(source).read_all()
 
 
+def _without_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values, and the position of each given one among them. Repeats are dropped where a small table can mark them."""
+    limit = int(values.max(initial=0)) + 1
+    if limit > 4 * len(values):
+        return values, np.arange(len(values))
+    present = np.zeros(limit, bool)
+    present[values] = True
+    return np.flatnonzero(present), np.cumsum(present, dtype=np.int32)[values] - 1
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     address = urlsplit(path)
     if address.scheme in ("", "file"):
