@@ -54,7 +54,7 @@ class JournalWindow:
         Returns them together with those of earlier windows that the receiver has not yet accepted in full.
         """
         spark, path, window_id = payloads.sparkSession, f"{self.folder}/queued/payloads", uuid.uuid4().hex
-        marks, due = self._marks(self.inputs.requests.where(flag("incremental_flag"))), payloads
+        marks, due = self._marks(self.inputs.requests), payloads
         if has_data(spark, f"{self.folder}/queued/marks"):
             windows, found = stage_and_measure(self._open_windows(marks), "windows", ids=F.collect_set("window_id"))
             folders = [partition_folder(path, "window_id", earlier) for earlier in found["ids"]]
@@ -66,13 +66,13 @@ class JournalWindow:
         return due
 
     def _open_windows(self, requests: DataFrame) -> DataFrame:
-        """The requests' queued windows since their last accepted delivery, wherever their marks stand."""
+        """The configs' queued windows since their last accepted delivery, whatever their period and marks are now."""
         spark = requests.sparkSession
-        delivered = read_marks(spark, self.folder, self.destination).groupBy(*MARK_KEY)
+        delivered = read_marks(spark, self.folder, self.destination).groupBy("config_id")
         return (
             _queued_marks(spark, self.folder)
-            .join(requests, MARK_KEY, "left_semi")
-            .join(delivered.agg(F.max("run_no").alias("accepted_in")), MARK_KEY, "left")
+            .join(requests, "config_id", "left_semi")
+            .join(delivered.agg(F.max("run_no").alias("accepted_in")), "config_id", "left")
             .where(F.col("run_no") > or_zero("accepted_in"))
         )
 

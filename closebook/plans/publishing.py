@@ -67,10 +67,9 @@ def publish_payloads(
 def deliver(run: CloseRun, extract: Extract, sender: Sender, settings: PayloadSettings, attempts: int = 1) -> DataFrame:
     """Audit and send payloads, trying each up to ``attempts`` times. Returns their ``delivery_status``.
 
-    An incremental request's mark stays where it is until all of its payloads are accepted. Its lines are not packed
-    again in the meantime: the next run sends the outstanding payloads as they are, together with new ones for what has
-    been posted since. So the receiver never sees one line under two ids. Any other request sends all its rows each
-    time, less the payloads that were accepted before.
+    A journal request's mark stays where it is until all of its payloads are accepted. The next run sends the
+    outstanding ones as they are, together with its own. An incremental request does not pack their lines again, so the
+    receiver never sees one of them under two ids. Balances and rates are superseded by those of the next run.
     """
     outbox = outbox_of(run, extract)
     with run.logging_failure(extract):

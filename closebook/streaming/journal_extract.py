@@ -15,6 +15,7 @@ from closebook.sinks.outbox import Outbox, Sender
 from closebook.sinks.payloads import PayloadSettings
 from closebook.sinks.tables import read_table, replace_partitions
 from closebook.streaming.feeds import stream_writer
+from closebook.workspace import scratch_scope
 
 _ROWS_FOLDER = "GLTRAN_stream"
 _DELIVERY_FOLDER = "GLTRAN_stream_delivery"
@@ -56,9 +57,10 @@ def start_journal_delivery(
 
     def deliver_batch(batch: DataFrame, batch_no: int) -> None:
         outbox = stream_outbox(run, batch_no)
-        built = fill_outbox(outbox, JOURNAL, _inputs(run, batch), settings, series=f"batch {batch_no}")
-        if failed := outbox.only(built).send(sender, resend_accepted=True):
-            raise DeliveryError(f"{failed} payloads of batch {batch_no} were not accepted.")
+        with scratch_scope(run.spark):
+            built = fill_outbox(outbox, JOURNAL, _inputs(run, batch), settings, series=f"batch {batch_no}")
+            if failed := outbox.only(built).send(sender, resend_accepted=True):
+                raise DeliveryError(f"{failed} payloads of batch {batch_no} were not accepted.")
         if on_delivered:
             on_delivered(batch_no)
 

@@ -102,6 +102,14 @@ def test_a_refused_payload_stays_due_wherever_other_marks_go(spark, books, outpu
     ]
 
 
+def test_a_refused_payload_stays_due_when_its_config_moves_to_the_next_period(spark, books, output):
+    for period, code in (("Jan-24", 503), ("Feb-24", 200)):
+        configs = [config("GLTRANS", output_type="API", period_name=period)]
+        source = books(extract_configs=configs, journal_headers=[header(1)], journal_lines=[line(1)])
+        outcome = deliver_journals(spark, source, output, lambda _, code=code: (code, ""), PayloadSettings())
+        assert values(outcome, "rows_sent", "response_code") == [(1, code)]
+
+
 def test_a_delivery_reads_only_the_run_dates_that_are_due(spark, books, output):
     def run(run_ts):
         source = books(extract_configs=[config("GLBAL", output_type="API", run_ts=run_ts)], gl_balances=[balance(5)])
