@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
@@ -32,9 +33,9 @@ class Layout:
     common_words: np.ndarray
 
     def word_ids(self, words: pa.Array) -> np.ndarray:
-        hashes, (common, common_ids) = word_hashes(words), self._by_hash
-        nearest = np.searchsorted(common[:-1], hashes)
-        return np.where(common[nearest] == hashes, common_ids[nearest], hashes)
+        hashes = word_hashes(words)
+        ranks = self._ranks.get_indexer(hashes)
+        return np.where(ranks >= 0, ranks + 1, hashes)
 
     def windows(self, texts: pa.Array, tags: np.ndarray) -> np.ndarray:
         """Records of ``order`` word ids, their text's tag and a count. Between them they ``own`` each n-gram of the
@@ -80,9 +81,8 @@ class Layout:
         return hot
 
     @cached_property
-    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(self.common_words)
-        return self.common_words[order], order + 1
+    def _ranks(self) -> pd.Index:
+        return pd.Index(self.common_words).drop_duplicates()
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:

@@ -30,8 +30,14 @@ from closebook.llm.record_exchange import BLOCK_SCHEMA, BUNDLE_RECORDS, Exchange
 from closebook.session import expose_package, session_settings, shuffle_partitions
 from closebook.workspace import new_folder, staged_for_now
 
-# Each step ends in a stored table, so its shuffle files can go at once instead of at the next garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TRAINING_SETTINGS = {
+    # Each step ends in a stored table, so its shuffle files can go at once instead of at the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join whose partitions all prove to be this small needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The scratch tables hold mostly different numbers, for which building a dictionary is wasted work.
+    "parquet.enable.dictionary": "false",
+}
 
 
 def train_ngram_model(
@@ -52,7 +58,7 @@ def train_ngram_model(
         raise ValueError("The order must be at least 2.")
     spark, texts = docs.sparkSession, docs.select("text")
     expose_package(spark)
-    with session_settings(spark, _RELEASE_SHUFFLES), ExitStack() as scratch:
+    with session_settings(spark, _TRAINING_SETTINGS), ExitStack() as scratch:
         partial_counts = texts.mapInArrow(_count_words, "word string, count long")
         with staged_for_now(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "words") as vocabulary:
             folder = folder or new_folder(spark, "ngram-model")
