@@ -17,8 +17,12 @@ def text_or_empty() -> Column:
 
 
 def row_key(*more: str) -> Column:
-    """What a result is joined back to its document by. It is never null, and tells apart texts that share an id."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *more)
+    """What a result is joined back to its document by. It is never null, and tells apart texts that share an id.
+
+    Its hash is nullable, as in a stored copy. Spark would otherwise cast one side of the join, and then shuffle the
+    documents a second time for a step on the same key.
+    """
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"), *more)
 
 
 def words(text: Column) -> Column:

@@ -79,6 +79,9 @@ def assert_columns_survive(result, given):
     assert all(row[name] == f"own {name}" for row in result.select(*CLASHING).collect() for name in CLASHING)
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_native(frame):
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    assert not re.findall("Python|Pandas|InArrow|ExistingRDD|Cartesian|NestedLoop", plan)
+    assert not re.findall("Python|Pandas|InArrow|ExistingRDD|Cartesian|NestedLoop", plan_of(frame))

@@ -9,7 +9,7 @@ from closebook.llm.expressions import BLANKS
 from closebook.llm.line_dedup import LineRuns, clean_batch, drop_common_lines, hashed_lines
 from closebook.llm.queries import common_line_removal
 from closebook.sql_specs import sql_spec
-from tests.llm.corpus import assert_columns_survive, documents, lower, odd_rows, prose, with_clashes
+from tests.llm.corpus import assert_columns_survive, documents, lower, odd_rows, plan_of, prose, with_clashes
 from tests.shared_tables import assert_matches_sql
 
 
@@ -47,7 +47,7 @@ def test_runs_are_compacted_skip_known_lines_and_can_be_opened_again(spark, tmp_
     assert clean_batch(documents(spark, ["Menu\nfirst\nthird"]), reopened).first().text == "third"
     assert [run.batches for run in reopened.runs] == [2, 1] and not spark.catalog.listTables(pattern="line_run_*")
     older, newer = (run.rows for run in reopened.runs)
-    plan = newer.join(older.hint("merge"), "line", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(newer.join(older.hint("merge"), "line", "left_anti"))
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     with pytest.raises(ValueError, match="up to 2"):
         LineRuns(spark, str(folder), min_docs=5)

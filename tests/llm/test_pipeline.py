@@ -2,11 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from closebook.workspace import stage
-from tests.llm.corpus import assert_columns_survive, odd_rows, prose, table, with_clashes, words
+from tests.llm.corpus import assert_columns_survive, odd_rows, plan_of, prose, table, with_clashes, words
 
 
 def write_corpus(spark, folder, rows, labels):
@@ -40,5 +41,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert packed.keys() == mixed.keys() and Counter(row.doc_id for row in results[4] if row.start == 0) == mixed
 
 
+@pytest.mark.parametrize("apply", [corpus_pipeline.remove_near_duplicates, corpus_pipeline.mix_sources])
+def test_documents_and_their_verdicts_are_shuffled_once_each(spark, corpus, configure, apply):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan_of(apply(spark, spark.read.parquet(f"{corpus}/documents.parquet"), corpus)).count("Exchange") == 2
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0

@@ -11,7 +11,7 @@ from closebook.llm.bloom_cascade import BloomCascade
 from closebook.llm.queries import URL_RULES, url_verdicts
 from closebook.llm.url_filter import judge_urls, rule_table
 from closebook.sql_specs import sql_spec
-from tests.llm.corpus import assert_columns_survive, assert_native, lower, table, with_clashes
+from tests.llm.corpus import assert_columns_survive, assert_native, lower, plan_of, table, with_clashes
 from tests.shared_tables import assert_matches_sql
 
 PAGES, RULES = "page_id long, url string", "verdict string, host string, path string"
@@ -54,7 +54,7 @@ def test_verdicts_match_plain_python_without_a_join(spark):
     assert Counter(map(tuple, found)) == Counter(plain_verdict(url, rules) for url in urls)
     assert_columns_survive(judged.drop("host", "path", "rule", "verdict"), pages)
     assert_native(judged)
-    assert "Join" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan_of(judged)
 
 
 def test_the_shared_pages_match_their_sql(spark, corpus, corpus_duck):
