@@ -19,6 +19,10 @@ MAX_BYTES = 64 << 20
 _LATER_PROBES = 4
 
 
+class CascadeTooLargeError(ValueError):
+    """The levels would take more bytes than may be sent to every task."""
+
+
 @dataclass(frozen=True)
 class BloomLevel:
     """One Bloom filter: ``probes`` positions per key among the bits of ``words``."""
@@ -57,7 +61,7 @@ class BloomCascade:
         """From two tables of ``key``, in which keys may repeat or be null. The universe is scanned, never shuffled.
 
         The first level is sized to let through about as many other keys as are listed. A list takes about four bytes
-        per key; one that would exceed ``max_bytes`` raises a ValueError before that much is collected.
+        per key; one that would exceed ``max_bytes`` raises ``CascadeTooLargeError`` before that much is collected.
         """
         listed, size = _stage_keys(listed)
         universe = universe.select("key").dropna()
@@ -68,7 +72,7 @@ class BloomCascade:
             probes = _LATER_PROBES if levels else first_probes
             length = math.ceil(size * probes / math.log(2) / 64)
             if 8 * (length + sum(len(level.words) for level in levels)) > max_bytes:
-                raise ValueError(f"The cascade needs over {max_bytes} bytes. Raise max_bytes, or split the list.")
+                raise CascadeTooLargeError(f"The cascade needs more than max_bytes, which is {max_bytes}.")
             levels.append(BloomLevel.build(held, len(levels), probes, length))
             mistaken = opposed.where(levels[-1].might_contain(F.col("key")))
             if len(levels) == 1:

@@ -1,13 +1,13 @@
-"""Allowing and blocking URLs by host and path rules, without a join. Only Spark's own functions touch the rows."""
+"""Allowing and blocking URLs by host and path rules. Only Spark's own functions touch the rows."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.bloom_cascade import MAX_BYTES, BloomCascade
+from closebook.llm.bloom_cascade import MAX_BYTES, BloomCascade, CascadeTooLargeError
 from closebook.llm.expressions import ascii_lower, bind
-from closebook.workspace import stage_and_measure
+from closebook.workspace import stage, stage_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 _URL = "://([^/?#]*)([^?#]*)"
@@ -25,7 +25,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, max_
     rule raises a ValueError.
 
     Every host suffix and path prefix that a rule could equal is a key. One cascade tells the listed keys from all
-    others of the table, and a second tells blocking rules from allowing ones. ``pages`` must not change meanwhile.
+    others of the table, and a second tells blocking rules from allowing ones, so the pages need no join. They must not
+    change meanwhile. A list whose cascade would exceed ``max_bytes`` is joined instead, with the same verdicts.
     """
     host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     usable = rules.where((host != "") & F.col("verdict").isNotNull())
@@ -39,8 +40,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, max_
     if shapes["malformed"]:
         raise ValueError(f"Rule {shapes['malformed']} needs allow or block, a bare host, and a path from '/'.")
     keys = _keys(sorted(shapes["labels"]), sorted(shapes["lengths"]))
-    any_rule = BloomCascade.build(listed, pages.select(F.explode(keys).alias("key")), max_bytes)
-    blocking = BloomCascade.build(listed.where(F.col("verdict") == BLOCK), listed, max_bytes)
+    located = pages.withColumns({"host": _host(), "path": _path()})
+    try:
+        any_rule = BloomCascade.build(listed, pages.select(F.explode(keys).alias("key")), max_bytes)
+        blocking = BloomCascade.build(listed.where(F.col("verdict") == BLOCK), listed, max_bytes)
+    except CascadeTooLargeError:
+        return _joined_to_rules(located, keys, listed, default)
     longest = F.aggregate(
         F.filter(keys, any_rule.contains),
         F.lit(None).cast("string"),
@@ -48,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, max_
     )
     rule = F.col("rule")
     verdict = F.when(rule.isNull(), default).when(blocking.contains(rule), BLOCK).otherwise(ALLOW)
-    return pages.withColumns({"host": _host(), "path": _path(), "rule": longest}).withColumn("verdict", verdict)
+    return located.withColumn("rule", longest).withColumn("verdict", verdict)
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -57,6 +62,17 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).toDF("verdict", "host", "path")
 
 
+def _joined_to_rules(pages: DataFrame, keys: Column, listed: DataFrame, default: str) -> DataFrame:
+    """Add ``rule`` and ``verdict`` by joins. Pages that have the same keys are decided once, however many they are."""
+    asked = pages.select(keys.alias("keys")).distinct().select("keys", F.posexplode("keys").alias("key_no", "key"))
+    precedence = F.struct(F.length("key"), "key_no", F.col("verdict") == BLOCK, "key", "verdict")
+    decided = stage(asked.join(listed, "key").groupBy("keys").agg(F.max(precedence).alias("best")), "deciding-rules")
+    rows = pages.select(keys.alias("keys"), F.struct("*").alias("row")).join(decided, "keys", "left")
+    verdict = F.coalesce("best.verdict", F.lit(default))
+    judged = F.col("row").withField("rule", F.col("best.key")).withField("verdict", verdict)
+    return rows.select(judged.alias("row")).select("row.*")
+
+
 def _host() -> Column:
     return bind(F.regexp_extract(F.coalesce("url", F.lit("")), _URL, 1), ascii_lower)
 

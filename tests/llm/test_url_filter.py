@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.llm.bloom_cascade import BloomCascade
+from closebook.llm.bloom_cascade import MAX_BYTES, BloomCascade
 from closebook.llm.queries import URL_RULES, url_verdicts
 from closebook.llm.url_filter import judge_urls, rule_table
 from closebook.sql_specs import sql_spec
@@ -38,7 +38,8 @@ def test_a_cascade_is_exact_over_its_universe_and_small(spark):
         BloomCascade.build(listed, universe, max_bytes=100)
 
 
-def test_verdicts_match_plain_python_without_a_join(spark):
+@pytest.mark.parametrize("max_bytes, joins", [(MAX_BYTES, False), (0, True)])
+def test_verdicts_match_plain_python_and_only_an_oversized_list_is_joined(spark, max_bytes, joins):
     generator = random.Random(0)
     rules = [*URL_RULES, ("block", "a.org", ""), ("allow", "a.org", "")]
     rules += [("allow", "b.a.org", "/"), ("block", "org", "/en/x")]
@@ -49,12 +50,12 @@ def test_verdicts_match_plain_python_without_a_join(spark):
     urls += [None, "", "example.com/en/", "://", "x:///en/", f"http://{'a.' * 50_000}net/es/{'b' * 100_000}"]
     pages = with_clashes(table(spark, [(None, url) for url in urls], PAGES))
     listed = table(spark, [*rules, ("block", None, "/"), (None, "com", "/"), ("block", "A.ORG", None)], RULES)
-    judged = judge_urls(pages.withColumns({"host": F.lit(1), "rule": F.lit(2)}), listed)
+    judged = judge_urls(pages.withColumns({"host": F.lit(1), "rule": F.lit(2)}), listed, max_bytes=max_bytes)
     found = judged.select("url", "host", "path", "rule", "verdict").collect()
     assert Counter(map(tuple, found)) == Counter(plain_verdict(url, rules) for url in urls)
     assert_columns_survive(judged.drop("host", "path", "rule", "verdict"), pages)
     assert_native(judged)
-    assert "Join" not in plan_of(judged)
+    assert ("Join" in plan_of(judged)) == joins
 
 
 def test_the_shared_pages_match_their_sql(spark, corpus, corpus_duck):
