@@ -125,10 +125,17 @@ def drop_common_lines(
     return without_lines(docs, lines, runs.common_lines(), with_counts)
 
 
-def clean_batch(docs: DataFrame, runs: LineRuns) -> DataFrame:
-    """Add a newly arrived batch to ``runs``, and return it without the lines that are common by now."""
+def clean_batch(docs: DataFrame, runs: LineRuns, batch_no: int | None = None) -> DataFrame:
+    """Add a newly arrived batch to ``runs``, and return it without the lines that are common by now.
+
+    A job that may be retried should pass ``batch_no``, counting from 0 as a stream's batch ids do. A batch that the
+    runs already hold is then cleaned without being counted again, and one that skips a number raises a ValueError.
+    """
+    if batch_no is not None and not 0 <= batch_no <= runs.batches:
+        raise ValueError(f"The next batch of {runs.folder} is number {runs.batches}, not {batch_no}.")
     lines = stage(hashed_lines(docs), "line-hashes")
-    runs.add(lines)
+    if batch_no in (None, runs.batches):
+        runs.add(lines)
     return without_lines(docs, lines, runs.common_lines())
 
 

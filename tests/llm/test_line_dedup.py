@@ -53,6 +53,16 @@ def test_runs_are_compacted_skip_known_lines_and_can_be_opened_again(spark, tmp_
         LineRuns(spark, str(folder), min_docs=5)
 
 
+def test_a_retried_batch_does_not_make_its_own_lines_common(spark, tmp_path):
+    docs = documents(spark, ["menu\nfirst", "menu\nsecond"])
+    for _ in range(2):
+        runs = LineRuns(spark, str(tmp_path), min_docs=2, buckets=2)
+        assert sorted(row.text for row in clean_batch(docs, runs, 0).collect()) == ["first", "second"]
+        assert runs.batches == 1
+    with pytest.raises(ValueError, match="number 1, not 2"):
+        clean_batch(docs, runs, 2)
+
+
 def test_the_shared_documents_match_their_sql(spark, corpus, corpus_duck):
     assert_matches_sql(common_line_removal(spark, corpus), corpus_duck, sql_spec("common_line_removal"))
 
