@@ -37,12 +37,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different values, and the position of every value among them. Hashing finds them faster than a sort."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-
-
 def value_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """All strings of an array without nulls as one run of bytes, and the offsets at which they begin and end."""
     offsets = np.concatenate([[0], np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.batches import text_chunks
-from closebook.llm.ngram_layout import START, Layout
+from closebook.llm.ngram_layout import START, Layout, in_prefix_order
 from closebook.llm.ngram_trie import map_table, open_trie, write_table
 from closebook.llm.record_exchange import BLOCK_SCHEMA, Exchange, in_place_order, spread_hash, sum_by_key
 from closebook.session import expose_package
@@ -99,6 +99,7 @@ class NgramModel:
 
     def _look_up(self, shard: int, records: np.ndarray) -> np.ndarray:
         """What one shard adds to the ``_SUMS`` of each document."""
+        records = in_prefix_order(records, self.layout.order)
         grams, doc_ids, times = records[:-2], records[-2], records[-1]
         weights, counts = open_trie(self.shard_file(shard)).look_up(grams)
         owned = self.layout.own(records)

@@ -9,13 +9,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from closebook.llm.batches import Words
+from closebook.llm.batches import Words, value_bytes
 from closebook.llm.ngram_trie import HASHED, NO_WORD
 from closebook.llm.record_exchange import spread_hash, sum_by_key
 
 # The marks around a text. They are spelled with a blank, so that no word can equal them.
 START_MARK, END_MARK = " start", " end"
 START, END = 1, 2
+# Words of up to this many bytes fit two integers, and are hashed all at once.
+_SHORT_WORD = 16
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# The increment and the two multipliers of the SplitMix64 generator.
+_GAMMA, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -45,13 +50,13 @@ class Layout:
         own. Records of hot words alone are summed per tag, so that no phrase can flood a shard.
         """
         words = Words.of(pc.ascii_lower(texts))
-        distinct, codes = words.distinct()
+        ids = self.word_ids(words.values)
         # Each text is laid out between its marks, with enough empty places after it to end every window.
         extra = self.order + 1
         starts = words.starts + extra * np.arange(len(texts))
-        line = np.full(len(codes) + extra * len(texts), NO_WORD)
+        line = np.full(len(ids) + extra * len(texts), NO_WORD)
         line[starts], line[starts + words.counts + 1] = START, END
-        line[np.arange(len(codes)) + extra * words.owners + 1] = self.word_ids(distinct)[codes]
+        line[np.arange(len(ids)) + extra * words.owners + 1] = ids
         begins = np.flatnonzero(line)
         fields = [line[begins + step] for step in range(self.order)]
         records = np.stack([*fields, np.repeat(tags, words.counts + 2), np.ones_like(begins)])
@@ -87,5 +92,32 @@ class Layout:
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """62 bits per word. Among a billion different words, two share them in one corpus out of ten."""
-    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return (np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(words)) >> np.uint64(2)).view(np.int64) + HASHED
+    spelled, offsets = value_bytes(words)
+    begins, lengths = offsets[:-1], np.diff(offsets)
+    eight_from = np.ndarray(len(spelled) + 9, "<u8", spelled + bytes(_SHORT_WORD), strides=(1,))
+    head, tail = (eight_from[begins + skip] & _LOW_BYTES.take(lengths - skip, mode="clip") for skip in (0, 8))
+    hashes = _scrambled(_scrambled(head) + tail + lengths.view(np.uint64) * _GAMMA)
+    longer = np.flatnonzero(lengths > _SHORT_WORD)
+    spans = zip(begins[longer].tolist(), offsets[longer + 1].tolist(), strict=True)
+    hashes[longer] = np.fromiter((xxh64_intdigest(spelled[begin:end]) for begin, end in spans), np.uint64)
+    return (hashes >> 2).view(np.int64) + HASHED
+
+
+def in_prefix_order(records: np.ndarray, order: int) -> np.ndarray:
+    """Records sorted by their first ``order`` word ids. The ids are narrowed to fit one integer, for a single sort."""
+    keys, span = np.zeros(records.shape[1], np.int64), 1
+    for ids in records[:order]:
+        hashed = ids >= HASHED
+        codes = np.where(hashed, 0, ids)
+        codes[hashed] = codes.max(initial=0) + 1 + np.unique(ids[hashed], return_inverse=True)[1]
+        width = int(codes.max(initial=0)) + 1
+        if span * width >= 2**63:
+            keys, span = np.unique(keys, return_inverse=True)[1], len(keys)
+        keys, span = keys * width + codes, span * width
+    return records.take(np.argsort(keys), axis=1)
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> 30) * _FIRST_MIX
+    values = (values ^ values >> 27) * _SECOND_MIX
+    return values ^ values >> 31

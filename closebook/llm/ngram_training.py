@@ -22,14 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import Words, distinct_values, text_chunks
+from closebook.llm.batches import Words, text_chunks
 from closebook.llm.language_model import WEIGHT_STEP, NgramModel
-from closebook.llm.ngram_layout import END, END_MARK, START, START_MARK, Layout, word_hashes
+from closebook.llm.ngram_layout import END, END_MARK, START, START_MARK, Layout, in_prefix_order, word_hashes
 from closebook.llm.ngram_trie import NO_WORD, Trie, save_trie
 from closebook.llm.record_exchange import BLOCK_SCHEMA, BUNDLE_RECORDS, Exchange, pack, sum_by_key
 from closebook.session import expose_package, session_settings, shuffle_partitions
 from closebook.workspace import new_folder, staged_for_now
 
+_MARK_HASHES = word_hashes(pa.array([START_MARK, END_MARK])).tolist()
 _TRAINING_SETTINGS = {
     # Each step ends in a stored table, so its shuffle files can go at once instead of at the next garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -59,7 +60,7 @@ def train_ngram_model(
     spark, texts = docs.sparkSession, docs.select("text")
     expose_package(spark)
     with session_settings(spark, _TRAINING_SETTINGS), ExitStack() as scratch:
-        partial_counts = texts.mapInArrow(_count_words, "word string, count long")
+        partial_counts = texts.mapInArrow(_count_words, "word long, count long")
         with staged_for_now(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "words") as vocabulary:
             folder = folder or new_folder(spark, "ngram-model")
             model = _plan_model(vocabulary, folder, order, tokens_per_shard, max_common_words)
@@ -76,25 +77,25 @@ def train_ngram_model(
 
 def _plan_model(vocabulary: DataFrame, folder: str, order: int, tokens_per_shard: int, max_common: int) -> NgramModel:
     """Size the model from a histogram of word counts, which also bounds the common words before they are collected."""
-    band = F.floor(4 * F.log2("count"))
-    bands = vocabulary.where(F.col("word") != START_MARK).groupBy(band).agg(F.count("*"), F.sum("count")).collect()
+    band, start_mark = F.floor(4 * F.log2("count")), _MARK_HASHES[0]
+    bands = vocabulary.where(F.col("word") != start_mark).groupBy(band).agg(F.count("*"), F.sum("count")).collect()
     distinct, tokens, lowest_band = 0, 0, math.inf
     for number, its_words, its_tokens in sorted(bands, reverse=True):
         distinct, tokens = distinct + its_words, tokens + its_tokens
         lowest_band = number if distinct <= max_common else lowest_band
-    common = vocabulary.where((band >= lowest_band) & ~F.col("word").isin(START_MARK, END_MARK)).toArrow()
+    common = vocabulary.where((band >= lowest_band) & ~F.col("word").isin(_MARK_HASHES)).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     hot_words = END + int((common["count"].to_numpy() > tokens_per_shard / 4).sum())
-    words = word_hashes(pa.array([START_MARK, END_MARK, *common["word"].to_pylist()]))
+    words = np.concatenate([_MARK_HASHES, common["word"].to_numpy()])
     layout = Layout(order, max(1, math.ceil(tokens / tokens_per_shard)), hot_words, words)
     return NgramModel(folder, layout, tokens, distinct)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        distinct, codes = Words.of(pc.ascii_lower(chunk["text"])).distinct()
-        yield pa.record_batch({"word": distinct, "count": np.bincount(codes)})
-        yield pa.record_batch({"word": [START_MARK, END_MARK], "count": [len(chunk)] * 2})
+        hashes, counts = np.unique(word_hashes(Words.of(pc.ascii_lower(chunk["text"])).values), return_counts=True)
+        yield pa.record_batch({"word": hashes, "count": counts})
+        yield pa.record_batch({"word": _MARK_HASHES, "count": [len(chunk)] * 2})
 
 
 def _word_columns(length: int) -> list[str]:
@@ -121,6 +122,7 @@ def _count_ngrams(texts: DataFrame, layout: Layout) -> DataFrame:
             if records.shape[1] > compact_at:
                 records = sum_by_key(records, layout.order)
                 compact_at = max(compact_at, 2 * records.shape[1])
+        records = in_prefix_order(records, layout.order)
         for columns in _count_shard(records, layout):
             yield pa.record_batch([column.astype(np.int64) for column in columns], names)
 
@@ -129,10 +131,15 @@ def _count_ngrams(texts: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _count_shard(records: np.ndarray, layout: Layout) -> Iterator[list[np.ndarray]]:
-    """Per length: word ids, the length, and the count and number of different next words of n-grams and contexts."""
-    size, prefixes = records.shape[1], [np.zeros(records.shape[1], np.int32)]
+    """Per length: word ids, the length, and the count and number of different next words of n-grams and contexts.
+
+    The records must be ``in_prefix_order``.
+    """
+    size = records.shape[1]
+    prefixes, differs = [np.zeros(size, np.int32)], np.zeros(size, bool)
     for words in records[: layout.order]:
-        prefixes.append(distinct_values(prefixes[-1].astype(np.int64) * size + distinct_values(words)[1])[1])
+        differs[1:] |= words[1:] != words[:-1]
+        prefixes.append(np.cumsum(differs, dtype=np.int32))
     owned, hot, followers = layout.own(records), layout.hot_so_far(records), np.zeros(size)
     for depth in reversed(range(layout.order)):
         counts = np.bincount(prefixes[depth + 1], records[-1] * owned[depth])

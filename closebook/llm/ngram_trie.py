@@ -77,7 +77,10 @@ class Trie:
         return arrays
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of every prefix of each n-gram, and the count of its first word. What is absent has 0."""
+        """The weight of every prefix of each n-gram, and the count of its first word. What is absent has 0.
+
+        Neighbours that share a prefix share its search, so sorted n-grams are answered fastest.
+        """
         weights, counts = np.zeros(grams.shape, np.int32), np.zeros(grams.shape[1], np.int64)
         rows, nodes = np.arange(grams.shape[1]), np.zeros(grams.shape[1], np.int64)
         for depth, level in enumerate(self.levels):
@@ -127,13 +130,10 @@ def map_table(path: str) -> pa.Table:
 
 
 def _without_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Values, and the position of each given one among them. Repeats are dropped where a small table can mark them."""
-    limit = int(values.max(initial=0)) + 1
-    if limit > 4 * len(values):
-        return values, np.arange(len(values))
-    present = np.zeros(limit, bool)
-    present[values] = True
-    return np.flatnonzero(present), np.cumsum(present, dtype=np.int32)[values] - 1
+    """One value for each stretch of equal ones, and the position of each given value among those."""
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = values[1:] != values[:-1]
+    return values.compress(fresh), np.cumsum(fresh) - 1
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
