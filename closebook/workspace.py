@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MAX_THREADS = 16
-# The folders that ``stage`` has made within the innermost ``scratch_scope``.
+# The scratch folders that were made within the innermost ``scratch_scope``.
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -34,6 +34,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/closebook/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that the enclosing ``scratch_scope``, if there is one, removes at its end."""
+    own_folder = new_folder(spark, purpose)
+    if (own_folders := _scope.get()) is not None:
+        own_folders.append(own_folder)
+    return own_folder
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The caller's output folder, or a new one for a trial run."""
     return str(output).rstrip("/") if output else new_folder(spark, "output")
@@ -99,7 +107,7 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, and it tells the planner the true size: a staged table is broadcast when it is under the
     session's threshold, and joined by shuffle when it is not.
     """
-    return _write_and_read(frame, _scratch_folder(frame.sparkSession, purpose))
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
 
 
 def stage_and_measure(frame: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -127,7 +135,7 @@ def staged_for_now(frame: DataFrame, purpose: str, partition_by: Sequence[str] =
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the new folders that ``stage`` made within it. Outputs are not among them."""
+    """Remove, at the end of the block, the new folders that ``stage`` and ``scratch_folder`` made within it."""
     own_folders: list[str] = []
     outer = _scope.set(own_folders)
     try:
@@ -141,7 +149,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """``stage`` what ``compute`` returns, and remove the tables that it staged on the way."""
-    own_folder = _scratch_folder(spark, purpose)
+    own_folder = scratch_folder(spark, purpose)
     with scratch_scope(spark):
         return _write_and_read(compute(), own_folder)
 
@@ -153,13 +161,6 @@ def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def _scratch_folder(spark: SparkSession, purpose: str) -> str:
-    own_folder = new_folder(spark, purpose)
-    if (own_folders := _scope.get()) is not None:
-        own_folders.append(own_folder)
-    return own_folder
-
-
 def _write_and_read(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     frame.write.parquet(folder, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
