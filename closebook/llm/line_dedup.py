@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.expressions import BLANKS, ascii_lower, bind, row_key, text_or_empty
 from closebook.session import shuffle_partitions
-from closebook.workspace import finished_tables, new_folder, stage
+from closebook.workspace import finished_tables, scratch_folder, stage
 
 _RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-buckets-(\d+)-docs-(\d+)")
 
@@ -116,10 +116,10 @@ def drop_common_lines(
     """
     spark = docs.sparkSession
     dealt = hashed_lines(docs).withColumn("batch", F.pmod(F.xxhash64("key.doc_id"), F.lit(batches)))
-    folder = new_folder(spark, "line-hashes")
+    folder = scratch_folder(spark, "line-hashes")
     dealt.write.partitionBy("batch").parquet(folder)
     lines = spark.read.schema(dealt.schema).parquet(folder)
-    runs = LineRuns(spark, new_folder(spark, "line-runs"), min_docs=min_docs, fanout=fanout)
+    runs = LineRuns(spark, scratch_folder(spark, "line-runs"), min_docs=min_docs, fanout=fanout)
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch))
     return without_lines(docs, lines, runs.common_lines(), with_counts)

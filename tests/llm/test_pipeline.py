@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from closebook.workspace import stage
+from closebook.workspace import shared_folder, stage, subfolders
 from tests.llm.corpus import assert_columns_survive, odd_rows, plan_of, prose, table, with_clashes, words
 
 
@@ -47,5 +47,9 @@ def test_documents_and_their_verdicts_are_shuffled_once_each(spark, corpus, conf
     assert plan_of(apply(spark, spark.read.parquet(f"{corpus}/documents.parquet"), corpus)).count("Exchange") == 2
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_only_the_result_stays(spark, tmp_path):
+    scratch = f"{shared_folder(spark)}/closebook"
+    earlier = set(subfolders(spark, scratch, ""))
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
+    (left,) = set(subfolders(spark, scratch, "")) - earlier
+    assert left.startswith(f"{scratch}/packed-corpus-")
