@@ -24,6 +24,8 @@ from closebook.session import expose_package
 WEIGHT_STEP = 1 / 512
 # The base score is summed in fixed point too, so that it does not depend on the order of the terms.
 _BASE_STEP = 2.0**-32
+# Changes whenever the files or the word hashes do. A model of another format would give wrong scores without failing.
+_FORMAT = b"2"
 _NO_ID = -(2**63)
 _SUMS = ("n_tokens", "n_known", "base", "weight")
 
@@ -39,7 +41,10 @@ class NgramModel:
 
     @classmethod
     def load(cls, folder: str) -> "NgramModel":
+        """A stored model. One that an incompatible version of the library wrote raises a ValueError."""
         table = map_table(f"{folder}/model.arrow")
+        if table.schema.metadata.get(b"format") != _FORMAT:
+            raise ValueError(f"The model in {folder} has another format. Train it again.")
         *shape, train_tokens, distinct_tokens = json.loads(table.schema.metadata[b"sizes"])
         return cls(folder, Layout(*shape, table["word"].to_numpy()), train_tokens, distinct_tokens)
 
@@ -47,7 +52,7 @@ class NgramModel:
         """Write what ``load`` reads. It comes after the shards, and so marks the model as complete."""
         layout = self.layout
         sizes = [layout.order, layout.shards, layout.hot_words, self.train_tokens, self.distinct_tokens]
-        table = pa.table({"word": layout.common_words}, metadata={"sizes": json.dumps(sizes)})
+        table = pa.table({"word": layout.common_words}, metadata={"format": _FORMAT, "sizes": json.dumps(sizes)})
         write_table(f"{self.folder}/model.arrow", table)
 
     def shard_file(self, shard: int) -> str:

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from closebook.llm.ngram_layout import in_prefix_order, word_hashes
-from closebook.llm.ngram_trie import HASHED
+from closebook.llm.language_model import NgramModel
+from closebook.llm.ngram_layout import Layout, in_prefix_order, word_hashes
+from closebook.llm.ngram_trie import HASHED, map_table, write_table
 
 
 def test_every_byte_and_the_length_of_a_word_decide_its_hash():
@@ -32,3 +33,12 @@ def test_records_are_sorted_by_their_words_however_wide_those_are(order, count):
     ordered = in_prefix_order(records, order)
     assert ordered[:order].T.tolist() == sorted(ids.T.tolist())
     assert sorted(ordered.T.tolist()) == sorted(records.T.tolist())
+
+
+def test_a_model_that_was_stored_with_other_hashes_is_refused(tmp_path):
+    NgramModel(str(tmp_path), Layout(3, 1, 2, word_hashes(pa.array(["a", "b"]))), 7, 2).save()
+    assert NgramModel.load(str(tmp_path)).train_tokens == 7
+    stored = map_table(f"{tmp_path}/model.arrow")
+    write_table(f"{tmp_path}/model.arrow", stored.replace_schema_metadata({"sizes": stored.schema.metadata[b"sizes"]}))
+    with pytest.raises(ValueError, match="Train it again"):
+        NgramModel.load(str(tmp_path))
