@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.filters import BALANCE_SHEET_TYPES, flag
 from closebook.operators.accounts import with_segment_list
-from closebook.operators.skew import detached_aggregate, spread
+from closebook.operators.skew import detached_aggregate, never_broadcast, spread
 from closebook.sources.schemas import SEGMENT_COLUMNS
 
 # Segments compare as text, and a missing one counts as '0'. A missing bound is open. The tokens of a comma list are
@@ -61,7 +61,8 @@ def scoped_accounts(accounts: DataFrame, matches: DataFrame) -> DataFrame:
     appears once, a single join gives a fact both its segments and its scope, and overlapping rules count nothing twice.
     """
     covered = detached_aggregate(matches, ["concatenated_segments"], scope=F.collect_set("config_id"))
-    return with_segment_list(accounts).join(covered, "concatenated_segments").drop("concatenated_segments")
+    scoped = with_segment_list(accounts).join(never_broadcast(covered), "concatenated_segments")
+    return scoped.drop("concatenated_segments")
 
 
 def in_scope() -> Column:

@@ -1,4 +1,4 @@
-"""Keeping work even when one key holds a large share of the rows, or when few rows turn into many."""
+"""Keeping work even when one key holds a large share of the rows, or when few rows or bytes turn into many."""
 
 from collections.abc import Sequence
 
@@ -24,6 +24,15 @@ def detached_aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: Colum
     return grouped.agg(*(value.alias(name) for name, value in aggregates.items())).select("group_key.*", *aggregates)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` a merge join. For joins in which both sides grow with the books.
+
+    The planner sizes a table by its compressed files. Accounting rows repeat so much that they can take a hundred
+    times that in memory, and a table that looks small enough to broadcast then fills the heap.
+    """
+    return rows.hint("merge")
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows out over the cluster before a step that multiplies them.
 

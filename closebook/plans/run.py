@@ -18,6 +18,7 @@ from closebook.functions.money import or_zero
 from closebook.operators.pruning import books_of_periods
 from closebook.operators.requests import RATE_TYPE, resolve_requests
 from closebook.operators.scope import match_rules, scoped_accounts
+from closebook.operators.skew import never_broadcast
 from closebook.plans.destinations import FILE_OUTPUTS, TABLE, published_destination
 from closebook.sinks.tables import partition_folder, read_partitions, read_table, replace_partitions
 from closebook.sources.books import Books, Source, open_books
@@ -195,7 +196,7 @@ def start_run(
     def find_accounts() -> tuple[DataFrame, DataFrame]:
         matches = match_rules(books.accounts, configs)
         matches = stage(matches, "rule-matches") if keeps_scope else matches
-        return matches, stage(scoped_accounts(books.accounts, matches), "scoped-accounts")
+        return matches, never_broadcast(stage(scoped_accounts(books.accounts, matches), "scoped-accounts"))
 
     (requests, found), scope = side_by_side(spark, lambda: _validate(books, configs), find_accounts)
     narrowed = books_of_periods(books, found["ledger_ids"], found["period_names"]).with_tables(extract_configs=configs)

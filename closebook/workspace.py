@@ -104,8 +104,8 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
-    This cuts the lineage, and it tells the planner the true size: a staged table is broadcast when it is under the
-    session's threshold, and joined by shuffle when it is not.
+    This cuts the lineage, and it tells the planner the size on disk: a staged table is broadcast when its files are
+    under the session's threshold. One that grows with the books and compresses well needs ``never_broadcast``.
     """
     return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
 
