@@ -12,6 +12,7 @@ from closebook.functions.filters import flag, is_actual, is_posted, none_is_zero
 from closebook.functions.money import accounted_amount, entered_amount
 from closebook.functions.segments import segment_order
 from closebook.operators.scope import restrict_to_scope
+from closebook.operators.skew import never_broadcast
 from closebook.sources.schemas import JOURNAL_HEADERS, JOURNAL_LINES, text_columns
 
 JOURNAL_COLUMNS = (
@@ -43,7 +44,7 @@ def requested_lines(inputs: ExtractInputs, *, between_marks: bool = False) -> Da
     if between_marks:
         wanted &= within_bounds("posted_date", "low_mark", "high_mark")
     headers = inputs.books.journal_headers.join(requests, wanted, "left_semi")
-    lines = inputs.books.journal_lines.join(headers, "je_header_id")
+    lines = inputs.books.journal_lines.join(never_broadcast(headers), "je_header_id")
     return lines.join(requests, wanted).drop("wanted_ledger", "wanted_period")
 
 

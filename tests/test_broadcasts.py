@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from closebook.plans.exports import gl_balance_file_export
-from tests.ledger_data import balance, config, values
+from closebook.plans.extract_jobs import incremental_journal_extract
+from tests.ledger_data import balance, config, header, line, values
 
 GROWING_KEYS = {
     "code_combination_id", "concatenated_segments", "asset_cost_account_ccid", "reserve_account_ccid",
@@ -38,3 +39,10 @@ def test_balance_files_shuffle_the_accounts(spark, books, output, broadcast_keys
     source = books(extract_configs=[config("GLBAL")], gl_balances=[balance(5)])
     assert values(gl_balance_file_export(spark, source, output), "line_kind") == ["data", "header"]
     assert not broadcast_keys()
+
+
+def test_journal_increments_shuffle_headers_and_lines(spark, books, output, broadcast_keys):
+    configs = [config("GLTRANS", incremental_flag="Y")]
+    source = books(extract_configs=configs, journal_headers=[header(1)], journal_lines=[line(1)])
+    assert values(incremental_journal_extract(spark, source, output), "documentnumber") == [1]
+    assert not broadcast_keys()
