@@ -22,7 +22,7 @@ from closebook.functions.segments import shown_segments
 from closebook.operators.accounts import with_description, with_natural_account
 from closebook.operators.periods import distinct_days
 from closebook.operators.scope import in_scope, restrict_to_scope
-from closebook.operators.skew import detached_key, detached_aggregate
+from closebook.operators.skew import detached_key, detached_aggregate, never_broadcast
 
 # Instalments dated before this day are placeholders.
 FIRST_BILLING_DAY = "1950-01-01"
@@ -46,7 +46,7 @@ def ar_balances(
     local, entered = ("acctd_amount", "amount") if accounted_as_local else ("amount", "acctd_amount")
     account_totals = (
         books.ar_records.where(is_billed_line())
-        .join(weights, "customer_trx_id")
+        .join(never_broadcast(weights), "customer_trx_id")
         .groupBy("code_combination_id", "ccy3", "due_from", "due_until")
         .agg(F.sum(times_count(local, "weight")).alias("local"), F.sum(times_count(entered, "weight")).alias("entered"))
     )
