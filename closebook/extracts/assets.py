@@ -11,7 +11,7 @@ from closebook.functions.segments import shown_segments
 from closebook.functions.text import clean_key
 from closebook.operators.accounts import with_description
 from closebook.operators.scope import in_scope
-from closebook.operators.skew import detached_aggregate
+from closebook.operators.skew import detached_aggregate, never_broadcast
 
 _ASSET_IN_BOOK = ["asset_id", "book_type_code"]
 _ASSET_CLASS = ["assetclass", "asset_cost_account_ccid"]
@@ -29,7 +29,7 @@ def asset_balances(inputs: ExtractInputs) -> DataFrame:
     requests = inputs.requests
     classified = (
         _assigned_costs(inputs)
-        .join(_classes(inputs), "asset_id")
+        .join(never_broadcast(_classes(inputs)), "asset_id")
         .where(F.arrays_overlap("shared_books", "class_books"))
         .join(requests.select("config_id", "class_from", "class_to", "natural_value_set"), "config_id")
         .where(within_bounds(F.col("assetclass").try_cast("decimal(38,10)"), "class_from", "class_to"))
@@ -78,7 +78,7 @@ def _assigned_costs(inputs: ExtractInputs) -> DataFrame:
         .join(inputs.accounts, "code_combination_id")
     )
     return (
-        assignments.join(_book_costs(inputs), _ASSET_IN_BOOK)
+        assignments.join(never_broadcast(_book_costs(inputs)), _ASSET_IN_BOOK)
         .where(in_scope())
         .groupBy("config_id", "asset_id", "account_segments", "books", "cost")
         .agg(_book_set().alias("shared_books"))
@@ -93,7 +93,7 @@ def _classes(inputs: ExtractInputs) -> DataFrame:
     categories = inputs.books.asset_records.where(is_record("CATEGORY") & F.col("asset_cost_acct").isNotNull())
     for account in ("asset_cost_account_ccid", "reserve_account_ccid"):
         known = inputs.books.accounts.select(F.col("code_combination_id").alias(account))
-        categories = categories.join(known, account, "left_semi")
+        categories = categories.join(never_broadcast(known), account, "left_semi")
     classes = categories.withColumnRenamed("asset_cost_acct", "assetclass").groupBy("asset_id", *_ASSET_CLASS)
     return classes.agg(_book_set().alias("class_books"))
 

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from closebook.plans.close import resume_extracts
+from closebook.plans.close import resume_extracts, run_all_extracts
 from closebook.plans.exports import gl_balance_file_export
 from closebook.plans.extract_jobs import incremental_journal_extract
-from tests.ledger_data import balance, config, header, invoice, line, values
+from tests.ledger_data import asset_in_book, balance, config, header, invoice, line, values
 
 GROWING_KEYS = {
     "code_combination_id", "concatenated_segments", "asset_cost_account_ccid", "reserve_account_ccid",
@@ -53,3 +53,9 @@ def test_a_resumed_run_shuffles_invoices_and_instalments(spark, books, output, b
     source = books(extract_configs=[config("AR")], ar_records=invoice(1, [("REV", 50, 45)], ["2024-01-05"]))
     assert values(resume_extracts(spark, source, output), "status", "record_count") == [("ok", 1)]
     assert not broadcast_keys()
+
+
+def test_a_whole_run_shuffles_asset_costs_and_classes(spark, books, output, broadcast_keys):
+    source = books(extract_configs=[config("FA")], asset_records=asset_in_book("CORP", [900], [1]))
+    assert values(run_all_extracts(spark, source, output), "status", "record_count") == [("ok", 1)]
+    assert not broadcast_keys()
