@@ -17,6 +17,7 @@ from closebook.extracts.common import (
 from closebook.functions.filters import is_record, matches_if_set, through_midnight, within_bounds
 from closebook.functions.money import extended_cost, or_zero, times_count
 from closebook.operators.scope import restrict_to_scope
+from closebook.operators.skew import never_broadcast
 
 STOCKED_ITEM = ["inventory_item_id", "organization_id"]
 # Stands in for a value too large even to work out, so that it overflows for its own request only.
@@ -51,8 +52,8 @@ def inventory_balances(inputs: ExtractInputs) -> DataFrame:
     computable = F.abs(quantity.cast("double") * cost.cast("double")) < _BEYOND_ANY_AMOUNT
     valued = (
         _quantities(inputs)
-        .join(costs.agg(F.count("*").alias("cost_rows")), STOCKED_ITEM)
-        .join(categories.agg(F.count("*").alias("category_rows")), STOCKED_ITEM)
+        .join(never_broadcast(costs.agg(F.count("*").alias("cost_rows"))), STOCKED_ITEM)
+        .join(never_broadcast(categories.agg(F.count("*").alias("category_rows"))), STOCKED_ITEM)
         .join(setup, "config_id")
         .where(matches_if_set("cost_type", "wanted_cost_type"))
         .where(matches_if_set("category_set_id", "wanted_category_set"))

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from closebook.plans.close import resume_extracts, run_all_extracts
-from closebook.plans.exports import gl_balance_file_export
+from closebook.plans.exports import gl_balance_file_export, json_payload_export
 from closebook.plans.extract_jobs import incremental_journal_extract
-from tests.ledger_data import asset_in_book, balance, config, header, invoice, line, values
+from tests.ledger_data import asset_in_book, balance, config, header, invoice, line, stock, values
 
 GROWING_KEYS = {
     "code_combination_id", "concatenated_segments", "asset_cost_account_ccid", "reserve_account_ccid",
@@ -49,6 +49,13 @@ def test_journal_increments_shuffle_headers_and_lines(spark, books, output, broa
     assert not broadcast_keys()
 
 
+def test_payload_files_shuffle_stock_costs_and_categories(spark, books, output, broadcast_keys):
+    configs = [config("INV", output_type="JSON", org_from=1, org_to=9)]
+    source = books(extract_configs=configs, stock_records=stock([3], 2))
+    assert values(json_payload_export(spark, source, output), "type") == ["INV"]
+    assert not broadcast_keys()
+
+
 def test_a_resumed_run_shuffles_invoices_and_instalments(spark, books, output, broadcast_keys):
     source = books(extract_configs=[config("AR")], ar_records=invoice(1, [("REV", 50, 45)], ["2024-01-05"]))
     assert values(resume_extracts(spark, source, output), "status", "record_count") == [("ok", 1)]
