@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from closebook.extracts.journal import JOURNAL
 from closebook.plans.close import resume_extracts, run_all_extracts
 from closebook.plans.exports import gl_balance_file_export, json_payload_export
 from closebook.plans.extract_jobs import incremental_journal_extract
-from tests.ledger_data import asset_in_book, balance, config, header, invoice, line, stock, values
+from closebook.plans.run import start_run
+from closebook.streaming import journal_extract
+from closebook.streaming.feeds import read_feed
+from tests.ledger_data import asset_in_book, balance, config, header, invoice, line, stock, values, write_table
 
 GROWING_KEYS = {
     "code_combination_id", "concatenated_segments", "asset_cost_account_ccid", "reserve_account_ccid",
@@ -66,3 +70,16 @@ def test_a_whole_run_shuffles_asset_costs_and_classes(spark, books, output, broa
     source = books(extract_configs=[config("FA")], asset_records=asset_in_book("CORP", [900], [1]))
     assert values(run_all_extracts(spark, source, output), "status", "record_count") == [("ok", 1)]
     assert not broadcast_keys()
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    write_table(tmp_path / "feed" / "0.parquet", "journal_lines", [line(1)])
+    return read_feed(spark, str(tmp_path / "feed"), "journal_lines")
+
+
+def test_a_streamed_extract_shuffles_headers_and_accounts(spark, books, output, feed, broadcast_keys):
+    run = start_run(spark, books(extract_configs=[config("GLTRANS")], journal_headers=[header(1)]), output, JOURNAL)
+    journal_extract.start_journal_extract(run, feed).awaitTermination()
+    assert values(journal_extract.streamed_journal_rows(run), "documentnumber") == [1]
+    assert not broadcast_keys()
