@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from closebook.extracts.journal import JOURNAL
 from closebook.plans.close import resume_extracts, run_all_extracts
-from closebook.plans.exports import gl_balance_file_export, json_payload_export
+from closebook.plans.deliveries import deliver_journals
+from closebook.plans.exports import gl_balance_file_export, journal_batch_file_export, json_payload_export
 from closebook.plans.extract_jobs import incremental_journal_extract
-from closebook.plans.run import start_run
+from closebook.plans.run import read_run_log, start_run
+from closebook.sinks.payloads import PayloadSettings
 from closebook.streaming import journal_extract
 from closebook.streaming.feeds import read_feed
 from tests.ledger_data import asset_in_book, balance, config, header, invoice, line, stock, values, write_table
@@ -83,3 +85,13 @@ def test_a_streamed_extract_shuffles_headers_and_accounts(spark, books, output,
     journal_extract.start_journal_extract(run, feed).awaitTermination()
     assert values(journal_extract.streamed_journal_rows(run), "documentnumber") == [1]
     assert not broadcast_keys()
+
+
+def test_jobs_that_share_a_log_shuffle_journals_and_accounts(spark, books, output, broadcast_keys):
+    configs = [config("GLTRANS", 1), config("GLTRANS", 2, output_type="API")]
+    source = books(extract_configs=configs, journal_headers=[header(1)], journal_lines=[line(1)])
+    journal_batch_file_export(spark, source, output)
+    # The receiver's answer is made up for the test.
+    deliver_journals(spark, source, output, lambda _: (200, "OK"), PayloadSettings())
+    assert values(read_run_log(spark, output), "config_id", "status", "record_count") == [(1, "ok", 1), (2, "ok", 1)]
+    assert not broadcast_keys()
