@@ -10,11 +10,12 @@ from closebook.plans.close import resume_extracts, run_all_extracts
 from closebook.plans.deliveries import deliver_journals
 from closebook.plans.exports import gl_balance_file_export, journal_batch_file_export, json_payload_export
 from closebook.plans.extract_jobs import incremental_journal_extract
+from closebook.plans.publication import publish_close
 from closebook.plans.run import read_run_log, start_run
 from closebook.sinks.payloads import PayloadSettings
 from closebook.streaming import journal_extract
 from closebook.streaming.feeds import read_feed
-from tests.ledger_data import asset_in_book, balance, config, header, invoice, line, stock, values, write_table
+from tests.ledger_data import asset_in_book, balance, config, header, invoice, line, payable, stock, values, write_table
 
 GROWING_KEYS = {
     "code_combination_id", "concatenated_segments", "asset_cost_account_ccid", "reserve_account_ccid",
@@ -95,3 +96,10 @@ def test_jobs_that_share_a_log_shuffle_journals_and_accounts(spark, books, outpu
     deliver_journals(spark, source, output, lambda _: (200, "OK"), PayloadSettings())
     assert values(read_run_log(spark, output), "config_id", "status", "record_count") == [(1, "ok", 1), (2, "ok", 1)]
     assert not broadcast_keys()
+
+
+def test_a_published_close_shuffles_the_accounts_of_each_extract(spark, books, output, broadcast_keys):
+    configs = [config("GLBAL", 1, output_type="R"), config("AP", 2, output_type="R")]
+    source = books(extract_configs=configs, gl_balances=[balance(5)], ap_records=[payable(7)])
+    assert values(publish_close(spark, source, output), "config_id", "local_total") == [(1, "5.00"), (2, "7.00")]
+    assert not broadcast_keys()
