@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closebook.extracts.common import Extract, ExtractInputs
 from closebook.extracts.journal import INCREMENTAL_JOURNAL, JOURNAL, gl_transactions
 from closebook.functions.filters import flag
+from closebook.operators.skew import never_broadcast
 from closebook.plans.destinations import TABLE
 from closebook.plans.marks import MARK_KEY, configured_marks, read_marks
 from closebook.plans.run import CloseRun, start_run
@@ -72,4 +73,4 @@ def _late_lines(run: CloseRun, inputs: ExtractInputs) -> DataFrame:
         for path, keys in deliveries.items()
     )
     passed = lines_under_marks(run, inputs).withColumnRenamed("mark", "missed_mark")
-    return passed.join(reduce(DataFrame.union, delivered), _LINE_KEY, "left_anti")
+    return passed.join(never_broadcast(reduce(DataFrame.union, delivered)), _LINE_KEY, "left_anti")

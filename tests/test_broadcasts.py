@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from closebook.extracts.journal import JOURNAL
+from closebook.plans.catch_up import catch_up_late_lines
 from closebook.plans.close import resume_extracts, run_all_extracts
 from closebook.plans.deliveries import deliver_journals
 from closebook.plans.exports import gl_balance_file_export, journal_batch_file_export, json_payload_export
@@ -103,3 +104,13 @@ def test_a_published_close_shuffles_the_accounts_of_each_extract(spark, books, o
     source = books(extract_configs=configs, gl_balances=[balance(5)], ap_records=[payable(7)])
     assert values(publish_close(spark, source, output), "config_id", "local_total") == [(1, "5.00"), (2, "7.00")]
     assert not broadcast_keys()
+
+
+def test_a_catch_up_shuffles_the_delivered_lines(spark, books, output, broadcast_keys):
+    def source(*ids):
+        journals = dict(journal_headers=[*map(header, ids)], journal_lines=[*map(line, ids)])
+        return books(extract_configs=[config("GLTRANS", incremental_flag="Y")], **journals)
+
+    incremental_journal_extract(spark, source(1), output)
+    assert values(catch_up_late_lines(spark, source(1, 2), output), "documentnumber") == [2]
+    assert not broadcast_keys()
