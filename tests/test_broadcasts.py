@@ -114,3 +114,12 @@ def test_a_catch_up_shuffles_the_delivered_lines(spark, books, output, broadcast
     incremental_journal_extract(spark, source(1), output)
     assert values(catch_up_late_lines(spark, source(1, 2), output), "documentnumber") == [2]
     assert not broadcast_keys()
+
+
+def test_a_streamed_delivery_shuffles_headers_and_accounts(spark, books, output, feed, broadcast_keys):
+    source = books(extract_configs=[config("GLTRANS", output_type="API")], journal_headers=[header(1)])
+    run = start_run(spark, source, output, JOURNAL)
+    # The receiver's answer is made up for the test.
+    journal_extract.start_journal_delivery(run, feed, lambda _: (200, "OK"), PayloadSettings()).awaitTermination()
+    assert values(journal_extract.stream_outbox(run).status(), "row_count", "response_code") == [(1, 200)]
+    assert not broadcast_keys()
