@@ -12,7 +12,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_MAX_THREADS = 16
+# Every action under way holds its plan, its broadcast tables and many of Spark's threads in the submitting process.
+_MAX_ACTIONS = 4
+# How many of those actions the current task of ``side_by_side`` may have under way.
+_share: ContextVar[int] = ContextVar("action_share", default=_MAX_ACTIONS)
 # The scratch folders that were made within the innermost ``scratch_scope``.
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -155,9 +158,14 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose:
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once and return their results. All finish before a failure is raised."""
-    with ThreadPoolExecutor(max_workers=_MAX_THREADS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
+    """Run independent Spark actions, a few at once, and return their results. All finish before a failure is raised.
+
+    The tasks divide the caller's share of actions among them, so that nested calls do not multiply it.
+    """
+    workers, context = max(1, min(_share.get(), len(tasks))), copy_context()
+    context.run(_share.set, _share.get() // workers)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(context.copy().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 
 

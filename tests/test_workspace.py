@@ -1,5 +1,7 @@
 """Where intermediate results go."""
 
+import time
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -29,3 +31,22 @@ def test_a_failing_task_lets_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+@pytest.mark.parametrize("outer", [1, 2, 6])
+def test_nested_tasks_share_one_bound_on_actions_under_way(spark, outer):
+    under_way, counts = set(), []
+
+    def action(*name):
+        under_way.add(name)
+        time.sleep(0.2)
+        counts.append(len(under_way))
+        under_way.remove(name)
+        return name
+
+    def task(number):
+        return side_by_side(spark, *(partial(action, number, inner) for inner in range(6)))
+
+    results = side_by_side(spark, *(partial(task, number) for number in range(outer)))
+    assert results == [[(number, inner) for inner in range(6)] for number in range(outer)]
+    assert 1 < max(counts) <= 4
