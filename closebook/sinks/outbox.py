@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import day_of
+from closebook.operators.skew import never_broadcast
 from closebook.sinks.tables import partition_folder, read_partitions, read_table
 
 ACCEPTED = 200
@@ -69,7 +70,7 @@ def delivery_status(audit: DataFrame, answers: DataFrame) -> DataFrame:
     text = F.substring("response_text", 1, RESPONSE_TEXT_LIMIT).alias("response_description")
     latest = F.max(F.struct(F.col("attempt").alias("attempts"), "completed_at", "response_code", text))
     answered = answers.groupBy("payload_id").agg(latest.alias("latest")).select("payload_id", "latest.*")
-    return audit.join(answered, "payload_id", "left").fillna({"attempts": 0})
+    return audit.join(never_broadcast(answered), "payload_id", "left").fillna({"attempts": 0})
 
 
 def is_accepted() -> Column:
@@ -102,7 +103,7 @@ class Outbox:
     def audit(self) -> DataFrame:
         """One row per payload."""
         audit = self._read("audit", AUDIT_SCHEMA)
-        return audit if self.due is None else audit.join(self.due, "payload_id", "left_semi")
+        return audit if self.due is None else audit.join(never_broadcast(self.due), "payload_id", "left_semi")
 
     def answers(self) -> DataFrame:
         """One row per attempt."""

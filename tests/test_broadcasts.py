@@ -20,7 +20,7 @@ from tests.ledger_data import asset_in_book, balance, config, header, invoice, l
 
 GROWING_KEYS = {
     "code_combination_id", "concatenated_segments", "asset_cost_account_ccid", "reserve_account_ccid",
-    "je_header_id", "documentnumber", "customer_trx_id", "asset_id", "inventory_item_id",
+    "je_header_id", "documentnumber", "customer_trx_id", "asset_id", "inventory_item_id", "payload_id",
 }
 
 
@@ -123,3 +123,17 @@ def test_a_streamed_delivery_shuffles_headers_and_accounts(spark, books, output,
     journal_extract.start_journal_delivery(run, feed, lambda _: (200, "OK"), PayloadSettings()).awaitTermination()
     assert values(journal_extract.stream_outbox(run).status(), "row_count", "response_code") == [(1, 200)]
     assert not broadcast_keys()
+
+
+@pytest.fixture
+def accept_second_attempt():
+    """A sender whose answers are made up for the test."""
+    return lambda payload: (200, "OK") if payload["attempt"] > 1 else (503, "busy")
+
+
+def test_a_resent_delivery_shuffles_its_answers(spark, books, output, accept_second_attempt, broadcast_keys):
+    configs = [config("GLTRANS", output_type="API")]
+    source = books(extract_configs=configs, journal_headers=[header(1)], journal_lines=[line(1)])
+    deliver_journals(spark, source, output, accept_second_attempt, PayloadSettings(), attempts=2)
+    assert values(read_run_log(spark, output), "status", "record_count") == [("ok", 1)]
+    assert not broadcast_keys()
