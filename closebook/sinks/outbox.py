@@ -115,7 +115,7 @@ class Outbox:
 
     def record(self, payloads: DataFrame) -> None:
         """Store the payloads that are not stored yet."""
-        new = payloads.join(self.audit(), "payload_id", "left_anti")
+        new = payloads.join(never_broadcast(self.audit()), "payload_id", "left_anti")
         self._append("audit", new.withColumn("run_date", day_of("created")))
 
     def send(self, sender: Sender, *, resend_accepted: bool = False) -> int:

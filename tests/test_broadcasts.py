@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from closebook.extracts.journal import JOURNAL
@@ -137,3 +138,13 @@ def test_a_resent_delivery_shuffles_its_answers(spark, books, output, accept_sec
     deliver_journals(spark, source, output, accept_second_attempt, PayloadSettings(), attempts=2)
     assert values(read_run_log(spark, output), "status", "record_count") == [("ok", 1)]
     assert not broadcast_keys()
+
+
+def test_a_replayed_batch_shuffles_stored_payloads(spark, books, output, feed, accept_second_attempt, broadcast_keys):
+    source = books(extract_configs=[config("GLTRANS", output_type="API")], journal_headers=[header(1)])
+    run = start_run(spark, source, output, JOURNAL)
+    with pytest.raises(StreamingQueryException, match="not accepted"):
+        journal_extract.start_journal_delivery(run, feed, accept_second_attempt, PayloadSettings()).awaitTermination()
+    journal_extract.start_journal_delivery(run, feed, accept_second_attempt, PayloadSettings()).awaitTermination()
+    assert values(journal_extract.stream_outbox(run).status(), "attempts", "response_code") == [(2, 200)]
+    assert not broadcast_keys()
